@@ -1,0 +1,2 @@
+-- reads: build_marts
+SELECT * FROM build_marts

@@ -1,0 +1,2 @@
+-- reads: pivot_indicators
+SELECT * FROM pivot_indicators WHERE period >= DATE '2015-09-15'
