@@ -11,7 +11,8 @@ from macroloom.sinks.store import Store
 # Centres move by less than this at the end, so no economy is left with a clearly nearer one.
 _CONVERGED = 1e-4
 # Profiles that agree to this many places differ only by floating-point noise.
-_PLACES = 12
+_PLACES = 10
+_RESTARTS = 10
 
 
 def cluster_economies(profiles: Profiles, store: Store, k: int = 4, seed: int = 7) -> DataFrame:
@@ -37,9 +38,15 @@ def cluster_economies(profiles: Profiles, store: Store, k: int = 4, seed: int =
 
 
 def _label(rows: DataFrame, k: int, seed: int) -> DataFrame:
-    if rows.isEmpty():
-        return rows.withColumn("label", F.lit(0))
-    cleaned = F.transform("profile", lambda x: F.rint(x * 10**_PLACES) / 10**_PLACES + 0.0)
-    points = rows.withColumn("features", array_to_vector(cleaned))
-    k_means = KMeans(k=k, seed=seed, tol=_CONVERGED, maxIter=300, predictionCol="label")
-    return k_means.fit(points).transform(points).drop("features")
+    shape = F.transform("profile", lambda x: F.rint(x * 10**_PLACES) / 10**_PLACES + 0.0)
+    shapes = [found for (found,) in rows.select(shape).distinct().take(k + 1)]
+    if len(shapes) <= k:
+        known = F.array(*map(F.lit, shapes)).cast("array<array<double>>")
+        return rows.withColumn("label", F.array_position(known, shape))
+    points = rows.withColumn("features", array_to_vector(shape))
+    k_means = KMeans(k=k, initSteps=k, tol=_CONVERGED, maxIter=300, predictionCol="label")
+    for restart in range(_RESTARTS):
+        model = k_means.setSeed(seed + restart).fit(points)
+        if all(model.summary.clusterSizes):
+            return model.transform(points).drop("features")
+    raise RuntimeError(f"k-means left a cluster empty in each of {_RESTARTS} starts")

@@ -64,18 +64,28 @@ class Load:
     summary: DataFrame
 
 
-def ingest_series(responses: DataFrame, store: Store, run: Run, group: str | None = None) -> Load:
+def ingest_series(
+    responses: DataFrame,
+    store: Store,
+    run: Run,
+    group: str | None = None,
+    per_series: bool = False,
+) -> Load:
     """Load series responses of one group or of all.
 
     A batch is what one economy and group fetched on one day. A request without a usable
     response rejects it, and so does any point that is unreadable or breaks the contract.
+
+    The mark is that of the economy's whole group. With `per_series` each series has its own, so
+    that a new or lagging series gets its older points too.
     """
+    grain = (*GROUP_GRAIN, "series_id") if per_series else GROUP_GRAIN
     responses = select_group(responses, group).drop("window_start", "window_end", "attempt")
     stored = store.series.read(None if group is None else F.col("group") == group)
     decoded, marks = run_together(
         store.spark,
         lambda: materialize(decode_series(responses), "points"),
-        lambda: _marks_before(run, stored, GROUP_GRAIN, "obs_date"),
+        lambda: _marks_before(run, stored, grain, "obs_date"),
     )
     requests = decoded.groupBy(*SERIES_BATCH, "request_id").agg(
         F.bool_and(F.col("content") == "unusable").alias("failed")
@@ -89,7 +99,7 @@ def ingest_series(responses: DataFrame, store: Store, run: Run, group: str | Non
         ),
     )
     in_range = points.where(F.col("obs_date") <= F.col("run_date"))
-    sent = _rows_to_send(in_range, violations, marks, GROUP_GRAIN, "obs_date", run)
+    sent = _from_mark(_accepted(in_range, violations, SERIES_BATCH), marks, "obs_date", run)
     insert_first(store.series, sent, POINT_ORDER, F.lit(run.load_time), run.id)
     inserted = select_group(inserted_by(store.series, run.id), group)
     summary = _summary(GROUP_GRAIN, "obs_date", decoded, violations, sent, inserted, marks)
@@ -119,7 +129,7 @@ def ingest_forecasts(pages: DataFrame, store: Store, run: Run) -> Load:
         f"reports/forecast_violations/run={run.id}",
         union_all(found).select(*FETCH, "response_id", "entry_no", "rule"),
     )
-    sent = _rows_to_send(entries, violations, marks, ECONOMY, "survey_date", run)
+    sent = _from_mark(_accepted(entries, violations, FETCH), marks, "survey_date", run)
     insert_first(store.forecasts, sent, ENTRY_ORDER, F.lit(run.load_time), run.id)
     inserted = inserted_by(store.forecasts, run.id)
     summary = _summary(ECONOMY, "survey_date", settled, violations, sent, inserted, marks)
@@ -166,18 +176,13 @@ def _marks_before(run: Run, stored: DataFrame, grain: Sequence[str], day: str) -
     return materialize(high_water_marks(earlier, grain, day), "marks")
 
 
-def _rows_to_send(
-    rows: DataFrame,
-    violations: DataFrame,
-    marks: DataFrame,
-    grain: Sequence[str],
-    day: str,
-    run: Run,
-) -> DataFrame:
-    batch = [*grain, "run_date"]
-    accepted = lookup_join(rows, violations.select(*batch).distinct(), batch, "left_anti")
+def _accepted(rows: DataFrame, violations: DataFrame, batch: Sequence[str]) -> DataFrame:
+    return lookup_join(rows, violations.select(*batch).distinct(), batch, "left_anti")
+
+
+def _from_mark(rows: DataFrame, marks: DataFrame, day: str, run: Run) -> DataFrame:
     start = F.coalesce("mark", F.lit(history_start(run.run_date)))
-    return accepted.join(marks, list(grain), "left").where(F.col(day) >= start)
+    return rows.join(marks, marks.drop("mark").columns, "left").where(F.col(day) >= start)
 
 
 def _summary(

@@ -39,6 +39,8 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, input_path(data_dir, table), INPUT_TABLES[table])
 
 
-def load_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def load_stream(
+    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Read one of the input tables of a data folder as a stream."""
-    return stream_table(spark, input_path(data_dir, table), INPUT_TABLES[table])
+    return stream_table(spark, input_path(data_dir, table), INPUT_TABLES[table], files_per_batch)

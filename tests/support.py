@@ -4,8 +4,6 @@ import json
 import math
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
-from importlib import import_module
-from inspect import getmembers, isfunction
 from pathlib import Path
 
 import duckdb
@@ -36,14 +34,6 @@ _DEFAULTS = {
     "fetched_at": START,
     "received_at": START,
 }
-_AREAS = ("marts", "ingestion", "quality", "analytics", "models", "streams")
-
-QUERIES = {
-    name: query
-    for module in (import_module(f"macroloom.queries.{area}") for area in _AREAS)
-    for name, query in getmembers(module, isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
 
 
 def month(offset, year=2023, day=1):

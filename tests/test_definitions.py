@@ -6,17 +6,13 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from macroloom.queries.definitions import defined_names, definition
-from tests.support import QUERIES, assert_same_rows, by_definition, database
+from macroloom.queries.registry import QUERIES
+from tests.support import assert_same_rows, by_definition, database
 
 DEFINED = [name for name in defined_names() if name in QUERIES]
 WITH_LOAD_TIME = {"ingest_series": "points_inserted", "ingest_forecasts": "entries_inserted"}
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The results of the selected queries, computed side by side to keep the cores busy."""
