@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from macroloom.domain import ECONOMY
 from macroloom.functions.aggregates import correlation
-from macroloom.functions.numbers import decimals_as_doubles
 from macroloom.functions.windows import calendar_months
 from macroloom.operators.joins import lookup_join
 from macroloom.operators.resample import pivot_indicators, resample_monthly
@@ -25,8 +24,7 @@ def rolling_correlations(observations: DataFrame, months: int = 12, min_pairs: i
         correlation(F.col(x), F.col(y), min_pairs, trailing).alias(name)
         for name, (x, y) in ROLLING_PAIRS.items()
     ]
-    monthly = decimals_as_doubles(pivot_indicators(observations))
-    return monthly.select(*ECONOMY, "period", *correlations)
+    return pivot_indicators(observations).select(*ECONOMY, "period", *correlations)
 
 
 def correlation_matrix(
@@ -38,7 +36,7 @@ def correlation_matrix(
     per cell of the result. It works on square tiles of about `tile_size` indicators a side, which
     spreads an economy with very many indicators over many tasks.
     """
-    entry = F.struct("period", F.col("mean_value").cast("double"))
+    entry = F.struct("period", "mean_value")
     histories = resample_monthly(observations).groupBy(*ECONOMY, "indicator").agg(
         F.map_from_entries(F.collect_list(entry)).alias("months")
     )

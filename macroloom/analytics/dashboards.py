@@ -5,29 +5,25 @@ from pyspark.sql import functions as F
 
 from macroloom.domain import ECONOMY
 from macroloom.functions.aggregates import correlation
-from macroloom.functions.numbers import decimals_as_doubles
 from macroloom.functions.rates import percent_change
 from macroloom.functions.windows import by_period
 from macroloom.operators.forecasts import closed_horizons
 from macroloom.operators.panel import most_recent
 from macroloom.operators.resample import PANEL_RULES
-from macroloom.schemas import MEAN
 
 
 def recent_panel(aligned: DataFrame, months: int = 24) -> DataFrame:
     """Inflation, policy rate and dollar quote in each economy's latest months."""
     recent = most_recent(aligned, months)
-    return decimals_as_doubles(
-        recent.select(*ECONOMY, "period", "recency", "cpi", "policy_rate", "fx_usd")
-    )
+    return recent.select(*ECONOMY, "period", "recency", "cpi", "policy_rate", "fx_usd")
 
 
 def latest_values(aligned: DataFrame) -> DataFrame:
     """Each indicator's newest monthly value, and its change from the panel month before."""
     steps = [
         F.struct(
-            F.col(name).cast(MEAN).alias("value"),
-            F.lag(name).over(by_period(ECONOMY)).cast(MEAN).alias("previous_value"),
+            F.col(name).alias("value"),
+            F.lag(name).over(by_period(ECONOMY)).alias("previous_value"),
         ).alias(name)
         for name in PANEL_RULES
     ]
@@ -43,12 +39,12 @@ def latest_values(aligned: DataFrame) -> DataFrame:
         )
     )
     change = percent_change(F.col("value"), F.col("previous_value"))
-    return decimals_as_doubles(latest.withColumn("change_pct", change))
+    return latest.withColumn("change_pct", change)
 
 
 def credit_comparison(aligned: DataFrame) -> DataFrame:
     """Household delinquency beside the lending spread, by month."""
-    return decimals_as_doubles(aligned.select(*ECONOMY, "period", "delinquency", "spread"))
+    return aligned.select(*ECONOMY, "period", "delinquency", "spread")
 
 
 def rate_spread_correlation(aligned: DataFrame) -> DataFrame:

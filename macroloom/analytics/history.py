@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.dates import hours_since_epoch, month_start, utc_date
 from macroloom.functions.numbers import UNITS_PER_ONE, to_units
-from macroloom.functions.windows import change_over_rows
+from macroloom.operators.panel import with_changes
 from macroloom.operators.resample import ECONOMY_INDICATOR, resample_monthly
 from macroloom.quality.contracts import addressable_records
 
@@ -18,13 +18,9 @@ _POINT = ("series_id", "obs_date")
 
 def series_changes(observations: DataFrame) -> DataFrame:
     """Each series' monthly mean with its change from one and from twelve of its rows earlier."""
-    return resample_monthly(observations, _SERIES).select(
-        *_SERIES,
-        "period",
-        F.col("mean_value").cast("double").alias("value"),
-        change_over_rows("mean_value", _SERIES, 1).alias("mom"),
-        change_over_rows("mean_value", _SERIES, 12).alias("yoy"),
-    )
+    monthly = resample_monthly(observations, _SERIES)
+    values = monthly.select(*_SERIES, "period", F.col("mean_value").alias("value"))
+    return with_changes(values, {"mom": ("value", 1), "yoy": ("value", 12)}, _SERIES)
 
 
 def revision_history(records: DataFrame) -> DataFrame:

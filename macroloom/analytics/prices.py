@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from macroloom.domain import ECONOMY, PRICE_INDICES
 from macroloom.functions.aggregates import exact_mean, latest_value
 from macroloom.functions.dates import month_number
-from macroloom.functions.numbers import finite, round_percent
+from macroloom.functions.numbers import round_half_away, unless_overflow
 from macroloom.functions.rates import compounded, growth_factor
 from macroloom.functions.windows import by_period, calendar_months, compound_months
 from macroloom.operators.joins import asof_join, lookup_join
@@ -49,8 +49,8 @@ def period_rollup(observations: DataFrame) -> DataFrame:
             F.count("*").alias("n_months"),
             compounded(F.col("cpi"), full_length).alias("cpi"),
             F.avg("fx_usd").alias("fx_usd"),
-            latest_value(F.col("policy_rate"), "period").cast("double").alias("policy_rate"),
-            latest_value(F.col("delinquency"), "period").cast("double").alias("delinquency"),
+            latest_value(F.col("policy_rate"), "period").alias("policy_rate"),
+            latest_value(F.col("delinquency"), "period").alias("delinquency"),
         )
     )
 
@@ -66,7 +66,7 @@ def price_index_chain(observations: DataFrame) -> DataFrame:
     return (
         rates.withColumn("chain_start", F.when(opens_chain, F.col("period")))
         .withColumn("chain_start", F.max("chain_start").over(history))
-        .select(*ECONOMY_INDICATOR, "period", "chain_start", finite(level).alias("index_level"))
+        .select(*ECONOMY_INDICATOR, "period", "chain_start", unless_overflow(level).alias("index_level"))
     )
 
 
@@ -106,7 +106,7 @@ def range_compound(ranges: DataFrame, catalog: DataFrame, observations: DataFram
         .agg(*[F.sum(sign * F.coalesce(name, F.lit(0))).alias(name) for name in running])
     )
     usable = (F.col("n_points") > 0) & (F.col("n_usable") == F.col("n_points"))
-    factor = F.when(usable, finite(F.exp("log_factor")))
+    factor = F.when(usable, unless_overflow(F.exp("log_factor")))
     return within.select("range_id", "series_id", "n_points", factor.alias("factor"))
 
 
@@ -138,9 +138,9 @@ def seasonal_adjustment(observations: DataFrame) -> DataFrame:
 
 def inflation_ranking(observations: DataFrame) -> DataFrame:
     """Rank the economies by twelve-month inflation in each month, beside that month's median."""
-    yearly = round_percent(compound_months("cpi", ECONOMY, -11, 0)).alias("cpi_12m")
+    yearly = compound_months("cpi", ECONOMY, -11, 0).alias("cpi_12m")
     rates = monthly_inflation(observations).select(*ECONOMY, "period", yearly).dropna()
-    rates = materialize(rates, "inflation")
+    rates = materialize(rates.withColumn("cpi_12m", round_half_away(F.col("cpi_12m"))), "inflation")
     positions = value_positions(rates, ["period"], "cpi_12m")
     medians = medians_of(positions, ["period"], "cpi_12m", "median_cpi_12m")
     placed = lookup_join(rates, positions, ["period", "cpi_12m"])

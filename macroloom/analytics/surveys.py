@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from macroloom.domain import ECONOMY, HORIZON_MONTHS, PRICE_INDICES, TARGET_YEAR_PATTERN
 from macroloom.functions.aggregates import exact_mean, latest_value
 from macroloom.functions.dates import month_number, month_start
-from macroloom.functions.numbers import UNITS_PER_ONE, round_percent, to_units
+from macroloom.functions.numbers import UNITS_PER_ONE, round_half_away, to_units
 from macroloom.functions.windows import compound_months, run_number
 from macroloom.operators.resample import ECONOMY_INDICATOR, monthly_means
 from macroloom.operators.staging import stage_forecasts, stage_indicators, union_all
@@ -22,7 +22,7 @@ def forecast_and_inflation(forecasts: DataFrame, observations: DataFrame) -> Dat
     surveys = stage_forecasts(forecasts).withColumn("period", month_start("survey_date"))
     prices = stage_indicators(observations, "cpi").withColumn("period", month_start("obs_date"))
     return union_all([surveys, prices]).groupBy(*ECONOMY, "period").agg(
-        latest_value(F.col("median"), "survey_date").cast("double").alias("forecast"),
+        latest_value(F.col("median"), "survey_date").alias("forecast"),
         exact_mean(F.col("value")).alias("cpi"),
     )
 
@@ -42,7 +42,7 @@ def mirror_check(
     """Flag surveys that equal realised inflation in nine months of ten: their source is wrong."""
     counts, suspect = [], F.lit(False)
     for outcome in ("trailing", "forward"):
-        miss = _distance(F.col("forecast"), round_percent(F.col(outcome)))
+        miss = _distance(F.col("forecast"), round_half_away(F.col(outcome)))
         compared, matches = f"n_{outcome}", f"{outcome}_matches"
         counts += [
             F.count(miss).alias(compared),
@@ -55,11 +55,11 @@ def mirror_check(
 
 def forecast_skill(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
     """The survey's errors against those of simply expecting last year's inflation again."""
-    actual = round_percent(F.col("forward"))
+    actual = round_half_away(F.col("forward"))
     misses = with_outcomes(forecast_and_inflation(forecasts, observations)).select(
         *ECONOMY,
         _distance(F.col("forecast"), actual).alias("survey"),
-        _distance(round_percent(F.col("trailing")), actual).alias("naive"),
+        _distance(round_half_away(F.col("trailing")), actual).alias("naive"),
     )
     return misses.dropna().groupBy(*ECONOMY).agg(
         F.count("*").alias("n_periods"),
@@ -121,7 +121,7 @@ def policy_forecast_accuracy(forecasts: DataFrame, observations: DataFrame) -> D
         .where(F.col("months_ahead") >= 0)
         .join(year_ends, [*ECONOMY, "year"])
         .groupBy(*ECONOMY, "months_ahead")
-        .agg(*_error_summary((F.col("outcome") - F.col("median")).cast("double")))
+        .agg(*_error_summary(F.col("outcome") - F.col("median")))
     )
 
 

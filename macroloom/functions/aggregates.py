@@ -1,4 +1,4 @@
-"""Aggregates over stored values.
+"""Aggregates over stored values. All of them give doubles.
 
 Each keeps a few fixed-width numbers per group. Spark therefore combines them in a hash table
 before the shuffle, and a group of any size sends one row per task.
@@ -7,8 +7,8 @@ before the shuffle, and a group of any size sends one row per task.
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from macroloom.functions.numbers import UNITS_PER_ONE, clip, from_unscaled, nearest_whole, to_units
-from macroloom.schemas import MEAN, VALUE
+from macroloom.functions.numbers import UNITS_PER_ONE, to_units
+from macroloom.schemas import VALUE
 
 # Number of different figures that the stored type can hold, both signs together.
 _VALUE_SPAN = 2 * 10**VALUE.precision
@@ -28,13 +28,8 @@ def exact_mean(value: Column) -> Column:
 
 
 def rounded_mean(value: Column) -> Column:
-    """The mean as a decimal with ten places, halves away from zero."""
-    total, count = F.sum(to_units(value)), F.nullif(F.count(value), F.lit(0))
-    extra_places = 10 ** (MEAN.scale - VALUE.scale)
-    remainder = total % count
-    whole = ((total - remainder) / count).cast("long")
-    fraction = nearest_whole(remainder * extra_places / count).cast("long")
-    return from_unscaled(whole * extra_places + fraction, MEAN)
+    """The mean to ten places, halves away from zero."""
+    return F.round(exact_mean(value), 10)
 
 
 def latest_value(value: Column, day: Column | str = "obs_date") -> Column:
@@ -43,27 +38,21 @@ def latest_value(value: Column, day: Column | str = "obs_date") -> Column:
     Date and value share one integer, because the maximum of a struct would sort the input.
     """
     shifted = to_units(value).cast("long") + _VALUE_SPAN // 2
-    latest = F.max(F.unix_date(day).cast("long") * _VALUE_SPAN + shifted)
-    return from_unscaled(F.pmod(latest, _VALUE_SPAN) - _VALUE_SPAN // 2, VALUE)
+    latest = F.max(shifted + F.unix_date(day) * _VALUE_SPAN)
+    return (F.pmod(latest, _VALUE_SPAN) - _VALUE_SPAN // 2) / UNITS_PER_ONE
 
 
-def correlation(
-    x: Column, y: Column, min_pairs: int = 2, over: WindowSpec | None = None
-) -> Column:
+def correlation(x: Column, y: Column, min_pairs: int = 2, over: WindowSpec | None = None) -> Column:
     """Pearson correlation of the complete pairs in a group, or in the window frame `over`.
 
     It is null with too few pairs or a constant side, where `corr` would fail or give NaN.
     """
-
-    def scoped(aggregate: Column) -> Column:
-        return aggregate if over is None else aggregate.over(over)
-
-    complete = x.isNotNull() & y.isNotNull()
-    x, y = F.when(complete, x.cast("double")), F.when(complete, y.cast("double"))
-    defined = (
-        (scoped(F.count(x)) >= min_pairs)
-        & (scoped(F.min(x)) < scoped(F.max(x)))
-        & (scoped(F.min(y)) < scoped(F.max(y)))
+    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    moments = [F.count(x), F.covar_pop(x, y), F.stddev_pop(x), F.stddev_pop(y)]
+    extremes = [F.min(x), F.max(x), F.min(y), F.max(y)]
+    n, covariance, x_scale, y_scale, x_min, x_max, y_min, y_max = (
+        aggregate if over is None else aggregate.over(over) for aggregate in moments + extremes
     )
-    scale = scoped(F.stddev_pop(x)) * scoped(F.stddev_pop(y))
-    return F.when(defined, clip(F.try_divide(scoped(F.covar_pop(x, y)), scale), 1.0))
+    defined = (n >= min_pairs) & (x_min < x_max) & (y_min < y_max)
+    ratio = F.try_divide(covariance, x_scale * y_scale)
+    return F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))

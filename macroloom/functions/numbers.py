@@ -1,19 +1,18 @@
-"""Exact arithmetic on stored values, and rounding with halves away from zero."""
+"""Arithmetic on stored decimals at the speed of doubles, and rounding that sees exact halves."""
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from macroloom.schemas import VALUE
 
 UNITS_PER_ONE = 10**VALUE.scale
 
-# A product of doubles can miss an exact half by about 1e-11 of the last place that is kept.
-_TIE_MARGIN = 1e-10
-# Doubles of this size have no decimal places left to round.
-_NO_FRACTION = 2.0**52
+# How far a dozen operations on doubles can leave a result short of an exact half: relative to
+# its size, and, where terms cancel, in units of the last place that is kept.
+_RELATIVE_NOISE = 2e-15
+_ABSOLUTE_NOISE = 3e-11
+# From this many units of the last place on, that allowance would itself change the result.
+_MANY_DIGITS = 1e12
 
 
 def to_units(value: Column) -> Column:
@@ -25,34 +24,22 @@ def to_units(value: Column) -> Column:
     return F.rint(value.cast("double") * UNITS_PER_ONE)
 
 
-def from_unscaled(number: Column, kind: DecimalType) -> Column:
-    """The decimal of type `kind` whose digits are those of the integer `number`."""
-    return (number * F.lit(Decimal(1).scaleb(-kind.scale))).cast(kind)
-
-
-def nearest_whole(number: Column, margin: float = 0.0) -> Column:
-    """The nearest whole number, as a double. Halves, give or take `margin`, go away from zero."""
-    fraction = number % 1
-    return number - fraction + F.signum(fraction) * (F.abs(fraction) >= 0.5 - margin).cast("int")
-
+def round_half_away(number: Column, places: int = 2) -> Column:
+    """Round a computed double as if it were exact: halves go away from zero.
 
-def round_percent(number: Column) -> Column:
-    """A computed double to two places, even if floating-point noise hides an exact half."""
-    rounded = nearest_whole(number * 100, _TIE_MARGIN) / 100
-    return F.when(F.abs(number) < _NO_FRACTION, rounded).otherwise(number)
+    Plain rounding would take 1.005, computed as 1.00499999999999, down to 1.00.
+    """
+    nudged = number * (10**places * (1 + _RELATIVE_NOISE)) + F.signum(number) * _ABSOLUTE_NOISE
+    # Adding zero turns -0.0 into 0.0.
+    rounded = F.rint(nudged) / 10**places + 0.0
+    return F.when(F.abs(number) < _MANY_DIGITS / 10**places, rounded).otherwise(F.round(number, places))
 
 
-def finite(number: Column) -> Column:
-    """Null in place of an infinity or NaN."""
-    return F.when(F.abs(number) < float("inf"), number)
+def unless_overflow(number: Column) -> Column:
+    """Null in place of a result that grew beyond the range of a double."""
+    return F.nullif(number, F.lit(float("inf")))
 
 
-def clip(number: Column, limit: Column | float) -> Column:
+def clip(number: Column, limit: float) -> Column:
     """`number` confined to the range from `-limit` to `limit`. Null stays null."""
     return F.signum(number) * F.least(F.abs(number), F.lit(limit))
-
-
-def decimals_as_doubles(frame: DataFrame) -> DataFrame:
-    """Present a result whose exact arithmetic is done, with doubles in place of decimals."""
-    decimals = [field.name for field in frame.schema if isinstance(field.dataType, DecimalType)]
-    return frame.withColumns({name: F.col(name).cast("double") for name in decimals})

@@ -4,7 +4,7 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from macroloom.domain import BUSINESS_DAYS
-from macroloom.functions.numbers import finite, round_percent
+from macroloom.functions.numbers import round_half_away, unless_overflow
 
 
 def growth_factor(rate: Column) -> Column:
@@ -26,12 +26,13 @@ def compounded(rate: Column, periods: Column | int, over: WindowSpec | None = No
 
 def annualized(daily_rate: Column, days: int = BUSINESS_DAYS) -> Column:
     """A rate per business day as a rate per year, to two places. Null on overflow."""
-    return round_percent(finite(100 * (F.pow(1 + daily_rate.cast("double") / 100, days) - 1)))
+    yearly = 100 * (F.pow(1 + daily_rate.cast("double") / 100, days) - 1)
+    return unless_overflow(round_half_away(yearly))
 
 
 def percent_change(value: Column, base: Column) -> Column:
-    """Change between two decimals in percent of `base`, to two places. Null for a zero base."""
-    return (F.round(F.try_divide(value - base, base), 4) * 100).cast("double")
+    """The change in percent of `base`, to two places. Null for a zero base."""
+    return round_half_away(100 * (F.try_divide(value.cast("double"), base) - 1))
 
 
 def real_rate(nominal: Column, inflation: Column) -> Column:

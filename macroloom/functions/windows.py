@@ -10,7 +10,7 @@ from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macroloom.functions.dates import month_number
-from macroloom.functions.rates import compounded, percent_change
+from macroloom.functions.rates import compounded
 
 
 def by_period(keys: Sequence[str]) -> WindowSpec:
@@ -38,11 +38,6 @@ def compound_months(rate: str, keys: Sequence[str], first: int, last: int) -> Co
     return compounded(F.col(rate), last - first + 1, calendar_months(keys, first, last))
 
 
-def change_over_rows(column: str, keys: Sequence[str], offset: int = 1) -> Column:
-    """Percent change from `offset` rows earlier: 1 is month over month, 12 year over year."""
-    return percent_change(F.col(column), F.lag(column, offset).over(by_period(keys)))
-
-
 def run_number(label: Column, order: WindowSpec) -> Column:
     """Number the runs of equal `label` along a window, so that a run can be grouped."""
     starts_run = ~label.eqNullSafe(F.lag(label).over(order))

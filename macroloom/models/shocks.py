@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from macroloom.domain import ECONOMY, LEVEL_INDICATORS
 from macroloom.functions.aggregates import exact_mean, latest_value
 from macroloom.functions.dates import month_number
-from macroloom.functions.numbers import decimals_as_doubles
 from macroloom.functions.rates import growth_factor
 from macroloom.operators.resample import pivot_indicators
 from macroloom.operators.staging import stage_indicators
@@ -43,7 +42,7 @@ def shock_responses(
     the dollar quote respond in percent, spread and delinquency in points.
     """
     rules = {"cpi": exact_mean, "fx_usd": exact_mean} | dict.fromkeys(LEVEL_INDICATORS, latest_value)
-    monthly = decimals_as_doubles(pivot_indicators(stage_indicators(observations, *rules), rules))
+    monthly = pivot_indicators(stage_indicators(observations, *rules), rules)
     in_logs = {
         "period": month_number("period"),
         "cpi": 100 * F.log(growth_factor(F.col("cpi"))),

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.domain import ECONOMY
 from macroloom.functions.aggregates import latest_value
 from macroloom.functions.dates import month_start
-from macroloom.functions.numbers import nearest_whole, to_units
+from macroloom.functions.numbers import UNITS_PER_ONE, round_half_away, to_units
 from macroloom.operators.staging import stage_forecasts
 
 SCORED_INDICATOR = "cpi_12m"
@@ -17,7 +17,7 @@ SCORED_INDICATOR = "cpi_12m"
 def monthly_forecasts(forecasts: DataFrame, keys: Sequence[str] = ECONOMY) -> DataFrame:
     """The `forecast` of each month: the median of its last twelve-month inflation survey."""
     months = stage_forecasts(forecasts).groupBy(*keys, month_start("survey_date").alias("period"))
-    return months.agg(latest_value(F.col("median"), "survey_date").cast("double").alias("forecast"))
+    return months.agg(latest_value(F.col("median"), "survey_date").alias("forecast"))
 
 
 def horizon_join(
@@ -31,16 +31,13 @@ def horizon_join(
 
 
 def with_errors(pairs: DataFrame) -> DataFrame:
-    """Add the signed `error` in points and `error_pct` in percent of the forecast.
-
-    Both are ratios of whole numbers, so exact halves are seen and go away from zero.
-    """
+    """Add the signed `error` in points and `error_pct` in percent of the forecast."""
     forecast = to_units(F.col("forecast"))
     miss = to_units(F.col("actual")) - forecast
     return pairs.withColumns(
         {
-            "error": nearest_whole(miss / 100) / 100,
-            "error_pct": nearest_whole(F.try_divide(miss * 10_000, forecast)) / 100,
+            "error": round_half_away(miss / UNITS_PER_ONE),
+            "error_pct": round_half_away(F.try_divide(miss * 100, forecast)),
         }
     )
 
@@ -64,12 +61,7 @@ def forecast_accuracy(pairs: DataFrame, keys: Sequence[str] = ECONOMY) -> DataFr
         .groupBy(*keys, F.year("period").alias("year"), "indicator")
         .agg(
             F.count("*").alias("n_periods"),
-            _mean_size("error").alias("mae"),
-            _mean_size("error_pct").alias("mean_abs_error_pct"),
+            round_half_away(F.avg(F.abs("error"))).alias("mae"),
+            round_half_away(F.avg(F.abs("error_pct"))).alias("mean_abs_error_pct"),
         )
     )
-
-
-def _mean_size(error: str) -> Column:
-    hundredths = F.rint(F.abs(error) * 100)
-    return nearest_whole(F.avg(hundredths)) / 100

@@ -5,14 +5,15 @@ Frames and offsets here count an entity's observed months, not calendar months.
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.domain import ECONOMY, HISTORY_YEARS
-from macroloom.functions.numbers import decimals_as_doubles, round_percent
-from macroloom.functions.rates import annualized
-from macroloom.functions.windows import by_period, change_over_rows, compound_rows
+from macroloom.functions.numbers import round_half_away
+from macroloom.functions.rates import annualized, percent_change
+from macroloom.functions.windows import by_period, compound_rows
 
 ALIGNED_COLUMNS = (
     "cpi",
@@ -49,12 +50,14 @@ def retain(monthly: DataFrame, run_date: date, years: int = HISTORY_YEARS) -> Da
 
 def with_derived_rates(monthly: DataFrame, keys: Sequence[str] = ECONOMY) -> DataFrame:
     """Add inflation over the last and the next twelve rows, and the annualised daily rate."""
-    return monthly.withColumns(
-        {
-            "cpi_12m": round_percent(compound_rows("cpi", keys, -11, 0)),
-            "cpi_12m_fwd": round_percent(compound_rows("cpi", keys, 1, 12)),
-            "annual_rate": annualized(F.col("daily_rate")),
-        }
+    rounded = {
+        "cpi_12m": round_half_away(F.col("cpi_12m")),
+        "annual_rate": annualized(F.col("daily_rate")),
+    }
+    return (
+        monthly.withColumn("cpi_12m", compound_rows("cpi", keys, -11, 0))
+        .withColumns(rounded)
+        .withColumn("cpi_12m_fwd", F.lead("cpi_12m", 12).over(by_period(keys)))
     )
 
 
@@ -64,22 +67,29 @@ def align_indicators(
     """Turn the result of `pivot_indicators` into the table that all marts read.
 
     Old months are dropped only after compounding, so the oldest kept month has its full
-    twelve-month rate. Monthly values stay decimals, which keeps later rounding exact.
+    twelve-month rate.
     """
     aligned = retain(with_derived_rates(monthly, keys), run_date)
     return aligned.select(*keys, "period", *ALIGNED_COLUMNS)
 
 
+def with_changes(
+    monthly: DataFrame, changes: Mapping[str, tuple[str, int]], keys: Sequence[str] = ECONOMY
+) -> DataFrame:
+    """Add percent changes, each named for a column and how many rows earlier its base lies."""
+    history = by_period(keys)
+    bases = {name: F.lag(column, rows).over(history) for name, (column, rows) in changes.items()}
+    return monthly.withColumns(bases).withColumns(
+        {name: percent_change(F.col(column), F.col(name)) for name, (column, _) in changes.items()}
+    )
+
+
 def macro_panel(aligned: DataFrame, keys: Sequence[str] = ECONOMY) -> DataFrame:
     """The main mart: monthly indicators with their monthly and yearly changes.
 
     `cpi_yoy` is the relative change of the monthly rate. Yearly inflation is `cpi_12m`.
     """
-    changes = {
-        name: change_over_rows(indicator, keys, offset)
-        for name, (indicator, offset) in PANEL_CHANGES.items()
-    }
-    return decimals_as_doubles(aligned.drop("cpi_12m_fwd", "daily_rate").withColumns(changes))
+    return with_changes(aligned.drop("cpi_12m_fwd", "daily_rate"), PANEL_CHANGES, keys)
 
 
 def moving_averages(
@@ -90,12 +100,12 @@ def moving_averages(
 ) -> DataFrame:
     """The trend mart: trailing means. Short frames count, and empty cells are left out."""
     frames = {length: by_period(keys).rowsBetween(1 - length, 0) for length in lengths}
-    averages = [
-        F.round(F.avg(indicator).over(frame), scale).alias(f"{indicator}_ma{length}")
-        for indicator, scale in places.items()
-        for length, frame in frames.items()
-    ]
-    return decimals_as_doubles(aligned.select(*keys, "period", *averages))
+    averages, rounded = {}, {}
+    for indicator, length in product(places, lengths):
+        name = f"{indicator}_ma{length}"
+        averages[name] = F.avg(indicator).over(frames[length])
+        rounded[name] = round_half_away(F.col(name), places[indicator])
+    return aligned.withColumns(averages).withColumns(rounded).select(*keys, "period", *rounded)
 
 
 def most_recent(monthly: DataFrame, months: int, keys: Sequence[str] = ECONOMY) -> DataFrame:

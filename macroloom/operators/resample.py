@@ -10,6 +10,7 @@ from macroloom.functions.aggregates import exact_mean, latest_value, rounded_mea
 from macroloom.functions.dates import month_number, month_start
 from macroloom.functions.windows import by_period
 from macroloom.operators.staging import stage_indicators, stage_series
+from macroloom.schemas import VALUE
 
 Rule = Callable[[Column], Column]
 
@@ -32,7 +33,7 @@ def resample_monthly(
             F.count(value).alias("n_points"),
             rounded_mean(value).alias("mean_value"),
             F.max("obs_date").alias("last_date"),
-            latest_value(value).alias("end_value"),
+            latest_value(value).cast(VALUE).alias("end_value"),
         )
     )
 

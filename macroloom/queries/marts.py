@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from macroloom.analytics import dashboards
 from macroloom.domain import SERIES_GROUPS
 from macroloom.functions.dates import utc_date
-from macroloom.functions.numbers import decimals_as_doubles
 from macroloom.operators import forecasts, incremental, panel, resample, staging
 from macroloom.plans import layers
 from macroloom.plans.marts import export_panel, refresh_panel, write_panel
@@ -41,8 +40,7 @@ def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every indicator by month, with its mean and its last value."""
-    monthly = resample.resample_monthly(load(spark, data_dir, "observations"))
-    return monthly.withColumn("mean_value", F.col("mean_value").cast("double"))
+    return resample.resample_monthly(load(spark, data_dir, "observations"))
 
 
 def resample_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +55,7 @@ def resample_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine panel indicators side by side, by month, over all history."""
-    return decimals_as_doubles(_monthly(spark, data_dir))
+    return resample.pivot_indicators(load(spark, data_dir, "observations"))
 
 
 def compound_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,23 +75,23 @@ def annualize_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_filter(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The monthly indicators of the ten years before the run date."""
-    return decimals_as_doubles(panel.retain(_monthly(spark, data_dir), run_date))
+    return panel.retain(pivot_indicators(spark, data_dir), run_date)
 
 
 def aligned_indicators(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """One row per economy and month, with compounded inflation and the annualised daily rate."""
-    return decimals_as_doubles(_aligned(spark, data_dir, run_date))
+    return panel.align_indicators(pivot_indicators(spark, data_dir), run_date)
 
 
 def macro_panel(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The main mart, written and read back: monthly indicators and their changes."""
-    mart = panel.macro_panel(_aligned(spark, data_dir, run_date))
+    mart = panel.macro_panel(aligned_indicators(spark, data_dir, run_date))
     return write_panel(mart, Store.scratch(spark))
 
 
 def moving_averages(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The trend mart, written and read back: trailing means over 3, 6 and 12 months."""
-    mart = panel.moving_averages(_aligned(spark, data_dir, run_date))
+    mart = panel.moving_averages(aligned_indicators(spark, data_dir, run_date))
     return Store.scratch(spark).save("marts/moving_averages", mart)
 
 
@@ -105,7 +103,7 @@ def forecast_month_last(spark: SparkSession, data_dir: str) -> DataFrame:
 def horizon_join(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each month's forecast beside the inflation over its horizon."""
     expected = forecast_month_last(spark, data_dir)
-    return forecasts.horizon_join(expected, _aligned(spark, data_dir, run_date))
+    return forecasts.horizon_join(expected, aligned_indicators(spark, data_dir, run_date))
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -163,29 +161,29 @@ def build_marts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -
 
 def ordered_output(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The panel's headline columns, exported as CSV files in time order and read back."""
-    return export_panel(_aligned(spark, data_dir, run_date), Store.scratch(spark))
+    return export_panel(aligned_indicators(spark, data_dir, run_date), Store.scratch(spark))
 
 
 def recent_panel(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Inflation, policy rate and dollar quote in each economy's latest 24 months."""
-    return dashboards.recent_panel(_aligned(spark, data_dir, run_date))
+    return dashboards.recent_panel(aligned_indicators(spark, data_dir, run_date))
 
 
 def latest_values(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each indicator's current value and its monthly change."""
-    return dashboards.latest_values(_aligned(spark, data_dir, run_date))
+    return dashboards.latest_values(aligned_indicators(spark, data_dir, run_date))
 
 
 def credit_comparison(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Household delinquency beside the lending spread, by month."""
-    return dashboards.credit_comparison(_aligned(spark, data_dir, run_date))
+    return dashboards.credit_comparison(aligned_indicators(spark, data_dir, run_date))
 
 
 def rate_spread_correlation(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The correlation of policy rate and lending spread in each economy."""
-    return dashboards.rate_spread_correlation(_aligned(spark, data_dir, run_date))
+    return dashboards.rate_spread_correlation(aligned_indicators(spark, data_dir, run_date))
 
 
 def recent_forecast_errors(
@@ -195,17 +193,9 @@ def recent_forecast_errors(
     return dashboards.recent_forecast_errors(forecast_vs_actual(spark, data_dir, run_date))
 
 
-def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resample.pivot_indicators(load(spark, data_dir, "observations"))
-
-
-def _aligned(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    return panel.align_indicators(_monthly(spark, data_dir), run_date)
-
-
 def _derived_rate(spark: SparkSession, data_dir: str, source: str, rate: str) -> DataFrame:
-    rates = panel.with_derived_rates(_monthly(spark, data_dir))
-    return decimals_as_doubles(rates.select(*_MONTH, source, rate))
+    rates = panel.with_derived_rates(pivot_indicators(spark, data_dir))
+    return rates.select(*_MONTH, source, rate)
 
 
 def _loaded_before(observations: DataFrame, day: date) -> DataFrame:

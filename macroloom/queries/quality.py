@@ -5,7 +5,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.operators.panel import retain
-from macroloom.operators.resample import pivot_indicators
+from macroloom.operators.resample import resample_monthly
 from macroloom.operators.staging import stage_indicators
 from macroloom.plans import layers
 from macroloom.quality import audits, checks, coverage, keys, profiles
@@ -144,4 +144,5 @@ def load_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _policy_rates(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
     meetings = stage_indicators(load(spark, data_dir, "observations"), "policy_rate")
-    return retain(pivot_indicators(meetings), run_date).select("economy_id", "period", "policy_rate")
+    months = retain(resample_monthly(meetings), run_date)
+    return months.select("economy_id", "period", months.end_value.alias("policy_rate"))

@@ -22,7 +22,6 @@ DATE = DateType()
 TIME = TimestampType()
 DOUBLE = DoubleType()
 VALUE = DecimalType(12, 4)
-MEAN = DecimalType(18, 10)
 
 
 class SchemaError(ValueError):

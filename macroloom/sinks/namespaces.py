@@ -36,13 +36,9 @@ class Namespaces:
         return self._spark.table(view)
 
     def saved_view(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
-        """Write `rows` to the store and define a view that shows their decimals as doubles."""
+        """Write `rows` to the store and define a view on them."""
         self._store.save(f"{layer}/{name}", rows)
-        columns = [
-            f"double({column}) AS {column}" if kind.startswith("decimal") else column
-            for column, kind in rows.dtypes
-        ]
-        return self.view(layer, name, self._store.path(f"{layer}/{name}"), columns)
+        return self.view(layer, name, self._store.path(f"{layer}/{name}"), rows.columns)
 
     def table(
         self, layer: str, name: str, rows: DataFrame, layout: Table | None = None

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from macroloom.analytics.surveys import forecast_and_inflation, with_outcomes
 from macroloom.domain import ECONOMY, SERIES_GROUPS
 from macroloom.functions.dates import month_start
-from macroloom.functions.numbers import round_percent
+from macroloom.functions.numbers import round_half_away
 from macroloom.operators import forecasts as scoring
 from macroloom.operators.panel import align_indicators, macro_panel, moving_averages
 from macroloom.operators.resample import indicator_columns
@@ -98,6 +98,6 @@ def stream_forecast_scores(
 
 
 def _scores(monthly: DataFrame) -> DataFrame:
-    pairs = with_outcomes(monthly).withColumn("actual", round_percent(F.col("forward")))
+    pairs = with_outcomes(monthly).withColumn("actual", round_half_away(F.col("forward")))
     scored = scoring.with_errors(scoring.closed_horizons(pairs))
     return scored.select(*_MONTH, "forecast", "actual", "error")

@@ -44,8 +44,8 @@ def stream_monthly_figures(records: DataFrame, store: Store, every: str | None =
         value = F.col("value")
         monthly = current.groupBy(*_SERIES_MONTH).agg(
             F.count(value).alias("n_points"),
-            rounded_mean(value).cast("double").alias("mean_value"),
-            latest_value(value).alias("end_value"),
+            rounded_mean(value).alias("mean_value"),
+            latest_value(value).cast(VALUE).alias("end_value"),
         )
         figures.write(monthly.where("n_points > 0"), batch_id, monthly.where("n_points = 0"))
 

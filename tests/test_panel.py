@@ -1,7 +1,6 @@
 """Resampling, compounding, changes, moving averages and forecast scores on hand-worked cases."""
 
 from datetime import date, timedelta
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,14 +67,14 @@ def test_mean_and_last_value_ignore_nulls_and_break_ties_upwards(spark):
     days_and_values = [(1, 1), (2, 2), (3, 6), (3, -7), (4, None), (1, 0), (2, 0)]
     points = [{"obs_date": month(0, day=day), "value": value} for day, value in days_and_values]
     monthly = resample_monthly(frame(spark, "observations", points))
-    assert rows(monthly, "n_points", "mean_value", "end_value") == [(6, Decimal("0.3333333333"), 6)]
+    assert rows(monthly, "n_points", "mean_value", "end_value") == [(6, 0.3333333333, 6)]
 
 
 @pytest.mark.parametrize("sign", [1, -1])
 def test_mean_rounds_an_exact_half_in_the_eleventh_place_away_from_zero(spark, sign):
     points = [{"value": sign * 0.0001}] + [{"value": 0}] * 127
     monthly = resample_monthly(frame(spark, "observations", points))
-    assert rows(monthly, "mean_value") == [(sign * Decimal("0.0000007813"),)]
+    assert rows(monthly, "mean_value") == [(sign * 0.0000007813,)]
 
 
 def test_twelve_row_frames(spark):
