@@ -1,12 +1,12 @@
 """Series over time: their changes, their revisions, and what was known of them when."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from macroloom.functions.dates import hours_since_epoch, month_start, utc_date
+from macroloom.functions.dates import hours_since_epoch, month_start
 from macroloom.functions.numbers import UNITS_PER_ONE, to_units
 from macroloom.operators.panel import with_changes
 from macroloom.operators.resample import ECONOMY_INDICATOR, resample_monthly
@@ -87,7 +87,10 @@ def vintages(observations: DataFrame, days: Sequence[date]) -> DataFrame:
     Points are summed by the first vintage that knew them, so none is copied per vintage.
     """
     days = sorted(set(days))
-    known_from = F.coalesce(*[F.when(F.col("loaded") < day, day) for day in days])
+    known_from = F.when(F.col("ingested_at").isNull(), None)
+    for day in days:
+        midnight = datetime.combine(day, time.min, timezone.utc)
+        known_from = known_from.when(F.col("ingested_at") < midnight, day)
     month = Window.partitionBy(*ECONOMY_INDICATOR, "period")
     known = month.orderBy(F.asc_nulls_last("known_from"))
     means = {
@@ -96,7 +99,6 @@ def vintages(observations: DataFrame, days: Sequence[date]) -> DataFrame:
     }
     states = (
         observations.where(F.col("value").isNotNull())
-        .withColumn("loaded", utc_date("ingested_at"))
         .groupBy(
             *ECONOMY_INDICATOR,
             month_start("obs_date").alias("period"),

@@ -77,24 +77,20 @@ def accuracy_by_horizon(forecasts: DataFrame, observations: DataFrame) -> DataFr
         compound_months("value", ECONOMY_INDICATOR, 0, months - 1).alias(horizon)
         for horizon, months in HORIZON_MONTHS.items()
     ]
-    # A span that begins in some month is the outcome for the surveys of the month before.
-    made_in = [*ECONOMY_INDICATOR, "survey_month"]
-    outcomes = (
-        rates.select(*ECONOMY_INDICATOR, F.add_months("period", -1).alias("survey_month"), *spans)
-        .unpivot(made_in, list(HORIZON_MONTHS), "horizon", "outcome")
-        .dropna()
-    )
+    outcomes = rates.select(*ECONOMY_INDICATOR, "period", *spans)
     surveys = forecasts.where(
-        F.col("median").isNotNull()
-        & F.col("indicator").isin(*PRICE_INDICES)
-        & F.col("horizon").isin(*HORIZON_MONTHS)
+        F.col("indicator").isin(*PRICE_INDICES) & F.col("horizon").isin(*HORIZON_MONTHS)
     )
-    error = F.col("outcome") - F.col("median")
+    outcome = F.coalesce(*[F.when(F.col("horizon") == span, F.col(span)) for span in HORIZON_MONTHS])
+    error = F.col("error")
     return (
-        surveys.withColumn("survey_month", month_start("survey_date"))
-        .join(outcomes, [*made_in, "horizon"])
+        # A horizon begins in the month after its survey.
+        surveys.withColumn("period", F.add_months(month_start("survey_date"), 1))
+        .join(outcomes, [*ECONOMY_INDICATOR, "period"])
+        .withColumn("error", outcome - F.col("median"))
+        .where(error.isNotNull())
         .groupBy(*_LINE)
-        .agg(*_error_summary(error), _root_mean_square(error).alias("rmse"))
+        .agg(*_error_summary(error), F.sqrt(F.avg(error * error)).alias("rmse"))
     )
 
 
@@ -128,7 +124,8 @@ def policy_forecast_accuracy(forecasts: DataFrame, observations: DataFrame) -> D
 def forecast_revisions(forecasts: DataFrame) -> DataFrame:
     """Each median's change since the last survey and in four weeks, and its `streak`.
 
-    The raw table's key allows a line one survey per day, so the calendar bounds each window.
+    A survey that is stored twice counts once, with its greatest median, so the calendar bounds
+    the window of each indicator and horizon.
     """
     line = Window.partitionBy(*_LINE).orderBy("day")
     four_weeks_ago = F.last("median").over(line.rangeBetween(Window.unboundedPreceding, -28))
@@ -139,6 +136,8 @@ def forecast_revisions(forecasts: DataFrame) -> DataFrame:
     streak = F.count("change_last").over(Window.partitionBy(*_LINE, "run").orderBy("day"))
     return (
         forecasts.where(F.col("median").isNotNull())
+        .groupBy(*_LINE, "survey_date")
+        .agg(F.max("median").alias("median"))
         .withColumn("day", F.unix_date("survey_date"))
         .withColumns(changes)
         .withColumn("run", run_number(F.signum("change_last"), line))
@@ -157,7 +156,3 @@ def _error_summary(error: Column) -> list[Column]:
         F.avg(error).alias("bias"),
         F.avg(F.abs(error)).alias("mae"),
     ]
-
-
-def _root_mean_square(error: Column) -> Column:
-    return F.sqrt(F.avg(error * error))

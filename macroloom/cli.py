@@ -99,8 +99,8 @@ def build_marts(store: Store, args: Args) -> bool:
         lines = read_description_files(store.spark, args.descriptions)
     else:
         lines = _read(store, args.descriptions, "indicator_lines")
-    paths = store.series.path, store.forecasts.path
-    build = layers.build_layers(*paths, lines, store, args.run_date, args.namespace, args.strict)
+    raw = store.series, store.forecasts
+    build = layers.build_layers(*raw, lines, store, args.run_date, args.namespace, args.strict)
     return _none(build.report.where("failures > 0")) or not args.strict
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from macroloom.schemas import VALUE
 
 _NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+_PLAIN_NUMBER = r"\A-?[0-9]+\.[0-9]+\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DAY_FIRST_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
@@ -13,12 +14,12 @@ _DAY_FIRST_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 
 def parse_value(text: Column) -> Column:
     """A finite number in the stored decimal type, halves rounded away from zero."""
-    size = F.when(text.rlike(_NUMBER), F.abs(text.try_cast("double")))
-    # Extreme exponents are settled by size, because the decimal cast would expand them.
-    return (
-        F.when(size < 10.0 ** -(VALUE.scale + 1), F.lit(0).cast(VALUE))
-        .when(size < 10.0 ** (VALUE.precision - VALUE.scale), text.try_cast(VALUE))
+    number, size = text.try_cast(VALUE), F.abs(text.try_cast("double"))
+    # An extreme exponent is settled by size, because the decimal cast would write it out.
+    scaled = F.when(size < 10.0 ** -(VALUE.scale + 1), F.lit(0).cast(VALUE)).when(
+        size < 10.0 ** (VALUE.precision - VALUE.scale), number
     )
+    return F.when(text.rlike(_PLAIN_NUMBER), number).when(text.rlike(_NUMBER), scaled)
 
 
 def parse_whole_number(text: Column) -> Column:

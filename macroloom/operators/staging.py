@@ -1,13 +1,16 @@
 """Staging: the raw rows that later layers may use, without their load bookkeeping."""
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.domain import require_group
 
+# As SQL, because the published staging views are defined by the same conditions.
+IS_STAGED_POINT = "value is not null"
+IS_STAGED_SURVEY = "indicator = 'cpi' and horizon = '12m' and median is not null"
+
 _BOOKKEEPING = ("obs_id", "forecast_id", "ingested_at", "run_id")
 
 
@@ -18,7 +21,7 @@ def select_group(frame: DataFrame, group: str | None) -> DataFrame:
 
 def stage_series(observations: DataFrame, group: str | None = None) -> DataFrame:
     """The points that have a value, of one group or of all."""
-    return select_group(observations, group).where(F.col("value").isNotNull()).drop(*_BOOKKEEPING)
+    return select_group(observations, group).where(IS_STAGED_POINT).drop(*_BOOKKEEPING)
 
 
 def stage_indicators(observations: DataFrame, *indicators: str) -> DataFrame:
@@ -26,15 +29,16 @@ def stage_indicators(observations: DataFrame, *indicators: str) -> DataFrame:
     return stage_series(observations).where(F.col("indicator").isin(*indicators))
 
 
-def stage_forecasts(
-    forecasts: DataFrame, indicator: str = "cpi", horizon: str = "12m"
-) -> DataFrame:
-    """The surveys of one indicator and horizon that have a median, which is the forecast."""
-    wanted = (F.col("indicator") == indicator) & (F.col("horizon") == horizon)
-    staged = forecasts.where(wanted & F.col("median").isNotNull())
-    return staged.drop(*_BOOKKEEPING, "mean", "respondents")
+def stage_forecasts(forecasts: DataFrame) -> DataFrame:
+    """The twelve-month inflation surveys that have a median, which is the forecast."""
+    return forecasts.where(IS_STAGED_SURVEY).drop(*_BOOKKEEPING, "mean", "respondents")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Repeated rows stay, and absent columns are null."""
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    # Halving keeps Spark from analysing an ever longer plan again for each further frame.
+    top, bottom = union_all(frames[: len(frames) // 2]), union_all(frames[len(frames) // 2 :])
+    return top.unionByName(bottom, allowMissingColumns=True)

@@ -21,6 +21,7 @@ from macroloom.operators.incremental import GROUP_GRAIN, high_water_marks
 from macroloom.operators.joins import lookup_join
 from macroloom.operators.staging import select_group, union_all
 from macroloom.quality.contracts import FORECAST_CONTRACT, SERIES_CONTRACT, decoded_violations
+from macroloom.schemas import ENTRY_ORDER, POINT_ORDER
 from macroloom.session import run_together
 from macroloom.sinks.store import Store
 from macroloom.sinks.table import Table
@@ -34,8 +35,6 @@ from macroloom.sources.payloads import (
 from macroloom.storage import materialize
 
 SERIES_BATCH = (*GROUP_GRAIN, "run_date")
-POINT_ORDER = ("fetched_at", "response_id", "point_no")
-ENTRY_ORDER = ("fetched_at", "response_id", "entry_no")
 
 
 @dataclass(frozen=True)

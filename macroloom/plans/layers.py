@@ -12,26 +12,32 @@ from macroloom.domain import SERIES_GROUPS
 from macroloom.operators import forecasts as scoring
 from macroloom.operators.panel import align_indicators, macro_panel, moving_averages
 from macroloom.operators.resample import pivot_indicators
-from macroloom.operators.staging import select_group, stage_forecasts, stage_series, union_all
+from macroloom.operators.staging import (
+    IS_STAGED_POINT,
+    IS_STAGED_SURVEY,
+    select_group,
+    stage_forecasts,
+    stage_series,
+    union_all,
+)
 from macroloom.quality.checks import (
-    Check,
     Relationship,
     RowCheck,
+    Suite,
     accepted_values,
     between,
     not_null,
     run_checks,
     unique,
 )
-from macroloom.schemas import STORED_FORECASTS, STORED_SERIES
 from macroloom.session import run_together
 from macroloom.sinks.namespaces import Namespaces
 from macroloom.sinks.store import Store
+from macroloom.sinks.table import Table
 from macroloom.sources.catalog import bad_lines, indicator_dimension
-from macroloom.sources.tables import read_table
 from macroloom.storage import materialize
 
-STAGED_GROUPS = {f"stg_{group}": group for group in SERIES_GROUPS}
+STAGED_GROUPS = {f"stg_{group}": f"series_group = '{group}'" for group in SERIES_GROUPS}
 LAYERS = {
     "staging": (*STAGED_GROUPS, "stg_forecasts"),
     "intermediate": ("aligned_indicators", "forecast_vs_actual"),
@@ -40,37 +46,42 @@ LAYERS = {
 
 POLICY_RATE_RANGE = between("policy_rate", 0, 100)
 POLICY_RATE_SIGN = RowCheck("non_negative", "policy_rate < 0")
+SURVEY_FIELDS = not_null("indicator", "survey_date", "median")
 
 _MONTH_KEY = (not_null("economy_id", "period"), unique("economy_id", "period"))
-SURVEY_FIELDS = not_null("indicator", "survey_date", "median")
 _SCORED = accepted_values("indicator", [scoring.SCORED_INDICATOR])
-_STAGED_POINTS = (
-    not_null("series_id", "indicator", "obs_date", "value"),
-    Relationship(("economy_id", "indicator"), parent="dim_indicators"),
-)
-CHECKS: Mapping[str, tuple[Check, ...]] = {
-    "raw_inflation": (
-        not_null("series_id", "obs_date", "indicator"),
-        unique("series_id", "obs_date"),
+CHECKS = (
+    Suite(
+        "raw_inflation",
+        [not_null("series_id", "obs_date", "indicator"), unique("series_id", "obs_date")],
     ),
-    "raw_forecasts": (SURVEY_FIELDS,),
-    "dim_indicators": (
-        not_null("series_id", "indicator"),
-        unique("series_id"),
-        unique("economy_id", "indicator"),
+    Suite("raw_forecasts", [SURVEY_FIELDS]),
+    Suite(
+        "dim_indicators",
+        [
+            not_null("series_id", "indicator"),
+            unique("series_id"),
+            unique("economy_id", "indicator"),
+        ],
     ),
-    **dict.fromkeys(STAGED_GROUPS, _STAGED_POINTS),
-    "stg_forecasts": (SURVEY_FIELDS,),
-    "aligned_indicators": _MONTH_KEY,
-    "forecast_vs_actual": (not_null("economy_id", "period"), _SCORED),
-    "macro_panel": (*_MONTH_KEY, POLICY_RATE_RANGE, POLICY_RATE_SIGN),
-    "moving_averages": _MONTH_KEY,
-    "forecast_accuracy": (
-        not_null("economy_id", "year", "indicator"),
-        _SCORED,
-        between("n_periods", 1, 12),
+    Suite(
+        "stg_series",
+        [
+            not_null("series_id", "indicator", "obs_date", "value"),
+            Relationship(("economy_id", "indicator"), parent="dim_indicators"),
+        ],
+        parts=STAGED_GROUPS,
     ),
-}
+    Suite("stg_forecasts", [SURVEY_FIELDS]),
+    Suite("aligned_indicators", _MONTH_KEY),
+    Suite("forecast_vs_actual", [not_null("economy_id", "period"), _SCORED]),
+    Suite("macro_panel", [*_MONTH_KEY, POLICY_RATE_RANGE, POLICY_RATE_SIGN]),
+    Suite("moving_averages", _MONTH_KEY),
+    Suite(
+        "forecast_accuracy",
+        [not_null("economy_id", "year", "indicator"), _SCORED, between("n_periods", 1, 12)],
+    ),
+)
 
 # What each relation is derived from. A relation is listed after those that it reads.
 READS = {
@@ -109,7 +120,7 @@ def derive_relations(
         "raw_inflation": select_group(observations, "inflation"),
         "raw_forecasts": forecasts,
         "dim_indicators": dimension,
-        **{name: stage_series(observations, group) for name, group in STAGED_GROUPS.items()},
+        "stg_series": stage_series(observations),
         "stg_forecasts": stage_forecasts(forecasts),
         "aligned_indicators": aligned,
         "forecast_vs_actual": pairs,
@@ -135,8 +146,8 @@ def quality_report(relations: Mapping[str, DataFrame], store: Store) -> DataFram
 
 
 def build_layers(
-    series_path: str,
-    forecasts_path: str,
+    series: Table,
+    forecasts: Table,
     lines: DataFrame,
     store: Store,
     run_date: date,
@@ -148,23 +159,20 @@ def build_layers(
     By default failed checks are only recorded. With `stop_on_failure`, whatever is derived from
     a failing relation is not published, and its last good version stays in place.
     """
-    spark = store.spark
-    observations = read_table(spark, series_path, STORED_SERIES)
-    forecasts = read_table(spark, forecasts_path, STORED_FORECASTS)
-    relations = derive_relations(observations, forecasts, lines, run_date)
-    publish = partial(publish_layers, relations, series_path, forecasts_path, store, namespace)
+    relations = derive_relations(series.read(), forecasts.read(), lines, run_date)
+    check = partial(quality_report, relations, store)
+    publish = partial(publish_layers, series, forecasts, relations, store, namespace)
     if not stop_on_failure:
-        report, published = run_together(spark, partial(quality_report, relations, store), publish)
-        return Build(published, report, frozenset())
-    report = quality_report(relations, store)
+        return Build(*run_together(store.spark, publish, check), frozenset())
+    report = check()
     stopped = _derived_from({row.relation for row in report.where("failures > 0").collect()})
     return Build(publish(stopped), report, stopped)
 
 
 def publish_layers(
+    series: Table,
+    forecasts: Table,
     relations: Mapping[str, DataFrame],
-    series_path: str,
-    forecasts_path: str,
     store: Store,
     namespace: str,
     skip: frozenset[str] = frozenset(),
@@ -174,33 +182,32 @@ def publish_layers(
     Staging views filter the raw tables. Intermediate views show the result of this build, so
     that a reader does not repeat its pass over all raw points.
     """
-    catalog = Namespaces(store, namespace, LAYERS)
+    catalog = Namespaces(store, namespace, ["raw", *LAYERS])
+    for name, raw in (("series", series), ("forecasts", forecasts)):
+        raw.create_if_absent()
+        catalog.table(f"raw.{name}", raw)
+
+    def publish(layer: str, name: str) -> DataFrame:
+        relation = f"{layer}.{name}"
+        if name in STAGED_GROUPS:
+            staged = f"{STAGED_GROUPS[name]} and {IS_STAGED_POINT}"
+            return catalog.view(relation, "raw.series", relations["stg_series"].columns, staged)
+        rows = relations[name]
+        if layer == "staging":
+            return catalog.view(relation, "raw.forecasts", rows.columns, IS_STAGED_SURVEY)
+        if layer == "intermediate":
+            return catalog.saved_view(relation, rows)
+        mart = store.panel if name == "macro_panel" else store.table(f"marts/{name}", rows.schema)
+        mart.replace(rows)
+        return catalog.table(relation, mart)
+
     jobs = {
-        name: partial(
-            catalog.view,
-            "staging",
-            name,
-            series_path,
-            relations[name].columns,
-            f"series_group = '{group}' and value is not null",
-        )
-        for name, group in STAGED_GROUPS.items()
+        name: partial(publish, layer, name)
+        for layer, names in LAYERS.items()
+        for name in names
+        if name not in skip
     }
-    jobs["stg_forecasts"] = partial(
-        catalog.view,
-        "staging",
-        "stg_forecasts",
-        forecasts_path,
-        relations["stg_forecasts"].columns,
-        "indicator = 'cpi' and horizon = '12m' and median is not null",
-    )
-    for name in LAYERS["intermediate"]:
-        jobs[name] = partial(catalog.saved_view, "intermediate", name, relations[name])
-    for name in LAYERS["marts"]:
-        jobs[name] = partial(catalog.table, "marts", name, relations[name])
-    jobs["macro_panel"] = partial(jobs["macro_panel"], layout=store.panel)
-    wanted = {name: job for name, job in jobs.items() if name not in skip}
-    return dict(zip(wanted, run_together(store.spark, *wanted.values())))
+    return dict(zip(jobs, run_together(store.spark, *jobs.values())))
 
 
 def relation_sizes(published: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from macroloom.operators.dedupe import last_per_key
 from macroloom.plans.ingestion import insert_first, inserted_by
 from macroloom.quality.contracts import SERIES_CONTRACT
-from macroloom.schemas import SERIES_KEY
+from macroloom.schemas import ARRIVAL_ORDER, SERIES_KEY
 from macroloom.sinks.store import Store
 
-ARRIVAL_ORDER = ("received_at", "record_id")
-
 
 def insert_records(records: DataFrame, store: Store, run_id: str) -> DataFrame:
     """Add the earliest record of each new key. Stored rows never change.

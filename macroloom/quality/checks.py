@@ -1,15 +1,13 @@
 """Declarative data checks. Each can list what violates it; no rows means that it passes."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.operators.staging import union_all
 
-Relations = Mapping[str, DataFrame]
-
 
 @dataclass(frozen=True)
 class RowCheck:
@@ -18,12 +16,9 @@ class RowCheck:
     rule: str
     violated_if: str
 
-    def violations(self, rows: DataFrame, relations: Relations | None = None) -> DataFrame:
+    def violations(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.violated_if)
 
-    def failures(self, rows: DataFrame, relations: Relations) -> DataFrame:
-        return self.violations(rows).select(F.lit(1).alias("failures"))
-
 
 @dataclass(frozen=True)
 class Unique:
@@ -32,32 +27,43 @@ class Unique:
     columns: tuple[str, ...]
     rule: str = "unique"
 
-    def violations(self, rows: DataFrame, relations: Relations | None = None) -> DataFrame:
-        return _key_counts(rows, self.columns).where(F.col("n_rows") > 1)
-
-    def failures(self, rows: DataFrame, relations: Relations) -> DataFrame:
-        return self.violations(rows).select(F.lit(1).alias("failures"))
+    def violations(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        """The repeated keys with their `n_rows`."""
+        return _key_counts(rows, self.columns, within).where("n_rows > 1")
 
 
 @dataclass(frozen=True)
 class Relationship:
-    """Fails for each row whose non-null `columns` do not occur in the relation `parent`."""
+    """Fails for each row whose non-null `columns` do not occur in the relation named `parent`."""
 
     columns: tuple[str, ...]
     parent: str
     rule: str = "relationships"
 
-    def violations(self, rows: DataFrame, relations: Relations) -> DataFrame:
-        parent = relations[self.parent].select(*self.columns).distinct()
-        return _key_counts(rows, self.columns).join(parent, list(self.columns), "left_anti")
-
-    def failures(self, rows: DataFrame, relations: Relations) -> DataFrame:
-        return self.violations(rows, relations).select(F.col("n_rows").alias("failures"))
+    def violations(
+        self, rows: DataFrame, parent_rows: DataFrame, within: Sequence[str] = ()
+    ) -> DataFrame:
+        """The keys without a parent, with their `n_rows`."""
+        listed = parent_rows.select(*self.columns).distinct()
+        return _key_counts(rows, self.columns, within).join(listed, list(self.columns), "left_anti")
 
 
 Check = RowCheck | Unique | Relationship
 
 
+@dataclass(frozen=True)
+class Suite:
+    """The checks of one relation.
+
+    `parts` names disjoint slices of it by their SQL conditions. Each is then reported as a
+    relation of its own, although all are checked in the same pass.
+    """
+
+    relation: str
+    checks: Sequence[Check]
+    parts: Mapping[str, str] = field(default_factory=dict)
+
+
 def not_null(*columns: str) -> RowCheck:
     """Fails for each row with a null in any of `columns`."""
     return RowCheck("not_null", " or ".join(f"`{column}` is null" for column in columns))
@@ -82,36 +88,50 @@ def accepted_values(column: str, values: Sequence[str], pattern: str | None = No
 
 def rows_by_rule(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """Each row once per `rule` that it breaks, in one pass."""
-    broken = [F.when(F.expr(check.violated_if), check.rule) for check in checks]
-    return rows.withColumn("rule", F.explode(F.array_compact(F.array(*broken))))
+    breaks_any = " or ".join(f"({check.violated_if})" for check in checks)
+    rules = ", ".join(f"if({check.violated_if}, {_sql_text(check.rule)}, null)" for check in checks)
+    return rows.where(breaks_any).selectExpr("*", f"explode(array_compact(array({rules}))) as rule")
 
 
-def run_checks(relations: Relations, checks: Mapping[str, Sequence[Check]]) -> DataFrame:
+def run_checks(relations: Mapping[str, DataFrame], suites: Sequence[Suite]) -> DataFrame:
     """One row per relation and rule with its `failures` and `status`, computed as one job."""
-    findings = []
-    for relation, declared in checks.items():
-        for check in declared:
-            labels = {"relation": F.lit(relation), "rule": F.lit(check.rule)}
-            findings.append(check.failures(relations[relation], relations).withColumns(labels))
+    findings = [found for suite in suites for found in _findings(suite, relations)]
     # A zero for every declared rule keeps those that pass in the report.
-    zeros = [
-        F.struct(F.lit(relation).alias("relation"), F.lit(check.rule).alias("rule"))
-        for relation, declared in checks.items()
-        for check in declared
-    ]
-    one_row = findings[0].sparkSession.range(1, numPartitions=1)
-    findings.append(one_row.select(F.inline(F.array(*zeros)), F.lit(0).alias("failures")))
+    zeros = ", ".join(
+        f"({_sql_text(name)}, {_sql_text(check.rule)}, 0L)"
+        for suite in suites
+        for name in suite.parts or [suite.relation]
+        for check in suite.checks
+    )
+    declared = findings[0].sparkSession.sql(f"VALUES {zeros} AS declared (relation, rule, failures)")
     return (
-        union_all(findings)
+        union_all([declared, *findings])
         .groupBy("relation", "rule")
         .agg(F.sum("failures").alias("failures"))
         .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
     )
 
 
-def _key_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _findings(suite: Suite, relations: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
+    """Frames of `relation`, `rule` and `failures` that add up to the result of a suite."""
+    parts = suite.parts or {suite.relation: "true"}
+    label = " ".join(f"when {holds} then {_sql_text(name)}" for name, holds in parts.items())
+    rows = relations[suite.relation].where(" or ".join(f"({holds})" for holds in parts.values()))
+    rows = rows.selectExpr("*", f"case {label} end as relation")
+    if row_checks := [check for check in suite.checks if isinstance(check, RowCheck)]:
+        yield rows_by_rule(rows, row_checks).selectExpr("relation", "rule", "1L as failures")
+    for check in suite.checks:
+        labels = "relation", f"{_sql_text(check.rule)} as rule"
+        if isinstance(check, Unique):
+            yield check.violations(rows, ["relation"]).selectExpr(*labels, "1L as failures")
+        elif isinstance(check, Relationship):
+            orphans = check.violations(rows, relations[check.parent], ["relation"])
+            yield orphans.selectExpr(*labels, "n_rows as failures")
+
+
+def _key_counts(rows: DataFrame, columns: Sequence[str], within: Sequence[str]) -> DataFrame:
     complete = rows.where(f"not ({not_null(*columns).violated_if})")
-    return complete.groupBy(*columns).agg(F.count("*").alias("n_rows"))
+    return complete.groupBy(*columns, *within).agg(F.count("*").alias("n_rows"))
 
 
 def _sql_text(text: str) -> str:

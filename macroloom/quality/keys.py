@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.domain import HORIZON_MONTHS, PRICE_INDICES, TARGET_YEAR_PATTERN
-from macroloom.operators.joins import lookup_join
 from macroloom.operators.staging import stage_series, union_all
 from macroloom.quality.checks import accepted_values, not_null, unique
+from macroloom.storage import materialize
 
 FORECAST_LABELS = {
     "indicator": accepted_values("indicator", (*PRICE_INDICES, "policy_rate")),
@@ -41,9 +41,9 @@ def dimension_key_faults(dimension: DataFrame) -> DataFrame:
 def repeated_points(observations: DataFrame) -> DataFrame:
     """Points stored more than once over all groups, and whether the copies disagree."""
     point = ("series_id", "obs_date")
-    repeats = unique(*point).violations(observations)
+    repeats = materialize(unique(*point).violations(observations).select(*point), "repeats")
     copies = (
-        lookup_join(observations, repeats.select(*point), point, "left_semi")
+        observations.join(repeats, list(point), "left_semi")
         .groupBy(*point, "series_group", "value")
         .agg(F.count("*").alias("n"))
     )

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.dates import month_start, utc_date
-from macroloom.operators.joins import lookup_join
 from macroloom.operators.staging import stage_series
+from macroloom.storage import materialize
 
 # A HyperLogLog sketch with 2**14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -30,7 +30,7 @@ def load_delays(observations: DataFrame, rank_error: float = 0.0005) -> DataFram
     delay = F.datediff(utc_date("ingested_at"), "obs_date")
     shares = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
     return (
-        lookup_join(loads, backfills, ["series_id"])
+        loads.join(materialize(backfills, "backfills"), "series_id")
         .where(F.col("ingested_at") > F.col("backfilled_at"))
         .select("indicator", delay.alias("delay"))
         .groupBy("indicator")

@@ -1,5 +1,6 @@
 """Queries for the staging and intermediate layers, the marts and the dashboards."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from macroloom.plans import layers
 from macroloom.plans.marts import export_panel, refresh_panel, write_panel
 from macroloom.queries import RUN_DATE
 from macroloom.sinks.store import Store
-from macroloom.sources.tables import input_path, load
+from macroloom.sinks.table import Table
+from macroloom.sources.tables import input_table, load
 
 # The date of the earlier build that the incremental queries start from.
 EARLIER_RUN_DATE = date(2025, 1, 15)
@@ -146,16 +148,17 @@ def panel_incremental(
 
 def materialize_layers(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The size of every view and table after all layers are published, without the checks."""
-    inputs = (load(spark, data_dir, name) for name in ("observations", "forecasts", "indicator_lines"))
-    relations = layers.derive_relations(*inputs, run_date)
-    published = layers.publish_layers(relations, *_raw_paths(data_dir), Store.scratch(spark), "preview")
+    series, surveys, lines = _build_inputs(spark, data_dir)
+    relations = layers.derive_relations(series.read(), surveys.read(), lines, run_date)
+    store = Store.scratch(spark)
+    published = layers.publish_layers(series, surveys, relations, store, _scratch_namespace())
     return layers.relation_sizes(published)
 
 
 def build_marts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The size of every relation after the whole transformation run, with its checks."""
-    lines, store = load(spark, data_dir, "indicator_lines"), Store.scratch(spark)
-    build = layers.build_layers(*_raw_paths(data_dir), lines, store, run_date, "scratch")
+    inputs, store = _build_inputs(spark, data_dir), Store.scratch(spark)
+    build = layers.build_layers(*inputs, store, run_date, _scratch_namespace())
     return layers.relation_sizes(build.published)
 
 
@@ -203,5 +206,13 @@ def _loaded_before(observations: DataFrame, day: date) -> DataFrame:
     return observations.where(F.col("ingested_at").isNull() | (utc_date("ingested_at") < day))
 
 
-def _raw_paths(data_dir: str) -> tuple[str, str]:
-    return input_path(data_dir, "observations"), input_path(data_dir, "forecasts")
+def _build_inputs(spark: SparkSession, data_dir: str) -> tuple[Table, Table, DataFrame]:
+    return (
+        input_table(spark, data_dir, "observations"),
+        input_table(spark, data_dir, "forecasts"),
+        load(spark, data_dir, "indicator_lines"),
+    )
+
+
+def _scratch_namespace() -> str:
+    return f"scratch_{uuid.uuid4().hex[:8]}"

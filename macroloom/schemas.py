@@ -52,7 +52,8 @@ def require_schema(found: StructType, declared: StructType) -> None:
         raise SchemaError(f"mistyped columns: {', '.join(mistyped)}")
 
 
-SERIES_KEY = ("series_group", "series_id", "obs_date")
+# The most selective column comes first, which makes sorting for a join much cheaper.
+SERIES_KEY = ("series_id", "obs_date", "series_group")
 STORED_SERIES = schema_of(
     series_group=TEXT,
     series_id=LONG,
@@ -75,6 +76,11 @@ STORED_FORECASTS = schema_of(
     ingested_at=TIME,
 )
 
+# The order in which decoded records arrived, and in which landed points and entries did.
+ARRIVAL_ORDER = ("received_at", "record_id")
+POINT_ORDER = ("fetched_at", "response_id", "point_no")
+ENTRY_ORDER = ("fetched_at", "response_id", "entry_no")
+
 MACRO_PANEL = schema_of(
     economy_id=LONG,
     period=DATE,

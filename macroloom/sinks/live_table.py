@@ -44,13 +44,18 @@ class LiveTable:
         return rows.where("_present").select(*self.schema.names)
 
     def write(
-        self, rows: DataFrame, batch_id: int, replacing: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        replacing: DataFrame | None = None,
+        keep_if: str = "true",
     ) -> DataFrame:
         """Make `rows` current for their keys, and return them read back.
 
-        Keys in `replacing` that get no rows lose those that they had.
+        A key loses its earlier rows also if it is only in `replacing`, or if its new rows do not
+        meet the SQL condition `keep_if`.
         """
-        changes = rows.select(*self.schema.names, F.lit(True).alias("_present"))
+        changes = rows.select(*self.schema.names, F.expr(keep_if).alias("_present"))
         if replacing is not None:
             erased = replacing.select(*self.key, F.lit(False).alias("_present"))
             changes = changes.unionByName(erased, allowMissingColumns=True)

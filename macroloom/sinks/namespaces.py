@@ -10,51 +10,45 @@ from macroloom.storage import Location
 
 
 class Namespaces:
-    """Creates `<prefix>_<layer>` for each layer. Each method returns what it has published."""
+    """Creates `<prefix>_<layer>` for each layer. Relations are named as `<layer>.<name>`."""
 
     def __init__(self, store: Store, prefix: str, layers: Iterable[str]):
         if not prefix.isidentifier():
             raise ValueError(f"{prefix!r} cannot begin the name of a namespace")
         self._store, self._spark, self._prefix = store, store.spark, prefix
         for layer in layers:
-            folder = Location(self._spark, store.path(layer)).uri()
-            self._spark.sql(
-                f"CREATE NAMESPACE IF NOT EXISTS {prefix}_{layer} LOCATION :folder",
-                {"folder": folder},
-            )
-
-    def view(
-        self, layer: str, name: str, path: str, columns: Sequence[str], condition: str = "true"
-    ) -> DataFrame:
-        """Define a view on the rows of the Parquet table at `path` that meet an SQL condition."""
-        view = f"{self._prefix}_{layer}.{name}"
-        files = Location(self._spark, path).uri().replace("`", "``")
-        self._spark.sql(
-            f"CREATE OR REPLACE VIEW {view} AS "
-            f"SELECT {', '.join(columns)} FROM parquet.`{files}` WHERE {condition}"
-        )
-        return self._spark.table(view)
-
-    def saved_view(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
-        """Write `rows` to the store and define a view on them."""
-        self._store.save(f"{layer}/{name}", rows)
-        return self.view(layer, name, self._store.path(f"{layer}/{name}"), rows.columns)
+            create = f"CREATE NAMESPACE IF NOT EXISTS {prefix}_{layer} LOCATION :folder"
+            self._spark.sql(create, {"folder": Location(self._spark, store.path(layer)).uri()})
 
-    def table(
-        self, layer: str, name: str, rows: DataFrame, layout: Table | None = None
-    ) -> DataFrame:
-        """Write `rows` to the store, in a partitioned `layout` if given, and register the table.
+    def table(self, relation: str, table: Table) -> DataFrame:
+        """Register a written table with its declared schema, and return it.
 
         The table is external, so dropping it from the catalogue leaves its files.
         """
-        table = f"{self._prefix}_{layer}.{name}"
-        if layout is None:
-            self._store.save(f"{layer}/{name}", rows)
-        else:
-            layout.replace(rows)
-        folder = Location(self._spark, self._store.path(f"{layer}/{name}")).uri()
-        self._spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self._spark.catalog.createTable(table, folder, "parquet", None if layout else rows.schema)
-        if layout is not None:
-            self._spark.catalog.recoverPartitions(table)
-        return self._spark.table(table).select(*rows.columns)
+        name = f"{self._prefix}_{relation}"
+        levels = ", ".join(f"`{level}`" for level in table.partitions)
+        self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._spark.sql(
+            f"CREATE TABLE {name} ({table.schema_with_partitions.toDDL()}) USING parquet "
+            f"{f'PARTITIONED BY ({levels})' if levels else ''} LOCATION :folder",
+            {"folder": Location(self._spark, table.path).uri()},
+        )
+        if levels:
+            self._spark.catalog.recoverPartitions(name)
+        return self._spark.table(name).select(*table.schema.names)
+
+    def view(self, relation: str, source: str, columns: Sequence[str], condition: str) -> DataFrame:
+        """Define a view of the rows of the relation `source` that meet an SQL condition."""
+        query = f"SELECT {', '.join(columns)} FROM {self._prefix}_{source} WHERE {condition}"
+        return self._define(relation, query)
+
+    def saved_view(self, relation: str, rows: DataFrame) -> DataFrame:
+        """Write `rows` to the store and define a view of them."""
+        name = relation.replace(".", "/")
+        self._store.save(name, rows)
+        files = Location(self._spark, self._store.path(name)).uri().replace("`", "``")
+        return self._define(relation, f"SELECT * FROM parquet.`{files}`")
+
+    def _define(self, relation: str, query: str) -> DataFrame:
+        self._spark.sql(f"CREATE OR REPLACE VIEW {self._prefix}_{relation} AS {query}")
+        return self._spark.table(f"{self._prefix}_{relation}")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,14 +39,17 @@ class Store:
         """Write a table that every run replaces, and return it read back."""
         return save(rows, self.path(name))
 
-    def table(self, name: str, schema: StructType, key: tuple[str, ...], **partitions: str) -> Table:
+    def table(
+        self, name: str, schema: StructType, key: tuple[str, ...] = (), **partitions: str
+    ) -> Table:
+        """A table that jobs add to or update in place."""
         return Table(self.spark, self.path(name), schema, key, partitions)
 
     def live(self, name: str, schema: StructType, key: Sequence[str]) -> LiveTable:
         """A table that a stream keeps current."""
         return LiveTable(self.spark, self.path(f"live/{name}"), schema, key)
 
-    @property
+    @cached_property
     def series(self) -> Table:
         """Raw points by group and year. `run_id` names the run that inserted a row."""
         return self.table(
@@ -57,19 +60,19 @@ class Store:
             year="year(obs_date)",
         )
 
-    @property
+    @cached_property
     def forecasts(self) -> Table:
         """Raw survey results by year, with a `run_id` as in `series`."""
         schema = StructType([*schemas.STORED_FORECASTS, _RUN_ID])
         return self.table("raw/forecasts", schema, schemas.FORECAST_KEY, year="year(survey_date)")
 
-    @property
+    @cached_property
     def panel(self) -> Table:
         """The main mart, by year, so that a refresh rewrites only recent files."""
         key = ("economy_id", "period")
         return self.table("marts/macro_panel", schemas.MACRO_PANEL, key, year="year(period)")
 
-    @property
+    @cached_property
     def publications(self) -> Table:
         """One marker per run and economy that passed the coverage gate."""
         schema = schemas.schema_of(run_id=schemas.TEXT, economy_id=schemas.LONG)

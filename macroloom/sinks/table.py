@@ -3,28 +3,26 @@
 import secrets
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macroloom.schemas import require_columns
-from macroloom.storage import Location, cached, empty_frame
+from macroloom.storage import Location, empty_frame, temporary_table
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Cast rows to the stored types. Decimals are rounded; a value that does not fit fails."""
     found = rows.schema
     require_columns(found, schema.names)
-    columns = []
     for wanted in schema:
-        column = F.col(wanted.name)
         if found[wanted.name].dataType != wanted.dataType:
-            message = F.lit(f"a value does not fit {wanted.simpleString()}")
-            stored = F.coalesce(column.try_cast(wanted.dataType), F.raise_error(message))
-            column = F.when(column.isNotNull(), stored).alias(wanted.name)
-        columns.append(column)
-    return rows.select(*columns)
+            column, message = F.col(wanted.name), f"a value does not fit {wanted.simpleString()}"
+            stored = F.coalesce(column.try_cast(wanted.dataType), F.raise_error(F.lit(message)))
+            rows = rows.withColumn(wanted.name, F.when(column.isNotNull(), stored))
+    return rows.select(*schema.names)
 
 
 @dataclass(frozen=True)
@@ -38,9 +36,13 @@ class Table:
     spark: SparkSession
     path: str
     schema: StructType
-    key: tuple[str, ...]
+    key: tuple[str, ...] = ()
     partitions: Mapping[str, str] = field(default_factory=dict)
 
+    @cached_property
+    def schema_with_partitions(self) -> StructType:
+        return self._with_partitions(empty_frame(self.spark, self.schema)).schema
+
     def exists(self) -> bool:
         """Whether a write to the table has ever finished."""
         return Location(self.spark, f"{self.path}/_SUCCESS").exists()
@@ -53,6 +55,12 @@ class Table:
         rows = self._scan(self.path)
         return (rows if where is None else rows.where(where)).select(*self.schema.names)
 
+    def create_if_absent(self) -> None:
+        """Make the table's folder, which reads as a table without rows."""
+        location = Location(self.spark, self.path)
+        if not location.exists():
+            location.make_folder()
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
         self._finish_upsert()
@@ -64,7 +72,7 @@ class Table:
         After a stop at any point, the same call adds exactly the rows that are still missing.
         """
         key = list(self.key)
-        with cached(conform(rows, self.schema)) as batch:
+        with temporary_table(conform(rows, self.schema)) as batch:
             stored = self.read(self._partitions_of(batch)).select(*key)
             # Narrowing the table to the batch's keys first spares it a shuffle when the batch
             # is small enough for Spark to broadcast.
@@ -83,7 +91,7 @@ class Table:
         while they are exchanged, the next use of the table finishes the exchange.
         """
         key = list(self.key)
-        with cached(conform(rows, self.schema)) as batch:
+        with temporary_table(conform(rows, self.schema)) as batch:
             kept = self.read(self._partitions_of(batch)).join(batch.select(*key), key, "left_anti")
             self._writer(kept.unionByName(batch)).parquet(self._pending, mode="overwrite")
         self._finish_upsert()
@@ -104,8 +112,7 @@ class Table:
         return rows.select("*", *[F.expr(sql).alias(name) for name, sql in self.partitions.items()])
 
     def _scan(self, path: str) -> DataFrame:
-        schema = self._with_partitions(empty_frame(self.spark, self.schema)).schema
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(self.schema_with_partitions).parquet(path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # A rebalance splits large partitions over several tasks and joins small ones.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from macroloom.schemas import INPUT_TABLES, require_schema
+from macroloom.sinks.table import Table
 from macroloom.storage import Location
 
 
@@ -39,6 +40,11 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, input_path(data_dir, table), INPUT_TABLES[table])
 
 
+def input_table(spark: SparkSession, data_dir: str, table: str) -> Table:
+    """One of the input tables where it lies, checked as in `load`, for registering by name."""
+    return Table(spark, input_path(data_dir, table), load(spark, data_dir, table).schema)
+
+
 def load_stream(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

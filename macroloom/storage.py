@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -14,12 +13,13 @@ class Location:
     """A path on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(given)
 
     def uri(self) -> str:
         """The absolute form of the path, with its scheme."""
-        return self._files.makeQualified(self._path).toString()
+        return self._path.toString()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -40,6 +40,11 @@ class Location:
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Remove a scratch folder now. A path that `scratch_folder` did not make is left alone."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`."""
@@ -77,16 +82,16 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame` in the executors' cache for the length of a `with` block."""
-    frame.persist()
+def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the table is removed at the end of the `with` block."""
+    folder = scratch_folder(frame.sparkSession, "temporary")
     try:
-        yield frame
+        yield save(frame, folder)
     finally:
-        frame.unpersist()
+        Location(frame.sparkSession, folder).remove()
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer removes from unions and joins."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")

@@ -9,19 +9,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.plans.ingestion import ENTRY_ORDER, POINT_ORDER, insert_first, inserted_by
+from macroloom.plans.ingestion import insert_first, inserted_by
 from macroloom.quality.contracts import (
     FORECAST_CONTRACT,
     SERIES_CONTRACT,
     Contract,
     decoded_violations,
 )
-from macroloom.schemas import DATE, LONG, TEXT, schema_of
+from macroloom.schemas import DATE, ENTRY_ORDER, LONG, POINT_ORDER, TEXT, schema_of
 from macroloom.session import run_together
 from macroloom.sinks.store import Store
 from macroloom.sinks.table import Table
 from macroloom.sources.payloads import data_rows, decode_forecasts, decode_series
-from macroloom.storage import cached
+from macroloom.storage import temporary_table
 from macroloom.streaming.runner import run_stream
 
 _RUN_ID = "stream"
@@ -56,7 +56,7 @@ def _load(
     table = store.series if feed == "series" else store.forecasts
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(decode(batch)) as decoded:
+        with temporary_table(decode(batch)) as decoded:
             rows = data_rows(decoded)
             unusable = decoded.where(F.col("content") == "unusable")
             reasons = unusable.select("run_date", "response_id", F.col("content").alias("reason"))

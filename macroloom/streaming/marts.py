@@ -21,7 +21,7 @@ from macroloom.operators.resample import indicator_columns
 from macroloom.session import run_together
 from macroloom.sinks.live_table import LiveTable
 from macroloom.sinks.store import Store
-from macroloom.storage import cached
+from macroloom.storage import temporary_table
 from macroloom.streaming.runner import run_stream
 
 _MONTH = (*ECONOMY, "period")
@@ -62,14 +62,14 @@ def stream_marts(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         touched = months.write(batch, batch_id).select(*ECONOMY).distinct()
-        with cached(aligned_past_gate(months.read(among=touched))) as aligned:
+        with temporary_table(aligned_past_gate(months.read(among=touched))) as aligned:
             writes = [
                 partial(marts[name].write, rows, batch_id, replacing=touched)
                 for name, rows in marts_of(aligned).items()
             ]
             run_together(store.spark, *writes)
 
-    with cached(scoring.monthly_forecasts(forecasts)) as expected:
+    with temporary_table(scoring.monthly_forecasts(forecasts)) as expected:
         marts = {
             name: store.live(name, rows.schema, ECONOMY)
             for name, rows in marts_of(aligned_past_gate(months.read(before=0))).items()

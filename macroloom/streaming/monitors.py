@@ -10,7 +10,7 @@ from macroloom.quality.coverage import ERROR_AFTER_HOURS, WARN_AFTER_HOURS, fres
 from macroloom.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
 from macroloom.sinks.live_table import LiveTable
 from macroloom.sinks.store import Store
-from macroloom.storage import cached
+from macroloom.storage import temporary_table
 from macroloom.streaming.runner import run_stream
 
 _LAST_DELIVERY = schema_of(economy_id=LONG, series_group=TEXT, last=TIME)
@@ -45,7 +45,7 @@ def stream_silences(
         slots = batch.groupBy(*GROUP_GRAIN, slot.alias("slot")).agg(
             F.min("received_at").alias("first"), F.max("received_at").alias("last")
         )
-        with cached(slots):
+        with temporary_table(slots):
             latest = slots.groupBy(*GROUP_GRAIN).agg(F.max("last").alias("last"))
             before = last_deliveries.read(among=latest.select(*GROUP_GRAIN), before=batch_id)
             previous = F.lag("last").over(Window.partitionBy(*GROUP_GRAIN).orderBy("last"))

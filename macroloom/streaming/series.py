@@ -3,22 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from macroloom.functions.aggregates import latest_value, rounded_mean
 from macroloom.functions.dates import month_start
+from macroloom.functions.numbers import UNITS_PER_ONE, to_units
 from macroloom.functions.rates import percent_change
 from macroloom.operators.dedupe import last_per_key
-from macroloom.plans.records import ARRIVAL_ORDER
 from macroloom.quality.contracts import addressable_records
-from macroloom.schemas import DATE, DOUBLE, LONG, TIME, VALUE, schema_of
+from macroloom.schemas import ARRIVAL_ORDER, DATE, DOUBLE, LONG, TIME, VALUE, schema_of
 from macroloom.sinks.live_table import LiveTable
 from macroloom.sinks.store import Store
-from macroloom.storage import cached
 from macroloom.streaming.runner import run_stream
 
-_POINT = ("series_id", "obs_date")
-_SERIES_MONTH = ("series_id", "period")
-_RECORD = {"series_id": LONG, "obs_date": DATE, "received_at": TIME, "record_id": LONG}
-_MONTHLY = schema_of(series_id=LONG, period=DATE, n_points=LONG, mean_value=DOUBLE, end_value=VALUE)
+_POINT = schema_of(series_id=LONG, obs_date=DATE, received_at=TIME, record_id=LONG, value=VALUE)
 _CARD = schema_of(
     series_id=LONG,
     obs_date=DATE,
@@ -33,24 +28,31 @@ def stream_monthly_figures(records: DataFrame, store: Store, every: str | None =
     """Keep the mean and last value of each series and month current.
 
     A point's latest record replaces its earlier ones, and a null there withdraws the point.
-    Only the months that a batch touches are computed again.
+    Spark's state for a month has one slot per day with that day's latest record, so a batch
+    touches only its own months, and no record is too late.
     """
-    points = store.live("points", schema_of(**_RECORD, value=VALUE, period=DATE), _SERIES_MONTH)
-    figures = store.live("monthly_figures", _MONTHLY, _SERIES_MONTH)
+    record = F.struct(*ARRIVAL_ORDER, "value")
+    slots = ", ".join(f"max(if(day = {day}, record, null))" for day in range(1, 32))
+    total = F.aggregate("current", F.lit(0.0), lambda so_far, value: so_far + to_units(value))
+    monthly = (
+        addressable_records(records)
+        .withColumns({"day": F.dayofmonth("obs_date"), "record": record})
+        .groupBy("series_id", month_start("obs_date").alias("period"))
+        .agg(F.array_compact(F.expr(f"array({slots}).value")).alias("current"))
+        .select(
+            "series_id",
+            "period",
+            F.size("current").cast("long").alias("n_points"),
+            F.round(F.try_divide(total, F.size("current") * UNITS_PER_ONE), 10).alias("mean_value"),
+            F.try_element_at("current", F.lit(-1)).alias("end_value"),
+        )
+    )
+    figures = store.live("monthly_figures", monthly.schema, ["series_id", "period"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.select(*points.schema.names)) as arrived:
-            current = points.write(_merge_points(arrived, points, batch_id), batch_id)
-        value = F.col("value")
-        monthly = current.groupBy(*_SERIES_MONTH).agg(
-            F.count(value).alias("n_points"),
-            rounded_mean(value).alias("mean_value"),
-            latest_value(value).cast(VALUE).alias("end_value"),
-        )
-        figures.write(monthly.where("n_points > 0"), batch_id, monthly.where("n_points = 0"))
+        figures.write(batch, batch_id, keep_if="n_points > 0")
 
-    dated = addressable_records(records).withColumn("period", month_start("obs_date"))
-    run_stream(dated, store, "monthly_figures", update, every)
+    run_stream(monthly, store, "monthly_figures", update, every)
     return figures
 
 
@@ -59,15 +61,15 @@ def stream_latest_cards(records: DataFrame, store: Store, every: str | None = No
 
     The state is the winning record of each series' two latest dates. Nulls are ignored.
     """
-    points = store.live("latest_points", schema_of(**_RECORD, value=VALUE), ["series_id"])
+    points = store.live("latest_points", _POINT, ["series_id"])
     cards = store.live("latest_cards", _CARD, ["series_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         newest_first = Window.partitionBy("series_id").orderBy(F.desc("obs_date"))
         place = F.row_number().over(newest_first)
-        with cached(batch.select(*points.schema.names)) as arrived:
-            placed = _merge_points(arrived, points, batch_id).withColumn("place", place)
-            current = points.write(placed.where("place <= 2"), batch_id)
+        held = points.read(among=batch.select("series_id").distinct(), before=batch_id)
+        merged = last_per_key(batch.unionByName(held), ["series_id", "obs_date"], ARRIVAL_ORDER)
+        current = points.write(merged.withColumn("place", place).where("place <= 2"), batch_id)
         paired = current.withColumns(
             {
                 "place": place,
@@ -79,11 +81,5 @@ def stream_latest_cards(records: DataFrame, store: Store, every: str | None = No
         cards.write(paired.where("place = 1").withColumn("change_pct", change), batch_id)
 
     valued = addressable_records(records).where(F.col("value").isNotNull())
-    run_stream(valued, store, "latest_cards", update, every)
+    run_stream(valued.select(*_POINT.names), store, "latest_cards", update, every)
     return cards
-
-
-def _merge_points(arrived: DataFrame, points: LiveTable, batch_id: int) -> DataFrame:
-    """The latest record of each point under the keys that the arrived records touch."""
-    held = points.read(among=arrived.select(*points.key).distinct(), before=batch_id)
-    return last_per_key(held.unionByName(arrived), _POINT, ARRIVAL_ORDER)

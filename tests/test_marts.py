@@ -50,7 +50,7 @@ def test_layers_are_published_and_a_failed_check_can_stop_what_depends_on_it(spa
     surveys = frame(spark, "forecasts", [{"survey_date": month(0), "median": 4}])
     store.start_from(frame(spark, "observations", monthly_points(RATES[:14])), surveys)
     lines = frame(spark, "indicator_lines", [{"line": "1,cpi,Prices,%,monthly,Office"}])
-    arguments = store.series.path, store.forecasts.path, lines, store, RUN_DATE, "trial"
+    arguments = store.series, store.forecasts, lines, store, RUN_DATE, "trial"
 
     clean = build_layers(*arguments, stop_on_failure=True)
     assert rows(clean.report, "status") == [("pass",)] * 27

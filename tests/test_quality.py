@@ -58,17 +58,16 @@ def test_each_kind_of_check_counts_its_failures_and_lets_nulls_pass(spark):
         ).toDF("n", "label"),
         "parent": spark.sql("SELECT 101 AS n"),
     }
-    declared = {
-        "child": [
-            checks.not_null("n", "label"),
-            checks.unique("n"),
-            checks.unique("n", "label"),
-            checks.between("n", 2, 100, only_if="label <> 'a'"),
-            checks.accepted_values("label", ["a", "b", "it's"]),
-            checks.Relationship(("n",), "parent"),
-        ],
-        "parent": [checks.RowCheck("odd", "n % 2 = 0")],
-    }
+    on_child = [
+        checks.not_null("n", "label"),
+        checks.unique("n"),
+        checks.unique("n", "label"),
+        checks.between("n", 2, 100, only_if="label <> 'a'"),
+        checks.accepted_values("label", ["a", "b", "it's"]),
+        checks.Relationship(("n",), "parent"),
+    ]
+    on_parent = [checks.RowCheck("odd", "n % 2 = 0")]
+    declared = [checks.Suite("child", on_child), checks.Suite("parent", on_parent)]
     assert rows(checks.run_checks(relations, declared)) == [
         ("child", "accepted_values", 1, "fail"),
         ("child", "between", 2, "fail"),
