@@ -20,22 +20,18 @@ def recent_panel(aligned: DataFrame, months: int = 24) -> DataFrame:
 
 def latest_values(aligned: DataFrame) -> DataFrame:
     """Each indicator's newest monthly value, and its change from the panel month before."""
-    steps = [
-        F.struct(
-            F.col(name).alias("value"),
-            F.lag(name).over(by_period(ECONOMY)).alias("previous_value"),
-        ).alias(name)
-        for name in PANEL_RULES
-    ]
+    earlier = {f"{name}_before": F.lag(name).over(by_period(ECONOMY)) for name in PANEL_RULES}
+    steps = ", ".join(f"'{name}', {name}, {name}_before" for name in PANEL_RULES)
+    long_form = f"stack({len(PANEL_RULES)}, {steps}) as (indicator, value, previous_value)"
     latest = (
-        aligned.select(*ECONOMY, "period", *steps)
-        .unpivot([*ECONOMY, "period"], list(PANEL_RULES), "indicator", "step")
-        .where(F.col("step.value").isNotNull())
+        aligned.withColumns(earlier)
+        .selectExpr(*ECONOMY, "period", long_form)
+        .where(F.col("value").isNotNull())
         .groupBy(*ECONOMY, "indicator")
         .agg(
             F.max("period").alias("period"),
-            F.max_by("step.value", "period").alias("value"),
-            F.max_by("step.previous_value", "period").alias("previous_value"),
+            F.max_by("value", "period").alias("value"),
+            F.max_by("previous_value", "period").alias("previous_value"),
         )
     )
     change = percent_change(F.col("value"), F.col("previous_value"))

@@ -24,12 +24,14 @@ def per_source(rows: DataFrame, *aggregates: Column) -> DataFrame:
     A source without rows gets nulls. Rows with a null source only make their economy appear.
     """
     found = rows.groupBy("economy_id", "source").agg(*aggregates)
-    figures = F.struct(*found.columns[2:])
-    wide = found.groupBy("economy_id").agg(
-        *[F.max(F.when(F.col("source") == source, figures)).alias(source) for source in SOURCES]
+    entry = F.when(F.col("source").isNotNull(), F.struct("source", F.struct(*found.columns[2:])))
+    return (
+        found.groupBy("economy_id")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_source"))
+        .withColumn("source", F.explode(F.lit(list(SOURCES))))
+        .withColumn("figures", F.try_element_at("by_source", "source"))
+        .select("economy_id", "source", "figures.*")
     )
-    long = wide.unpivot("economy_id", list(SOURCES), "source", "figures")
-    return long.select("economy_id", "source", "figures.*")
 
 
 def source_freshness(

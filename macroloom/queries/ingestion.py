@@ -15,7 +15,7 @@ from macroloom.plans.layers import seed_dimension
 from macroloom.quality.contracts import SERIES_CONTRACT
 from macroloom.quality.profiles import yearly_totals
 from macroloom.queries import RUN_DATE
-from macroloom.schemas import STORED_SERIES
+from macroloom.schemas import ENTRY_ORDER, STORED_SERIES
 from macroloom.sinks.store import Store
 from macroloom.sinks.table import conform
 from macroloom.sources import feeds, payloads
@@ -179,7 +179,7 @@ def forecast_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark).start_from(forecasts=load(spark, data_dir, "forecasts"))
     entries = payloads.data_rows(payloads.decode_forecasts(load(spark, data_dir, "forecast_pages")))
     sound = entries.where(F.col("fault").isNull())
-    ingestion.insert_first(store.forecasts, sound, ingestion.ENTRY_ORDER, F.col("fetched_at"), "pages")
+    ingestion.insert_first(store.forecasts, sound, ENTRY_ORDER, F.col("fetched_at"), "pages")
     return store.forecasts.read().drop("run_id")
 
 

@@ -13,6 +13,17 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Monthly rows are few bytes but much work, so even a small shuffle is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One job, or one micro-batch, generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A JSON object that repeats a field is still valid JSON.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # No row is too late for the streams, so their state has to be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -26,12 +26,15 @@ class Namespaces:
         The table is external, so dropping it from the catalogue leaves its files.
         """
         name = f"{self._prefix}_{relation}"
+        if self._spark.catalog.tableExists(name):
+            if self._spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is taken by a relation that is not an external table")
+            self._spark.sql(f"DROP TABLE {name}")
         levels = ", ".join(f"`{level}`" for level in table.partitions)
-        self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+        layout = f"USING parquet PARTITIONED BY ({levels})" if levels else "USING parquet"
         self._spark.sql(
-            f"CREATE TABLE {name} ({table.schema_with_partitions.toDDL()}) USING parquet "
-            f"{f'PARTITIONED BY ({levels})' if levels else ''} LOCATION :folder",
-            {"folder": Location(self._spark, table.path).uri()},
+            f"CREATE TABLE {name} ({table.schema_with_partitions.toDDL()}) {layout} LOCATION :path",
+            {"path": Location(self._spark, table.path).uri()},
         )
         if levels:
             self._spark.catalog.recoverPartitions(name)

@@ -71,17 +71,16 @@ class Table:
 
         After a stop at any point, the same call adds exactly the rows that are still missing.
         """
+        if not Location(self.spark, self.path).exists():
+            self._append(rows)
+            return
         key = list(self.key)
         with temporary_table(conform(rows, self.schema)) as batch:
             stored = self.read(self._partitions_of(batch)).select(*key)
             # Narrowing the table to the batch's keys first spares it a shuffle when the batch
             # is small enough for Spark to broadcast.
             taken = stored.join(batch.select(*key), key, "left_semi")
-            writer = self._writer(batch.join(taken, key, "left_anti"))
-            # By default all jobs share one staging folder, and this one would also commit the
-            # files that a killed job left there.
-            writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
-            writer.parquet(self.path, mode="append")
+            self._append(batch.join(taken, key, "left_anti"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store `rows`, one per key, in place of those with the same key: the last write wins.
@@ -100,6 +99,12 @@ class Table:
     def _pending(self) -> str:
         return f"{self.path}.pending"
 
+    def _append(self, rows: DataFrame) -> None:
+        # By default all jobs share one staging folder, and this one would also commit the files
+        # that a killed job left there.
+        own_staging = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
+        self._writer(rows).options(**own_staging).parquet(self.path, mode="append")
+
     def _finish_upsert(self) -> None:
         applied = Location(self.spark, f"{self._pending}/_APPLIED")
         if applied.exists() or not Location(self.spark, f"{self._pending}/_SUCCESS").exists():
