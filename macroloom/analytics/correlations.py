@@ -17,7 +17,9 @@ ROLLING_PAIRS = {
 }
 
 
-def rolling_correlations(observations: DataFrame, months: int = 12, min_pairs: int = 6) -> DataFrame:
+def rolling_correlations(
+    observations: DataFrame, months: int = 12, min_pairs: int = 6
+) -> DataFrame:
     """Correlations of policy rate, inflation and dollar quote over trailing calendar months."""
     trailing = calendar_months(ECONOMY, 1 - months, 0)
     correlations = [
@@ -63,6 +65,9 @@ def correlation_matrix(
         .select(*cell, F.inline(F.map_values(both)))
         .dropna(subset=["a", "b"])
         .groupBy(*cell)
-        .agg(F.count("*").alias("n_months"), correlation(F.col("a"), F.col("b")).alias("correlation"))
+        .agg(
+            F.count("*").alias("n_months"),
+            correlation(F.col("a"), F.col("b")).alias("correlation"),
+        )
         .where(F.col("n_months") >= min_months)
     )

@@ -44,7 +44,9 @@ def volatility(observations: DataFrame, max_step_days: int = 5) -> DataFrame:
     )
 
 
-def inflation_lead_lag(observations: DataFrame, max_lag: int = 12, min_pairs: int = 24) -> DataFrame:
+def inflation_lead_lag(
+    observations: DataFrame, max_lag: int = 12, min_pairs: int = 24
+) -> DataFrame:
     """Correlation of the dollar's monthly move with inflation 0 to `max_lag` months later."""
     monthly = pivot_means(observations, "fx_usd", "cpi").withColumns(
         {

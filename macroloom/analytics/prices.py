@@ -62,11 +62,11 @@ def price_index_chain(observations: DataFrame) -> DataFrame:
     opens_chain = ~F.lag(month).over(history).eqNullSafe(month - 1)
     chain = by_period([*ECONOMY_INDICATOR, "chain_start"])
     # Logarithms let a long chain leave the range of a double and come back.
-    level = 100 * F.exp(F.sum(F.log(growth_factor(F.col("value")))).over(chain))
+    level = unless_overflow(100 * F.exp(F.sum(F.log(growth_factor(F.col("value")))).over(chain)))
     return (
         rates.withColumn("chain_start", F.when(opens_chain, F.col("period")))
         .withColumn("chain_start", F.max("chain_start").over(history))
-        .select(*ECONOMY_INDICATOR, "period", "chain_start", unless_overflow(level).alias("index_level"))
+        .select(*ECONOMY_INDICATOR, "period", "chain_start", level.alias("index_level"))
     )
 
 
@@ -79,9 +79,9 @@ def range_compound(ranges: DataFrame, catalog: DataFrame, observations: DataFram
     listed = catalog.where(F.col("indicator").isin(*PRICE_INDICES, "daily_rate"))
     asked = lookup_join(ranges, listed.select("series_id"), ["series_id"], "left_semi")
     in_order = F.col("start_date") <= F.col("end_date")
-    ends = F.array(F.when(in_order, F.date_sub("start_date", 1)), F.when(in_order, F.col("end_date")))
-    ends = asked.select("range_id", "series_id", F.posexplode(ends).alias("is_end", "obs_date"))
-    ends = materialize(ends, "range_ends")
+    bounds = [F.when(in_order, day) for day in (F.date_sub("start_date", 1), F.col("end_date"))]
+    both_ends = F.posexplode(F.array(*bounds)).alias("is_end", "obs_date")
+    ends = materialize(asked.select("range_id", "series_id", both_ends), "range_ends")
 
     point = ["series_id", "obs_date"]
     points = (

@@ -81,13 +81,13 @@ def accuracy_by_horizon(forecasts: DataFrame, observations: DataFrame) -> DataFr
     surveys = forecasts.where(
         F.col("indicator").isin(*PRICE_INDICES) & F.col("horizon").isin(*HORIZON_MONTHS)
     )
-    outcome = F.coalesce(*[F.when(F.col("horizon") == span, F.col(span)) for span in HORIZON_MONTHS])
+    own_span = [F.when(F.col("horizon") == span, F.col(span)) for span in HORIZON_MONTHS]
     error = F.col("error")
     return (
         # A horizon begins in the month after its survey.
         surveys.withColumn("period", F.add_months(month_start("survey_date"), 1))
         .join(outcomes, [*ECONOMY_INDICATOR, "period"])
-        .withColumn("error", outcome - F.col("median"))
+        .withColumn("error", F.coalesce(*own_span) - F.col("median"))
         .where(error.isNotNull())
         .groupBy(*_LINE)
         .agg(*_error_summary(error), F.sqrt(F.avg(error * error)).alias("rmse"))

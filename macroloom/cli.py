@@ -33,7 +33,8 @@ Args = argparse.Namespace
 
 def import_history(store: Store, args: Args) -> bool:
     """Start the raw tables as copies of a data folder's observations and forecasts."""
-    store.start_from(*(load(store.spark, args.data, name) for name in ("observations", "forecasts")))
+    observations = load(store.spark, args.data, "observations")
+    store.start_from(observations, load(store.spark, args.data, "forecasts"))
     return True
 
 
@@ -41,7 +42,7 @@ def fetch_series(store: Store, args: Args) -> bool:
     """Fetch what each catalogued series lacks from the live feed and land the replies."""
     catalog = _read(store, args.catalog, "series_catalog")
     ranges = incremental_ranges(catalog, store.series.read(), args.run_date, args.group)
-    requests = feeds.series_requests(ranges, "series_start_date" if args.per_series else "start_date")
+    requests = feeds.series_requests(ranges, args.per_series)
     transport = HttpFeed(args.url, args.connections).series
     outcomes = feeds.fetch_series(requests, transport, store.landing("series_payloads"))
     return _none(outcomes.where("outcome <> 'ok'"))

@@ -32,7 +32,8 @@ def round_half_away(number: Column, places: int = 2) -> Column:
     nudged = number * (10**places * (1 + _RELATIVE_NOISE)) + F.signum(number) * _ABSOLUTE_NOISE
     # Adding zero turns -0.0 into 0.0.
     rounded = F.rint(nudged) / 10**places + 0.0
-    return F.when(F.abs(number) < _MANY_DIGITS / 10**places, rounded).otherwise(F.round(number, places))
+    is_moderate = F.abs(number) < _MANY_DIGITS / 10**places
+    return F.when(is_moderate, rounded).otherwise(F.round(number, places))
 
 
 def unless_overflow(number: Column) -> Column:

@@ -23,7 +23,8 @@ def cluster_economies(profiles: Profiles, store: Store, k: int = 4, seed: int =
     """
     labelled = _label(profiles.rows, k, seed)
     centre = F.expr(f"array({', '.join(f'avg(profile[{m}])' for m in range(profiles.months))})")
-    groups = labelled.groupBy("label").agg(F.min("economy_id").alias("first"), centre.alias("centre"))
+    first = F.min("economy_id").alias("first")
+    groups = labelled.groupBy("label").agg(first, centre.alias("centre"))
     in_order = F.sort_array(F.collect_list(F.struct("first", "label", "centre")))
     numbered = groups.select(F.posexplode(in_order).alias("position", "group"))
     centres = store.save(

@@ -20,15 +20,18 @@ from macroloom.storage import materialize
 
 
 def nearest_peers(
-    profiles: Profiles, k: int = 5, block_size: int = 256, seed: int = 7
+    profiles: Profiles, k: int = 5, block_size: int = 256, effort: int = 3, seed: int = 7
 ) -> DataFrame:
-    """The `k` most similar other economies of each, ranked by `similarity`."""
+    """The `k` most similar other economies of each, ranked by `similarity`.
+
+    `effort` scales the number of partitions, and with it both the cost and the recall.
+    """
     if block_size < 8 * k:
         raise ValueError("block_size must be at least eight times k")
     n_profiles = profiles.rows.count()
     bits = max(math.ceil(math.log2(max(n_profiles, 1) / block_size)), 0)
     # Each further bit halves the blocks and parts more true neighbours, so it needs more tries.
-    planes = np.random.default_rng(seed).standard_normal((3 * bits, bits, profiles.months))
+    planes = np.random.default_rng(seed).standard_normal((effort * bits, bits, profiles.months))
     coded = profiles.rows.select("economy_id", "profile").mapInArrow(
         partial(_with_codes, planes=planes),
         "economy_id long, profile array<double>, codes array<long>",
@@ -55,8 +58,9 @@ def nearest_peers(
         candidates.repartition("economy_id")
         .groupBy("economy_id", "peer_id")
         .agg(F.max("similarity").alias("similarity"))
-        .select("economy_id", F.row_number().over(best_first).alias("peer_rank"), "peer_id", "similarity")
+        .withColumn("peer_rank", F.row_number().over(best_first))
         .where(F.col("peer_rank") <= k)
+        .select("economy_id", "peer_rank", "peer_id", "similarity")
     )
 
 

@@ -14,8 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.domain import ECONOMY, LEVEL_INDICATORS
-from macroloom.functions.aggregates import exact_mean, latest_value
+from macroloom.domain import ECONOMY
 from macroloom.functions.dates import month_number
 from macroloom.functions.rates import growth_factor
 from macroloom.operators.resample import pivot_indicators
@@ -41,8 +40,7 @@ def shock_responses(
     There is a row per economy, variable and horizon that has enough months. The price level and
     the dollar quote respond in percent, spread and delinquency in points.
     """
-    rules = {"cpi": exact_mean, "fx_usd": exact_mean} | dict.fromkeys(LEVEL_INDICATORS, latest_value)
-    monthly = pivot_indicators(stage_indicators(observations, *rules), rules)
+    monthly = pivot_indicators(stage_indicators(observations, "policy_rate", *VARIABLES))
     in_logs = {
         "period": month_number("period"),
         "cpi": 100 * F.log(growth_factor(F.col("cpi"))),
@@ -50,7 +48,8 @@ def shock_responses(
     }
     # A group has one row per month of one economy, so the calendar bounds it.
     estimates = (
-        monthly.withColumns(in_logs)
+        monthly.select(*ECONOMY, "period", "policy_rate", *VARIABLES)
+        .withColumns(in_logs)
         .groupBy(*ECONOMY)
         .applyInPandas(lambda months: _project(months, max_horizon), _ESTIMATES)
     )
@@ -122,7 +121,8 @@ def _first_coefficients(
 def _shifted(series: np.ndarray, lag: int) -> np.ndarray:
     """The series as it was `lag` months earlier (later if negative), NaN beyond its ends."""
     source = np.arange(len(series)) - lag
-    return np.where((source >= 0) & (source < len(series)), series.take(source, mode="clip"), np.nan)
+    inside = (source >= 0) & (source < len(series))
+    return np.where(inside, series.take(source, mode="clip"), np.nan)
 
 
 def _centred(control: np.ndarray) -> np.ndarray:

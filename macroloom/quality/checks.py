@@ -103,7 +103,7 @@ def run_checks(relations: Mapping[str, DataFrame], suites: Sequence[Suite]) -> D
         for name in suite.parts or [suite.relation]
         for check in suite.checks
     )
-    declared = findings[0].sparkSession.sql(f"VALUES {zeros} AS declared (relation, rule, failures)")
+    declared = findings[0].sparkSession.sql(f"VALUES {zeros}").toDF(*findings[0].columns)
     return (
         union_all([declared, *findings])
         .groupBy("relation", "rule")

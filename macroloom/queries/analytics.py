@@ -72,7 +72,9 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store.scratch(spark).save("marts/revision_history", versions)
 
 
-def panel_vintages(spark: SparkSession, data_dir: str, days: Sequence[date] = VINTAGES) -> DataFrame:
+def panel_vintages(
+    spark: SparkSession, data_dir: str, days: Sequence[date] = VINTAGES
+) -> DataFrame:
     """Each indicator's newest monthly figure as it was known at past dates."""
     return history.vintages(load(spark, data_dir, "observations"), days)
 

@@ -1,18 +1,19 @@
 """What each query returns, stated once more as DuckDB SQL over the input tables.
 
-The statements in `sql/` are written independently of the Spark code, and the tests compare the
-two. A first line such as `-- reads: a, b` names other statements that one uses as tables.
+`sql/` has a folder for each module of this package, and `sql/shared/` has the steps that several
+statements need. The tests compare each query with its statement. A first line such as
+`-- reads: a, b` names other statements that one uses as tables.
 """
 
 import re
-from importlib.resources import files
+from pathlib import Path
 
-_FOLDER = files(__package__) / "sql"
+_FILES = {path.stem: path for path in Path(__file__).with_name("sql").glob("*/*.sql")}
 
 
 def defined_names() -> list[str]:
     """The names of all statements."""
-    return sorted(path.name.removesuffix(".sql") for path in _FOLDER.iterdir())
+    return sorted(_FILES)
 
 
 def definition(name: str) -> str:
@@ -20,7 +21,7 @@ def definition(name: str) -> str:
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
-        text = (_FOLDER / f"{part}.sql").read_text(encoding="utf-8")
+        text = _FILES[part].read_text(encoding="utf-8")
         reads = re.match(r"-- reads: (.*)", text)
         for other in reads[1].split(", ") if reads else ():
             include(other)

@@ -88,16 +88,18 @@ def series_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = load(spark, data_dir, "series_payloads").select(
         "response_id", "series_id", "indicator", "http_status", "body"
     )
-    points = ingestion.save_decoded(payloads.decode_series(responses), Store.scratch(spark), "series")
-    return points.select(
+    decoded = payloads.decode_series(responses)
+    return ingestion.save_decoded(decoded, Store.scratch(spark), "series").select(
         "response_id", "point_no", "series_id", "indicator", "obs_date", "value", "fault"
     )
 
 
 def forecast_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed canonical entries of the landed survey pages."""
-    pages = load(spark, data_dir, "forecast_pages")
-    decoded = payloads.decode_forecasts(pages.select("response_id", "economy_id", "http_status", "body"))
+    pages = load(spark, data_dir, "forecast_pages").select(
+        "response_id", "economy_id", "http_status", "body"
+    )
+    decoded = payloads.decode_forecasts(pages)
     return ingestion.save_decoded(decoded, Store.scratch(spark), "forecasts").select(
         "response_id",
         "entry_no",

@@ -131,7 +131,8 @@ def lookback_filter(
     """The months that a refresh would redo or add, given what an earlier run had seen."""
     observations = load(spark, data_dir, "observations")
     seen = resample.pivot_indicators(_loaded_before(observations, earlier_run))
-    return incremental.lookback_filter(resample.pivot_indicators(observations), seen).select(*_MONTH)
+    months = resample.pivot_indicators(observations).select(*_MONTH)
+    return incremental.lookback_filter(months, seen)
 
 
 def panel_incremental(

@@ -39,8 +39,13 @@ def forecast_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The result of every declared check on the raw tables, the dimension and all layers."""
-    inputs = (load(spark, data_dir, name) for name in ("observations", "forecasts", "indicator_lines"))
-    return layers.quality_report(layers.derive_relations(*inputs, run_date), Store.scratch(spark))
+    relations = layers.derive_relations(
+        load(spark, data_dir, "observations"),
+        load(spark, data_dir, "forecasts"),
+        load(spark, data_dir, "indicator_lines"),
+        run_date,
+    )
+    return layers.quality_report(relations, Store.scratch(spark))
 
 
 def source_freshness(
@@ -51,7 +56,8 @@ def source_freshness(
     error_after: float = coverage.ERROR_AFTER_HOURS,
 ) -> DataFrame:
     """Which raw tables of each economy have stopped receiving data."""
-    observations, forecasts = load(spark, data_dir, "observations"), load(spark, data_dir, "forecasts")
+    observations = load(spark, data_dir, "observations")
+    forecasts = load(spark, data_dir, "forecasts")
     return coverage.source_freshness(observations, forecasts, checked_at, warn_after, error_after)
 
 

@@ -1,6 +1,7 @@
 -- reads: indicator_months
 WITH scored AS (
-    SELECT economy_id, indicator, horizon, 100 * (product(1 + rates.mean / 100) - 1) - median AS miss
+    SELECT
+        economy_id, indicator, horizon, 100 * (product(1 + rates.mean / 100) - 1) - median AS miss
     FROM (SELECT *, TRY_CAST(rtrim(horizon, 'm') AS INTEGER) AS span FROM forecasts)
     JOIN indicator_months AS rates USING (economy_id, indicator)
     WHERE indicator IN ('cpi', 'cpi_mid', 'gpi') AND horizon IN ('3m', '6m', '12m', '24m')

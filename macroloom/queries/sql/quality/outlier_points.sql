@@ -1,5 +1,6 @@
 WITH centred AS (
-    SELECT *, median(value::DECIMAL(20, 6)) OVER series_year AS center, count(*) OVER series_year AS n
+    SELECT
+        *, median(value::DECIMAL(20, 6)) OVER series_year AS center, count(*) OVER series_year AS n
     FROM observations
     WHERE value IS NOT NULL
     WINDOW series_year AS (PARTITION BY series_id, year(obs_date))

@@ -1,4 +1,4 @@
--- reads: stage_series, stage_forecasts, macro_panel, moving_averages, forecast_accuracy, catalog_seed
+-- reads: stage_series, macro_panel, moving_averages, forecast_accuracy, catalog_seed
 WITH inflation AS (
     SELECT * FROM observations WHERE series_group = 'inflation'
 ),

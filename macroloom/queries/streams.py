@@ -22,7 +22,9 @@ def stream_ingest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.stream_forecasts(load_stream(spark, data_dir, "forecast_pages"), store)
 
 
-def stream_refresh_marts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def stream_refresh_marts(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """The panel that the stream of raw points leaves for the economies past the gate."""
     observations = load_stream(spark, data_dir, "observations")
     forecasts = load(spark, data_dir, "forecasts")

@@ -31,8 +31,9 @@ def recorded(replies: DataFrame, key: Sequence[str]) -> Transport:
     return lambda requests: lookup_join(replies, requests.select(*key), key, "left_semi")
 
 
-def series_requests(ranges: DataFrame, start: str = "start_date") -> DataFrame:
-    """One request per window of the `incremental_ranges`, which begin at the column `start`."""
+def series_requests(ranges: DataFrame, per_series: bool = False) -> DataFrame:
+    """One request per window of the `incremental_ranges`, from the group's or the series' mark."""
+    start = "series_start_date" if per_series else "start_date"
     asked = ("series_id", "window_start", "window_end", "run_date")
     windows = split_date_ranges(ranges, start).withColumn("run_date", F.col("end_date"))
     return windows.select(

@@ -37,7 +37,7 @@ SERIES = [
     for number, (indicator, group) in enumerate(GROUP_OF.items())
     if (economy, group) != (7, "credit")
 ]
-UNUSABLE_BODIES = (None, "", " ", "<html>", '[{"data":"01/', "[] x", "[]]", "[{'data': 1}]", "[],[]")
+NOT_JSON = (None, "", " ", "<html>", '[{"data":"01/', "[] x", "[]]", "[{'data': 1}]", "[],[]")
 OTHER_JSON = ('{"error": "closed"}', "null", '"[]"', "7", '{"value": null}', '{"value": "[]"}')
 SOUND_VALUES = ("1.5", 2.25, " 0.00005 ", "-0.00005", "1e2", 1e-7, "", None, ".5", "5.", "+3")
 FAULTY_VALUES = ("4,31", "n/a", "NaN", "Infinity", "99999999.99995", "1e400", " ", True, [1], "1d")
@@ -175,8 +175,8 @@ def _attempts(chance, body, failure_share):
     """Replies to one request: failures of every kind, then the body, at times twice."""
     failures = [
         {"http_status": chance.choice([None, 199, 300, 500]), "body": body},
-        {"body": chance.choice(UNUSABLE_BODIES)},
-        {"body": chance.choice(UNUSABLE_BODIES + OTHER_JSON)},
+        {"body": chance.choice(NOT_JSON)},
+        {"body": chance.choice(NOT_JSON + OTHER_JSON)},
     ]
     replies = chance.sample(failures, _sometimes(chance, failure_share, 0, 1, 2, 2, 3))
     replies += [{"http_status": chance.choice([200, 299]), "body": body}] * (
@@ -242,7 +242,8 @@ def _pages(chance):
                     "run_date": date(2025, 8, day),
                     "page_skip": _sometimes(chance, 0.1, 1000 * page_no, 500, -1000, 3000),
                 }
-                yield from ({**page, **reply} for reply in _attempts(chance, survey_body(entries), 0.3))
+                for reply in _attempts(chance, survey_body(entries), 0.3):
+                    yield {**page, **reply}
 
 
 def _records(chance):

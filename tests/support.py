@@ -56,8 +56,8 @@ def arrow_table(table, records):
             for number, record in enumerate(records, 1)
         ]
         if pa.types.is_decimal(column.type):
-            text = pa.array([None if value is None else f"{value:.4f}" for value in values], "string")
-            columns[column.name] = text.cast(column.type)
+            text = [None if value is None else f"{value:.4f}" for value in values]
+            columns[column.name] = pa.array(text, pa.string()).cast(column.type)
         else:
             columns[column.name] = pa.array(values, column.type)
     return pa.table(columns)

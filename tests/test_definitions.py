@@ -16,9 +16,8 @@ WITH_LOAD_TIME = {"ingest_series": "points_inserted", "ingest_forecasts": "entri
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The results of the selected queries, computed side by side to keep the cores busy."""
-    names = dict.fromkeys(
-        test.callspec.params["name"] for test in request.session.items if test.module is request.module
-    )
+    selected = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
     pool = ThreadPoolExecutor(max_workers=4)
     yield {
         name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
@@ -55,7 +54,9 @@ def test_marts_after_the_daily_run_cover_the_published_economies(name, results,
 
 
 @pytest.mark.parametrize("name", ["panel_incremental"])
-def test_refreshed_panel_is_the_old_build_with_the_recent_rows_of_a_new_one(name, results, data_dir):
+def test_refreshed_panel_is_the_old_build_with_the_recent_rows_of_a_new_one(
+    name, results, data_dir
+):
     tables = database(data_dir)
     seen = tables.sql("FROM observations WHERE ingested_at IS NULL OR ingested_at < '2025-01-15'")
     earlier_build = definition("macro_panel").replace("2015-09-15", "2015-01-15")

@@ -28,7 +28,8 @@ def test_refresh_equals_a_rebuild_and_rewrites_only_recent_years(spark, store, b
     ended = monthly_points(RATES[:14], 2020, economy_id=2)
     sparse = monthly_points(RATES, 2020, economy_id=3)[::2]
     before = monthly_points(RATES[:58], 2020) + ended + sparse[:29]
-    after = monthly_points(RATES, 2020) + ended + sparse + monthly_points([1, 2], 2025, economy_id=4)
+    newcomer = monthly_points([1, 2], 2025, economy_id=4)
+    after = monthly_points(RATES, 2020) + ended + sparse + newcomer
     refresh_panel(frame(spark, "observations", before), store, RUN_DATE)
     old_files = list(Path(store.panel.path).glob("year=202[0-3]/*"))
 
@@ -39,7 +40,8 @@ def test_refresh_equals_a_rebuild_and_rewrites_only_recent_years(spark, store, b
 
 
 def test_refresh_keeps_rows_before_the_lookback_and_a_repeat_changes_nothing(spark, store):
-    refresh_panel(frame(spark, "observations", monthly_points([1] * 30, 2015)), store, date(2018, 1, 1))
+    original = frame(spark, "observations", monthly_points([1] * 30, 2015))
+    refresh_panel(original, store, date(2018, 1, 1))
     revised = frame(spark, "observations", monthly_points([2] * 30, 2015))
     panel = rows(refresh_panel(revised, store, RUN_DATE))
     assert [row[2] for row in panel] == [1] * 17 + [2] * 13
@@ -55,7 +57,8 @@ def test_layers_are_published_and_a_failed_check_can_stop_what_depends_on_it(spa
     clean = build_layers(*arguments, stop_on_failure=True)
     assert rows(clean.report, "status") == [("pass",)] * 27
     for layer, names in LAYERS.items():
-        listed = {table.name: table.tableType for table in spark.catalog.listTables(f"trial_{layer}")}
+        tables = spark.catalog.listTables(f"trial_{layer}")
+        listed = {table.name: table.tableType for table in tables}
         assert listed == dict.fromkeys(names, "EXTERNAL" if layer == "marts" else "VIEW")
     accuracy = rows(spark.table("trial_marts.forecast_accuracy"))
 

@@ -138,7 +138,7 @@ def test_peers_are_found_among_many_economies_of_which_a_third_are_copies(spark)
 def test_nowcast_beats_last_month_on_every_held_out_example(spark, store, sample_dir):
     result = nowcast_inflation(load(spark, sample_dir, "observations"), store, date(2024, 1, 1))
     cpi = {(e, n): (p, x) for e, p, n, x in rows(by_definition("inflation_months", sample_dir))}
-    known = set(rows(by_definition("resample_mean", sample_dir), "economy_id", "period", "indicator"))
+    known = {row[:3] for row in rows(by_definition("resample_mean", sample_dir))}
     assert rows(result, "economy_id", "period", "actual", "naive") == [
         (economy, period, actual, cpi[economy, n - 1][1])
         for (economy, n), (period, actual) in cpi.items()
@@ -199,8 +199,8 @@ def test_regimes_find_a_planted_storm_and_none_in_steady_or_short_histories(spar
     histories = {1: stormy, 2: 0.3 + 0.1 * noise[1], 3: [0.2] * 60, 4: [0, 99999999.9999], 5: [1]}
     points = [p for e, x in histories.items() for p in monthly_points(x, 2012, economy_id=e)]
     surveys = [{"survey_date": month(offset, 2012), "median": 3.66} for offset in range(144)]
-    spells = inflation_regimes(frame(spark, "observations", points), frame(spark, "forecasts", surveys))
-    spells = sorted(spells.collect())
+    observations = frame(spark, "observations", points)
+    spells = sorted(inflation_regimes(observations, frame(spark, "forecasts", surveys)).collect())
     assert [(spell.economy_id, spell.regime) for spell in spells] == [
         (1, "calm"),
         (1, "turbulent"),

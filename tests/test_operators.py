@@ -40,7 +40,8 @@ def test_positions_and_medians_are_exact(spark, groups):
 
 def test_asof_join_takes_the_latest_row_even_if_its_value_is_null(spark):
     left = table(spark, [(key, day) for key in (1, 2) for day in (0, 3, 4, 7)], "key", "day")
-    right = table(spark, [(1, 1, "a"), (1, 4, None), (1, 7, "b"), (3, 0, "c")], "key", "day", "text")
+    versions = [(1, 1, "a"), (1, 4, None), (1, 7, "b"), (3, 0, "c")]
+    right = table(spark, versions, "key", "day", "text")
     assert rows(asof_join(left, right, ["key"], "day")) == [
         (1, 0, None),
         (1, 3, "a"),

@@ -141,7 +141,9 @@ def test_load_delay_quantiles_are_within_their_rank_error(spark, data_dir):
     exact = database(data_dir).sql(
         """
         SELECT indicator, list_sort(list(ingested_at::DATE - obs_date))
-        FROM (FROM observations QUALIFY ingested_at > min(ingested_at) OVER (PARTITION BY series_id))
+        FROM (
+            FROM observations QUALIFY ingested_at > min(ingested_at) OVER (PARTITION BY series_id)
+        )
         GROUP BY ALL ORDER BY ALL
         """
     )
