@@ -15,7 +15,6 @@ from macroloom.domain import SERIES_GROUPS
 from macroloom.operators.incremental import incremental_ranges
 from macroloom.plans import daily, ingestion, layers, marts, records, warehouse
 from macroloom.quality import coverage
-from macroloom.quality.contracts import SERIES_CONTRACT
 from macroloom.queries.registry import QUERIES
 from macroloom.schemas import INPUT_TABLES
 from macroloom.session import build_session
@@ -73,9 +72,9 @@ def ingest_forecasts(store: Store, args: Args) -> bool:
 def load_records(store: Store, args: Args) -> bool:
     """Load decoded points into the raw table."""
     batch = _read(store, args.records, "series_records")
-    if args.strict:
-        SERIES_CONTRACT.enforce(batch)
     run_id = f"records-{_run(args).id}"
+    if not _none(records.report_violations(batch, store, run_id)) and args.strict:
+        return False
     if args.replace:
         records.merge_records(batch, store, run_id)
     else:
@@ -137,7 +136,7 @@ def stream(store: Store, args: Args) -> bool:
     """Run a streaming job on the files that land in a data folder's tables."""
 
     def landing(*tables: str) -> list[DataFrame]:
-        return [load_stream(store.spark, args.data, name, args.files_per_batch) for name in tables]
+        return [load_stream(store.spark, args.data, name, args.batch_size) for name in tables]
 
     match args.job:
         case "series":
@@ -185,7 +184,7 @@ OPTIONS = {
     "--warn-after": dict(type=float, default=coverage.WARN_AFTER_HOURS, help="hours"),
     "--error-after": dict(type=float, default=coverage.ERROR_AFTER_HOURS, help="hours"),
     "--every": dict(help="keep running at this interval, such as '1 minute'"),
-    "--files-per-batch": dict(type=int, help="most files in one micro-batch"),
+    "--batch-size": dict(help="most input in one micro-batch, such as '64g'"),
 }
 JOBS: dict[Callable[[Store, Args], bool], str] = {
     import_history: "--data",
@@ -201,7 +200,7 @@ JOBS: dict[Callable[[Store, Args], bool], str] = {
     export_panel: "",
     freshness: "--at --warn-after --error-after",
     sync_warehouse: "--url --connections --run-date",
-    stream: "job --data --every --files-per-batch --run-date",
+    stream: "job --data --every --batch-size --run-date",
 }
 
 

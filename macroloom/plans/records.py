@@ -10,6 +10,12 @@ from macroloom.schemas import ARRIVAL_ORDER, SERIES_KEY
 from macroloom.sinks.store import Store
 
 
+def report_violations(records: DataFrame, store: Store, run_id: str) -> DataFrame:
+    """Write every rule that a record breaks, and return the report."""
+    violations = SERIES_CONTRACT.violations(records).distinct()
+    return store.save(f"reports/record_violations/run={run_id}", violations)
+
+
 def insert_records(records: DataFrame, store: Store, run_id: str) -> DataFrame:
     """Add the earliest record of each new key. Stored rows never change.
 

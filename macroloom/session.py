@@ -34,7 +34,12 @@ def build_session(
 ) -> SparkSession:
     """Create a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("macroloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and not context.getConf().contains(partitions):
+        # On one machine, a stream would spend its time opening the default 200 state stores.
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

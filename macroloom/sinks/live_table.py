@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from macroloom.schemas import LONG
-from macroloom.storage import Location, empty_frame
+from macroloom.storage import MARK_SUCCESS, Location, empty_frame
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,8 @@ class LiveTable:
 
     def _write_folder(self, rows: DataFrame, batch_id: int, kind: str) -> str:
         folder = f"{self.path}/{batch_id:019d}-{kind}"
-        rows.withColumn("_batch", F.lit(batch_id).cast("long")).write.parquet(folder, "overwrite")
+        stamped = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
+        stamped.write.options(**MARK_SUCCESS).parquet(folder, mode="overwrite")
         return folder
 
     def _folders(self, before: int | None) -> list[str]:

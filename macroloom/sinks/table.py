@@ -1,6 +1,7 @@
 """Parquet tables with a key, and writes to them that are safe to repeat."""
 
 import secrets
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macroloom.schemas import require_columns
-from macroloom.storage import Location, empty_frame, temporary_table
+from macroloom.storage import MARK_SUCCESS, Location, empty_frame, temporary_table
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -89,15 +90,13 @@ class Table:
         fills it again, so their new content is first written beside the table. If the job stops
         while they are exchanged, the next use of the table finishes the exchange.
         """
-        key = list(self.key)
+        key, pending = list(self.key), f"{self.path}.pending/{uuid.uuid4().hex}"
         with temporary_table(conform(rows, self.schema)) as batch:
             kept = self.read(self._partitions_of(batch)).join(batch.select(*key), key, "left_anti")
-            self._writer(kept.unionByName(batch)).parquet(self._pending, mode="overwrite")
+            self._writer(kept.unionByName(batch)).parquet(pending)
         self._finish_upsert()
-
-    @property
-    def _pending(self) -> str:
-        return f"{self.path}.pending"
+        for made_here in (pending, f"{pending}.applied"):
+            Location(self.spark, made_here).remove()
 
     def _append(self, rows: DataFrame) -> None:
         # By default all jobs share one staging folder, and this one would also commit the files
@@ -106,12 +105,14 @@ class Table:
         self._writer(rows).options(**own_staging).parquet(self.path, mode="append")
 
     def _finish_upsert(self) -> None:
-        applied = Location(self.spark, f"{self._pending}/_APPLIED")
-        if applied.exists() or not Location(self.spark, f"{self._pending}/_SUCCESS").exists():
-            return
-        writer = self._scan(self._pending).write.partitionBy(*self.partitions)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        applied.make_empty_file()
+        for complete in Location(self.spark, f"{self.path}.pending/*/_SUCCESS").matches():
+            pending = complete.removesuffix("/_SUCCESS")
+            applied = Location(self.spark, f"{pending}.applied")
+            if not applied.exists():
+                writer = self._scan(pending).write.option("partitionOverwriteMode", "dynamic")
+                writer.partitionBy(*self.partitions).parquet(self.path, mode="overwrite")
+                Location(self.spark, f"{self.path}/_SUCCESS").make_empty_file()
+                applied.make_empty_file()
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         return rows.select("*", *[F.expr(sql).alias(name) for name, sql in self.partitions.items()])
@@ -123,7 +124,7 @@ class Table:
         # A rebalance splits large partitions over several tasks and joins small ones.
         laid_out = self._with_partitions(conform(rows, self.schema))
         writer = laid_out.hint("rebalance", *self.partitions).write.partitionBy(*self.partitions)
-        return writer.option("partitionOverwriteMode", "static")
+        return writer.options(partitionOverwriteMode="static", **MARK_SUCCESS)
 
     def _partitions_of(self, rows: DataFrame) -> Column:
         """A filter for the partitions that `rows` fall into; one name per folder is collected."""

@@ -8,6 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Write option for folders whose `_SUCCESS` file is relied on, since a cluster can turn it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Location:
     """A path on any file system that Spark can reach."""
@@ -41,9 +44,9 @@ class Location:
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        """Remove a scratch folder now. A path that `scratch_folder` did not make is left alone."""
-        if self._files.cancelDeleteOnExit(self._path):
-            self._files.delete(self._path, True)
+        """Only for what this run has made itself, under a name that it made up."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -145,6 +145,11 @@ def settings(spark, changed):
             spark.conf.set(name, value)
 
 
+def stop(*args):
+    """Stands in for a step at which a job is cut off."""
+    raise InterruptedError
+
+
 def _as_arrow(result):
     return result.toArrow() if isinstance(result, DataFrame) else result
 

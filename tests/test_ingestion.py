@@ -10,7 +10,7 @@ from macroloom.domain import SERIES_GROUPS
 from macroloom.plans import daily
 from macroloom.plans.ingestion import Run, ingest_forecasts, ingest_series
 from macroloom.plans.records import insert_records, merge_records
-from tests.support import RUN_DATE, frame, hours, rows, series_body, survey_body, survey_entry
+from tests.support import RUN_DATE, frame, hours, rows, series_body, stop, survey_body, survey_entry
 
 RUN = Run(RUN_DATE)
 AUGUST = series_body(("01/08/2025", "0.3"))
@@ -104,9 +104,6 @@ def test_run_that_stops_before_the_marts_repeats_no_row_and_no_marker(spark, sto
     silent = [{"economy_id": 4, "series_id": 4, "series_group": group} for group in SERIES_GROUPS]
     store.start_from(frame(spark, "observations", silent))
 
-    def stop(*args):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(daily, "write_marts", stop)
         daily.feeds_to_marts(landed, pages, store, RUN)

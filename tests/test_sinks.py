@@ -13,8 +13,8 @@ from macroloom.schemas import LONG, TEXT, VALUE, schema_of
 from macroloom.sinks.csv_export import read_ordered_csv, write_ordered_csv
 from macroloom.sinks.live_table import LiveTable
 from macroloom.sinks.table import conform
-from macroloom.storage import scratch_folder, shared_folder
-from tests.support import frame, rows, settings
+from macroloom.storage import Location, scratch_folder, shared_folder
+from tests.support import frame, rows, settings, stop
 
 PAIR = schema_of(id=LONG, label=TEXT)
 
@@ -57,12 +57,14 @@ def test_upsert_replaces_by_key_and_leaves_other_partitions_alone(spark, table):
         table.upsert(rows_to_merge)
     assert rows(table.read()) == [(1, "new"), (2, "old"), (3, "new"), (11, "old")]
     assert data_files(f"{table.path}/tens=1") == untouched
+    assert not list(Path(f"{table.path}.pending").iterdir())
 
 
-def test_upsert_that_stopped_with_a_partition_emptied_loses_no_row(spark, table):
-    table.upsert(pairs(spark, {1: "new"}))
+def test_upsert_that_stopped_with_a_partition_emptied_loses_no_row(spark, table, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "make_empty_file", stop)
+        table.upsert(pairs(spark, {1: "new"}))
     shutil.rmtree(f"{table.path}/tens=0")
-    Path(f"{table.path}.pending/_APPLIED").unlink()
     table.insert_new(pairs(spark, {2: "late", 4: "late"}))
     assert rows(table.read()) == [(1, "new"), (2, "old"), (4, "late"), (11, "old")]
 

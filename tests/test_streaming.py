@@ -56,7 +56,7 @@ def run_with_a_stop(spark, name, source_dir, folder):
             commit.unlink()
         for table in tables:
             deliver(source_dir, landing, table, DELIVERY_ORDER.get(name), parts)
-        result = job(*[load_stream(spark, landing, table, 1) for table in tables], *arguments)
+        result = job(*[load_stream(spark, landing, table, "1b") for table in tables], *arguments)
     assert len(list(folder.glob("store/checkpoints/*/commits/[0-9]"))) == 3
     return result
 
