@@ -136,7 +136,7 @@ def stream(store: Store, args: Args) -> bool:
     """Run a streaming job on the files that land in a data folder's tables."""
 
     def landing(*tables: str) -> list[DataFrame]:
-        return [load_stream(store.spark, args.data, name, args.batch_size) for name in tables]
+        return [load_stream(store.spark, args.data, name, args.batch_bytes) for name in tables]
 
     match args.job:
         case "series":
@@ -184,7 +184,7 @@ OPTIONS = {
     "--warn-after": dict(type=float, default=coverage.WARN_AFTER_HOURS, help="hours"),
     "--error-after": dict(type=float, default=coverage.ERROR_AFTER_HOURS, help="hours"),
     "--every": dict(help="keep running at this interval, such as '1 minute'"),
-    "--batch-size": dict(help="most input in one micro-batch, such as '64g'"),
+    "--batch-bytes": dict(type=int, help="most input in one micro-batch"),
 }
 JOBS: dict[Callable[[Store, Args], bool], str] = {
     import_history: "--data",
@@ -200,7 +200,7 @@ JOBS: dict[Callable[[Store, Args], bool], str] = {
     export_panel: "",
     freshness: "--at --warn-after --error-after",
     sync_warehouse: "--url --connections --run-date",
-    stream: "job --data --every --batch-size --run-date",
+    stream: "job --data --every --batch-bytes --run-date",
 }
 
 

@@ -11,7 +11,7 @@ from macroloom.streaming import ingest, marts, monitors, series
 
 # Streams that accept any order of arrival work through a large backlog in steps of this size.
 # The others take it whole, because the files of a data folder need not be in order of delivery.
-BATCH_SIZE = "256g"
+BATCH_BYTES = 256 * 2**30
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def stream_refresh_marts(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The panel that the stream of raw points leaves for the economies past the gate."""
-    observations = load_stream(spark, data_dir, "observations", BATCH_SIZE)
+    observations = load_stream(spark, data_dir, "observations", BATCH_BYTES)
     forecasts = load(spark, data_dir, "forecasts")
     tables = marts.stream_marts(observations, forecasts, Store.scratch(spark), run_date)
     return tables["macro_panel"].read()
@@ -38,20 +38,20 @@ def stream_refresh_marts(
 
 def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of all forecasts whose twelve months have arrived."""
-    forecasts = load_stream(spark, data_dir, "forecasts", BATCH_SIZE)
-    observations = load_stream(spark, data_dir, "observations", BATCH_SIZE)
+    forecasts = load_stream(spark, data_dir, "forecasts", BATCH_BYTES)
+    observations = load_stream(spark, data_dir, "observations", BATCH_BYTES)
     return marts.stream_forecast_scores(forecasts, observations, Store.scratch(spark)).read()
 
 
 def stream_monthly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' monthly mean and last value after all records and their revisions."""
-    records = load_stream(spark, data_dir, "series_records", BATCH_SIZE)
+    records = load_stream(spark, data_dir, "series_records", BATCH_BYTES)
     return series.stream_monthly_figures(records, Store.scratch(spark)).read()
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' card with its newest value and the change from the point before."""
-    records = load_stream(spark, data_dir, "series_records", BATCH_SIZE)
+    records = load_stream(spark, data_dir, "series_records", BATCH_BYTES)
     return series.stream_latest_cards(records, Store.scratch(spark)).read()
 
 
@@ -63,6 +63,6 @@ def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of the replies, retries and failures of both feeds."""
-    responses = load_stream(spark, data_dir, "series_payloads", BATCH_SIZE)
-    pages = load_stream(spark, data_dir, "forecast_pages", BATCH_SIZE)
+    responses = load_stream(spark, data_dir, "series_payloads", BATCH_BYTES)
+    pages = load_stream(spark, data_dir, "forecast_pages", BATCH_BYTES)
     return monitors.stream_fetch_health(responses, pages, Store.scratch(spark)).read()

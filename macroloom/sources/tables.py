@@ -18,18 +18,18 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: StructType, batch_size: str | None = None
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None
 ) -> DataFrame:
     """Read files as they land at `path`, oldest first.
 
-    A `batch_size` such as `"64g"` cuts a backlog into micro-batches of about that many bytes.
+    `batch_bytes` cuts a backlog into micro-batches of that size, or of one file if it is larger.
     """
     if Location(spark, path).is_file():
         # A stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schema)
-    if batch_size is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_size)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path).select(*schema.names)
 
 
@@ -49,7 +49,7 @@ def input_table(spark: SparkSession, data_dir: str, table: str) -> Table:
 
 
 def load_stream(
-    spark: SparkSession, data_dir: str, table: str, batch_size: str | None = None
+    spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = None
 ) -> DataFrame:
     """Read one of the input tables of a data folder as a stream."""
-    return stream_table(spark, input_path(data_dir, table), INPUT_TABLES[table], batch_size)
+    return stream_table(spark, input_path(data_dir, table), INPUT_TABLES[table], batch_bytes)
