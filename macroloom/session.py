@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One job, or one micro-batch, generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The standard Parquet type for instants, which other readers recognise as UTC.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a field is still valid JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # No row is too late for the streams, so their state has to be able to outgrow the heap.
