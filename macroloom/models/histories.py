@@ -11,8 +11,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from macroloom.functions.dates import month_number, month_of_number
+from macroloom.schemas import DOUBLE
 
 # Takes a matrix of steps by histories, with NaN after the end of each, and returns such matrices.
 Recursion = Callable[[np.ndarray], Sequence[np.ndarray]]
@@ -24,7 +26,7 @@ _LENGTH_CLASS = 256
 def map_histories(
     monthly: DataFrame, key: str, value: str, recursion: Recursion, outputs: Sequence[str]
 ) -> DataFrame:
-    """Return `key`, `period` and the non-null `value`, with the `outputs` of `recursion`."""
+    """Add the `outputs` that `recursion` computes from each key's non-null `value` by `period`."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _whole_histories(batches, key):
@@ -37,10 +39,11 @@ def map_histories(
                 results = zip(outputs, recursion(matrix), strict=True)
                 yield alike.assign(**{name: result[cells] for name, result in results})
 
-    schema = f"{key} long, period int, " + ", ".join(f"{name} double" for name in (value, *outputs))
+    # Month numbers cross to Python much faster than dates do.
+    numbered = monthly.withColumn("period", month_number("period"))
+    schema = StructType([*numbered.schema, *[StructField(name, DOUBLE) for name in outputs]])
     return (
-        monthly.select(key, month_number("period").alias("period"), value)
-        .repartition(key)
+        numbered.repartition(key)
         .sortWithinPartitions(key, "period")
         .mapInPandas(run, schema)
         .withColumn("period", month_of_number(F.col("period")))

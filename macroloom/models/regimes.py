@@ -1,8 +1,9 @@
 """Calm and turbulent inflation regimes, from a two-state hidden Markov model per economy.
 
-Each regime has its own mean and variance (Hamilton, 1989), fitted by expectation maximisation.
-An economy for which two regimes fit no better than one, by the Bayesian information criterion,
-is calm throughout.
+The regimes differ in how far inflation strays from the economy's usual level: they share its
+median and each has its own variance (Hamilton, 1989), fitted by expectation maximisation. Separate
+means would only tell high months from low ones. An economy for which two regimes fit no better
+than one, by the Bayesian information criterion, is calm throughout.
 """
 
 import numpy as np
@@ -16,6 +17,7 @@ from macroloom.models.histories import map_histories
 from macroloom.operators.resample import monthly_inflation
 
 MIN_MONTHS = 36
+_SEASONAL_MONTHS = 96
 
 # A fixed number of steps keeps an economy's fit independent of the others in its batch.
 _STEPS = 25
@@ -24,8 +26,8 @@ _LIMIT = 12.0
 _SMALLEST_VARIANCE = 0.1
 # Imagined transitions added to those seen, which favour regimes that last.
 _PRIOR_TRANSITIONS = np.array([[20.0, 0.5], [0.5, 20.0]])[:, :, None]
-# The second mean and variance, and two transition probabilities.
-_EXTRA_PARAMETERS = 4
+# The second variance and two transition probabilities.
+_EXTRA_PARAMETERS = 3
 
 
 def inflation_regimes(observations: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -34,9 +36,13 @@ def inflation_regimes(observations: DataFrame, forecasts: DataFrame) -> DataFram
     `start_period` is the month of change. `survey_mae` is the error of the forecasts made during
     the spell; `calm_survey_mae` and `turbulent_survey_mae` cover all the economy's spells.
     """
-    odds = map_histories(
-        monthly_inflation(observations), "economy_id", "cpi", turbulence, ["p_turbulent"]
-    )
+    economy = Window.partitionBy(*ECONOMY)
+    # A pattern that recurs every year is no turbulence, but only a long history can show it.
+    season = F.median("cpi").over(Window.partitionBy(*ECONOMY, F.month("period")))
+    season = F.when(F.count("*").over(economy) >= _SEASONAL_MONTHS, season).otherwise(0)
+    monthly = monthly_inflation(observations).repartition(*ECONOMY)
+    monthly = monthly.withColumn("adjusted", F.col("cpi") - season)
+    odds = map_histories(monthly, "economy_id", "adjusted", turbulence, ["p_turbulent"])
     misses = with_outcomes(forecast_and_inflation(forecasts, observations)).select(
         *ECONOMY, "period", F.abs(F.col("forward") - F.col("forecast")).alias("miss")
     )
@@ -55,7 +61,6 @@ def inflation_regimes(observations: DataFrame, forecasts: DataFrame) -> DataFram
             F.avg("miss").alias("survey_mae"),
         )
     )
-    economy = Window.partitionBy(*ECONOMY)
     for regime in ("calm", "turbulent"):
         scored = F.when(F.col("regime") == regime, F.col("n_scored"))
         total = F.sum(scored * F.col("survey_mae")).over(economy)
@@ -72,34 +77,31 @@ def turbulence(values: np.ndarray) -> list[np.ndarray]:
     centred = values - np.nanmedian(values, axis=0)
     scale = np.maximum(np.nanmedian(np.abs(centred), axis=0), 1e-4)
     # Arrays below are indexed by month, regime and economy.
-    z = np.nan_to_num(np.clip(centred / scale, -_LIMIT, _LIMIT))[:, None]
+    squares = np.nan_to_num(np.clip(centred / scale, -_LIMIT, _LIMIT))[:, None] ** 2
     seen = seen[:, None]
 
-    single_mean, single_variance = _moments(z, seen)
-    mean, variance = np.zeros((2, 1)), np.array([[0.5], [3.0]]) * single_variance
-    transitions = _PRIOR_TRANSITIONS
+    single_variance = _variance(squares, seen)
+    variance, transitions = np.array([[0.5], [3.0]]) * single_variance, _PRIOR_TRANSITIONS
     for _ in range(_STEPS):
-        density = np.where(seen, _density(z, mean, variance), 1.0)
+        density = np.where(seen, _density(squares, variance), 1.0)
         chances = transitions / transitions.sum(axis=1, keepdims=True)
         share, moves, log_likelihood = _forward_backward(density, chances, seen)
-        mean, variance = _moments(z, share * seen)
-        transitions = moves + _PRIOR_TRANSITIONS
+        variance, transitions = _variance(squares, share * seen), moves + _PRIOR_TRANSITIONS
 
-    single = (np.log(_density(z, single_mean, single_variance)) * seen).sum(axis=(0, 1))
+    single = (np.log(_density(squares, single_variance)) * seen).sum(axis=(0, 1))
     two_fit_better = 2 * (log_likelihood - single) > _EXTRA_PARAMETERS * np.log(n_months)
     p_turbulent = np.where(variance[1] >= variance[0], share[:, 1], share[:, 0])
     return [p_turbulent * (two_fit_better & (n_months >= MIN_MONTHS))]
 
 
-def _density(z: np.ndarray, mean: np.ndarray, variance: np.ndarray) -> np.ndarray:
-    normal = np.exp(-((z - mean) ** 2) / (2 * variance)) / np.sqrt(2 * np.pi * variance)
+def _density(squares: np.ndarray, variance: np.ndarray) -> np.ndarray:
+    normal = np.exp(-squares / (2 * variance)) / np.sqrt(2 * np.pi * variance)
     return np.maximum(normal, 1e-100)
 
 
-def _moments(z: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _variance(squares: np.ndarray, weight: np.ndarray) -> np.ndarray:
     total = np.maximum(weight.sum(axis=0), 1e-12)
-    mean = (weight * z).sum(axis=0) / total
-    return mean, np.maximum((weight * (z - mean) ** 2).sum(axis=0) / total, _SMALLEST_VARIANCE)
+    return np.maximum((weight * squares).sum(axis=0) / total, _SMALLEST_VARIANCE)
 
 
 def _forward_backward(
