@@ -18,6 +18,7 @@ PRICE_INDICES = ("cpi", "cpi_mid", "gpi")
 HORIZON_MONTHS = {"3m": 3, "6m": 6, "12m": 12, "24m": 24}
 TARGET_YEAR_PATTERN = r"\A[0-9]{4}\z"
 
+# Years that a first load fetches and that the marts keep, and business days in a year.
 HISTORY_YEARS = 10
 BUSINESS_DAYS = 252
 

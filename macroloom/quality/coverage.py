@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from macroloom.domain import FORECAST_SOURCE, SERIES_GROUPS, SOURCES
 from macroloom.functions.dates import hours_between
 
+# A source is late, and then failing, when its newest load is older than this.
 WARN_AFTER_HOURS = 36
 ERROR_AFTER_HOURS = 72
 

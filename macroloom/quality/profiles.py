@@ -1,8 +1,6 @@
 """Profiles of the raw tables for setting limits in checks, from sketches of fixed size."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.functions.dates import month_start, utc_date
@@ -16,29 +14,36 @@ _SKETCH_BITS = 14
 def value_quantiles(observations: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The 5th, 50th and 95th percentile of each indicator's values per year."""
     shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+    value = F.col("value").cast("double")
+    estimates = F.percentile_approx(value, list(shares.values()), round(1 / rank_error))
     years = stage_series(observations).groupBy("indicator", F.year("obs_date").alias("year"))
     return years.agg(
         F.count("*").alias("n_values"),
-        *_quantiles(F.col("value").cast("double"), shares, rank_error),
+        *[estimates[position].alias(name) for position, name in enumerate(shares)],
     )
 
 
-def load_delays(observations: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Days from a point's date to its load, per indicator, leaving out each series' backfill."""
+def load_delays(observations: DataFrame) -> DataFrame:
+    """Days from a point's date to its load, per indicator, leaving out each series' backfill.
+
+    The calendar bounds the number of different delays, so their counts are a sketch without error.
+    """
     loads = observations.where(F.col("ingested_at").isNotNull())
     backfills = loads.groupBy("series_id").agg(F.min("ingested_at").alias("backfilled_at"))
-    delay = F.datediff(utc_date("ingested_at"), "obs_date")
-    shares = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
+    indicator = Window.partitionBy("indicator")
+    share_so_far = F.sum("count").over(indicator.orderBy("delay")) / F.sum("count").over(indicator)
+    quantiles = [
+        F.min(F.when(F.col("share") >= percent / 100, F.col("delay"))).alias(f"p{percent}_days")
+        for percent in (50, 90, 99)
+    ]
     return (
         loads.join(materialize(backfills, "backfills"), "series_id")
         .where(F.col("ingested_at") > F.col("backfilled_at"))
-        .select("indicator", delay.alias("delay"))
+        .groupBy("indicator", F.datediff(utc_date("ingested_at"), "obs_date").alias("delay"))
+        .count()
+        .withColumn("share", share_so_far)
         .groupBy("indicator")
-        .agg(
-            F.count("*").alias("n_points"),
-            F.max("delay").alias("max_days"),
-            *_quantiles(F.col("delay"), shares, rank_error),
-        )
+        .agg(F.sum("count").alias("n_points"), F.max("delay").alias("max_days"), *quantiles)
     )
 
 
@@ -83,8 +88,3 @@ def yearly_totals(observations: DataFrame, forecasts: DataFrame) -> DataFrame:
             F.sum(F.col("figure").cast("decimal(18,4)")).alias("value_sum"),
         )
     )
-
-
-def _quantiles(value: Column, shares: Mapping[str, float], rank_error: float) -> list[Column]:
-    sketch = F.percentile_approx(value, list(shares.values()), round(1 / rank_error))
-    return [sketch[position].alias(name) for position, name in enumerate(shares)]

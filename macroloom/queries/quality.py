@@ -144,7 +144,7 @@ def active_series_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of the days from a point's date to its load."""
+    """Percentiles of the days from a point's date to its load."""
     return profiles.load_delays(load(spark, data_dir, "observations"))
 
 

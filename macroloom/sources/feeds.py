@@ -20,9 +20,12 @@ from macroloom.storage import materialize
 
 Transport = Callable[[DataFrame], DataFrame]
 
+# Attempts per call, the wait before the second (it doubles after that), and entries per page.
 MAX_ATTEMPTS = 3
 FIRST_WAIT_SECONDS = 2
 PAGE_SIZE = 1000
+
+# The columns that identify one pass through the pages of the survey feed.
 FETCH = ("economy_id", "run_date")
 
 

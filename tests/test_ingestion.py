@@ -1,4 +1,7 @@
-"""Batch ingestion, the daily run and record loads: rejection, marks, repeats and restarts."""
+"""Batch ingestion, the daily run and record loads: rejection, marks, repeats and restarts.
+
+All replies here, sound or broken, are made up for the tests.
+"""
 
 import shutil
 from datetime import date

@@ -48,6 +48,12 @@ def test_refresh_keeps_rows_before_the_lookback_and_a_repeat_changes_nothing(spa
     assert rows(refresh_panel(revised, store, RUN_DATE)) == panel
 
 
+def test_refresh_reaches_further_back_when_a_month_was_withdrawn(spark, store):
+    refresh_panel(frame(spark, "observations", monthly_points(RATES, 2020)), store, RUN_DATE)
+    revised = frame(spark, "observations", monthly_points([*RATES[:48], None, *RATES[49:]], 2020))
+    assert rows(refresh_panel(revised, store, RUN_DATE))[-13:] == rows(full_build(revised))[-13:]
+
+
 def test_layers_are_published_and_a_failed_check_can_stop_what_depends_on_it(spark, store):
     surveys = frame(spark, "forecasts", [{"survey_date": month(0), "median": 4}])
     store.start_from(frame(spark, "observations", monthly_points(RATES[:14])), surveys)

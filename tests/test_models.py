@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from macroloom.models import filters
 from macroloom.models.clusters import cluster_economies
-from macroloom.models.factor import common_factor
 from macroloom.models.nowcast import nowcast_inflation
 from macroloom.models.peers import nearest_peers
 from macroloom.models.policy_moves import classify_moves
@@ -19,8 +18,9 @@ from macroloom.models.profiles import Profiles, inflation_profiles
 from macroloom.models.regimes import inflation_regimes
 from macroloom.models.shocks import shock_responses
 from macroloom.queries import models
+from macroloom.sinks.store import Store
 from macroloom.sources.tables import load
-from tests.support import by_definition, frame, month, monthly_points, rows, settings
+from tests.support import by_definition, column_by, frame, month, monthly_points, rows, settings
 
 START = date(2022, 1, 1)
 
@@ -45,9 +45,11 @@ def profiles_of(spark, vectors):
     return Profiles(spark.createDataFrame(table), START, 36)
 
 
-@pytest.fixture(scope="module")
-def profiles(spark, data_dir):
-    return inflation_profiles(load(spark, data_dir, "observations"), START)
+@pytest.fixture
+def store(store, monkeypatch):
+    """A store that the ready-made queries use too, so that a test can see what they wrote."""
+    monkeypatch.setattr(Store, "scratch", lambda spark: store)
+    return store
 
 
 def test_trend_solves_the_penalised_least_squares_problem(spark, data_dir):
@@ -74,11 +76,11 @@ def test_short_series_and_straight_lines_are_their_own_trend(spark):
     assert cycles == [(0,)] * 606
 
 
-def test_common_factor_is_the_first_singular_vector(spark, store, data_dir, profiles):
+def test_common_factor_is_the_first_singular_vector(spark, store, data_dir):
     ids, vectors = exact_profiles(data_dir)
     factor = np.linalg.svd(vectors).Vh[0]
     factor *= np.sign((vectors @ factor).sum())
-    found_ids, loadings = zip(*rows(common_factor(profiles, store), "economy_id", "loading"))
+    found_ids, _, loadings = zip(*rows(models.inflation_common_factor(spark, data_dir)))
     assert list(found_ids) == ids
     np.testing.assert_allclose(loadings, vectors @ factor, atol=1e-8)
     periods, written = zip(*rows(spark.read.parquet(store.path("models/common_factor"))))
@@ -86,14 +88,17 @@ def test_common_factor_is_the_first_singular_vector(spark, store, data_dir, prof
     np.testing.assert_allclose(written, factor, atol=1e-8)
 
 
-def test_every_economy_is_nearest_to_the_mean_of_its_own_cluster(store, data_dir, profiles):
+def test_every_economy_is_nearest_to_the_mean_of_its_own_cluster(spark, store, data_dir):
     ids, vectors = exact_profiles(data_dir)
-    found_ids, clusters, distances = map(np.array, zip(*rows(cluster_economies(profiles, store))))
+    result = rows(models.economy_clusters(spark, data_dir))
+    found_ids, clusters, distances = map(np.array, zip(*result))
     assert list(found_ids) == ids
     assert list(dict.fromkeys(clusters)) == [1, 2, 3, 4]
     centres = np.array([vectors[clusters == cluster].mean(axis=0) for cluster in (1, 2, 3, 4)])
     nearest = np.linalg.norm(vectors[:, None] - centres, axis=2).min(axis=1)
     np.testing.assert_allclose(distances, nearest, atol=1e-7)
+    written = spark.read.parquet(store.path("models/cluster_centres"))
+    np.testing.assert_allclose(column_by(written, "cluster", "centre"), centres, atol=1e-9)
 
 
 def test_few_distinct_profiles_give_few_clusters_and_peers(spark, store):
@@ -122,8 +127,8 @@ def assert_good_peers(result, ids, vectors):
     assert np.mean(found >= best[own, rank - 1] - 0.05) >= 0.95
 
 
-def test_peers_are_nearly_the_true_ones(data_dir, profiles):
-    assert_good_peers(nearest_peers(profiles), *exact_profiles(data_dir))
+def test_peers_are_nearly_the_true_ones(spark, data_dir):
+    assert_good_peers(models.inflation_peers(spark, data_dir), *exact_profiles(data_dir))
 
 
 def test_peers_are_found_among_many_economies_of_which_a_third_are_copies(spark):
@@ -136,7 +141,7 @@ def test_peers_are_found_among_many_economies_of_which_a_third_are_copies(spark)
 
 
 def test_nowcast_beats_last_month_on_every_held_out_example(spark, store, sample_dir):
-    result = nowcast_inflation(load(spark, sample_dir, "observations"), store, date(2024, 1, 1))
+    result = models.inflation_nowcast(spark, sample_dir)
     cpi = {(e, n): (p, x) for e, p, n, x in rows(by_definition("inflation_months", sample_dir))}
     known = {row[:3] for row in rows(by_definition("resample_mean", sample_dir))}
     assert rows(result, "economy_id", "period", "actual", "naive") == [
@@ -152,7 +157,7 @@ def test_nowcast_beats_last_month_on_every_held_out_example(spark, store, sample
 
 
 def test_policy_moves_are_mostly_right_for_each_label(spark, store, sample_dir):
-    result = classify_moves(load(spark, sample_dir, "observations"), store, date(2023, 1, 1))
+    result = models.policy_move_classifier(spark, sample_dir)
     assert rows(result, "economy_id", "meeting_date", "actual") == [
         (economy, day, "hold" if rate == before else "raise" if rate > before else "cut")
         for economy, day, rate, before in rows(by_definition("policy_meetings", sample_dir))

@@ -1,4 +1,7 @@
-"""Reading tables and CSV descriptions, decoding replies, and fetching through transports."""
+"""Reading tables and CSV descriptions, decoding replies, and fetching through transports.
+
+All replies here, sound or broken, are made up for the tests.
+"""
 
 import json
 from datetime import date

@@ -85,6 +85,7 @@ def test_live_marts_equal_a_full_build_for_the_economies_past_the_gate(finished,
 
 
 def test_bad_responses_are_set_aside_once_with_their_reasons(spark, store, tmp_path):
+    # Made up for the test: one unusable, one empty, one faulty and one sound reply.
     replies = [
         {"body": "<html>"},
         {"body": "[]"},
