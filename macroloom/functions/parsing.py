@@ -9,7 +9,7 @@ _NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _PLAIN_NUMBER = r"\A-?[0-9]+\.[0-9]+\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_DAY_FIRST_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+_DAY_FIRST_DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
 def parse_value(text: Column) -> Column:
@@ -40,5 +40,7 @@ def parse_iso_date(text: Column) -> Column:
 
 def parse_day_first_date(text: Column) -> Column:
     """A real date written as day/month/year, with or without leading zeros."""
-    year_first = F.regexp_replace(text, _DAY_FIRST_DATE, "$3-$2-$1")
+    day, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
+    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    year_first = F.concat_ws("-", year, month, day)
     return F.when(text.rlike(_DAY_FIRST_DATE), year_first.try_cast("date"))

@@ -8,7 +8,7 @@ has at most one row per calendar month, which bounds its size.
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -28,16 +28,12 @@ def map_histories(
 ) -> DataFrame:
     """Add the `outputs` that `recursion` computes from each key's non-null `value` by `period`."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_histories(batches, key):
-            lengths = rows.groupby(key)[value].transform("size")
-            for _, alike in rows.groupby(lengths // _LENGTH_CLASS):
-                histories = alike.groupby(key)
-                cells = histories.cumcount().to_numpy(), histories.ngroup().to_numpy()
-                matrix = np.full((cells[0].max() + 1, histories.ngroups), np.nan)
-                matrix[cells] = alike[value]
-                results = zip(outputs, recursion(matrix), strict=True)
-                yield alike.assign(**{name: result[cells] for name, result in results})
+            results = _apply(recursion, rows[key].to_numpy(), rows[value].to_numpy(), len(outputs))
+            for name, result in zip(outputs, results):
+                rows = rows.append_column(name, pa.array(result, mask=np.isnan(result)))
+            yield from rows.to_batches()
 
     # Month numbers cross to Python much faster than dates do.
     numbered = monthly.withColumn("period", month_number("period"))
@@ -45,18 +41,34 @@ def map_histories(
     return (
         numbered.repartition(key)
         .sortWithinPartitions(key, "period")
-        .mapInPandas(run, schema)
+        .mapInArrow(run, schema)
         .withColumn("period", month_of_number(F.col("period")))
     )
 
 
-def _whole_histories(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+def _whole_histories(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup sorted batches so that no history is cut in two."""
-    unfinished = None
+    unfinished: list[pa.RecordBatch] = []
     for batch in batches:
-        rows = pd.concat([unfinished, batch], ignore_index=True)
-        may_continue = rows[key] == rows[key].iat[-1]
-        unfinished = rows[may_continue]
-        yield rows[~may_continue]
-    if unfinished is not None:
-        yield unfinished
+        rows = pa.Table.from_batches([*unfinished, batch])
+        keys = rows[key].to_numpy()
+        last_start = int(np.searchsorted(keys, keys[-1]))
+        unfinished = rows.slice(last_start).to_batches()
+        yield rows.slice(0, last_start)
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)
+
+
+def _apply(recursion: Recursion, keys: np.ndarray, values: np.ndarray, outputs: int) -> np.ndarray:
+    """The recursion's results for rows that are sorted by key and time, one array per output."""
+    _, starts, lengths = np.unique(keys, return_index=True, return_counts=True)
+    steps = np.arange(len(keys)) - np.repeat(starts, lengths)
+    classes = lengths // _LENGTH_CLASS
+    results = np.empty((outputs, len(keys)))
+    for length_class in np.unique(classes):
+        alike = np.repeat(classes == length_class, lengths)
+        cells = steps[alike], np.cumsum(steps[alike] == 0) - 1
+        matrix = np.full([index.max() + 1 for index in cells], np.nan)
+        matrix[cells] = values[alike]
+        results[:, alike] = [result[cells] for result in recursion(matrix)]
+    return results

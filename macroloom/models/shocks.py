@@ -10,7 +10,7 @@ for the bands (Montiel Olea and Plagborg-Moller, 2021).
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +51,7 @@ def shock_responses(
         monthly.select(*ECONOMY, "period", "policy_rate", *VARIABLES)
         .withColumns(in_logs)
         .groupBy(*ECONOMY)
-        .applyInPandas(lambda months: _project(months, max_horizon), _ESTIMATES)
+        .applyInArrow(lambda months: _project(months, max_horizon), _ESTIMATES)
     )
     margin = NormalDist().inv_cdf(0.5 + confidence / 2) * F.col("std_error")
     return estimates.withColumns(
@@ -59,36 +59,38 @@ def shock_responses(
     )
 
 
-def _project(months: pd.DataFrame, max_horizon: int) -> pd.DataFrame:
-    calendar = range(months["period"].min(), months["period"].max() + 1)
-    levels = months.set_index("period").reindex(calendar)
-    changes = {name: levels[name].diff().to_numpy() for name in VARIABLES}
-    changes["cpi"] = levels["cpi"].to_numpy()
-    changes["policy_rate"] = levels["policy_rate"].ffill(limit_area="inside").diff().to_numpy()
-    changes = {name: _without_errors(change) for name, change in changes.items()}
+def _project(months: pa.Table, max_horizon: int) -> pa.Table:
+    position = months["period"].to_numpy()
+    position = position - position.min()
+    changes = {}
+    for name in ("policy_rate", *VARIABLES):
+        series = np.full(position.max() + 1, np.nan)
+        series[position] = months[name].to_numpy()
+        if name == "policy_rate":
+            series = _in_force(series)
+        changes[name] = _without_errors(series if name == "cpi" else series - _shifted(series, 1))
 
     controls = [changes["cpi"]] + [
         _shifted(changes[name], lag)
         for name in ("policy_rate", "cpi", "fx_usd")
         for lag in range(1, _LAGS + 1)
     ]
-    design = np.column_stack(
-        [changes["policy_rate"], np.ones(len(levels)), *map(_centred, controls)]
-    )
-    horizons = range(max_horizon + 1)
+    move = changes["policy_rate"]
+    design = np.column_stack([move, np.ones_like(move), *map(_centred, controls)])
+    horizons = np.arange(max_horizon + 1, dtype=np.int32)
     outcomes = np.vstack(
-        [np.cumsum([_shifted(changes[name], -h) for h in horizons], axis=0) for name in VARIABLES]
+        [_shifted(changes[name], -horizons[:, None]).cumsum(axis=0) for name in VARIABLES]
     )
     n_months, response, std_error = _first_coefficients(design, outcomes)
     estimates = {
-        "economy_id": months["economy_id"].iat[0],
+        "economy_id": pa.repeat(months["economy_id"][0], len(outcomes)),
         "variable": np.repeat(VARIABLES, len(horizons)),
         "horizon": np.tile(horizons, len(VARIABLES)),
         "n_months": n_months,
         "response": response,
         "std_error": std_error,
     }
-    return pd.DataFrame(estimates)[(n_months >= MIN_MONTHS) & np.isfinite(response)]
+    return pa.table(estimates).filter((n_months >= MIN_MONTHS) & np.isfinite(response))
 
 
 def _first_coefficients(
@@ -102,7 +104,8 @@ def _first_coefficients(
     known = ~np.isnan(outcomes) & ~np.isnan(design[:, 0])
     move, controls = np.nan_to_num(design[:, 0]), design[:, 1:]
     used = known[:, :, None] * controls
-    inverse = np.linalg.pinv(used.transpose(0, 2, 1) @ used, hermitian=True)
+    # The tiny ridge only matters for a control that is missing or constant throughout.
+    inverse = np.linalg.inv(used.transpose(0, 2, 1) @ used + 1e-9 * np.eye(controls.shape[1]))
 
     def unexplained(series: np.ndarray) -> np.ndarray:
         series = np.where(known, series, 0.0)
@@ -118,13 +121,19 @@ def _first_coefficients(
     return n_months, response, np.sqrt(small_sample * (scores**2).sum(axis=1)) / variation
 
 
-def _shifted(series: np.ndarray, lag: int) -> np.ndarray:
+def _shifted(series: np.ndarray, lag: int | np.ndarray) -> np.ndarray:
     """The series as it was `lag` months earlier (later if negative), NaN beyond its ends."""
     source = np.arange(len(series)) - lag
     inside = (source >= 0) & (source < len(series))
     return np.where(inside, series.take(source, mode="clip"), np.nan)
 
 
+def _in_force(rates: np.ndarray) -> np.ndarray:
+    """Each rate carried into the months up to the next meeting, but not past the last one."""
+    latest = np.maximum.accumulate(np.where(np.isnan(rates), 0, np.arange(len(rates))))
+    return np.where(np.arange(len(rates)) <= latest[-1], rates[latest], np.nan)
+
+
 def _centred(control: np.ndarray) -> np.ndarray:
     """A control around its mean, which also stands in where it is missing."""
     known = control[~np.isnan(control)]

@@ -37,7 +37,7 @@ from macroloom.sinks.table import Table
 from macroloom.sources.catalog import bad_lines, indicator_dimension
 from macroloom.storage import materialize
 
-STAGED_GROUPS = {f"stg_{group}": f"series_group = '{group}'" for group in SERIES_GROUPS}
+STAGED_GROUPS = {f"stg_{group}": group for group in SERIES_GROUPS}
 LAYERS = {
     "staging": (*STAGED_GROUPS, "stg_forecasts"),
     "intermediate": ("aligned_indicators", "forecast_vs_actual"),
@@ -70,7 +70,8 @@ CHECKS = (
             not_null("series_id", "indicator", "obs_date", "value"),
             Relationship(("economy_id", "indicator"), parent="dim_indicators"),
         ],
-        parts=STAGED_GROUPS,
+        split_by="series_group",
+        parts={group: name for name, group in STAGED_GROUPS.items()},
     ),
     Suite("stg_forecasts", [SURVEY_FIELDS]),
     Suite("aligned_indicators", _MONTH_KEY),
@@ -190,7 +191,7 @@ def publish_layers(
     def publish(layer: str, name: str) -> DataFrame:
         relation = f"{layer}.{name}"
         if name in STAGED_GROUPS:
-            staged = f"{STAGED_GROUPS[name]} and {IS_STAGED_POINT}"
+            staged = f"series_group = '{STAGED_GROUPS[name]}' and {IS_STAGED_POINT}"
             return catalog.view(relation, "raw.series", relations["stg_series"].columns, staged)
         rows = relations[name]
         if layer == "staging":

@@ -55,12 +55,13 @@ Check = RowCheck | Unique | Relationship
 class Suite:
     """The checks of one relation.
 
-    `parts` names disjoint slices of it by their SQL conditions. Each is then reported as a
-    relation of its own, although all are checked in the same pass.
+    With `split_by`, the rows are divided by that column, and `parts` gives each wanted value the
+    name under which its rows are reported. All parts are checked in the same pass.
     """
 
     relation: str
     checks: Sequence[Check]
+    split_by: str | None = None
     parts: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -100,7 +101,7 @@ def run_checks(relations: Mapping[str, DataFrame], suites: Sequence[Suite]) -> D
     zeros = ", ".join(
         f"({_sql_text(name)}, {_sql_text(check.rule)}, 0L)"
         for suite in suites
-        for name in suite.parts or [suite.relation]
+        for name in suite.parts.values() or [suite.relation]
         for check in suite.checks
     )
     declared = findings[0].sparkSession.sql(f"VALUES {zeros}").toDF(*findings[0].columns)
@@ -114,19 +115,23 @@ def run_checks(relations: Mapping[str, DataFrame], suites: Sequence[Suite]) -> D
 
 def _findings(suite: Suite, relations: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
     """Frames of `relation`, `rule` and `failures` that add up to the result of a suite."""
-    parts = suite.parts or {suite.relation: "true"}
-    label = " ".join(f"when {holds} then {_sql_text(name)}" for name, holds in parts.items())
-    rows = relations[suite.relation].where(" or ".join(f"({holds})" for holds in parts.values()))
-    rows = rows.selectExpr("*", f"case {label} end as relation")
+    rows, name, within = relations[suite.relation], _sql_text(suite.relation), []
+    if suite.split_by is not None:
+        rows, within = rows.where(F.col(suite.split_by).isin(*suite.parts)), [suite.split_by]
+        names = ", ".join(_sql_text(text) for part in suite.parts.items() for text in part)
+        name = f"map({names})[`{suite.split_by}`]"
+
+    def counted(violations: DataFrame, rule: str, failures: str = "1L") -> DataFrame:
+        return violations.selectExpr(name, rule, failures).toDF("relation", "rule", "failures")
+
     if row_checks := [check for check in suite.checks if isinstance(check, RowCheck)]:
-        yield rows_by_rule(rows, row_checks).selectExpr("relation", "rule", "1L as failures")
+        yield counted(rows_by_rule(rows, row_checks), "rule")
     for check in suite.checks:
-        labels = "relation", f"{_sql_text(check.rule)} as rule"
         if isinstance(check, Unique):
-            yield check.violations(rows, ["relation"]).selectExpr(*labels, "1L as failures")
+            yield counted(check.violations(rows, within), _sql_text(check.rule))
         elif isinstance(check, Relationship):
-            orphans = check.violations(rows, relations[check.parent], ["relation"])
-            yield orphans.selectExpr(*labels, "n_rows as failures")
+            orphans = check.violations(rows, relations[check.parent], within)
+            yield counted(orphans, _sql_text(check.rule), "n_rows")
 
 
 def _key_counts(rows: DataFrame, columns: Sequence[str], within: Sequence[str]) -> DataFrame:
