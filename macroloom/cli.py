@@ -5,6 +5,7 @@ such as a rejected batch or a stale source.
 """
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
@@ -207,6 +208,8 @@ JOBS: dict[Callable[[Store, Args], bool], str] = {
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("macroloom").setLevel(logging.INFO)
     spark = spark or build_session()
     if args.command != "query":
         return 0 if args.run(Store(spark, args.store), args) else 1

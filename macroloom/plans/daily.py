@@ -1,5 +1,6 @@
 """The scheduled run: ingest every source, gate each economy, and refresh the marts."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from macroloom.quality.coverage import coverage_gate, per_source, series_source
 from macroloom.session import run_together
 from macroloom.sinks.store import Store
 
+log = logging.getLogger(__name__)
+
 _COUNTS = ["batches", "rejected_batches", "sent", "inserted"]
 
 
@@ -39,6 +42,7 @@ def daily_run(
     report = store.save(f"reports/loads/run={run.id}", report)
     passing = report.where("published").select("economy_id").distinct()
     store.publications.insert_new(passing.withColumn("run_id", F.lit(run.id)))
+    log.info("run %s: the economies that passed the gate are published", run.id)
     return report
 
 

@@ -8,6 +8,7 @@ that is started again under the same id therefore sees the marks that it saw the
 inserts exactly the rows that are still missing.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
@@ -34,6 +35,8 @@ from macroloom.sources.payloads import (
 )
 from macroloom.storage import materialize
 
+log = logging.getLogger(__name__)
+
 SERIES_BATCH = (*GROUP_GRAIN, "run_date")
 
 
@@ -80,6 +83,7 @@ def ingest_series(
     """
     grain = (*GROUP_GRAIN, "series_id") if per_series else GROUP_GRAIN
     responses = select_group(responses, group).drop("window_start", "window_end", "attempt")
+    log.info("run %s: validating series responses of %s", run.id, group or "all groups")
     stored = store.series.read(None if group is None else F.col("group") == group)
     decoded, marks = run_together(
         store.spark,
@@ -111,6 +115,7 @@ def ingest_forecasts(pages: DataFrame, store: Store, run: Run) -> Load:
     A batch is one economy's fetch of one day. It is rejected if its pages stop short of the
     feed's end, or if any entry that was read is faulty.
     """
+    log.info("run %s: validating survey pages", run.id)
     decoded, settled, marks = run_together(
         store.spark,
         lambda: materialize(data_rows(decode_forecasts(pages)), "entries"),
@@ -146,6 +151,7 @@ def insert_first(
     table: Table, rows: DataFrame, order: Sequence[str], load_time: Column, run_id: str
 ) -> None:
     """For each key that is not stored yet, insert the row that comes first by `order`."""
+    log.info("run %s: inserting new keys into %s", run_id, table.path)
     needed = [name for name in rows.columns if name in (*table.schema.names, *order)]
     winners = first_per_key(rows.select(*needed), table.key, order)
     table.insert_new(winners.withColumns({"ingested_at": load_time, "run_id": F.lit(run_id)}))

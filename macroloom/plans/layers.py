@@ -1,5 +1,6 @@
 """The transformation run: every layer from the raw tables to the marts, with its checks."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -37,6 +38,8 @@ from macroloom.sinks.table import Table
 from macroloom.sources.catalog import bad_lines, indicator_dimension
 from macroloom.storage import materialize
 
+log = logging.getLogger(__name__)
+
 STAGED_GROUPS = {f"stg_{group}": group for group in SERIES_GROUPS}
 LAYERS = {
     "staging": (*STAGED_GROUPS, "stg_forecasts"),
@@ -167,6 +170,8 @@ def build_layers(
         return Build(*run_together(store.spark, publish, check), frozenset())
     report = check()
     stopped = _derived_from({row.relation for row in report.where("failures > 0").collect()})
+    if stopped:
+        log.warning("failed checks hold back %s", ", ".join(sorted(stopped)))
     return Build(publish(stopped), report, stopped)
 
 

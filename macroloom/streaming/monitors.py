@@ -13,7 +13,7 @@ from macroloom.sinks.store import Store
 from macroloom.storage import temporary_table
 from macroloom.streaming.runner import run_stream
 
-_LAST_DELIVERY = schema_of(economy_id=LONG, series_group=TEXT, last=TIME)
+_LAST_DELIVERY = schema_of(economy_id=LONG, series_group=TEXT, seen_until=TIME)
 _SILENCE = schema_of(
     economy_id=LONG,
     series_group=TEXT,
@@ -33,7 +33,8 @@ def stream_silences(
 ) -> LiveTable:
     """Record each span of more than `warn_after` hours between two deliveries of a source.
 
-    Records must arrive in order of `received_at`. The state is each source's last delivery.
+    The state is each source's last delivery. A record from before that changes nothing, so
+    batches should follow the order of `received_at`.
     """
     last_deliveries = store.live("last_deliveries", _LAST_DELIVERY, GROUP_GRAIN)
     silences = store.live("silences", _SILENCE, [*GROUP_GRAIN, "silent_from"])
@@ -45,25 +46,32 @@ def stream_silences(
         slots = batch.groupBy(*GROUP_GRAIN, slot.alias("slot")).agg(
             F.min("received_at").alias("first"), F.max("received_at").alias("last")
         )
-        with temporary_table(slots):
-            latest = slots.groupBy(*GROUP_GRAIN).agg(F.max("last").alias("last"))
-            before = last_deliveries.read(among=latest.select(*GROUP_GRAIN), before=batch_id)
-            previous = F.lag("last").over(Window.partitionBy(*GROUP_GRAIN).orderBy("last"))
-            hours = F.col("silent_hours")
-            found = (
-                union_all([before, slots])
-                .withColumns({"silent_from": previous, "silent_until": F.col("first")})
-                .withColumn("silent_hours", hours_between("silent_from", "silent_until"))
-                .where(hours > warn_after)
-                .withColumn("status", freshness_status(hours, warn_after, error_after))
+        with temporary_table(slots) as arrived:
+            sources = arrived.select(*GROUP_GRAIN).distinct()
+            seen = last_deliveries.read(among=sources, before=batch_id)
+            newer = arrived.join(seen, list(GROUP_GRAIN), "left").where(
+                F.col("seen_until").isNull() | (F.col("last") > F.col("seen_until"))
             )
-            silences.write(found, batch_id)
+            silences.write(_silences(newer, warn_after, error_after), batch_id)
+            latest = newer.groupBy(*GROUP_GRAIN).agg(F.max("last").alias("seen_until"))
             last_deliveries.write(latest, batch_id)
 
     run_stream(records.select(*GROUP_GRAIN, "received_at"), store, "silences", watch, every)
     return silences
 
 
+def _silences(slots: DataFrame, warn_after: float, error_after: float) -> DataFrame:
+    previous = F.lag("last").over(Window.partitionBy(*GROUP_GRAIN).orderBy("slot"))
+    span = {"silent_from": F.coalesce(previous, "seen_until"), "silent_until": F.col("first")}
+    hours = F.col("silent_hours")
+    return (
+        slots.withColumns(span)
+        .withColumn("silent_hours", hours_between("silent_from", "silent_until"))
+        .where(hours > warn_after)
+        .withColumn("status", freshness_status(hours, warn_after, error_after))
+    )
+
+
 def stream_fetch_health(
     responses: DataFrame, pages: DataFrame, store: Store, every: str | None = None
 ) -> LiveTable:

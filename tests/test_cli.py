@@ -1,10 +1,12 @@
 """The command line runs the jobs on a store that outlasts each command."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from macroloom.cli import main
+from macroloom.queries.registry import QUERIES
 from tests.support import assert_same_rows, by_definition
 
 
@@ -42,3 +44,16 @@ def test_unknown_group_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["ingest-series", "--store", "unused", "--group", "currencies"])
     assert "invalid choice" in capsys.readouterr().err
+
+
+def test_strict_record_load_reports_and_writes_nothing(spark, store, odd_dir):
+    records = f"{odd_dir}/series_records.parquet"
+    assert main(["load-records", "--store", store.root, "--records", records, "--strict"], spark)
+    report = spark.read.parquet(store.path("reports/record_violations"))
+    assert report.count() == by_definition("series_contract", odd_dir).num_rows
+    assert not store.series.exists()
+
+
+def test_the_list_of_queries_is_up_to_date():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(QUERIES)

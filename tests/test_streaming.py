@@ -9,7 +9,7 @@ import pytest
 from macroloom.sinks.store import Store
 from macroloom.sources.tables import load, load_stream
 from macroloom.streaming import ingest, marts, monitors, series
-from tests.support import RUN_DATE, assert_same_rows, by_definition, frame, rows
+from tests.support import RUN_DATE, assert_same_rows, by_definition, frame, hours, rows
 
 # The jobs by the name of their definition, with the tables that they read as streams.
 STREAMS = {
@@ -101,3 +101,11 @@ def test_bad_responses_are_set_aside_once_with_their_reasons(spark, store, tmp_p
         (1, "unusable"),
         (3, "bad_value"),
     ]
+
+
+def test_a_straggler_neither_repeats_nor_invents_a_silence(spark, store, tmp_path):
+    for deliveries in ([0, 36, 109], [1, 108], [145]):
+        landed = frame(spark, "series_records", [{"received_at": hours(h)} for h in deliveries])
+        landed.write.parquet(str(tmp_path / "series_records.parquet"), "append")
+        silences = monitors.stream_silences(load_stream(spark, tmp_path, "series_records"), store)
+    assert rows(silences.read()) == [(1, "inflation", hours(36), hours(109), 73, "error")]
