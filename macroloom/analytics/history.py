@@ -44,7 +44,7 @@ def revision_history(records: DataFrame) -> DataFrame:
     version_no = F.col("versions_before") + F.row_number().over(in_hour)
     valid_to = F.coalesce(F.lead("valid_from").over(in_hour), "next_version_from")
     return (
-        candidates.join(_hours_in_context(candidates), hour)
+        candidates.join(_hours_in_context(candidates).hint("merge"), hour, "left")
         .where("differs or first_opens")
         .select(
             *_POINT,

@@ -143,8 +143,8 @@ def inflation_ranking(observations: DataFrame) -> DataFrame:
     rates = materialize(rates.withColumn("cpi_12m", round_half_away(F.col("cpi_12m"))), "inflation")
     positions = value_positions(rates, ["period"], "cpi_12m")
     medians = medians_of(positions, ["period"], "cpi_12m", "median_cpi_12m")
-    placed = lookup_join(rates, positions, ["period", "cpi_12m"])
-    return lookup_join(placed, medians, ["period"]).select(
+    placed = lookup_join(rates, positions, ["period", "cpi_12m"], "left")
+    return lookup_join(placed, medians, ["period"], "left").select(
         *rates.columns,
         (F.col("n_total") - F.col("n_below") - F.col("n_equal") + 1).alias("inflation_rank"),
         F.col("n_total").alias("n_economies"),

@@ -5,6 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# This many narrow rows make a hash table of some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(keys: DataFrame, n_rows: int) -> DataFrame:
+    """Choose the join for a narrow frame by its counted rows: broadcast, or else sort and merge.
+
+    Spark would go by the size of the files, in which millions of keys can take a few megabytes.
+    """
+    return keys.hint("broadcast" if n_rows <= BROADCAST_ROWS else "merge")
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"

@@ -16,41 +16,49 @@ from macroloom.operators.joins import lookup_join
 _RESOLUTION = 2**14
 
 
-def value_positions(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group and distinct non-null value, the rows `n_below`, `n_equal` and `n_total`."""
+def value_positions(
+    frame: DataFrame, keys: Sequence[str], value: str, only_middle: bool = False
+) -> DataFrame:
+    """Per group and distinct non-null value, the rows `n_below`, `n_equal` and `n_total`.
+
+    With `only_middle`, values outside the buckets that hold the median are skipped.
+    """
+    bucket = (F.signum(value) * F.log1p(F.abs(value)) * _RESOLUTION).cast("long")
     counts = (
         frame.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
         .agg(F.count("*").alias("n_equal"))
-        .withColumn("bucket", (F.signum(value) * F.log1p(F.abs(value)) * _RESOLUTION).cast("long"))
+        # A join key that cannot be null lets Spark compute these counts once for both sides.
+        .withColumn("bucket", F.coalesce(bucket, F.lit(0)))
     )
     buckets = (
         counts.groupBy(*keys, "bucket")
         .agg(F.sum("n_equal").alias("size"))
-        .select(
-            *keys,
-            "bucket",
-            _sum_before("size", keys, "bucket").alias("bucket_start"),
-            F.sum("size").over(Window.partitionBy(*keys)).alias("n_total"),
-        )
+        .withColumn("bucket_start", _sum_before("size", keys, "bucket"))
+        .withColumn("n_total", F.sum("size").over(Window.partitionBy(*keys)))
     )
+    if only_middle:
+        buckets = buckets.where(_covers_middle("bucket_start", "size"))
     n_below = F.col("bucket_start") + _sum_before("n_equal", [*keys, "bucket"], value)
-    return counts.join(buckets, [*keys, "bucket"]).select(
+    return counts.join(buckets.hint("merge"), [*keys, "bucket"]).select(
         *keys, value, n_below.alias("n_below"), "n_equal", "n_total"
     )
 
 
 def medians_of(positions: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Each group's median from its `value_positions`: the mean of the one or two middle values."""
-    half = F.col("n_total") / 2
-    in_middle = (F.col("n_below") <= half) & (F.col("n_below") + F.col("n_equal") >= half)
-    return positions.where(in_middle).groupBy(*keys).agg(F.avg(value).alias(name))
+    middle = positions.where(_covers_middle("n_below", "n_equal"))
+    return middle.groupBy(*keys).agg(F.avg(value).alias(name))
 
 
 def with_group_median(frame: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the exact median of each row's group as the column `name`."""
-    medians = medians_of(value_positions(frame, keys, value), keys, value, name)
-    return lookup_join(frame, medians, keys, "left")
+    positions = value_positions(frame, keys, value, only_middle=True)
+    return lookup_join(frame, medians_of(positions, keys, value, name), keys, "left")
+
+
+def _covers_middle(start: str, size: str) -> Column:
+    return (F.col("n_total") / 2).between(F.col(start), F.col(start) + F.col(size))
 
 
 def _sum_before(count: str, keys: Sequence[str], order: str) -> Column:

@@ -42,20 +42,20 @@ def repeated_points(observations: DataFrame) -> DataFrame:
     """Points stored more than once over all groups, and whether the copies disagree."""
     point = ("series_id", "obs_date")
     repeats = materialize(unique(*point).violations(observations).select(*point), "repeats")
-    copies = (
-        observations.join(repeats, list(point), "left_semi")
-        .groupBy(*point, "series_group", "value")
-        .agg(F.count("*").alias("n"))
+    copies = observations.join(repeats, list(point), "left_semi")
+    copies = materialize(copies.groupBy(*point, "series_group", "value").count(), "copies")
+    # Each group's label is repeated from a count, so no task gathers a point's copies one by one.
+    more = F.repeat(F.concat(F.lit(","), "series_group"), (F.sum("count") - 1).cast("int"))
+    groups = (
+        copies.groupBy(*point, "series_group")
+        .agg(F.struct("series_group", F.concat("series_group", more).alias("text")).alias("label"))
+        .groupBy(*point)
+        .agg(F.array_join(F.sort_array(F.collect_list("label")).text, ",").alias("series_groups"))
     )
-    label = F.struct("series_group", F.col("n").cast("int").alias("n"))
-    labels = F.transform(
-        F.sort_array(F.collect_list(label)), lambda held: F.array_repeat(held.series_group, held.n)
-    )
-    return copies.groupBy(*point).agg(
-        F.sum("n").alias("n_rows"),
-        F.count_distinct("value").alias("n_values"),
-        F.array_join(F.flatten(labels), ",").alias("series_groups"),
+    counts = copies.groupBy(*point).agg(
+        F.sum("count").alias("n_rows"), F.count_distinct("value").alias("n_values")
     )
+    return counts.join(groups, list(point))
 
 
 def orphan_points(observations: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -23,6 +24,9 @@ TIME = TimestampType()
 DOUBLE = DoubleType()
 VALUE = DecimalType(12, 4)
 
+# Other writers use these types for the same values, and Spark reads them without loss.
+_ALSO_READS = {LONG: INT, TIME: TimestampNTZType()}
+
 
 class SchemaError(ValueError):
     """A table lacks a required column or holds it with another type."""
@@ -46,7 +50,7 @@ def require_schema(found: StructType, declared: StructType) -> None:
     mistyped = [
         f"{found[field.name].simpleString()} should be {field.dataType.simpleString()}"
         for field in declared
-        if found[field.name].dataType != field.dataType
+        if found[field.name].dataType not in (field.dataType, _ALSO_READS.get(field.dataType))
     ]
     if mistyped:
         raise SchemaError(f"mistyped columns: {', '.join(mistyped)}")

@@ -1,15 +1,18 @@
 """Parquet tables with a key, and writes to them that are safe to repeat."""
 
+import operator
 import secrets
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from macroloom.operators.joins import broadcast_if_few
 from macroloom.schemas import require_columns
 from macroloom.storage import MARK_SUCCESS, Location, empty_frame, temporary_table
 
@@ -26,6 +29,14 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*schema.names)
 
 
+class _Extent(NamedTuple):
+    """The size of a batch, and filters for its partitions and for the range of its keys."""
+
+    n_rows: int
+    in_partitions: Column
+    in_key_range: Column
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of plain Parquet files. One job at a time may work on it.
@@ -77,10 +88,12 @@ class Table:
             return
         key = list(self.key)
         with temporary_table(conform(rows, self.schema)) as batch:
-            stored = self.read(self._partitions_of(batch)).select(*key)
-            # Narrowing the table to the batch's keys first spares it a shuffle when the batch
-            # is small enough for Spark to broadcast.
-            taken = stored.join(batch.select(*key), key, "left_semi")
+            n_rows, in_partitions, in_key_range = self._extent(batch)
+            # With the range, Parquet statistics let a batch of recent days skip older files.
+            stored = self.read(in_partitions & in_key_range)
+            # Narrowing the table to the batch's keys first spares it a shuffle if they are few.
+            taken = stored.join(broadcast_if_few(batch.select(*key), n_rows), key, "left_semi")
+            taken = broadcast_if_few(taken.select(*key).distinct(), n_rows)
             self._append(batch.join(taken, key, "left_anti"))
 
     def upsert(self, rows: DataFrame) -> None:
@@ -92,7 +105,9 @@ class Table:
         """
         key, pending = list(self.key), f"{self.path}.pending/{uuid.uuid4().hex}"
         with temporary_table(conform(rows, self.schema)) as batch:
-            kept = self.read(self._partitions_of(batch)).join(batch.select(*key), key, "left_anti")
+            n_rows, in_partitions, _ = self._extent(batch)
+            replaced = broadcast_if_few(batch.select(*key), n_rows)
+            kept = self.read(in_partitions).join(replaced, key, "left_anti")
             self._writer(kept.unionByName(batch)).parquet(pending)
         self._finish_upsert()
         for made_here in (pending, f"{pending}.applied"):
@@ -126,8 +141,11 @@ class Table:
         writer = laid_out.hint("rebalance", *self.partitions).write.partitionBy(*self.partitions)
         return writer.options(partitionOverwriteMode="static", **MARK_SUCCESS)
 
-    def _partitions_of(self, rows: DataFrame) -> Column:
-        """A filter for the partitions that `rows` fall into; one name per folder is collected."""
+    def _extent(self, batch: DataFrame) -> _Extent:
+        """One row is collected, with the name of each touched folder and a few numbers."""
         folder = F.concat_ws("/", *self.partitions)
-        touched = self._with_partitions(rows).select(folder).distinct().collect()
-        return folder.isin([name for (name,) in touched])
+        bounds = [F.array(F.min(column), F.max(column)) for column in self.key]
+        summary = self._with_partitions(batch).agg(F.count("*"), F.collect_set(folder), *bounds)
+        n_rows, folders, *ranges = summary.first()
+        within = [F.col(column).between(*ends) for column, ends in zip(self.key, ranges)]
+        return _Extent(n_rows, folder.isin(folders), reduce(operator.and_, within))

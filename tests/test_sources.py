@@ -18,7 +18,16 @@ from macroloom.sources import feeds, payloads
 from macroloom.sources.catalog import read_description_files
 from macroloom.sources.http import HttpFeed, http_get
 from macroloom.sources.tables import read_table
-from tests.support import RUN_DATE, column_by, frame, rows, series_body, survey_body, survey_entry
+from tests.support import (
+    RUN_DATE,
+    column_by,
+    frame,
+    hours,
+    rows,
+    series_body,
+    survey_body,
+    survey_entry,
+)
 
 
 def decode_bodies(spark, *bodies):
@@ -60,6 +69,13 @@ def test_missing_or_mistyped_column_is_an_error(spark, store, change, message):
         read_table(spark, store.path("changed"), INPUT_TABLES["observations"])
 
 
+def test_narrow_ids_and_times_without_a_zone_are_read_as_declared(spark, store):
+    other_writer = {"series_id": F.lit(7), "ingested_at": F.expr("timestamp_ntz'2025-07-01 02:00'")}
+    store.save("other", frame(spark, "observations", [{}]).withColumns(other_writer))
+    table = read_table(spark, store.path("other"), INPUT_TABLES["observations"])
+    assert rows(table, "series_id", "ingested_at") == [(7, hours(2))]
+
+
 def test_description_files_become_the_dimension_and_bad_lines_are_reported(spark, store, tmp_path):
     folder = tmp_path / "descriptions" / "economy_id=4"
     folder.mkdir(parents=True)
