@@ -1,19 +1,19 @@
 """Parquet tables with a key, and writes to them that are safe to repeat."""
 
-import operator
 import secrets
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from macroloom.functions.dates import month_start
 from macroloom.operators.joins import broadcast_if_few
-from macroloom.schemas import require_columns
+from macroloom.schemas import DATE, require_columns
 from macroloom.storage import MARK_SUCCESS, Location, empty_frame, temporary_table
 
 
@@ -30,11 +30,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 class _Extent(NamedTuple):
-    """The size of a batch, and filters for its partitions and for the range of its keys."""
+    """The size of a batch, and filters for its partitions and for its months and later ones."""
 
     n_rows: int
     in_partitions: Column
-    in_key_range: Column
+    from_first_month: Column
 
 
 @dataclass(frozen=True)
@@ -88,9 +88,9 @@ class Table:
             return
         key = list(self.key)
         with temporary_table(conform(rows, self.schema)) as batch:
-            n_rows, in_partitions, in_key_range = self._extent(batch)
-            # With the range, Parquet statistics let a batch of recent days skip older files.
-            stored = self.read(in_partitions & in_key_range)
+            n_rows, in_partitions, from_first_month = self._extent(batch)
+            # With the months, Parquet statistics let a batch of recent days skip older files.
+            stored = self.read(in_partitions & from_first_month)
             # Narrowing the table to the batch's keys first spares it a shuffle if they are few.
             taken = stored.join(broadcast_if_few(batch.select(*key), n_rows), key, "left_semi")
             taken = broadcast_if_few(taken.select(*key).distinct(), n_rows)
@@ -144,8 +144,12 @@ class Table:
     def _extent(self, batch: DataFrame) -> _Extent:
         """One row is collected, with the name of each touched folder and a few numbers."""
         folder = F.concat_ws("/", *self.partitions)
-        bounds = [F.array(F.min(column), F.max(column)) for column in self.key]
-        summary = self._with_partitions(batch).agg(F.count("*"), F.collect_set(folder), *bounds)
-        n_rows, folders, *ranges = summary.first()
-        within = [F.col(column).between(*ends) for column, ends in zip(self.key, ranges)]
-        return _Extent(n_rows, folder.isin(folders), reduce(operator.and_, within))
+        days = [name for name in self.key if self.schema[name].dataType == DATE]
+        # As text and by month, because the calendars involved disagree about some very old days.
+        firsts = [month_start(F.min(day)).cast("string") for day in days]
+        summary = self._with_partitions(batch).agg(F.count("*"), F.collect_set(folder), *firsts)
+        n_rows, folders, *months = summary.first()
+        from_first_month = F.lit(True)
+        for day, month in zip(days, months):
+            from_first_month &= F.col(day) >= F.lit(month).cast(DATE)
+        return _Extent(n_rows, folder.isin(folders), from_first_month)

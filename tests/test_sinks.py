@@ -102,6 +102,14 @@ def test_one_group_and_year_of_the_raw_table_is_read_without_the_rest(spark, sto
     store.series.insert_new(wanted.withColumn("series_id", F.lit(2)))
 
 
+@pytest.mark.parametrize("day", [date(25, 7, 1), date(1582, 10, 10), date(9999, 12, 31)])
+def test_a_point_with_an_extreme_date_is_inserted_once(spark, store, day):
+    point = frame(spark, "observations", [{"obs_date": day}]).withColumn("run_id", F.lit("test"))
+    for _ in range(2):
+        store.series.insert_new(point)
+    assert rows(store.series.read(), "obs_date") == [(day,)]
+
+
 def test_live_table_replaces_erases_and_replays(spark, store):
     live = store.live("pairs", PAIR, ["id"])
     assert live.read().isEmpty()
