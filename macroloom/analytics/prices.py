@@ -9,7 +9,7 @@ from macroloom.functions.dates import month_number
 from macroloom.functions.numbers import round_half_away, unless_overflow
 from macroloom.functions.rates import compounded, growth_factor
 from macroloom.functions.windows import by_period, calendar_months, compound_months
-from macroloom.operators.joins import asof_join, lookup_join
+from macroloom.operators.joins import asof_join, broadcast_if_few, lookup_join
 from macroloom.operators.order_statistics import medians_of, value_positions
 from macroloom.operators.resample import (
     ECONOMY_INDICATOR,
@@ -141,10 +141,10 @@ def inflation_ranking(observations: DataFrame) -> DataFrame:
     yearly = compound_months("cpi", ECONOMY, -11, 0).alias("cpi_12m")
     rates = monthly_inflation(observations).select(*ECONOMY, "period", yearly).dropna()
     rates = materialize(rates.withColumn("cpi_12m", round_half_away(F.col("cpi_12m"))), "inflation")
-    positions = value_positions(rates, ["period"], "cpi_12m")
+    positions = materialize(value_positions(rates, ["period"], "cpi_12m"), "positions")
     medians = medians_of(positions, ["period"], "cpi_12m", "median_cpi_12m")
-    placed = lookup_join(rates, positions, ["period", "cpi_12m"], "left")
-    return lookup_join(placed, medians, ["period"], "left").select(
+    placed = rates.join(broadcast_if_few(positions), ["period", "cpi_12m"])
+    return lookup_join(placed, medians, ["period"]).select(
         *rates.columns,
         (F.col("n_total") - F.col("n_below") - F.col("n_equal") + 1).alias("inflation_rank"),
         F.col("n_total").alias("n_economies"),

@@ -7,7 +7,7 @@ number of links never grows, and a chain of n nodes needs about log n passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.operators.joins import lookup_join
+from macroloom.operators.joins import broadcast_if_few
 from macroloom.storage import materialize
 
 
@@ -15,26 +15,30 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Label each `node` that is linked to another with the lowest node of its `component`."""
     links = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
     links = materialize(links.where(F.col("high") != F.col("low")).distinct(), "links")
+    n_links = links.count()
     while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = materialize(_small_star(_large_star(links, n_links), n_links), "links")
     members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     roots = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return members.unionByName(roots)
 
 
-def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
+def _with_lowest_neighbour(links: DataFrame, end: str, n_links: int) -> DataFrame:
+    """Add the `lowest` node to which the `high` or `low` end of each link is linked, if lower."""
+    lowest = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    # Adaptive execution can split the links of a hub only if this side has a shuffle of its own.
+    return links.join(broadcast_if_few(lowest.hint("rebalance"), n_links), end, "left")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, n_links: int) -> DataFrame:
     """Move the lower end of each link to that node's lowest neighbour."""
-    joined = lookup_join(links, _lowest_neighbours(links, "low"), ["low"], "left")
+    joined = _with_lowest_neighbour(links, "low", n_links)
     return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, n_links: int) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
-    joined = lookup_join(links, _lowest_neighbours(links, "high"), ["high"])
+    joined = _with_lowest_neighbour(links, "high", n_links)
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 

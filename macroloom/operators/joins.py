@@ -5,29 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from macroloom.storage import materialize
+
 # This many narrow rows make a hash table of some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_few(keys: DataFrame, n_rows: int) -> DataFrame:
-    """Choose the join for a narrow frame by its counted rows: broadcast, or else sort and merge.
+def broadcast_if_few(table: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Choose the join for a narrow table by its rows: `n_rows` at most, or else as counted.
 
     Spark would go by the size of the files, in which millions of keys can take a few megabytes.
+    Few rows are broadcast, so the other side is not shuffled and its hot keys do no harm. Many
+    are joined by a sort, and adaptive execution then splits the other side's hot partitions.
     """
-    return keys.hint("broadcast" if n_rows <= BROADCAST_ROWS else "merge")
+    n_rows = table.count() if n_rows is None else n_rows
+    return table.hint("broadcast" if n_rows <= BROADCAST_ROWS else "merge")
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows`, in which one key may be very frequent, to a table with one row per key.
+    """Join `rows`, in which one key may be very frequent, to a frame with one row per key.
 
-    Nothing is broadcast blindly. Adaptive execution measures `lookup` and broadcasts it if it
-    is small, and otherwise splits the hot partitions of `rows`. It can only split a join whose
-    sides both come straight from a shuffle, which an aggregate by the join key does not; hence
-    the rebalance.
+    `lookup` is computed at once. Besides giving its size, that puts a shuffle of its own before
+    a large join, without which adaptive execution could not split a hot key.
     """
-    return rows.join(lookup.hint("rebalance"), list(on), how)
+    return rows.join(broadcast_if_few(materialize(lookup, "lookup")), list(on), how)
 
 
 def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], on: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from macroloom.domain import ECONOMY, history_start
 from macroloom.operators.dedupe import first_per_key
 from macroloom.operators.incremental import GROUP_GRAIN, high_water_marks
-from macroloom.operators.joins import lookup_join
+from macroloom.operators.joins import broadcast_if_few, lookup_join
 from macroloom.operators.staging import select_group, union_all
 from macroloom.quality.contracts import FORECAST_CONTRACT, SERIES_CONTRACT, decoded_violations
 from macroloom.schemas import ENTRY_ORDER, POINT_ORDER
@@ -187,7 +187,8 @@ def _accepted(rows: DataFrame, violations: DataFrame, batch: Sequence[str]) -> D
 
 def _from_mark(rows: DataFrame, marks: DataFrame, day: str, run: Run) -> DataFrame:
     start = F.coalesce("mark", F.lit(history_start(run.run_date)))
-    return rows.join(marks, marks.drop("mark").columns, "left").where(F.col(day) >= start)
+    marked = rows.join(broadcast_if_few(marks), marks.drop("mark").columns, "left")
+    return marked.where(F.col(day) >= start)
 
 
 def _summary(

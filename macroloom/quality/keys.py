@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.domain import HORIZON_MONTHS, PRICE_INDICES, TARGET_YEAR_PATTERN
+from macroloom.operators.joins import lookup_join
 from macroloom.operators.staging import stage_series, union_all
 from macroloom.quality.checks import accepted_values, not_null, unique
 from macroloom.storage import materialize
@@ -41,8 +42,8 @@ def dimension_key_faults(dimension: DataFrame) -> DataFrame:
 def repeated_points(observations: DataFrame) -> DataFrame:
     """Points stored more than once over all groups, and whether the copies disagree."""
     point = ("series_id", "obs_date")
-    repeats = materialize(unique(*point).violations(observations).select(*point), "repeats")
-    copies = observations.join(repeats, list(point), "left_semi")
+    repeats = unique(*point).violations(observations).select(*point)
+    copies = lookup_join(observations, repeats, point, "left_semi")
     copies = materialize(copies.groupBy(*point, "series_group", "value").count(), "copies")
     # Each group's label is repeated from a count, so no task gathers a point's copies one by one.
     more = F.repeat(F.concat(F.lit(","), "series_group"), (F.sum("count") - 1).cast("int"))

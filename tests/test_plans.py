@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from macroloom.operators.joins import lookup_join
+from macroloom.operators import joins
 from macroloom.operators.panel import macro_panel
 from macroloom.queries import marts
 from macroloom.queries.registry import QUERIES
 from macroloom.sources.payloads import data_rows, decode_forecasts
 from macroloom.sources.tables import load
-from tests.support import settings
+from tests.support import assert_same_rows, by_definition, settings
 
 
 def plan_of(frame):
@@ -63,16 +63,24 @@ def test_no_python_no_product_and_no_single_task(spark, odd_dir, name):
     assert not re.search("EvalPython|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 999)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
     facts = spark.range(300_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id"))
     small_cluster = {
         "spark.sql.shuffle.partitions": "32",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
     }
     with settings(spark, small_cluster):
-        joined = lookup_join(facts, facts.groupBy("key").count(), ["key"], "left")
+        joined = joins.lookup_join(facts, facts.groupBy("key").count(), ["key"], "left")
         assert joined.toArrow().num_rows == 300_000
         assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize(
+    "name", ["series_insert_new", "duplicate_series_clusters", "range_compound", "fx_cross_rate"]
+)
+def test_results_are_the_same_beyond_the_broadcast_limit(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    assert_same_rows(QUERIES[name](spark, odd_dir), by_definition(name, odd_dir))
