@@ -39,8 +39,10 @@ def correlation_matrix(
     spreads an economy with very many indicators over many tasks.
     """
     entry = F.struct("period", "mean_value")
-    histories = resample_monthly(observations).groupBy(*ECONOMY, "indicator").agg(
-        F.map_from_entries(F.collect_list(entry)).alias("months")
+    histories = (
+        resample_monthly(observations)
+        .groupBy(*ECONOMY, "indicator")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("months"))
     )
     histories = materialize(histories.where(F.size("months") >= min_months), "histories")
     bands = histories.groupBy(*ECONOMY).agg(F.ceil(F.count("*") / tile_size).alias("n_bands"))

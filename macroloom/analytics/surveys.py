@@ -21,9 +21,13 @@ def forecast_and_inflation(forecasts: DataFrame, observations: DataFrame) -> Dat
     """
     surveys = stage_forecasts(forecasts).withColumn("period", month_start("survey_date"))
     prices = stage_indicators(observations, "cpi").withColumn("period", month_start("obs_date"))
-    return union_all([surveys, prices]).groupBy(*ECONOMY, "period").agg(
-        latest_value(F.col("median"), "survey_date").alias("forecast"),
-        exact_mean(F.col("value")).alias("cpi"),
+    return (
+        union_all([surveys, prices])
+        .groupBy(*ECONOMY, "period")
+        .agg(
+            latest_value(F.col("median"), "survey_date").alias("forecast"),
+            exact_mean(F.col("value")).alias("cpi"),
+        )
     )
 
 
@@ -61,12 +65,16 @@ def forecast_skill(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
         _distance(F.col("forecast"), actual).alias("survey"),
         _distance(round_half_away(F.col("trailing")), actual).alias("naive"),
     )
-    return misses.dropna().groupBy(*ECONOMY).agg(
-        F.count("*").alias("n_periods"),
-        (F.avg("survey") / UNITS_PER_ONE).alias("survey_mae"),
-        (F.avg("naive") / UNITS_PER_ONE).alias("naive_mae"),
-        F.try_divide(F.sum("survey"), F.sum("naive")).alias("mae_ratio"),
-        F.count_if(F.col("survey") < F.col("naive")).alias("survey_wins"),
+    return (
+        misses.dropna()
+        .groupBy(*ECONOMY)
+        .agg(
+            F.count("*").alias("n_periods"),
+            (F.avg("survey") / UNITS_PER_ONE).alias("survey_mae"),
+            (F.avg("naive") / UNITS_PER_ONE).alias("naive_mae"),
+            F.try_divide(F.sum("survey"), F.sum("naive")).alias("mae_ratio"),
+            F.count_if(F.col("survey") < F.col("naive")).alias("survey_wins"),
+        )
     )
 
 

@@ -5,9 +5,11 @@ such as a rejected batch or a stale source.
 """
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,7 +130,8 @@ def freshness(store: Store, args: Args) -> bool:
 
 def sync_warehouse(store: Store, args: Args) -> bool:
     """Build the marts from a relational warehouse's raw tables and publish them back to it."""
-    database = Warehouse(args.url, connections=args.connections)
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    database = Warehouse(args.url, properties, args.connections)
     report = warehouse.sync_warehouse(database, store, args.run_date)
     return _none(report.where("rows_built <> rows_published"))
 
@@ -173,6 +176,7 @@ OPTIONS = {
     "--responses": dict(help="table of series responses (default: those landed for the day)"),
     "--pages": dict(help="table of survey pages (default: those landed for the day)"),
     "--url": dict(required=True, help="address of the feed or the database"),
+    "--properties": dict(type=Path, help="JSON file with the database's user, password and so on"),
     "--connections": dict(type=int, default=8, help="most connections at one time"),
     "--group": dict(choices=SERIES_GROUPS, help="only this series group"),
     "--per-series": dict(action="store_true", help="start at each series' own mark"),
@@ -200,7 +204,7 @@ JOBS: dict[Callable[[Store, Args], bool], str] = {
     refresh_panel: "--run-date",
     export_panel: "",
     freshness: "--at --warn-after --error-after",
-    sync_warehouse: "--url --connections --run-date",
+    sync_warehouse: "--url --properties --connections --run-date",
     stream: "job --data --every --batch-bytes --run-date",
 }
 

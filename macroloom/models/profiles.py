@@ -36,12 +36,16 @@ def inflation_profiles(
     start = F.lit(first_month)
     span = (F.col("obs_date") >= start) & (F.col("obs_date") < F.add_months(start, months))
     position = month_number("period") - month_number(start)
-    economies = monthly_inflation(observations.where(span)).groupBy(*ECONOMY).agg(
-        F.count("*").alias("n_months"),
-        (F.min("cpi") < F.max("cpi")).alias("varies"),
-        F.avg("cpi").alias("mean"),
-        F.sqrt(F.var_pop("cpi") * F.count("*")).alias("length"),
-        F.map_from_entries(F.collect_list(F.struct(position, "cpi"))).alias("values"),
+    economies = (
+        monthly_inflation(observations.where(span))
+        .groupBy(*ECONOMY)
+        .agg(
+            F.count("*").alias("n_months"),
+            (F.min("cpi") < F.max("cpi")).alias("varies"),
+            F.avg("cpi").alias("mean"),
+            F.sqrt(F.var_pop("cpi") * F.count("*")).alias("length"),
+            F.map_from_entries(F.collect_list(F.struct(position, "cpi"))).alias("values"),
+        )
     )
 
     def scaled(month: Column) -> Column:

@@ -207,7 +207,11 @@ def _summary(
         "inserted": inserted.select(*grain, F.col(day).alias("mark")),
     }
     tagged = [rows.withColumn("kind", F.lit(kind)) for kind, rows in counted.items()]
-    return union_all([marks, *tagged]).groupBy(*grain).agg(
-        *[F.count_if(F.col("kind") == kind).alias(kind) for kind in counted],
-        F.max("mark").alias("last_date"),
+    return (
+        union_all([marks, *tagged])
+        .groupBy(*grain)
+        .agg(
+            *[F.count_if(F.col("kind") == kind).alias(kind) for kind in counted],
+            F.max("mark").alias("last_date"),
+        )
     )

@@ -21,18 +21,24 @@ def dimension_key_faults(dimension: DataFrame) -> DataFrame:
     """Repeated series ids, indicators repeated within an economy, and rows that lack either."""
 
     def repeated(rule: str, *key: str) -> DataFrame:
-        counts = dimension.dropna(subset=list(key)).groupBy(*key).agg(
-            F.min("line_id").alias("first_line_id"), F.count("*").alias("n_rows")
+        counts = (
+            dimension.dropna(subset=list(key))
+            .groupBy(*key)
+            .agg(F.min("line_id").alias("first_line_id"), F.count("*").alias("n_rows"))
         )
         key_value = F.col(key[-1]).cast("string").alias("key_value")
         return counts.where(F.col("n_rows") > 1).select(
             F.lit(rule).alias("rule"), "first_line_id", key_value, "n_rows"
         )
 
-    incomplete = not_null("series_id", "indicator").violations(dimension).select(
-        F.lit("null_key").alias("rule"),
-        F.col("line_id").alias("first_line_id"),
-        F.lit(1).alias("n_rows"),
+    incomplete = (
+        not_null("series_id", "indicator")
+        .violations(dimension)
+        .select(
+            F.lit("null_key").alias("rule"),
+            F.col("line_id").alias("first_line_id"),
+            F.lit(1).alias("n_rows"),
+        )
     )
     repeated_ids = repeated("repeated_series_id", "series_id")
     repeated_names = repeated("repeated_indicator", "economy_id", "indicator")
@@ -63,10 +69,14 @@ def orphan_points(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Staged points whose indicator the catalogue does not list for their economy."""
     listing = ["economy_id", "indicator"]
     grain = ("economy_id", "series_group", "indicator")
-    per_series = stage_series(observations).groupBy(*grain, "series_id").agg(
-        F.count("*").alias("n_rows"),
-        F.min("obs_date").alias("first_date"),
-        F.max("obs_date").alias("last_date"),
+    per_series = (
+        stage_series(observations)
+        .groupBy(*grain, "series_id")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("obs_date").alias("first_date"),
+            F.max("obs_date").alias("last_date"),
+        )
     )
     totals = per_series.groupBy(*grain).agg(
         F.sum("n_rows").alias("n_rows"),

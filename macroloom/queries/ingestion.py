@@ -117,8 +117,12 @@ def forecast_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_canonical_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per economy, how many landed survey entries there are and how many are canonical."""
     pages = load(spark, data_dir, "forecast_pages")
-    return payloads.data_rows(payloads.survey_entries(pages)).groupBy("economy_id").agg(
-        F.count("*").alias("n_entries"), F.count_if(payloads.is_canonical()).alias("n_canonical")
+    return (
+        payloads.data_rows(payloads.survey_entries(pages))
+        .groupBy("economy_id")
+        .agg(
+            F.count("*").alias("n_entries"), F.count_if(payloads.is_canonical()).alias("n_canonical")
+        )
     )
 
 

@@ -47,10 +47,15 @@ def series_requests(ranges: DataFrame, per_series: bool = False) -> DataFrame:
 def forecast_requests(economies: DataFrame, stored: DataFrame, run_date: date) -> DataFrame:
     """One fetch per economy, of the surveys from its latest stored one on."""
     marks = high_water_marks(stored, ECONOMY, "survey_date")
-    return economies.select(*ECONOMY).distinct().join(marks, list(ECONOMY), "left").select(
-        *ECONOMY,
-        F.lit(run_date).alias("run_date"),
-        F.coalesce("mark", F.lit(history_start(run_date))).alias("start_date"),
+    return (
+        economies.select(*ECONOMY)
+        .distinct()
+        .join(marks, list(ECONOMY), "left")
+        .select(
+            *ECONOMY,
+            F.lit(run_date).alias("run_date"),
+            F.coalesce("mark", F.lit(history_start(run_date))).alias("start_date"),
+        )
     )
 
 

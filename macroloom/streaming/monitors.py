@@ -91,12 +91,16 @@ def stream_fetch_health(
         for feed, rows in (("series", responses), ("forecasts", pages))
     )
     status = F.col("http_status")
-    hourly = replies.dropDuplicates(["feed", "response_id"]).groupBy("feed", "hour_start").agg(
-        F.count("*").alias("n_responses"),
-        F.count_if(F.col("attempt") > 1).alias("n_retries"),
-        F.count_if(status.isNull()).alias("n_timeouts"),
-        F.count_if(~status.between(200, 299)).alias("n_errors"),
-        F.sum("size").alias("body_bytes"),
+    hourly = (
+        replies.dropDuplicates(["feed", "response_id"])
+        .groupBy("feed", "hour_start")
+        .agg(
+            F.count("*").alias("n_responses"),
+            F.count_if(F.col("attempt") > 1).alias("n_retries"),
+            F.count_if(status.isNull()).alias("n_timeouts"),
+            F.count_if(~status.between(200, 299)).alias("n_errors"),
+            F.sum("size").alias("body_bytes"),
+        )
     )
     health = store.live("fetch_health", hourly.schema, ["feed", "hour_start"])
     run_stream(hourly, store, "fetch_health", health.write, every)
