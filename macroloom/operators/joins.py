@@ -11,6 +11,11 @@ from macroloom.storage import materialize
 BROADCAST_ROWS = 500_000
 
 
+def is_few(n_rows: int) -> bool:
+    """Whether a narrow table of this many rows may be broadcast."""
+    return n_rows <= BROADCAST_ROWS
+
+
 def broadcast_if_few(table: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Choose the join for a narrow table by its rows: `n_rows` at most, or else as counted.
 
@@ -19,7 +24,7 @@ def broadcast_if_few(table: DataFrame, n_rows: int | None = None) -> DataFrame:
     are joined by a sort, and adaptive execution then splits the other side's hot partitions.
     """
     n_rows = table.count() if n_rows is None else n_rows
-    return table.hint("broadcast" if n_rows <= BROADCAST_ROWS else "merge")
+    return table.hint("broadcast" if is_few(n_rows) else "merge")
 
 
 def lookup_join(

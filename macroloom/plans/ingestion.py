@@ -21,12 +21,17 @@ from macroloom.operators.dedupe import first_per_key
 from macroloom.operators.incremental import GROUP_GRAIN, high_water_marks
 from macroloom.operators.joins import broadcast_if_few, lookup_join
 from macroloom.operators.staging import select_group, union_all
-from macroloom.quality.contracts import FORECAST_CONTRACT, SERIES_CONTRACT, decoded_violations
+from macroloom.quality.batches import (
+    SERIES_BATCH,
+    entries_read,
+    forecast_violations,
+    series_violations,
+)
 from macroloom.schemas import ENTRY_ORDER, POINT_ORDER
 from macroloom.session import run_together
 from macroloom.sinks.store import Store
 from macroloom.sinks.table import Table
-from macroloom.sources.feeds import FETCH, fetch_outcomes, settle_pages
+from macroloom.sources.feeds import FETCH, settle_pages
 from macroloom.sources.payloads import (
     data_rows,
     decode_forecasts,
@@ -37,8 +42,6 @@ from macroloom.storage import materialize
 
 log = logging.getLogger(__name__)
 
-SERIES_BATCH = (*GROUP_GRAIN, "run_date")
-
 
 @dataclass(frozen=True)
 class Run:
@@ -90,18 +93,9 @@ def ingest_series(
         lambda: materialize(decode_series(responses), "points"),
         lambda: _marks_before(run, stored, grain, "obs_date"),
     )
-    requests = decoded.groupBy(*SERIES_BATCH, "request_id").agg(
-        F.bool_and(F.col("content") == "unusable").alias("failed")
-    )
-    failed = requests.where("failed").withColumn("rule", F.lit("no_usable_response"))
-    points = data_rows(decoded)
-    violations = store.save(
-        f"reports/series_violations/run={run.id}/groups={group or 'all'}",
-        union_all([decoded_violations(points, SERIES_CONTRACT), failed]).select(
-            *SERIES_BATCH, "request_id", "response_id", "point_no", "rule"
-        ),
-    )
-    in_range = points.where(F.col("obs_date") <= F.col("run_date"))
+    report = f"reports/series_violations/run={run.id}/groups={group or 'all'}"
+    violations = store.save(report, series_violations(decoded))
+    in_range = data_rows(decoded).where(F.col("obs_date") <= F.col("run_date"))
     sent = _from_mark(_accepted(in_range, violations, SERIES_BATCH), marks, "obs_date", run)
     insert_first(store.series, sent, POINT_ORDER, F.lit(run.load_time), run.id)
     inserted = select_group(inserted_by(store.series, run.id), group)
@@ -118,21 +112,13 @@ def ingest_forecasts(pages: DataFrame, store: Store, run: Run) -> Load:
     log.info("run %s: validating survey pages", run.id)
     decoded, settled, marks = run_together(
         store.spark,
-        lambda: materialize(data_rows(decode_forecasts(pages)), "entries"),
+        lambda: materialize(decode_forecasts(pages), "entries"),
         lambda: materialize(settle_pages(pages), "pages"),
         lambda: _marks_before(run, store.forecasts.read(), ECONOMY, "survey_date"),
     )
-    read = settled.where("was_read").select("response_id")
-    entries = decoded.join(read, "response_id", "left_semi")
-    incomplete = fetch_outcomes(settled).where(~F.col("complete"))
-    found = [
-        decoded_violations(entries, FORECAST_CONTRACT),
-        incomplete.withColumn("rule", F.lit("incomplete_fetch")),
-    ]
-    violations = store.save(
-        f"reports/forecast_violations/run={run.id}",
-        union_all(found).select(*FETCH, "response_id", "entry_no", "rule"),
-    )
+    entries = entries_read(decoded, settled)
+    report = f"reports/forecast_violations/run={run.id}"
+    violations = store.save(report, forecast_violations(entries, settled))
     sent = _from_mark(_accepted(entries, violations, FETCH), marks, "survey_date", run)
     insert_first(store.forecasts, sent, ENTRY_ORDER, F.lit(run.load_time), run.id)
     inserted = inserted_by(store.forecasts, run.id)

@@ -121,7 +121,8 @@ def forecast_canonical_filter(spark: SparkSession, data_dir: str) -> DataFrame:
         payloads.data_rows(payloads.survey_entries(pages))
         .groupBy("economy_id")
         .agg(
-            F.count("*").alias("n_entries"), F.count_if(payloads.is_canonical()).alias("n_canonical")
+            F.count("*").alias("n_entries"),
+            F.count_if(payloads.is_canonical()).alias("n_canonical"),
         )
     )
 

@@ -8,13 +8,15 @@ from macroloom.operators.panel import retain
 from macroloom.operators.resample import resample_monthly
 from macroloom.operators.staging import stage_indicators
 from macroloom.plans import layers
-from macroloom.quality import audits, checks, coverage, keys, profiles
+from macroloom.quality import audits, batches, checks, coverage, keys, profiles
 from macroloom.quality.contracts import FORECAST_CONTRACT, SERIES_CONTRACT, decoded_violations
 from macroloom.queries import RUN_DATE
 from macroloom.sinks.store import Store
 from macroloom.sources.catalog import indicator_dimension
-from macroloom.sources.payloads import data_rows, decode_forecasts
+from macroloom.sources.feeds import settle_pages
+from macroloom.sources.payloads import data_rows, decode_forecasts, decode_series
 from macroloom.sources.tables import load
+from macroloom.storage import materialize
 
 # The evening of the last load into the stored tables of a data folder.
 CHECK_TIME = datetime(2025, 6, 30, 22, tzinfo=timezone.utc)
@@ -37,6 +39,17 @@ def forecast_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations.select("response_id", "entry_no", "rule", "economy_id")
 
 
+def rejected_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of ingestion: why each batch of either feed would be rejected."""
+    points = materialize(decode_series(load(spark, data_dir, "series_payloads")), "points")
+    pages = load(spark, data_dir, "forecast_pages")
+    settled = materialize(settle_pages(pages), "pages")
+    entries = batches.entries_read(decode_forecasts(pages), settled)
+    return batches.rejection_reasons(
+        batches.series_violations(points), batches.forecast_violations(entries, settled)
+    )
+
+
 def quality_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The result of every declared check on the raw tables, the dimension and all layers."""
     relations = layers.derive_relations(

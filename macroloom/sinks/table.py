@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macroloom.functions.dates import month_start
-from macroloom.operators.joins import broadcast_if_few
+from macroloom.operators.joins import broadcast_if_few, is_few
 from macroloom.schemas import DATE, require_columns
 from macroloom.storage import MARK_SUCCESS, Location, empty_frame, temporary_table
 
@@ -76,7 +76,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
         self._finish_upsert()
-        self._writer(rows).parquet(self.path, mode="overwrite")
+        self._writer(self._laid_out(rows)).parquet(self.path, mode="overwrite")
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append those of `rows`, one per key, whose key is not stored: the first write wins.
@@ -108,7 +108,12 @@ class Table:
             n_rows, in_partitions, _ = self._extent(batch)
             replaced = broadcast_if_few(batch.select(*key), n_rows)
             kept = self.read(in_partitions).join(replaced, key, "left_anti")
-            self._writer(kept.unionByName(batch)).parquet(pending)
+            if is_few(n_rows):
+                # After a broadcast the kept rows are still grouped as in their files.
+                merged = self._with_partitions(kept).unionByName(self._laid_out(batch))
+            else:
+                merged = self._laid_out(kept.unionByName(batch))
+            self._writer(merged).parquet(pending)
         self._finish_upsert()
         for made_here in (pending, f"{pending}.applied"):
             Location(self.spark, made_here).remove()
@@ -117,7 +122,7 @@ class Table:
         # By default all jobs share one staging folder, and this one would also commit the files
         # that a killed job left there.
         own_staging = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
-        self._writer(rows).options(**own_staging).parquet(self.path, mode="append")
+        self._writer(self._laid_out(rows)).options(**own_staging).parquet(self.path, mode="append")
 
     def _finish_upsert(self) -> None:
         for complete in Location(self.spark, f"{self.path}.pending/*/_SUCCESS").matches():
@@ -135,10 +140,12 @@ class Table:
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema_with_partitions).parquet(path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # A rebalance splits large partitions over several tasks and joins small ones.
-        laid_out = self._with_partitions(conform(rows, self.schema))
-        writer = laid_out.hint("rebalance", *self.partitions).write.partitionBy(*self.partitions)
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Group rows for writing: several tasks per large partition, one for some small ones."""
+        return self._with_partitions(conform(rows, self.schema)).hint("rebalance", *self.partitions)
+
+    def _writer(self, laid_out: DataFrame) -> DataFrameWriter:
+        writer = laid_out.write.partitionBy(*self.partitions)
         return writer.options(partitionOverwriteMode="static", **MARK_SUCCESS)
 
     def _extent(self, batch: DataFrame) -> _Extent:

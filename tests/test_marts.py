@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from macroloom.operators import joins
 from macroloom.operators.panel import align_indicators, macro_panel
 from macroloom.operators.resample import pivot_indicators
 from macroloom.plans.layers import LAYERS, build_layers
@@ -24,7 +25,10 @@ def full_build(observations):
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
-def test_refresh_equals_a_rebuild_and_rewrites_only_recent_years(spark, store, broadcast_rows):
+def test_refresh_equals_a_rebuild_and_rewrites_only_recent_years(
+    spark, store, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     ended = monthly_points(RATES[:14], 2020, economy_id=2)
     sparse = monthly_points(RATES, 2020, economy_id=3)[::2]
     before = monthly_points(RATES[:58], 2020) + ended + sparse[:29]
@@ -34,7 +38,7 @@ def test_refresh_equals_a_rebuild_and_rewrites_only_recent_years(spark, store, b
     old_files = list(Path(store.panel.path).glob("year=202[0-3]/*"))
 
     observations = frame(spark, "observations", after)
-    panel = refresh_panel(observations, store, RUN_DATE, broadcast_rows=broadcast_rows)
+    panel = refresh_panel(observations, store, RUN_DATE)
     assert rows(panel) == rows(full_build(observations))
     assert list(Path(store.panel.path).glob("year=202[0-3]/*")) == old_files
 

@@ -79,7 +79,14 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, mon
 
 
 @pytest.mark.parametrize(
-    "name", ["series_insert_new", "duplicate_series_clusters", "range_compound", "fx_cross_rate"]
+    "name",
+    [
+        "series_insert_new",
+        "keyed_replace",
+        "duplicate_series_clusters",
+        "range_compound",
+        "fx_cross_rate",
+    ],
 )
 def test_results_are_the_same_beyond_the_broadcast_limit(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
