@@ -10,6 +10,12 @@ from macroloom.storage import materialize
 # This many narrow rows make a hash table of some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
+# A key with more rows than this is dealt over several tasks.
+ROWS_PER_SALT = 200_000
+_SAMPLE_SHARE = 0.01
+# Any key beyond the hottest so many has less than one in so many of the rows.
+_MAX_HOT_KEYS = 100_000
+
 
 def is_few(n_rows: int) -> bool:
     """Whether a narrow table of this many rows may be broadcast."""
@@ -32,10 +38,52 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a frame with one row per key.
 
-    `lookup` is computed at once. Besides giving its size, that puts a shuffle of its own before
-    a large join, without which adaptive execution could not split a hot key.
+    `lookup` is computed at once and counted. See `stored_lookup_join` for the plan.
     """
-    return rows.join(broadcast_if_few(materialize(lookup, "lookup")), list(on), how)
+    return stored_lookup_join(rows, materialize(lookup, "lookup"), on, how)
+
+
+def stored_lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`lookup_join` for a lookup that is cheap to read: few rows are broadcast, many salted."""
+    if is_few(lookup.count()):
+        return rows.join(lookup.hint("broadcast"), list(on), how)
+    return salted_join(rows, lookup, on, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join that deals the rows of a hot key over many tasks.
+
+    A sample of `rows` finds the hot keys, and their lookup rows are repeated once per salt. The
+    sample decides only where rows meet, never whether they do.
+    """
+    keys = list(on)
+    sampled = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0).groupBy(*keys).count()
+    n_salts = F.ceil(F.col("count") / (_SAMPLE_SHARE * ROWS_PER_SALT)).cast("int")
+    hot = sampled.select(*keys, n_salts.alias("_n_salts")).where(F.col("_n_salts") > 1)
+    hot = materialize(hot.orderBy(F.desc("_n_salts")).limit(_MAX_HOT_KEYS), "hot-keys")
+    if hot.isEmpty():
+        return rows.join(lookup.hint("merge"), keys, how)
+
+    salt, count = spare_names([*rows.columns, *lookup.columns], "salt", "n_salts")
+    hot = F.broadcast(hot.withColumnRenamed("_n_salts", count))
+    salts = F.coalesce(F.col(count), F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn(salt, F.spark_partition_id() % salts)
+    repeated = lookup.join(hot, keys, "left").withColumn(
+        salt, F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return dealt.drop(count).join(repeated.drop(count).hint("merge"), [*keys, salt], how).drop(salt)
+
+
+def spare_names(taken: Sequence[str], *wanted: str) -> list[str]:
+    """Names for working columns that none of the `taken` names clashes with."""
+    prefix, lowered = "_", {name.lower() for name in taken}
+    while any(prefix + name in lowered for name in wanted):
+        prefix += "_"
+    return [prefix + name for name in wanted]
 
 
 def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], on: str) -> DataFrame:
