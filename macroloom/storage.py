@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 # Write option for folders whose `_SUCCESS` file is relied on, since a cluster can turn it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# The scratch folders made inside the innermost `scratch_scope`.
+_SCOPE: ContextVar[list["Location"]] = ContextVar("scratch_scope")
+
 
 class Location:
     """A path on any file system that Spark can reach."""
@@ -66,9 +70,26 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     location = Location(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
     location.make_folder()
     location.remove_at_exit()
+    _SCOPE.get([]).append(location)
     return location.uri()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of the `with` block, remove the scratch folders that this thread made in it.
+
+    Whatever is needed afterwards has to be saved to a folder that was made before the block.
+    """
+    made: list[Location] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for location in made:
+            location.remove()
+
+
 def save(frame: DataFrame, path: str) -> DataFrame:
     """Write `frame` as the Parquet table at `path` and return it, read back from there."""
     frame.write.mode("overwrite").parquet(path)
