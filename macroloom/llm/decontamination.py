@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.llm.qgrams import PassageIndex, fold
-from macroloom.llm.rows import join_facts, keyed_texts, whole_text, without
+from macroloom.llm.rows import join_facts, keyed_texts, schema_after, whole_text, without
 from macroloom.llm.words import text_chunks
 from macroloom.storage import materialize
 
@@ -96,8 +96,7 @@ def benchmark_passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
             yield pa.record_batch({"item_id": chunk["item_id"], "passages": passages})
 
     items = benchmark.select("item_id", whole_text().alias("text"))
-    schema = f"item_id {items.schema['item_id'].dataType.simpleString()}, passages array<string>"
-    cut_items = items.mapInArrow(cut, schema)
+    cut_items = items.mapInArrow(cut, schema_after(items, "passages array<string>"))
     return cut_items.select("item_id", F.explode("passages").alias("passage")).distinct()
 
 
@@ -122,8 +121,8 @@ def _scan(texts: DataFrame, passages: DataFrame, matching: Matching) -> DataFram
         for chunk in text_chunks(batches):
             yield from _matches(chunk, index, items)
 
-    schema = texts.select("key").schema.add("item_id", passages.schema["item_id"].dataType)
-    schema = schema.add("edits", "integer").add("start", "long").add("end", "long")
+    id_type = passages.schema["item_id"].dataType.simpleString()
+    schema = schema_after(texts, f"item_id {id_type}, edits int, start long, end long")
     matches = materialize(texts.mapInArrow(scan, schema), "matches")
     block.destroy()
     return matches

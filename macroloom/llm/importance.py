@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.llm.ranges import even_ranges, per_range
-from macroloom.llm.rows import keyed_texts, uniform, whole_text
+from macroloom.llm.rows import keyed_texts, schema_after, uniform, whole_text
 from macroloom.llm.words import run_sums, split_words, text_chunks, window_hashes, word_hashes
 from macroloom.storage import materialize
 
@@ -95,8 +95,7 @@ def score_documents(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
             yield pa.record_batch({"key": chunk["key"], "n_ngrams": n_ngrams, "log_ratio": total})
 
     texts = keyed_texts(docs)
-    schema = texts.select("key").schema.add("n_ngrams", "long").add("log_ratio", "double")
-    return texts.mapInArrow(score, schema)
+    return texts.mapInArrow(score, schema_after(texts, "n_ngrams long, log_ratio double"))
 
 
 def gumbel_top_k(weighed: DataFrame, keep: int | float, seed: int = 0) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from macroloom.operators.joins import lookup_join, spare_names
+from macroloom.storage import materialize
 
 
 def row_key() -> Column:
@@ -22,6 +24,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("key"), whole_text().alias("text"))
 
 
+def schema_after(texts: DataFrame, results: str) -> StructType:
+    """The schema of `texts` with the columns declared in `results` in place of `text`."""
+    return StructType([*texts.drop("text").schema, *StructType.fromDDL(results)])
+
+
 def uniform(seed: int, *columns: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but is the same in a retried task."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12) + 0.5) / 2.0**52
@@ -38,3 +45,15 @@ def join_facts(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFram
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose `key` is not among the `rejected`, with all their columns."""
     return join_facts(docs, rejected.select("key").distinct(), "left_anti")
+
+
+def without_repeats(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of each id and text. `keys` is a stored table with the `key` of every row.
+
+    Only the rows that do repeat are shuffled. Which of them stays is arbitrary.
+    """
+    repeated = materialize(keys.groupBy("key").count().where("count > 1").select("key"), "repeats")
+    if repeated.isEmpty():
+        return docs
+    once = join_facts(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return without(docs, repeated).unionByName(once)

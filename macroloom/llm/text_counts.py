@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StructField, StructType
 
+from macroloom.llm.rows import schema_after
 from macroloom.llm.words import (
     MIXER,
     Words,
@@ -35,8 +35,8 @@ COUNTS = {
 
 def count_texts(frame: DataFrame) -> DataFrame:
     """Replace the non-null column `text` by the `COUNTS`."""
-    counts = [StructField(name, LongType()) for name in COUNTS]
-    return frame.mapInArrow(_count, StructType([*frame.drop("text").schema, *counts]))
+    counts = ", ".join(f"{name} long" for name in COUNTS)
+    return frame.mapInArrow(_count, schema_after(frame, counts))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
