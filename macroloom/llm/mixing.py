@@ -53,8 +53,9 @@ def mix_sources(
     max_epochs: float = 2.0,
     tokens: Column | None = None,
     seed: int = 0,
+    epoch_column: str = "epoch",
 ) -> DataFrame:
-    """The mixture: each document once for every `epoch`, from 0, in which it is taken.
+    """The mixture: each document once for every epoch, counted from 0, in which it is taken.
 
     `budget` is a number of tokens or, as a float, a multiple of the corpus. `tokens` counts a
     document's tokens and defaults to its words. A leaf gives whole epochs first. Its last epoch
@@ -88,7 +89,7 @@ def mix_sources(
     n_epochs = whole_epochs + F.when(in_prefix, 1).otherwise(0)
     epochs = F.when(n_epochs > 0, F.sequence(F.lit(0), n_epochs - 1))
     planned = lookup_join(rows, cutoffs, [path])
-    return planned.withColumn("epoch", F.explode(epochs)).drop(path, identity, plan)
+    return planned.withColumn(epoch_column, F.explode(epochs)).drop(path, identity, plan)
 
 
 def allocate_budget(

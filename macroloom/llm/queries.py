@@ -1,17 +1,26 @@
 """Ready-made queries: each operator with production settings over a data folder's tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.llm.decontamination import flag_contamination
+from macroloom.llm.html_extraction import extract_main_text
 from macroloom.llm.importance import resample_by_importance
+from macroloom.llm.jaccard_join import Similarity, jaccard_components
 from macroloom.llm.line_dedup import remove_cross_site_lines
 from macroloom.llm.mixing import word_count
+from macroloom.llm.pii import find_personal_data
+from macroloom.llm.pii_mentions import BASE_KINDS
 from macroloom.llm.quality_rules import judge_documents
 from macroloom.llm.recipe import N_SHARDS, domain, training_mixture
 from macroloom.llm.sharding import assign_shards
+from macroloom.llm.token_files import read_token_documents, write_token_files
+from macroloom.llm.tokenizing import Vocabulary
 from macroloom.operators.joins import lookup_join
 from macroloom.sources.tables import input_path
+from macroloom.storage import scratch_folder
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -25,6 +34,11 @@ def cross_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_lines", "n_removed")
 
 
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, as plain text."""
+    return extract_main_text(read(spark, data_dir, "pages"))
+
+
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's importance weight, and whether the resampling keeps it.
 
@@ -67,6 +81,25 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "n_items", "closest_item", "edits")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component and links, at a similarity of 0.85 in four-word shingles."""
+    labelled = jaccard_components(read(spark, data_dir, "documents"), Similarity(4, 0.85))
+    return labelled.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def token_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
+    """Write all documents as token files, and read back each one's place and checksum.
+
+    `tokenizer_dir` defaults to the environment's `TOKENIZER_DIR`.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder = scratch_folder(spark, "tokens")
+    vocabulary = Vocabulary.from_file(path, end_id=1, by_word=True)
+    write_token_files(read(spark, data_dir, "documents"), folder, vocabulary)
+    stored = read_token_documents(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def adaptive_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, and its verdict under the limits of its language and source."""
     return judge_documents(read(spark, data_dir, "documents")).select(
@@ -80,3 +113,23 @@ def adaptive_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         "broken_rules",
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the base matches."""
+
+    def listed(spans: Column) -> Column:
+        named = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(named, ",")
+
+    def n_of(kind: str) -> Column:
+        return F.array_size(F.filter("base", lambda span: span.kind == kind)).cast("long")
+
+    found = find_personal_data(read(spark, data_dir, "documents"))
+    return found.withColumn("base", F.filter("spans", lambda span: span.is_base)).select(
+        "doc_id",
+        *(n_of(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.array_size("spans") - F.array_size("base")).cast("long").alias("n_discovered"),
+    )

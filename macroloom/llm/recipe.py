@@ -26,11 +26,11 @@ def domain() -> Column:
     return F.coalesce(*listed, F.lit("web"))
 
 
-def training_mixture(docs: DataFrame) -> DataFrame:
+def training_mixture(docs: DataFrame, epoch_column: str = "epoch") -> DataFrame:
     """Mix by domain, then by language, then evenly over the sources."""
     levels = [
         Level(domain(), DOMAIN_WEIGHTS),
         Level("lang", LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT),
         Level("source"),
     ]
-    return mix_sources(docs, levels, BUDGET, MAX_EPOCHS)
+    return mix_sources(docs, levels, BUDGET, MAX_EPOCHS, epoch_column=epoch_column)
