@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.operators.joins import broadcast_if_few
-from macroloom.storage import materialize
+from macroloom.storage import Location, save, scratch_folder
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Label each `node` that is linked to another with the lowest node of its `component`."""
     links = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    links = materialize(links.where(F.col("high") != F.col("low")).distinct(), "links")
+    spark = edges.sparkSession
+    folder = scratch_folder(spark, "links")
+    links = save(links.where(F.col("high") != F.col("low")).distinct(), folder)
     n_links = links.count()
     while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links, n_links), n_links), "links")
+        used_up, folder = Location(spark, folder), scratch_folder(spark, "links")
+        links = save(_small_star(_large_star(links, n_links), n_links), folder)
+        used_up.remove()
     members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     roots = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return members.unionByName(roots)

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from macroloom.storage import replace_folder
+
 
 def write_ordered_csv(rows: DataFrame, folder: str, order: Sequence[str]) -> None:
     """Replace the export in `folder`. Reading its files in name order gives the rows in `order`.
 
     Each task sorts and writes one range of the keys.
     """
-    rows.orderBy(*order).write.csv(folder, mode="overwrite", header=True)
+    replace_folder(rows.sparkSession, folder, rows.orderBy(*order).write.option("header", True).csv)
 
 
 def read_ordered_csv(

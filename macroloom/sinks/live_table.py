@@ -1,9 +1,9 @@
-"""A table that a stream keeps current at a cost in proportion to what changed."""
+"""A table that a stream keeps current by writing what changed, with a snapshot now and then."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -18,24 +18,26 @@ class LiveTable:
     A key's current rows are those of the newest folder that mentions it. Unfinished folders are
     not read and a replayed batch overwrites only its own, so a stop loses and repeats nothing.
     After `max_folders` batches the next one writes a full snapshot, and older folders are no
-    longer read.
+    longer read. With `buckets`, each folder is divided by a hash of the first key column, and a
+    lookup opens only the buckets of its keys.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
+    buckets: int = 0
     max_folders: int = 16
 
     def read(self, among: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current `before` a batch.
 
-        `among` holds values of some key columns and restricts the result to them.
+        `among` holds values of the first key columns and restricts the result to them.
         """
         folders = self._folders(before)
         if not folders:
             return empty_frame(self.spark, self.schema)
-        rows = self._scan(*folders)
+        rows = self._scan(folders, among)
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
         if len(folders) > 1:
@@ -63,16 +65,29 @@ class LiveTable:
         if len(self._folders(batch_id + 1)) > self.max_folders:
             snapshot = self.read(before=batch_id + 1).withColumn("_present", F.lit(True))
             self._write_folder(snapshot, batch_id, "snapshot")
-        return self._scan(folder).where("_present").select(*self.schema.names)
+        return self._scan([folder]).where("_present").select(*self.schema.names)
 
-    def _scan(self, *folders: str) -> DataFrame:
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(self.buckets))
+
+    def _scan(self, folders: Sequence[str], among: DataFrame | None = None) -> DataFrame:
         versions = [StructField("_batch", LONG), StructField("_present", BooleanType())]
-        return self.spark.read.schema(StructType([*self.schema, *versions])).parquet(*folders)
+        reader = self.spark.read.schema(StructType([*self.schema, *versions]))
+        rows = reader.parquet(*folders, recursiveFileLookup=True)
+        if among is None or not self.buckets:
+            return rows
+        (wanted,) = among.agg(F.collect_set(self._bucket().cast("string"))).first()
+        bucket = F.regexp_extract("_metadata.file_path", "bucket=([0-9]+)/[^/]*$", 1)
+        return rows.where(bucket.isin(wanted))
 
     def _write_folder(self, rows: DataFrame, batch_id: int, kind: str) -> str:
         folder = f"{self.path}/{batch_id:019d}-{kind}"
         stamped = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
-        stamped.write.options(**MARK_SUCCESS).parquet(folder, mode="overwrite")
+        writer = stamped.write
+        if self.buckets:
+            bucketed = stamped.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+            writer = bucketed.write.partitionBy("bucket")
+        writer.options(partitionOverwriteMode="static", **MARK_SUCCESS).parquet(folder, "overwrite")
         return folder
 
     def _folders(self, before: int | None) -> list[str]:

@@ -13,11 +13,12 @@ from macroloom.domain import SERIES_GROUPS
 from macroloom.session import run_together
 from macroloom.sinks.live_table import LiveTable
 from macroloom.sinks.table import Table
-from macroloom.storage import save, scratch_folder
+from macroloom.storage import replace_folder, scratch_folder
 
 # Labels from the data never become folder names: unknown groups share one folder.
 _GROUP_FOLDER = f"if(series_group in {SERIES_GROUPS}, series_group, 'other')"
 _RUN_ID = StructField("run_id", schemas.TEXT)
+_STATE_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,9 @@ class Store:
         return f"{self.root.rstrip('/')}/{name}"
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table that every run replaces, and return it read back."""
-        return save(rows, self.path(name))
+        """Replace a table and return it read back. If the write fails, the old rows stay."""
+        replace_folder(self.spark, self.path(name), rows.write.parquet)
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def table(
         self, name: str, schema: StructType, key: tuple[str, ...] = (), **partitions: str
@@ -49,6 +51,14 @@ class Store:
         """A table that a stream keeps current."""
         return LiveTable(self.spark, self.path(f"live/{name}"), schema, key)
 
+    def state(self, name: str, schema: StructType, key: Sequence[str]) -> LiveTable:
+        """A live table in which each micro-batch looks up its keys, and so one with buckets."""
+        return LiveTable(self.spark, self.path(f"state/{name}"), schema, key, _STATE_BUCKETS)
+
+    def mart(self, name: str, schema: StructType) -> Table:
+        """The table of one of the marts."""
+        return self.panel if name == "macro_panel" else self.table(f"marts/{name}", schema)
+
     @cached_property
     def series(self) -> Table:
         """Raw points by group and year. `run_id` names the run that inserted a row."""
@@ -78,10 +88,13 @@ class Store:
         schema = schemas.schema_of(run_id=schemas.TEXT, economy_id=schemas.LONG)
         return self.table("publications", schema, ("run_id", "economy_id"), run="run_id")
 
-    def landing(self, name: str) -> Table:
-        """The landed replies of a feed: `series_payloads` or `forecast_pages`."""
-        key = ("run_date", "response_id")
-        return self.table(f"landing/{name}", schemas.INPUT_TABLES[name], key, day="run_date")
+    def landing(self, name: str, label: str = "") -> Table:
+        """The landed replies of a feed: `series_payloads` or `forecast_pages`.
+
+        Each run `label` has its own, so a retry is not rejected for the first try's replies.
+        """
+        key, folder = ("run_date", "response_id"), "-".join(filter(None, [name, label]))
+        return self.table(f"landing/{folder}", schemas.INPUT_TABLES[name], key, day="run_date")
 
     def start_from(
         self, observations: DataFrame | None = None, forecasts: DataFrame | None = None

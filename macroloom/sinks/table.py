@@ -14,7 +14,14 @@ from pyspark.sql.types import StructType
 from macroloom.functions.dates import month_start
 from macroloom.operators.joins import broadcast_if_few, is_few
 from macroloom.schemas import DATE, require_columns
-from macroloom.storage import MARK_SUCCESS, Location, empty_frame, temporary_table
+from macroloom.storage import (
+    MARK_SUCCESS,
+    Location,
+    empty_frame,
+    finish_switch,
+    replace_folder,
+    temporary_table,
+)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -30,11 +37,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 class _Extent(NamedTuple):
-    """The size of a batch, and filters for its partitions and for its months and later ones."""
+    """The size of a batch, its partitions, and a filter for those from its first month on."""
 
     n_rows: int
-    in_partitions: Column
-    from_first_month: Column
+    folders: list[str]
+    in_reach: Column
 
 
 @dataclass(frozen=True)
@@ -53,86 +60,150 @@ class Table:
 
     @cached_property
     def schema_with_partitions(self) -> StructType:
-        return self._with_partitions(empty_frame(self.spark, self.schema)).schema
+        return self._with_partitions(self.empty()).schema
+
+    def empty(self) -> DataFrame:
+        """A frame with the table's columns and no rows."""
+        return empty_frame(self.spark, self.schema)
 
     def exists(self) -> bool:
         """Whether a write to the table has ever finished."""
-        return Location(self.spark, f"{self.path}/_SUCCESS").exists()
+        self._recover()
+        return self._success().exists()
+
+    def written_at(self) -> int | None:
+        """When the last write finished, if any has, as `read` takes it."""
+        return self._success().modified_at() if self.exists() else None
+
+    def read(self, where: Column | None = None, written_since: int | None = None) -> DataFrame:
+        """The stored rows, none if the table is absent. `where` may name the folder levels.
+
+        With `written_since`, files from before that moment are not opened.
+        """
+        rows = self.read_with_folders(written_since)
+        return (rows if where is None else rows.where(where)).select(*self.schema.names)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The stored rows, none if the table is absent. `where` may name the folder levels."""
-        self._finish_upsert()
+    def read_with_folders(self, written_since: int | None = None) -> DataFrame:
+        """Like `read`, with a column for each folder level so that later filters can prune."""
+        self._recover()
         if not Location(self.spark, self.path).exists():
-            return empty_frame(self.spark, self.schema)
+            return empty_frame(self.spark, self.schema_with_partitions)
         rows = self._scan(self.path)
-        return (rows if where is None else rows.where(where)).select(*self.schema.names)
+        if written_since is None:
+            return rows
+        return rows.where(F.unix_millis("_metadata.file_modification_time") >= written_since)
 
     def create_if_absent(self) -> None:
         """Make the table's folder, which reads as a table without rows."""
+        self._recover()
         location = Location(self.spark, self.path)
         if not location.exists():
             location.make_folder()
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table."""
-        self._finish_upsert()
-        self._writer(self._laid_out(rows)).parquet(self.path, mode="overwrite")
+        """Make `rows` the whole content of the table. If the write fails, the old rows stay."""
+        self._recover()
+        replace_folder(self.spark, self.path, self._writer(self._laid_out(rows)).parquet)
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make `rows` the content of the partitions that they fall into. Repeat it after a stop."""
+        self._overwrite_partitions(self._laid_out(rows))
 
-    def insert_new(self, rows: DataFrame) -> None:
+    def insert_new(self, rows: DataFrame) -> Column:
         """Append those of `rows`, one per key, whose key is not stored: the first write wins.
 
         After a stop at any point, the same call adds exactly the rows that are still missing.
+        Returns a filter for `read` that skips the parts of the table which hold none of the keys.
         """
+        self._recover()
         if not Location(self.spark, self.path).exists():
             self._append(rows)
-            return
+            return F.lit(True)
         key = list(self.key)
         with temporary_table(conform(rows, self.schema)) as batch:
-            n_rows, in_partitions, from_first_month = self._extent(batch)
-            # With the months, Parquet statistics let a batch of recent days skip older files.
-            stored = self.read(in_partitions & from_first_month)
+            n_rows, _, in_reach = self._extent(batch)
             # Narrowing the table to the batch's keys first spares it a shuffle if they are few.
-            taken = stored.join(broadcast_if_few(batch.select(*key), n_rows), key, "left_semi")
-            taken = broadcast_if_few(taken.select(*key).distinct(), n_rows)
-            self._append(batch.join(taken, key, "left_anti"))
+            keys = broadcast_if_few(batch.select(*key), n_rows)
+            taken = self.read(in_reach).join(keys, key, "left_semi").select(*key).distinct()
+            self._append(batch.join(broadcast_if_few(taken, n_rows), key, "left_anti"))
+        return in_reach
 
     def upsert(self, rows: DataFrame) -> None:
         """Store `rows`, one per key, in place of those with the same key: the last write wins.
 
-        Only partitions that hold such keys are rewritten. Spark empties a partition before it
-        fills it again, so their new content is first written beside the table. If the job stops
-        while they are exchanged, the next use of the table finishes the exchange.
+        A partition is rewritten only if one of its stored rows changes; otherwise new keys are
+        appended to it. All new files are first written beside the table. If the job stops while
+        they are put in place, the next use of the table finishes that.
         """
         key, pending = list(self.key), f"{self.path}.pending/{uuid.uuid4().hex}"
         with temporary_table(conform(rows, self.schema)) as batch:
-            n_rows, in_partitions, _ = self._extent(batch)
-            replaced = broadcast_if_few(batch.select(*key), n_rows)
-            kept = self.read(in_partitions).join(replaced, key, "left_anti")
-            if is_few(n_rows):
-                # After a broadcast the kept rows are still grouped as in their files.
-                merged = self._with_partitions(kept).unionByName(self._laid_out(batch))
-            else:
-                merged = self._laid_out(kept.unionByName(batch))
-            self._writer(merged).parquet(pending)
-        self._finish_upsert()
+            n_rows, folders, in_reach = self._extent(batch)
+            keys = broadcast_if_few(batch.select(*key), n_rows)
+            changing = self._changing_folders(batch, n_rows, in_reach)
+            changes = self._folder().isin(changing)
+            placed = self._with_partitions(batch)
+            if len(changing) < len(folders):
+                same = self.read(in_reach & ~changes).join(keys, key, "left_semi").select(*key)
+                added = placed.where(~changes).join(broadcast_if_few(same, n_rows), key, "left_anti")
+                self._writer(self._laid_out(added)).parquet(f"{pending}/added")
+            if changing:
+                kept = self.read(changes).join(keys, key, "left_anti")
+                merged = self._merged(kept, placed.where(changes).select(*batch.columns), n_rows)
+                self._writer(merged).parquet(f"{pending}/rewritten")
+        Location(self.spark, f"{pending}/_SUCCESS").make_empty_file()
+        self._recover()
         for made_here in (pending, f"{pending}.applied"):
             Location(self.spark, made_here).remove()
 
+    def _changing_folders(self, batch: DataFrame, n_rows: int, in_reach: Column) -> list[str]:
+        """The partitions in which a key of the batch is stored with other values, or twice."""
+        cells = [cell for name in self.schema.names for cell in (F.col(name), F.isnull(name))]
+        digest = F.struct(F.xxhash64(*cells).alias("wide"), F.hash(*cells).alias("narrow"))
+        wanted = broadcast_if_few(batch.select(*self.key, digest.alias("_wanted")), n_rows)
+        differs = (F.count("*") > 1) | F.bool_or(digest != F.col("_wanted"))
+        met = self.read(in_reach).join(wanted, list(self.key)).groupBy(*self.key)
+        changed = self._with_partitions(met.agg(differs.alias("_differs")).where("_differs"))
+        return changed.agg(F.collect_set(self._folder())).first()[0]
+
+    def _merged(self, kept: DataFrame, batch: DataFrame, n_rows: int) -> DataFrame:
+        if is_few(n_rows):
+            # After a broadcast the kept rows are still grouped as in their files.
+            return self._with_partitions(kept).unionByName(self._laid_out(batch))
+        return self._laid_out(kept.unionByName(batch))
+
     def _append(self, rows: DataFrame) -> None:
         # By default all jobs share one staging folder, and this one would also commit the files
         # that a killed job left there.
         own_staging = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
         self._writer(self._laid_out(rows)).options(**own_staging).parquet(self.path, mode="append")
 
-    def _finish_upsert(self) -> None:
+    def _overwrite_partitions(self, laid_out: DataFrame) -> None:
+        writer = laid_out.write.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.partitions).parquet(self.path, mode="overwrite")
+        self._success().make_empty_file()
+
+    def _recover(self) -> None:
+        """Put in place what a replacement or an upsert has completely written beside the table."""
+        finish_switch(self.spark, self.path)
         for complete in Location(self.spark, f"{self.path}.pending/*/_SUCCESS").matches():
             pending = complete.removesuffix("/_SUCCESS")
             applied = Location(self.spark, f"{pending}.applied")
-            if not applied.exists():
-                writer = self._scan(pending).write.option("partitionOverwriteMode", "dynamic")
-                writer.partitionBy(*self.partitions).parquet(self.path, mode="overwrite")
-                Location(self.spark, f"{self.path}/_SUCCESS").make_empty_file()
-                applied.make_empty_file()
+            if applied.exists():
+                continue
+            if Location(self.spark, f"{pending}/rewritten").exists():
+                self._overwrite_partitions(self._scan(f"{pending}/rewritten"))
+            added = f"{pending}/added/{'*/' * len(self.partitions)}*.parquet"
+            for file in Location(self.spark, added).matches():
+                place = self.path + file.removeprefix(f"{pending}/added")
+                Location(self.spark, file).move_to(Location(self.spark, place))
+            self._success().make_empty_file()
+            applied.make_empty_file()
+
+    def _success(self) -> Location:
+        return Location(self.spark, f"{self.path}/_SUCCESS")
+
+    def _folder(self) -> Column:
+        return F.concat_ws("/", *self.partitions)
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         return rows.select("*", *[F.expr(sql).alias(name) for name, sql in self.partitions.items()])
@@ -150,13 +221,13 @@ class Table:
 
     def _extent(self, batch: DataFrame) -> _Extent:
         """One row is collected, with the name of each touched folder and a few numbers."""
-        folder = F.concat_ws("/", *self.partitions)
         days = [name for name in self.key if self.schema[name].dataType == DATE]
         # As text and by month, because the calendars involved disagree about some very old days.
         firsts = [month_start(F.min(day)).cast("string") for day in days]
-        summary = self._with_partitions(batch).agg(F.count("*"), F.collect_set(folder), *firsts)
-        n_rows, folders, *months = summary.first()
-        from_first_month = F.lit(True)
+        figures = F.count("*"), F.collect_set(self._folder()), *firsts
+        n_rows, folders, *months = self._with_partitions(batch).agg(*figures).first()
+        in_reach = self._folder().isin(folders)
+        # With the months, Parquet statistics let a batch of recent days skip older files.
         for day, month in zip(days, months):
-            from_first_month &= F.col(day) >= F.lit(month).cast(DATE)
-        return _Extent(n_rows, folder.isin(folders), from_first_month)
+            in_reach &= F.col(day) >= F.lit(month).cast(DATE)
+        return _Extent(n_rows, folders, in_reach)

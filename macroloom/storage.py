@@ -1,10 +1,12 @@
 """Folders on the cluster's file system, and intermediate tables that outlive an executor."""
 
+import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from datetime import datetime, timezone
+from threading import get_ident
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,8 +14,8 @@ from pyspark.sql.types import StructType
 # Write option for folders whose `_SUCCESS` file is relied on, since a cluster can turn it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-# The scratch folders made inside the innermost `scratch_scope`.
-_SCOPE: ContextVar[list["Location"]] = ContextVar("scratch_scope")
+# Per thread and open `scratch_scope`, the scratch folders made inside it.
+_SCOPES: dict[int, list[list[str]]] = {}
 
 
 class Location:
@@ -34,6 +36,10 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
+    def modified_at(self) -> int:
+        """Milliseconds since 1970, by the file system's clock."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def matches(self) -> list[str]:
         """The paths that match this one, taken as a glob pattern."""
         return [found.getPath().toString() for found in self._files.globStatus(self._path) or []]
@@ -44,6 +50,12 @@ class Location:
     def make_empty_file(self) -> None:
         self._files.create(self._path).close()
 
+    def move_to(self, target: "Location") -> None:
+        """Rename to a path that is not taken."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.uri()} to {target.uri()}")
+
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
 
@@ -70,30 +82,63 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     location = Location(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
     location.make_folder()
     location.remove_at_exit()
-    _SCOPE.get([]).append(location)
+    if scopes := _SCOPES.get(get_ident()):
+        scopes[-1].append(location.uri())
     return location.uri()
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """At the end of the `with` block, remove the scratch folders that this thread made in it.
 
     Whatever is needed afterwards has to be saved to a folder that was made before the block.
     """
-    made: list[Location] = []
-    token = _SCOPE.set(made)
+    scopes = _SCOPES.setdefault(get_ident(), [])
+    scopes.append([])
     try:
         yield
     finally:
-        _SCOPE.reset(token)
-        for location in made:
-            location.remove()
+        for folder in scopes.pop():
+            Location(spark, folder).remove()
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let `write` fill a new folder beside `path`, and only then switch to it by two renames.
+
+    A write that fails leaves `path` as it was. The replaced folder is kept in the hidden folder
+    `.versions` beside it, for its owner to restore or delete.
+    """
+    finish_switch(spark, path)
+    version = f"{_versions(path)}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    current, new = Location(spark, path), Location(spark, f"{version}.new")
+    try:
+        write(new.uri())
+    except Exception:
+        new.remove()
+        raise
+    if current.exists():
+        current.move_to(Location(spark, f"{version}.old"))
+    new.move_to(current)
+
+
+def finish_switch(spark: SparkSession, path: str) -> None:
+    """Complete a `replace_folder` that was stopped between its two renames."""
+    current = Location(spark, path)
+    if not current.exists():
+        for new in Location(spark, f"{_versions(path)}/*.new").matches():
+            if Location(spark, f"{new.removesuffix('.new')}.old").exists():
+                Location(spark, new).move_to(current)
+
+
+def _versions(path: str) -> str:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, ".versions", name)
 
 
-def save(frame: DataFrame, path: str) -> DataFrame:
-    """Write `frame` as the Parquet table at `path` and return it, read back from there."""
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def save(frame: DataFrame, folder: str) -> DataFrame:
+    """Write `frame` into a new `scratch_folder` and return it, read back from there."""
+    frame.write.mode("append").parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:

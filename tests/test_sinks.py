@@ -4,17 +4,19 @@ import csv
 import shutil
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from macroloom.schemas import LONG, TEXT, VALUE, schema_of
 from macroloom.sinks.csv_export import read_ordered_csv, write_ordered_csv
 from macroloom.sinks.live_table import LiveTable
-from macroloom.sinks.table import conform
-from macroloom.storage import Location, scratch_folder, shared_folder
+from macroloom.sinks.table import Table, conform
+from macroloom.storage import Location, scratch_folder, scratch_scope, shared_folder
 from tests.support import frame, rows, settings, stop
 
 PAIR = schema_of(id=LONG, label=TEXT)
@@ -63,11 +65,36 @@ def test_upsert_replaces_by_key_and_leaves_other_partitions_alone(spark, table):
 
 def test_upsert_that_stopped_with_a_partition_emptied_loses_no_row(spark, table, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Location, "make_empty_file", stop)
-        table.upsert(pairs(spark, {1: "new"}))
+        patch.setattr(Table, "_overwrite_partitions", stop)
+        table.upsert(pairs(spark, {1: "new", 12: "new"}))
     shutil.rmtree(f"{table.path}/tens=0")
     table.insert_new(pairs(spark, {2: "late", 4: "late"}))
-    assert rows(table.read()) == [(1, "new"), (2, "old"), (4, "late"), (11, "old")]
+    assert rows(table.read()) == [(1, "new"), (2, "old"), (4, "late"), (11, "old"), (12, "new")]
+
+
+def test_upsert_appends_to_a_partition_in_which_no_stored_row_changes(spark, table):
+    before = data_files(table.path)
+    table.upsert(pairs(spark, {1: "old", 3: "new", 25: "new"}))
+    assert rows(table.read()) == [(1, "old"), (2, "old"), (3, "new"), (11, "old"), (25, "new")]
+    assert set(before) < set(data_files(table.path))
+
+
+def test_a_failed_write_leaves_the_earlier_rows(spark, store, table):
+    before = rows(store.save("report", table.read()))
+    failing = spark.range(3).withColumn("label", F.raise_error(F.lit("broken")).cast("string"))
+    for write in (table.replace, partial(store.save, "report")):
+        with pytest.raises(Exception, match="broken"):
+            write(failing)
+    assert rows(table.read()) == rows(spark.read.parquet(store.path("report"))) == before
+
+
+def test_a_replacement_that_stopped_between_its_renames_is_finished(spark, table, monkeypatch):
+    move_to = Location.move_to
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", lambda *places: stop(move_to(*places)))
+        table.replace(pairs(spark, {5: "new"}))
+    assert not Path(table.path).exists()
+    assert rows(table.read()) == [(5, "new")]
 
 
 def test_replace_removes_old_partitions_whatever_the_session_default(spark, table):
@@ -130,6 +157,23 @@ def test_live_table_needs_no_folder_older_than_its_snapshot(spark, tmp_path):
     assert rows(live.read()) == [(n, "own") for n in range(4)] + [(9, "batch 3")]
 
 
+def test_a_lookup_in_stream_state_opens_only_its_own_bucket(spark, store):
+    state = store.state("pairs", PAIR, ["id"])
+    state.write(pairs(spark, dict.fromkeys(range(100), "a")), 0)
+    state.write(pairs(spark, dict.fromkeys(range(5, 50), "b")), 1)
+    others = [x for x in data_files(state.path) if 7 not in pq.read_table(x)["id"].to_pylist()]
+    for file in others:
+        file.write_text("a read of this file would fail")
+    assert len(others) > 20 and rows(state.read(among=spark.range(7, 8))) == [(7, "b")]
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    outer = scratch_folder(spark, "test")
+    with scratch_scope(spark):
+        inner = scratch_folder(spark, "test")
+    assert Location(spark, outer).exists() and not Location(spark, inner).exists()
+
+
 def test_export_is_ordered_within_and_across_files_and_replaces_the_last(spark, tmp_path):
     folder = str(tmp_path / "export")
     figure = F.when(F.col("id") % 7 != 0, 1 / (F.col("id") + 0.5))
