@@ -1,13 +1,14 @@
 """Calm and turbulent inflation regimes, from a two-state hidden Markov model per economy.
 
-The regimes differ in how far inflation strays from the economy's usual level: they share its
-median and each has its own variance (Hamilton, 1989), fitted by expectation maximisation. Separate
-means would only tell high months from low ones. An economy for which two regimes fit no better
-than one, by the Bayesian information criterion, is calm throughout.
+The regimes differ in how far inflation strays from its usual level for the season: they share
+that level and each has its own variance (Hamilton, 1989), fitted by expectation maximisation until
+the economy's likelihood has converged. Both have the same very heavy tail, so that one wild figure
+is evidence for neither. Every history is treated in this one way, whatever its length.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.analytics.surveys import forecast_and_inflation, with_outcomes
@@ -16,45 +17,45 @@ from macroloom.functions.windows import by_period, run_number
 from macroloom.models.histories import map_histories
 from macroloom.operators.resample import monthly_inflation
 
-MIN_MONTHS = 36
-_SEASONAL_MONTHS = 96
-
-# A fixed number of steps keeps an economy's fit independent of the others in its batch.
-_STEPS = 25
-# Values count up to this many median deviations, so that one bad figure is not a regime.
-_LIMIT = 12.0
+# The share of the density in its tail, which spreads over all orders of magnitude.
+_TAIL_SHARE = 0.01
+# In squared median deviations. Without a floor, a run of equal figures would fit infinitely well.
 _SMALLEST_VARIANCE = 0.1
 # Imagined transitions added to those seen, which favour regimes that last.
 _PRIOR_TRANSITIONS = np.array([[20.0, 0.5], [0.5, 20.0]])[:, :, None]
 # The second variance and two transition probabilities.
 _EXTRA_PARAMETERS = 3
+_CONVERGED = 1e-3
+# A second regime counts as shown, or as ruled out, if the opposite is less likely than this.
+_DOUBT = 0.2
 
 
 def inflation_regimes(observations: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """One row per spell in which an economy stayed in one regime.
+    """One row per spell in which an economy was `calm`, `turbulent` or `undetermined`.
 
-    `start_period` is the month of change. `survey_mae` is the error of the forecasts made during
-    the spell; `calm_survey_mae` and `turbulent_survey_mae` cover all the economy's spells.
+    `p_two_regimes` is the chance that the economy has two regimes at all, by the Bayesian
+    information criterion. A history that can neither show nor rule out a second one, as a very
+    short one cannot, is undetermined. `start_period` is the month of change. `survey_mae` is the
+    error of the forecasts made during the spell; `calm_survey_mae` and `turbulent_survey_mae`
+    cover all the economy's spells.
     """
     economy = Window.partitionBy(*ECONOMY)
-    # A pattern that recurs every year is no turbulence, but only a long history can show it.
-    season = F.median("cpi").over(Window.partitionBy(*ECONOMY, F.month("period")))
-    season = F.when(F.count("*").over(economy) >= _SEASONAL_MONTHS, season).otherwise(0)
-    monthly = monthly_inflation(observations).repartition(*ECONOMY)
-    monthly = monthly.withColumn("adjusted", F.col("cpi") - season)
-    odds = map_histories(monthly, "economy_id", "adjusted", turbulence, ["p_turbulent"])
+    monthly = _seasonally_adjusted(monthly_inflation(observations).repartition(*ECONOMY))
+    outputs = ["p_turbulent", "p_two_regimes"]
+    odds = map_histories(monthly, "economy_id", "adjusted", turbulence, outputs)
     misses = with_outcomes(forecast_and_inflation(forecasts, observations)).select(
         *ECONOMY, "period", F.abs(F.col("forward") - F.col("forecast")).alias("miss")
     )
     spells = (
         odds.join(misses, [*ECONOMY, "period"], "left")
-        .withColumn("regime", F.when(F.col("p_turbulent") > 0.5, "turbulent").otherwise("calm"))
+        .withColumn("regime", _regime())
         .withColumn("spell", run_number(F.col("regime"), by_period(ECONOMY)))
         .groupBy(*ECONOMY, "spell", "regime")
         .agg(
             F.min("period").alias("start_period"),
             F.max("period").alias("end_period"),
             F.count("*").alias("n_months"),
+            F.max("p_two_regimes").alias("p_two_regimes"),
             F.avg("cpi").alias("mean_cpi"),
             F.stddev_samp("cpi").alias("cpi_volatility"),
             F.count("miss").alias("n_scored"),
@@ -71,37 +72,87 @@ def inflation_regimes(observations: DataFrame, forecasts: DataFrame) -> DataFram
 
 
 def turbulence(values: np.ndarray) -> list[np.ndarray]:
-    """For a matrix of months by economies, the probability of the regime that varies more."""
-    seen = ~np.isnan(values)
-    n_months = seen.sum(axis=0)
+    """Two chances for a matrix of months by economies.
+
+    The first is that of the regime that varies more, if there are two, and the second that there
+    are two. An economy stops changing once it has converged, so others do not affect its fit.
+    """
     centred = values - np.nanmedian(values, axis=0)
     scale = np.maximum(np.nanmedian(np.abs(centred), axis=0), 1e-4)
     # Arrays below are indexed by month, regime and economy.
-    squares = np.nan_to_num(np.clip(centred / scale, -_LIMIT, _LIMIT))[:, None] ** 2
-    seen = seen[:, None]
-
-    single_variance = _variance(squares, seen)
-    variance, transitions = np.array([[0.5], [3.0]]) * single_variance, _PRIOR_TRANSITIONS
-    for _ in range(_STEPS):
-        density = np.where(seen, _density(squares, variance), 1.0)
-        chances = transitions / transitions.sum(axis=1, keepdims=True)
-        share, moves, log_likelihood = _forward_backward(density, chances, seen)
-        variance, transitions = _variance(squares, share * seen), moves + _PRIOR_TRANSITIONS
-
-    single = (np.log(_density(squares, single_variance)) * seen).sum(axis=(0, 1))
-    two_fit_better = 2 * (log_likelihood - single) > _EXTRA_PARAMETERS * np.log(n_months)
+    seen, size = ~np.isnan(values)[:, None], np.nan_to_num(np.abs(centred) / scale)[:, None]
+    usual = np.full(values.shape[1], 2.0)
+    one_regime, _, _ = _fit(size, seen, np.stack([usual, usual]))
+    # The second regime starts from the roughest stretch, which a few wild figures cannot make.
+    stretches = sliding_window_view(np.pad(size[:, 0], ((3, 3), (0, 0))), 7, axis=0)
+    rough = np.maximum(np.median(stretches, axis=2).max(axis=0) ** 2, 3 * usual)
+    two_regimes, share, variance = _fit(size, seen, np.stack([usual / 2, rough]))
+
+    penalty = _EXTRA_PARAMETERS / 2 * np.log(seen.sum(axis=(0, 1)))
+    p_two_regimes = (1 + np.tanh((two_regimes - one_regime - penalty) / 2)) / 2
     p_turbulent = np.where(variance[1] >= variance[0], share[:, 1], share[:, 0])
-    return [p_turbulent * (two_fit_better & (n_months >= MIN_MONTHS))]
+    return [p_turbulent, np.broadcast_to(p_two_regimes, values.shape)]
 
 
-def _density(squares: np.ndarray, variance: np.ndarray) -> np.ndarray:
-    normal = np.exp(-squares / (2 * variance)) / np.sqrt(2 * np.pi * variance)
-    return np.maximum(normal, 1e-100)
+def _seasonally_adjusted(monthly: DataFrame) -> DataFrame:
+    """Add `adjusted`: inflation less as much of its season as predicts it.
 
+    A month's season is the median of that calendar month in the other years. Its weight is the
+    share of the economy's variance that it explains, which is near 0 without seasonality and
+    grows smoothly with the evidence for it.
+    """
+    economy = Window.partitionBy(*ECONOMY)
+    same_month = Window.partitionBy(*ECONOMY, F.month("period"))
+    deviation, season, weight = F.col("deviation"), F.col("season"), F.col("weight")
+
+    def other_year(rank: Column) -> Column:
+        own_rank = F.array_position("years", deviation) - 1
+        return F.get("years", (rank + (rank >= own_rank).cast("int")).cast("int"))
+
+    middle = (F.size("years") - 2) / 2
+    spread, left = (F.median(F.abs(x)).over(economy) for x in (deviation, deviation - season))
+    # A month that no other year has keeps its season, so it is scaled to the others' spread.
+    adjusted = F.coalesce(deviation - weight * season, deviation * F.sqrt(1 - weight))
+    return (
+        monthly.withColumn("deviation", F.col("cpi") - F.median("cpi").over(economy))
+        .withColumn("years", F.sort_array(F.collect_list(deviation).over(same_month)))
+        .withColumn("season", (other_year(F.floor(middle)) + other_year(F.ceil(middle))) / 2)
+        .withColumn("weight", F.greatest(1 - F.try_divide(left, spread) ** 2, F.lit(0.0)))
+        .select(*monthly.columns, adjusted.alias("adjusted"))
+    )
 
-def _variance(squares: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    total = np.maximum(weight.sum(axis=0), 1e-12)
-    return np.maximum((weight * squares).sum(axis=0) / total, _SMALLEST_VARIANCE)
+
+def _regime() -> Column:
+    has_two = F.col("p_two_regimes") > 1 - _DOUBT
+    return (
+        F.when(has_two & (F.col("p_turbulent") > 0.5), "turbulent")
+        .when(has_two | (F.col("p_two_regimes") < _DOUBT), "calm")
+        .otherwise("undetermined")
+    )
+
+
+def _fit(
+    size: np.ndarray, seen: np.ndarray, variance: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The log likelihood, regime probabilities and variances that a first `variance` leads to."""
+    tail = _TAIL_SHARE / (2 * (1 + size) * (1 + np.log1p(size)) ** 2)
+    variance, transitions = variance.copy(), np.tile(_PRIOR_TRANSITIONS, size.shape[2])
+    likelihood, share = np.full(size.shape[2], -np.inf), np.empty((len(size), *variance.shape))
+    going = np.arange(size.shape[2])
+    while len(going):
+        squares, present, spread = size[..., going] ** 2, seen[..., going], variance[:, going]
+        normal = (1 - _TAIL_SHARE) * np.exp(-squares / (2 * spread)) / np.sqrt(2 * np.pi * spread)
+        density = np.where(present, normal + tail[..., going], 1.0)
+        chances = transitions[..., going] / transitions[..., going].sum(axis=1, keepdims=True)
+        share[..., going], moves, reached = _forward_backward(density, chances, present)
+
+        weight = share[..., going] * present * normal / density
+        fitted = (weight * squares).sum(axis=0) / np.maximum(weight.sum(axis=0), 1e-12)
+        variance[:, going] = np.maximum(fitted, _SMALLEST_VARIANCE)
+        transitions[..., going] = moves + _PRIOR_TRANSITIONS
+        gain, likelihood[going] = reached - likelihood[going], reached
+        going = going[np.abs(gain) > _CONVERGED]
+    return likelihood, share, variance
 
 
 def _forward_backward(

@@ -5,6 +5,10 @@ change of the policy rate. Current inflation and the recent past of inflation, t
 rate itself are held fixed, so the coefficient belongs to the part of the move that they do not
 explain: the surprise. With such lags in the regression, heteroskedasticity-robust errors suffice
 for the bands (Montiel Olea and Plagborg-Moller, 2021).
+
+Stored figures can be wildly wrong, yet no month is left out. The fit is a generalised M-estimate:
+a very large move counts as much as a few ordinary ones, and a month loses weight smoothly with its
+residual. A true shock, which the variable follows, thus keeps its say, and a typing error does not.
 """
 
 from statistics import NormalDist
@@ -21,14 +25,15 @@ from macroloom.operators.resample import pivot_indicators
 from macroloom.operators.staging import stage_indicators
 
 VARIABLES = ("cpi", "fx_usd", "spread", "delinquency")
-MIN_MONTHS = 36
 
 _LAGS = 2
-# Monthly changes beyond this many times the series' 90th percentile are taken for data errors.
-_ERROR_SIZE = 10
+# A move or a residual of this many typical sizes has half the weight of a small one.
+_HALF_WEIGHT = 5.0
+# A fit has converged when no weight changes by more than this.
+_CONVERGED = 0.01
 _ESTIMATES = (
     "economy_id long, variable string, horizon int, n_months long, "
-    "response double, std_error double"
+    "response double, std_error double, reason string"
 )
 
 
@@ -37,7 +42,9 @@ def shock_responses(
 ) -> DataFrame:
     """The `response` to a surprise rise of one point, with its band from `lower` to `upper`.
 
-    There is a row per economy, variable and horizon that has enough months. The price level and
+    Every economy with a policy rate or one of the variables has a row per variable and horizon.
+    Where nothing can be estimated, the figures are null and the `reason` is `no_policy_rate`,
+    `too_few_months` (no more than there are coefficients) or `no_surprise`. The price level and
     the dollar quote respond in percent, spread and delinquency in points.
     """
     monthly = pivot_indicators(stage_indicators(observations, "policy_rate", *VARIABLES))
@@ -62,63 +69,111 @@ def shock_responses(
 def _project(months: pa.Table, max_horizon: int) -> pa.Table:
     position = months["period"].to_numpy()
     position = position - position.min()
-    changes = {}
-    for name in ("policy_rate", *VARIABLES):
-        series = np.full(position.max() + 1, np.nan)
-        series[position] = months[name].to_numpy()
-        if name == "policy_rate":
-            series = _in_force(series)
-        changes[name] = _without_errors(series if name == "cpi" else series - _shifted(series, 1))
-
-    controls = [changes["cpi"]] + [
-        _shifted(changes[name], lag)
-        for name in ("policy_rate", "cpi", "fx_usd")
-        for lag in range(1, _LAGS + 1)
-    ]
-    move = changes["policy_rate"]
-    design = np.column_stack([move, np.ones_like(move), *map(_centred, controls)])
+    series = {name: np.full(position.max() + 1, np.nan) for name in ("policy_rate", *VARIABLES)}
+    for name, values in series.items():
+        values[position] = months[name].to_numpy()
+
+    move, dollar = _change(_in_force(series["policy_rate"])), _change(series["fx_usd"])
+    lags = range(1, _LAGS + 1)
+    controls = [_shifted(x, lag) for x in (move, series["cpi"], dollar) for lag in lags]
+    controls = [_tamed(control) for control in (series["cpi"], *controls)]
+    controls = np.column_stack([np.ones_like(move), *(x for x in controls if x.any())])
+
     horizons = np.arange(max_horizon + 1, dtype=np.int32)
-    outcomes = np.vstack(
-        [_shifted(changes[name], -horizons[:, None]).cumsum(axis=0) for name in VARIABLES]
+    outcomes = {name: _change(series[name], horizons[:, None]) for name in VARIABLES}
+    outcomes["cpi"] = _shifted(series["cpi"], -horizons[:, None]).cumsum(axis=0)
+    outcomes = np.where(np.isnan(move), np.nan, np.vstack(list(outcomes.values())))
+
+    n_months = (~np.isnan(outcomes)).sum(axis=1)
+    enough = n_months > controls.shape[1] + 1
+    response, std_error = np.full((2, len(outcomes)), np.nan)
+    response[enough], std_error[enough] = _robust_slopes(move, controls, outcomes[enough])
+    has_rate, failed = not np.isnan(series["policy_rate"]).all(), np.isnan(response)
+    reason = np.where(enough, "no_surprise", "too_few_months" if has_rate else "no_policy_rate")
+    return pa.table(
+        {
+            "economy_id": pa.repeat(months["economy_id"][0], len(outcomes)),
+            "variable": np.repeat(VARIABLES, len(horizons)),
+            "horizon": np.tile(horizons, len(VARIABLES)),
+            "n_months": n_months,
+            "response": pa.array(response, mask=failed),
+            "std_error": pa.array(std_error, mask=failed),
+            "reason": pa.array(reason, mask=~failed),
+        }
     )
-    n_months, response, std_error = _first_coefficients(design, outcomes)
-    estimates = {
-        "economy_id": pa.repeat(months["economy_id"][0], len(outcomes)),
-        "variable": np.repeat(VARIABLES, len(horizons)),
-        "horizon": np.tile(horizons, len(VARIABLES)),
-        "n_months": n_months,
-        "response": response,
-        "std_error": std_error,
-    }
-    return pa.table(estimates).filter((n_months >= MIN_MONTHS) & np.isfinite(response))
 
 
-def _first_coefficients(
-    design: np.ndarray, outcomes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Regress each row of `outcomes` on `design`, over the months in which both are known.
+def _robust_slopes(
+    move: np.ndarray, controls: np.ndarray, outcomes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The coefficient of `move` and its standard error, for each row of `outcomes`.
 
-    Returns the months used, the first coefficient and its robust standard error. The coefficient
-    is NaN if the other columns explain the first one completely.
+    It is NaN if the controls explain the moves completely.
     """
-    known = ~np.isnan(outcomes) & ~np.isnan(design[:, 0])
-    move, controls = np.nan_to_num(design[:, 0]), design[:, 1:]
-    used = known[:, :, None] * controls
-    # The tiny ridge only matters for a control that is missing or constant throughout.
-    inverse = np.linalg.inv(used.transpose(0, 2, 1) @ used + 1e-9 * np.eye(controls.shape[1]))
-
-    def unexplained(series: np.ndarray) -> np.ndarray:
-        series = np.where(known, series, 0.0)
-        return series - (used @ (inverse @ (series @ controls)[:, :, None]))[:, :, 0]
-
-    surprise, outcome = unexplained(move), unexplained(outcomes)
-    variation = (surprise**2).sum(axis=1)
-    variation[variation < 1e-9] = np.nan
-    response = (surprise * outcome).sum(axis=1) / variation
-    scores = surprise * (outcome - response[:, None] * surprise)
+    known, move = ~np.isnan(outcomes), np.nan_to_num(move)
+    outcomes = np.nan_to_num(outcomes - _lower_median(outcomes))
+    leverage, scale = known * _weight(move, _typical_size(move)), _typical_size(outcomes)
+
+    trust, slopes = _weight(outcomes, scale), np.empty(len(outcomes))
+    surprises, residuals = np.empty((2, *outcomes.shape))
+    going = np.arange(len(outcomes))
+    while len(going):
+        fit = _weighted_fit(move, controls, outcomes[going], leverage[going] * trust[going])
+        slopes[going], surprises[going], residuals[going] = fit
+        before, trust[going] = trust[going], _weight(residuals[going], scale[going])
+        going = going[(known[going] * np.abs(trust[going] - before)).max(axis=1) > _CONVERGED]
+
+    scores = leverage * trust * surprises
     n_months = known.sum(axis=1)
-    small_sample = n_months / np.maximum(n_months - design.shape[1], 1)
-    return n_months, response, np.sqrt(small_sample * (scores**2).sum(axis=1)) / variation
+    small_sample = n_months / (n_months - controls.shape[1] - 1)
+    # Weights that depend on the residuals make the estimate vary more than fixed ones would.
+    firmness = (known * trust * (2 * trust - 1)).sum(axis=1) / (known * trust).sum(axis=1)
+    variation = np.maximum((scores * surprises).sum(axis=1) * firmness, 1e-12)
+    return slopes, np.sqrt(small_sample * ((scores * residuals) ** 2).sum(axis=1)) / variation
+
+
+def _weighted_fit(
+    move: np.ndarray, controls: np.ndarray, outcomes: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weighted least squares: the slopes, the moves' unexplained parts, and the residuals."""
+    width = controls.shape[1]
+    products = (controls[:, :, None] * controls[:, None]).reshape(len(controls), -1)
+    # The tiny ridge only matters for a control that is constant in the months that count.
+    moments = (weights @ products).reshape(-1, width, width) + 1e-9 * np.eye(width)
+    targets = np.stack([(weights * move) @ controls, (weights * outcomes) @ controls], axis=2)
+    explained = np.linalg.solve(moments, targets).transpose(2, 0, 1) @ controls.T
+    surprises, rest = move - explained[0], outcomes - explained[1]
+    variation = (weights * surprises**2).sum(axis=1)
+    variation[variation < 1e-9] = np.nan
+    slopes = (weights * surprises * rest).sum(axis=1) / variation
+    return slopes, surprises, rest - slopes[:, None] * surprises
+
+
+def _weight(values: np.ndarray, typical_size: np.ndarray) -> np.ndarray:
+    return 1 / (1 + (values / (_HALF_WEIGHT * typical_size)) ** 2)
+
+
+def _lower_median(values: np.ndarray) -> np.ndarray:
+    """The median of each row's known values, or NaN, as a column."""
+    middle = np.maximum((~np.isnan(values)).sum(axis=-1, keepdims=True) - 1, 0) // 2
+    return np.take_along_axis(np.sort(values), middle, axis=-1)
+
+
+def _typical_size(values: np.ndarray) -> np.ndarray:
+    """The median size of the values that are not zero, since most months have no move."""
+    sizes = np.abs(values)
+    return np.nan_to_num(_lower_median(np.where(sizes > 1e-9, sizes, np.nan)), nan=1.0)
+
+
+def _tamed(control: np.ndarray) -> np.ndarray:
+    """A control around its median, which stands in where it is missing, with logarithmic tails."""
+    centred = np.nan_to_num(control - _lower_median(control)).round(9)
+    return np.arcsinh(centred / (_HALF_WEIGHT * _typical_size(centred)))
+
+
+def _change(levels: np.ndarray, horizon: int | np.ndarray = 0) -> np.ndarray:
+    """From the month before to `horizon` months later."""
+    return _shifted(levels, -horizon) - _shifted(levels, 1)
 
 
 def _shifted(series: np.ndarray, lag: int | np.ndarray) -> np.ndarray:
@@ -132,16 +187,3 @@ def _in_force(rates: np.ndarray) -> np.ndarray:
     """Each rate carried into the months up to the next meeting, but not past the last one."""
     latest = np.maximum.accumulate(np.where(np.isnan(rates), 0, np.arange(len(rates))))
     return np.where(np.arange(len(rates)) <= latest[-1], rates[latest], np.nan)
-
-
-def _centred(control: np.ndarray) -> np.ndarray:
-    """A control around its mean, which also stands in where it is missing."""
-    known = control[~np.isnan(control)]
-    return np.nan_to_num(control - (known.mean() if known.size else 0.0))
-
-
-def _without_errors(change: np.ndarray) -> np.ndarray:
-    size = np.abs(change)
-    moves = size[size > 0]
-    limit = _ERROR_SIZE * np.quantile(moves, 0.9, method="lower") if moves.size else np.inf
-    return np.where(size > limit, np.nan, change)
