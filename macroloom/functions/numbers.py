@@ -1,6 +1,6 @@
 """Arithmetic on stored decimals at the speed of doubles, and rounding that sees exact halves."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from macroloom.schemas import VALUE
@@ -41,6 +41,11 @@ def unless_overflow(number: Column) -> Column:
     return F.nullif(number, F.lit(float("inf")))
 
 
-def clip(number: Column, limit: float) -> Column:
-    """`number` confined to the range from `-limit` to `limit`. Null stays null."""
-    return F.signum(number) * F.least(F.abs(number), F.lit(limit))
+def squashed(number: Column, spread: Column, reach: float) -> Column:
+    """`number` in units of `spread`, bent smoothly so that it never exceeds `reach` of them."""
+    return reach * F.tanh(F.try_divide(number, reach * spread))
+
+
+def typical_size(number: Column, over: WindowSpec) -> Column:
+    """The median size of the numbers in a frame that are not zero, or null."""
+    return F.percentile_approx(F.nullifzero(F.abs(number)), 0.5).over(over)

@@ -2,24 +2,25 @@
 
 Stored values can be wildly wrong. The model therefore starts from an anchor that one bad input
 cannot move, and learns a bounded correction from how far each input lies from that anchor.
+Distances are in units of the economy's own monthly changes, so the size of its prices is no matter.
 """
 
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.domain import ECONOMY
-from macroloom.functions.numbers import clip
+from macroloom.functions.numbers import squashed, typical_size
 from macroloom.functions.windows import calendar_months, months_away
 from macroloom.operators.resample import pivot_means
 from macroloom.sinks.store import Store
 from macroloom.storage import materialize
 
-# Distances from the anchor count up to this many percentage points.
-_LIMIT = 2.0
+# Distances from the anchor level off at this many typical monthly changes.
+_REACH = 8.0
 _RIDGE = 1e-3
 
 
@@ -36,7 +37,7 @@ def nowcast_inflation(observations: DataFrame, store: Store, held_out_from: date
         corrected = held_out.withColumn("prediction", F.lit(0.0))
     else:
         corrected = LinearRegression(regParam=_RIDGE).fit(training).transform(held_out)
-    predicted = (F.col("anchor") + F.col("prediction")).alias("predicted")
+    predicted = (F.col("anchor") + F.col("spread") * F.col("prediction")).alias("predicted")
     estimates = corrected.select(*ECONOMY, "period", "actual", "naive", predicted)
     errors = estimates.agg(
         F.count("*").alias("n_months"),
@@ -53,25 +54,35 @@ def _examples(observations: DataFrame) -> DataFrame:
         "naive": months_away("cpi", ECONOMY, -1),
         "year_ago": months_away("cpi", ECONOMY, -12),
         "usual": F.percentile_approx("cpi", 0.5).over(calendar_months(ECONOMY, -12, -1)),
+        "previous_mid": months_away("cpi_mid", ECONOMY, -1),
         "previous_fx": months_away("fx_usd", ECONOMY, -1),
     }
+    # The smaller of two measures, since one wild figure can decide either in a short history.
+    spreads = [
+        typical_size(F.col("cpi") - F.col("naive"), calendar_months(ECONOMY, -24, -1)),
+        typical_size(F.col("cpi_mid") - F.col("previous_mid"), calendar_months(ECONOMY, -23, 0)),
+    ]
+
+    def distance(name: str) -> Column:
+        return F.zeroifnull(squashed(F.col(name) - F.col("anchor"), F.col("spread"), _REACH))
+
     anchor = F.sort_array(F.array("cpi_mid", "naive", "usual"))[1]
     levels = ("cpi_mid", "gpi", "naive", "year_ago", "usual")
-    inputs = [F.col(name) - F.col("anchor") for name in levels]
-    inputs.append(10 * (F.try_divide("fx_usd", "previous_fx") - 1))
+    dollar = F.zeroifnull(F.tanh(10 * (F.try_divide("fx_usd", "previous_fx") - 1)))
     return (
         pivot_means(observations, "cpi", "cpi_mid", "gpi", "fx_usd")
         .withColumn("cpi", F.when(F.col("cpi") > -100, F.col("cpi")))
         .withColumns(earlier)
         .dropna(subset=["cpi", "naive", "cpi_mid"])
-        .withColumn("anchor", anchor)
+        .withColumns({"anchor": anchor, "spread": F.least(*map(F.zeroifnull, spreads))})
         .select(
             *ECONOMY,
             "period",
             F.col("cpi").alias("actual"),
             "naive",
             "anchor",
-            F.array(*[F.coalesce(clip(x, _LIMIT), F.lit(0.0)) for x in inputs]).alias("inputs"),
-            clip(F.col("cpi") - F.col("anchor"), _LIMIT).alias("label"),
+            "spread",
+            F.array(*map(distance, levels), dollar).alias("inputs"),
+            distance("cpi").alias("label"),
         )
     )

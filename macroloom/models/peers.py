@@ -1,13 +1,16 @@
 """Find each economy's nearest inflation profiles without comparing all pairs.
 
 Random hyperplanes sort similar profiles into the same small block (Charikar, 2002). A block
-gives each member its best few neighbours, and the best over several independent partitions are
-kept. Similarities are exact; only the choice of peers is approximate.
+gives each member its best few neighbours, and the best over several independent tables are kept.
+Similarities are exact; only the choice of peers is approximate. How many tables that takes depends
+on the data, so tables are added until the recall, measured on some profiles whose true peers are
+computed, meets a target.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,41 +21,63 @@ from macroloom.models.profiles import Profiles
 from macroloom.operators.joins import lookup_join
 from macroloom.storage import materialize
 
+_PROBES = 400
+_CANDIDATES = "economy_id long, peer_id long, similarity double"
+_HASHED_BLOCK = ["table", "code", "block"]
+
 
 def nearest_peers(
-    profiles: Profiles, k: int = 5, block_size: int = 256, effort: int = 3, seed: int = 7
+    profiles: Profiles,
+    k: int = 5,
+    recall: float = 0.97,
+    tolerance: float = 0.05,
+    block_size: int = 256,
+    seed: int = 7,
 ) -> DataFrame:
     """The `k` most similar other economies of each, ranked by `similarity`.
 
-    `effort` scales the number of partitions, and with it both the cost and the recall.
+    In a share `recall` of the probed rows, that is within `tolerance` of the true one at its rank.
     """
-    if block_size < 8 * k:
-        raise ValueError("block_size must be at least eight times k")
-    n_profiles = profiles.rows.count()
-    bits = max(math.ceil(math.log2(max(n_profiles, 1) / block_size)), 0)
-    # Each further bit halves the blocks and parts more true neighbours, so it needs more tries.
-    planes = np.random.default_rng(seed).standard_normal((effort * bits, bits, profiles.months))
-    coded = profiles.rows.select("economy_id", "profile").mapInArrow(
+    if block_size < 8 * k or not 0 <= recall <= 1:
+        raise ValueError("need a block_size of at least eight times k, and a recall from 0 to 1")
+    rows = profiles.rows.select("economy_id", "profile")
+    n_blocks = max(math.ceil(rows.count() / block_size), 1)
+    # Blocks dealt at random are full, so even a profile that is alone under every code has peers.
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("economy_id"), F.lit(n_blocks)))
+    peers = _best(_within_blocks(dealt, ["block"], k), k)
+    if n_blocks == 1:
+        return peers
+
+    bits, chance = math.ceil(math.log2(n_blocks)), np.random.default_rng(seed)
+    truth = materialize(_true_peers_of_probes(rows, k), "true-peers")
+    for attempt in count(1):
+        planes = chance.standard_normal((2 * attempt * bits, bits, profiles.months))
+        found = _within_blocks(_hashed(rows, planes, block_size, attempt), _HASHED_BLOCK, k)
+        peers = materialize(_best(found.unionByName(peers.drop("peer_rank")), k), "peers")
+        if _recall(peers, truth, tolerance) >= recall:
+            return peers
+
+
+def _hashed(rows: DataFrame, planes: np.ndarray, block_size: int, salt: int) -> DataFrame:
+    """Each profile once per table, with its `code` and `block` there."""
+    coded = rows.mapInArrow(
         partial(_with_codes, planes=planes),
         "economy_id long, profile array<double>, codes array<long>",
     )
     placed = materialize(coded, "codes").select(
-        "economy_id", "profile", F.posexplode("codes").alias("partition", "code")
+        "economy_id", "profile", F.posexplode("codes").alias("table", "code")
     )
-
     # A crowded code, such as that of many identical profiles, is dealt into several blocks.
-    bucket = ["partition", "code"]
-    sizes = placed.groupBy(*bucket).agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
-    block = F.pmod(F.xxhash64("economy_id", "partition"), F.col("n_blocks"))
-    candidates = (
-        lookup_join(placed, sizes, bucket)
-        .withColumn("block", block)
-        .groupBy(*bucket, "block")
-        .applyInArrow(
-            lambda members: _nearest_in_block(members, k),
-            "economy_id long, peer_id long, similarity double",
-        )
-    )
+    sizes = placed.groupBy("table", "code").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    block = F.pmod(F.xxhash64("economy_id", "table", F.lit(salt)), F.col("n_blocks"))
+    return lookup_join(placed, sizes, ["table", "code"]).withColumn("block", block)
+
+
+def _within_blocks(placed: DataFrame, block: list[str], k: int) -> DataFrame:
+    return placed.groupBy(*block).applyInArrow(lambda rows: _nearest(rows, rows, k), _CANDIDATES)
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
     best_first = Window.partitionBy("economy_id").orderBy(F.desc("similarity"), "peer_id")
     return (
         candidates.repartition("economy_id")
@@ -64,33 +89,44 @@ def nearest_peers(
     )
 
 
+def _true_peers_of_probes(rows: DataFrame, k: int) -> DataFrame:
+    """A fixed number of profiles against all, a batch at a time."""
+    probes = rows.orderBy(F.xxhash64("economy_id", F.lit("probe"))).limit(_PROBES).toArrow()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _nearest(probes, pa.table(batch), k).to_batches()
+
+    return _best(rows.mapInArrow(search, _CANDIDATES), k)
+
+
+def _recall(peers: DataFrame, truth: DataFrame, tolerance: float) -> float:
+    wanted = truth.select("economy_id", "peer_rank", F.col("similarity").alias("best"))
+    is_close = F.col("similarity") >= F.col("best") - tolerance - 1e-9
+    probed = peers.join(F.broadcast(wanted), ["economy_id", "peer_rank"])
+    return probed.agg(F.avg(is_close.cast("double"))).first()[0]
+
+
 def _matrix(profiles: pa.Array) -> np.ndarray:
     return profiles.flatten().to_numpy().reshape(len(profiles), -1)
 
 
 def _with_codes(batches: Iterator[pa.RecordBatch], planes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Add each profile's code in every partition: the sides of the planes on which it lies.
-
-    The first partition gives all profiles the same code. Its blocks are therefore full, which
-    finds enough peers even for a profile that is alone under every other code.
-    """
+    """Add each profile's code in every table: the sides of the planes on which it lies."""
     for batch in batches:
         sides = np.einsum("nm,pbm->npb", _matrix(batch["profile"]), planes) > 0
-        codes = np.pad(sides @ (1 << np.arange(planes.shape[1])), ((0, 0), (1, 0)))
+        codes = sides @ (1 << np.arange(planes.shape[1]))
         yield batch.append_column("codes", pa.array(list(codes), pa.list_(pa.int64())))
 
 
-def _nearest_in_block(members: pa.Table, k: int) -> pa.Table:
+def _nearest(seekers: pa.Table, members: pa.Table, k: int) -> pa.Table:
+    """For each of the seekers, the `k` most similar of the other members."""
     members = members.sort_by("economy_id")
-    ids, vectors = members["economy_id"].to_numpy(), _matrix(members["profile"].combine_chunks())
+    own, ids = seekers["economy_id"].to_numpy(), members["economy_id"].to_numpy()
+    asked, vectors = (_matrix(rows["profile"].combine_chunks()) for rows in (seekers, members))
     # Rounded, so that equal profiles tie exactly and the stable sort prefers the lowest id.
-    similarity = np.round(vectors @ vectors.T, 12)
-    np.fill_diagonal(similarity, -np.inf)
-    nearest = np.argsort(-similarity, axis=1, kind="stable")[:, : min(k, len(ids) - 1)]
-    return pa.table(
-        {
-            "economy_id": np.repeat(ids, nearest.shape[1]),
-            "peer_id": ids[nearest].ravel(),
-            "similarity": np.take_along_axis(similarity, nearest, axis=1).ravel(),
-        }
-    )
+    similarity = np.where(own[:, None] == ids, -np.inf, np.round(asked @ vectors.T, 12))
+    nearest = np.argsort(-similarity, axis=1, kind="stable")[:, :k]
+    found = np.take_along_axis(similarity, nearest, axis=1).ravel()
+    pairs = {"economy_id": np.repeat(own, nearest.shape[1]), "peer_id": ids[nearest].ravel()}
+    return pa.table({**pairs, "similarity": found}).filter(np.isfinite(found))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from macroloom.analytics.interest import policy_meetings
 from macroloom.domain import ECONOMY
 from macroloom.functions.dates import month_start
-from macroloom.functions.numbers import clip
-from macroloom.functions.windows import months_away
+from macroloom.functions.numbers import squashed, typical_size
+from macroloom.functions.windows import calendar_months, months_away
 from macroloom.operators.joins import asof_join
 from macroloom.operators.resample import monthly_inflation
 from macroloom.sinks.store import Store
@@ -19,6 +19,10 @@ from macroloom.storage import materialize
 
 MOVES = ("cut", "hold", "raise")
 
+# The meetings or months that tell what is typical, and the multiple of it at which sizes level off.
+_MEMORY = 36
+_REACH = 4.0
+
 
 def classify_moves(observations: DataFrame, store: Store, held_out_from: date) -> DataFrame:
     """Train on the meetings before `held_out_from` and predict those from it on.
@@ -56,11 +60,15 @@ def classify_moves(observations: DataFrame, store: Store, held_out_from: date) -
 
 
 def _examples(observations: DataFrame) -> DataFrame:
-    """Inputs are the last three moves, and the turn of inflation before the meeting's month."""
+    """Inputs are the last three moves, and the turn of inflation before the meeting's month.
+
+    Sizes are in units of what was typical of the economy until then.
+    """
     in_order = Window.partitionBy(*ECONOMY).orderBy("meeting_date")
     step = (F.col("rate") - F.col("previous_rate")).cast("double")
     earlier = [F.signum(F.lag(step, back).over(in_order)) for back in (1, 2, 3)]
-    earlier.append(clip(F.lag(step).over(in_order), 1.0))
+    usual_step = typical_size(step, in_order.rowsBetween(-_MEMORY, -1))
+    earlier.append(squashed(F.lag(step).over(in_order), usual_step, _REACH))
     meetings = policy_meetings(observations).select(
         *ECONOMY,
         "meeting_date",
@@ -69,11 +77,13 @@ def _examples(observations: DataFrame) -> DataFrame:
         F.array(*earlier).alias("earlier_moves"),
     )
     # A month's excess over the same month a year before is what it adds to yearly inflation.
-    excess = clip(F.col("cpi") - months_away("cpi", ECONOMY, -12), 1.0)
+    excess = F.col("cpi") - months_away("cpi", ECONOMY, -12)
+    usual_excess = typical_size(F.col("excess"), calendar_months(ECONOMY, -_MEMORY, 0))
     turns = {f"excess_{back}": months_away("excess", ECONOMY, -back) for back in (0, 1, 2)}
     inflation = (
         monthly_inflation(observations)
         .withColumn("excess", excess)
+        .withColumn("excess", squashed(F.col("excess"), usual_excess, _REACH))
         .withColumns(turns)
         .select(*ECONOMY, F.add_months("period", 1).alias("known_at"), *turns)
     )

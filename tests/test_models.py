@@ -20,7 +20,16 @@ from macroloom.models.shocks import shock_responses
 from macroloom.queries import models
 from macroloom.sinks.store import Store
 from macroloom.sources.tables import load
-from tests.support import by_definition, column_by, frame, month, monthly_points, rows, settings
+from tests.support import (
+    assert_same_rows,
+    by_definition,
+    column_by,
+    frame,
+    month,
+    monthly_points,
+    rows,
+    settings,
+)
 
 START = date(2022, 1, 1)
 
@@ -209,7 +218,11 @@ def test_regimes_find_a_planted_storm_and_none_in_steady_or_short_histories(spar
     assert [(spell.economy_id, spell.regime) for spell in spells] == [
         (1, "calm"),
         (1, "turbulent"),
-        *[(economy, "calm") for economy in histories],
+        (1, "calm"),
+        (2, "calm"),
+        (3, "calm"),
+        (4, "undetermined"),
+        (5, "undetermined"),
     ]
     storm = spells[1]
     assert abs(storm.start_period - month(48, 2012)).days <= 62
@@ -217,6 +230,53 @@ def test_regimes_find_a_planted_storm_and_none_in_steady_or_short_histories(spar
     assert storm.turbulent_survey_mae > 3 * storm.calm_survey_mae
 
 
+def test_regimes_do_not_jump_with_the_length_of_a_history(spark):
+    noise = 0.05 * np.random.default_rng(3).standard_normal(96)
+    stormy = 0.3 + noise[:36] * np.repeat([1, 15, 1], 12)
+    seasonal = 0.3 + noise + np.tile([2, -2, 2, 0, 0, 0, 0, 0, 0, 0, 0, 0], 8)
+    slipped = np.where(np.arange(96) == 40, 30, 0.3 + noise)
+    histories = {n: stormy[:n] for n in (30, 35, 36)} | {n: seasonal[:n] for n in (48, 95, 96)}
+    points = [
+        point
+        for economy, values in (histories | {1: slipped}).items()
+        for point in monthly_points(values, 2012, economy_id=economy)
+    ]
+    spells = inflation_regimes(frame(spark, "observations", points), frame(spark, "forecasts", []))
+    storms = dict(rows(spells.where("regime <> 'calm'"), "economy_id", "n_months"))
+    assert storms.keys() == {30, 35, 36} and all(10 <= n <= 13 for n in storms.values())
+
+
+def test_a_large_true_shock_is_used_and_a_slipped_decimal_point_is_harmless(spark):
+    chance, points = np.random.default_rng(6), []
+    moves, noise = chance.choice([-0.25, 0, 0, 0.25], 120), np.cumsum(chance.normal(0, 0.05, 120))
+    for economy, shock, error in ((1, 0, 0), (2, 3, 0), (3, 0, 90)):
+        rate = 10 + np.cumsum(np.where(np.arange(120) == 60, shock, moves))
+        typed = rate + error * (np.arange(120) == 60)
+        points += monthly_points(typed, 2012, economy_id=economy, indicator="policy_rate")
+        points += monthly_points(0.6 * rate + noise, 2012, economy_id=economy, indicator="spread")
+    result = shock_responses(frame(spark, "observations", points), max_horizon=0)
+    plain, shocked, mistyped = sorted(result.where("variable = 'spread'").collect())
+    assert plain.n_months == shocked.n_months == mistyped.n_months == 119
+    assert shocked.std_error < 0.9 * plain.std_error
+    assert [x.response for x in (plain, shocked, mistyped)] == pytest.approx([0.6] * 3, abs=0.06)
+
+
+def test_nowcast_scales_with_the_prices(spark, store, sample_dir):
+    observations, start = load(spark, sample_dir, "observations"), date(2024, 1, 1)
+    prices = observations.where("abs(value) < 3 and indicator in ('cpi', 'cpi_mid', 'gpi')")
+    plain = nowcast_inflation(prices, store, start).withColumn("predicted", 30 * F.col("predicted"))
+    scaled = nowcast_inflation(prices.withColumn("value", 30 * F.col("value")), store, start)
+    columns = "economy_id", "period", "predicted"
+    assert_same_rows(scaled.select(*columns), plain.select(*columns))
+
+
+def test_peer_search_adds_tables_until_its_recall_is_met_on_pure_noise(spark):
+    vectors = np.random.default_rng(2).standard_normal((2000, 36))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    result = nearest_peers(profiles_of(spark, vectors), block_size=40)
+    assert_good_peers(result, range(2000), vectors)
+
+
 def test_shock_responses_recover_a_planted_pass_through_within_their_bands(spark):
     chance, points = np.random.default_rng(4), []
     for economy in range(30):
@@ -229,6 +289,11 @@ def test_shock_responses_recover_a_planted_pass_through_within_their_bands(spark
     points += monthly_points(spread, 2012, economy_id=98, indicator="spread")
     points += monthly_points([1], economy_id=99)
     result = shock_responses(frame(spark, "observations", points)).toPandas()
+    assert result.groupby("economy_id").size().to_dict() == dict.fromkeys([*range(30), 98, 99], 100)
+    reasons = result[result.variable == "spread"].groupby("economy_id").reason.unique()
+    assert [list(reasons[n]) for n in (0, 98, 99)] == [[None], ["no_surprise"], ["no_policy_rate"]]
+    assert (result.reason.isna() == result.response.notna()).all()
+    result = result[result.reason.isna()]
     assert set(result.economy_id) == set(range(30))
     assert set(result.variable) == {"spread"}
     mean_response = result.groupby("horizon").response.mean()
@@ -242,5 +307,6 @@ def test_regimes_and_responses_are_whole_and_finite(spark, data_dir):
     spells = models.inflation_regimes(spark, data_dir)
     months = by_definition("inflation_months", data_dir).num_rows
     assert rows(spells.agg(F.sum("n_months"))) == [(months,)]
-    bands = np.array(rows(models.policy_shock_response(spark, data_dir), "lower", "upper"), float)
+    estimated = models.policy_shock_response(spark, data_dir).where("reason is null")
+    bands = np.array(rows(estimated, "lower", "upper"), float)
     assert len(bands) > 100 and np.isfinite(bands).all()
