@@ -132,9 +132,10 @@ def policy_forecast_accuracy(forecasts: DataFrame, observations: DataFrame) -> D
 def forecast_revisions(forecasts: DataFrame) -> DataFrame:
     """Each median's change since the last survey and in four weeks, and its `streak`.
 
-    A survey that is stored twice counts once, with its greatest median, so the calendar bounds
+    A survey that is stored twice counts once, as it was first written, so the calendar bounds
     the window of each indicator and horizon.
     """
+    written = F.struct(F.isnull("ingested_at"), "ingested_at", "forecast_id")
     line = Window.partitionBy(*_LINE).orderBy("day")
     four_weeks_ago = F.last("median").over(line.rangeBetween(Window.unboundedPreceding, -28))
     changes = {
@@ -145,7 +146,7 @@ def forecast_revisions(forecasts: DataFrame) -> DataFrame:
     return (
         forecasts.where(F.col("median").isNotNull())
         .groupBy(*_LINE, "survey_date")
-        .agg(F.max("median").alias("median"))
+        .agg(F.min_by("median", written).alias("median"))
         .withColumn("day", F.unix_date("survey_date"))
         .withColumns(changes)
         .withColumn("run", run_number(F.signum("change_last"), line))

@@ -1,10 +1,17 @@
-WITH changes AS (
+WITH first_writes AS (
+    FROM forecasts
+    WHERE median IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY economy_id, indicator, horizon, survey_date
+        ORDER BY ingested_at NULLS LAST, forecast_id
+    ) = 1
+),
+changes AS (
     SELECT
         economy_id, indicator, horizon, survey_date, median,
         (median - lag(median) OVER line)::DECIMAL(13, 4) AS change_last,
         row_number() OVER line AS survey_no
-    FROM forecasts
-    WHERE median IS NOT NULL
+    FROM first_writes
     WINDOW line AS (PARTITION BY economy_id, indicator, horizon ORDER BY survey_date)
 ),
 runs AS (

@@ -32,6 +32,8 @@ def store(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample_dir():
     """About sixty economies with realistic series."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
