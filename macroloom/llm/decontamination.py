@@ -9,7 +9,6 @@ for each block of the benchmark, and only matches are shuffled.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from macroloom.llm.qgrams import PassageIndex, fold
 from macroloom.llm.rows import join_facts, keyed_texts, schema_after, whole_text, without
 from macroloom.llm.words import text_chunks
+from macroloom.operators.staging import union_all
 from macroloom.storage import materialize
 
 
@@ -55,11 +55,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     block = F.pmod(F.xxhash64("item_id", "passage"), F.lit(n_blocks))
     texts = keyed_texts(docs)
     found = [_scan(texts, passages.where(block == n), matching) for n in range(n_blocks)]
-    return (
-        reduce(DataFrame.unionByName, found)
-        .groupBy("key", "item_id")
-        .agg(F.min("edits").alias("edits"), F.min("start").alias("start"), F.max("end").alias("end"))
-    )
+    extent = F.min("start").alias("start"), F.max("end").alias("end")
+    return union_all(found).groupBy("key", "item_id").agg(F.min("edits").alias("edits"), *extent)
 
 
 def flag_contamination(

@@ -181,7 +181,7 @@ def _cue(tag: str, attributes: str) -> tuple[str, str]:
 
 
 def _mark_furniture(elements: list[_Element]) -> None:
-    """Mark what lies in furniture, unless that wraps most of the page and its start, as forms do."""
+    """Mark what lies in furniture, unless that wraps most of the page, as some forms do."""
     anchors = {}
     for element in reversed(elements):
         if element.tag in ("h1", "article", "main"):
@@ -219,6 +219,7 @@ def _mark_zones(elements: list[_Element], runs: list[_Run]) -> None:
     region = core.region
     if region and region.cue == "article":
         core = region
+    elsewhere = "outside" if region else "loose"
 
     for element in elements:
         is_twin = (
@@ -233,7 +234,7 @@ def _mark_zones(elements: list[_Element], runs: list[_Run]) -> None:
         elif element is region:
             element.zone = "near"
         else:
-            element.zone = element.parent.zone if element.parent else "outside" if region else "loose"
+            element.zone = element.parent.zone if element.parent else elsewhere
     _mark_headline(runs)
     for element in elements:
         element.zone = "furniture" if element.zone == "header" else element.zone
@@ -244,8 +245,8 @@ def _mark_headline(runs: list[_Run]) -> None:
     headline = None
     for run in runs:
         element = run.element
-        heads_site = element.zone == "furniture" or (element.zone == "header" and not element.region)
-        if element.tag == "h1" and not heads_site and (element.region or not run.n_linked):
+        heads_site = not element.region and (element.zone == "header" or run.n_linked)
+        if element.tag == "h1" and element.zone != "furniture" and not heads_site:
             headline = element
         if element.zone == "core":
             break

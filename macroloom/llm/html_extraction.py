@@ -62,7 +62,10 @@ FEATURES = {
         limit=5.0,
     ),
     "ends_sentence": Feature(
-        "int(contains('.!?。！？\"”»', right(b.text, 1)))", (0.2, 0.8), (0.75, 0.25), limit=0.5
+        "int(contains('.!?。！？\"”»', right(b.text, 1)))",
+        (0.20, 0.80),
+        (0.75, 0.25),
+        limit=0.5,
     ),
 }
 _PRIOR_BLOCKS = 500

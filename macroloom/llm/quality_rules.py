@@ -80,7 +80,7 @@ def filter_by_quality(
 
 
 def peer_quartiles(counted: DataFrame, rules: Sequence[Rule], min_peers: int) -> DataFrame:
-    """Per `group`, the `peers`' quartiles `low`, `median` and `high` of each signal and `length`."""
+    """Per `group`, its `peers`' `low`, `median` and `high` quartile of each signal and `length`."""
     signals = {"length": "n_words", **{rule.name: rule.signal for rule in rules}}
     values = counted.select(
         "group", *(F.expr(signal).cast("double").alias(name) for name, signal in signals.items())

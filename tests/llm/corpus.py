@@ -18,8 +18,8 @@ def words(text):
 
 def prose(seed, n_words=80):
     """Random words in lines of ten."""
-    rng = random.Random(seed)
-    made = ["".join(rng.choices("abcdefghilmnoprstuéß", k=rng.randint(2, 8))) for _ in range(n_words)]
+    rng, letters = random.Random(seed), "abcdefghilmnoprstuéß"
+    made = ["".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(n_words)]
     return "\n".join(" ".join(made[at : at + 10]) + "." for at in range(0, n_words, 10))
 
 

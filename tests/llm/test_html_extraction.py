@@ -46,7 +46,8 @@ PAGES = {
     "furniture inside": (
         f"<article><header><h1>Title</h1><p class=byline>By Sam</p></header><p>{A}</p>"
         f"<div class='ad'>{ASIDE}</div><p>Short.</p><p hidden>{C}</p><form><label>Mail</label>"
-        f"<input><button>Go</button></form><p>{B}</p><ul>{MENU}</ul><footer>Tags</footer></article>",
+        f"<input><button>Go</button></form><p>{B}</p><ul>{MENU}</ul><footer>Tags</footer>"
+        f"</article>",
         MAIN_TEXT,
     ),
     "wrapped in a form": (f"<form><nav>{MENU}</nav><div>{ARTICLE}</div></form>", MAIN_TEXT),

@@ -39,8 +39,8 @@ def base_spans(text):
 
 
 def scrambled(rng):
-    pieces = [*"@@..-+ _()\né😀a0", "b.c", "255", "256", "007.", "1.2.", "+49 30", "4111 ", "1111"]
-    return "".join(rng.choices([*pieces, "4111111111111111"], k=rng.randint(0, 40)))
+    pieces = [*"@@..-+ _()\né😀a0", "b.c", "255", "256", "007.", "1.2.", "+49 30", "4111 "]
+    return "".join(rng.choices([*pieces, "1111", "4111111111111111"], k=rng.randint(0, 40)))
 
 
 def test_base_matches_equal_those_of_the_plain_expressions():
@@ -60,7 +60,7 @@ def test_patterns_learnt_from_seeds_find_unseen_identifiers(spark):
     texts += [f"badge E{n:05d}" for n in range(10)]
     texts += ["elsewhere 555 7777 too", "order 123456 costs 99.95", *["copy +49 30 55500001"] * 30]
     texts += ["copy 20240131"]
-    seeds = spark.createDataFrame([("staff", f"e-{n:05d}") for n in range(9)], "kind string, value string")
+    seeds = spark.createDataFrame([("staff", f"e-{n:05d}") for n in range(9)], ["kind", "value"])
     found = find_personal_data(documents(spark, list(enumerate(texts))), seeds)
     added = Counter(
         (span["kind"], texts[row["doc_id"]][span["start"] : span["end"]])
