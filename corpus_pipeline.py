@@ -20,7 +20,7 @@ from macroloom.llm.recipe import N_SHARDS, training_mixture
 from macroloom.llm.sharding import assign_shards, write_shards
 from macroloom.operators.joins import spare_names
 from macroloom.session import build_session
-from macroloom.storage import save, scratch_folder, scratch_scope
+from macroloom.storage import Location, save, scratch_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,12 +59,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`."""
-    docs = read(spark, sf_dir, "documents")
+    """Apply all stages to the folder's `documents`. Two stages' results exist at a time."""
+    docs, used_up = read(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         folder = scratch_folder(spark, name)
         with scratch_scope(spark):
             docs = save(stage(spark, docs, sf_dir), folder)
+        if used_up:
+            used_up.remove()
+        used_up = Location(spark, folder)
     return docs
 
 
