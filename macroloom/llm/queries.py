@@ -42,13 +42,14 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's importance weight, and whether the resampling keeps it.
 
-    The target is the documents labelled as good and not toxic. The share that is kept is their
-    share among the labelled ones, and everything if nothing is labelled.
+    The target is the documents labelled as good and not toxic. The share that is kept is that of
+    the good ones among the labelled, and everything if nothing is labelled.
     """
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
-    is_good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    is_good = F.col("quality") == 1
     (share,) = labels.agg(F.coalesce(F.avg(is_good.cast("double")), F.lit(1.0))).first()
-    target = lookup_join(docs, labels.where(is_good).select("doc_id"), ["doc_id"], "left_semi")
+    exemplary = labels.where(is_good & (F.col("toxic") == 0)).select("doc_id")
+    target = lookup_join(docs, exemplary, ["doc_id"], "left_semi")
     return resample_by_importance(docs, target, share).drop("key")
 
 
