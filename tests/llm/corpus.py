@@ -3,6 +3,7 @@
 import random
 import re
 
+import duckdb
 import pyarrow as pa
 
 SCHEMA = pa.schema(
@@ -56,3 +57,12 @@ def records(frame):
 
 def passes_extras_through(found):
     return all(row[name] == "mine" for row in found for name in CLASHING)
+
+
+def assert_matches_definition(result, statement, data_dir):
+    """The result has the rows of the SQL statement, and its last column is not zero throughout."""
+    tables = duckdb.connect()
+    tables.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+    expected = sorted(tables.sql(statement).fetchall())
+    assert any(row[-1] for row in expected)
+    assert sorted(map(tuple, result.collect())) == expected

@@ -7,14 +7,22 @@ from itertools import combinations
 
 import pytest
 
-from macroloom.llm import jaccard_prefixes
+from macroloom.llm import definitions, jaccard_prefixes, queries
 from macroloom.llm.jaccard_join import (
     Similarity,
     cheapest_boundary,
     drop_near_duplicates,
     jaccard_components,
 )
-from tests.llm.corpus import documents, odd_rows, passes_extras_through, prose, records, words
+from tests.llm.corpus import (
+    assert_matches_definition,
+    documents,
+    odd_rows,
+    passes_extras_through,
+    prose,
+    records,
+    words,
+)
 
 
 def corpus():
@@ -94,3 +102,8 @@ def test_boundary_rises_with_the_length_of_the_lists(spark):
 
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_query_matches_its_definition(spark, sample_dir):
+    found = queries.near_duplicate_groups(spark, sample_dir)
+    assert_matches_definition(found, definitions.NEAR_DUPLICATE_GROUPS, sample_dir)

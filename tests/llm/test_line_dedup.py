@@ -1,11 +1,16 @@
 from collections import Counter
 
-import duckdb
 from pyspark.sql import functions as F
 
 from macroloom.llm import definitions, queries
 from macroloom.llm.line_dedup import remove_cross_site_lines, widespread_lines
-from tests.llm.corpus import documents, odd_rows, passes_extras_through, records
+from tests.llm.corpus import (
+    assert_matches_definition,
+    documents,
+    odd_rows,
+    passes_extras_through,
+    records,
+)
 
 
 def test_only_lines_on_enough_distinct_sites_go(spark):
@@ -41,9 +46,5 @@ def test_no_documents(spark):
 
 
 def test_query_matches_its_definition(spark, sample_dir):
-    tables = duckdb.connect()
-    tables.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-    expected = tables.sql(definitions.CROSS_SITE_LINES).fetchall()
-    assert sum(row[3] for row in expected) > 0
-    found = queries.cross_site_lines(spark, sample_dir).collect()
-    assert sorted(map(tuple, found)) == sorted(expected)
+    found = queries.cross_site_lines(spark, sample_dir)
+    assert_matches_definition(found, definitions.CROSS_SITE_LINES, sample_dir)
