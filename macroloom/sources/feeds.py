@@ -151,12 +151,8 @@ def _settling_replies(
 
     Bodies are judged where they are read, so only a few numbers per reply are shuffled.
     """
-    judged = payloads.with_document(replies).select(
-        *request,
-        "attempt",
-        "response_id",
-        F.col("document").isNotNull().alias("is_json"),
-        payloads.element_count(path).alias("n_elements"),
+    judged = payloads.with_elements(replies, path, ["unused"]).select(
+        *request, "attempt", "response_id", "is_json", F.array_size("elements").alias("n_elements")
     )
     in_order = Window.partitionBy(*request).orderBy("attempt", "response_id")
     # Spark applies this limit in each task as well, before the shuffle.

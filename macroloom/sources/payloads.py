@@ -4,6 +4,9 @@ Decoding never fails a job. A field that cannot be read becomes null and its row
 `fault`; whether that rejects a batch is for the contracts to say.
 """
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,82 +36,113 @@ CANONICAL_INDICATOR = "CPI"
 CANONICAL_SMOOTHING = "N"
 CANONICAL_BASE = 0
 
-_END_OF_BODY = "macroloom: end of body"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+
 
+def with_elements(responses: DataFrame, path: str, fields: Sequence[str]) -> DataFrame:
+    """Replace `body` by `is_json` and the array of `elements` at `path`, with `fields` as text.
 
-def with_document(responses: DataFrame) -> DataFrame:
-    """Replace `body` by the parsed `document`: null unless the status is 2xx and the JSON valid."""
+    A body counts only with a status of 2xx, and `elements` is null if it has no such array.
+    """
+    element_type = f"struct<{', '.join(f'{name}: string' for name in fields)}>"
+    body = F.when(F.col("http_status").between(200, 299), F.col("body"))
     # Spark stops reading after the first JSON value. Parsing the body as the first element of
-    # a pair shows whether anything else followed it.
-    pair = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_OF_BODY}"]')))
-    complete = F.try_variant_get("pair", "$[1]", "string") == _END_OF_BODY
+    # a pair, with a second that no body can know, shows whether anything else followed it.
+    end = f"end_{uuid.uuid4().hex}"
+    pair = F.concat(F.lit("["), body, F.lit(f',"{end}"]'))
+    complete = F.try_variant_get("pair", "$[1]", "string") == end
+    elements = F.try_variant_get("pair", f"$[0]{path[1:]}", f"array<{element_type}>")
+    reread_elements = _elements_of("reread", path, element_type)
+    results = {
+        "is_json": F.coalesce(complete, F.col("reread").isNotNull()),
+        "elements": F.when(complete, elements).otherwise(reread_elements),
+    }
+    # Whether that parser accepts a field that an object repeats is a session setting. What it
+    # refuses is read again by a slower one, for which the last value counts.
     return (
-        responses.withColumn("pair", F.when(F.col("http_status").between(200, 299), pair))
-        .withColumn("document", F.when(complete, F.try_variant_get("pair", "$[0]", "variant")))
-        .drop("body", "pair")
+        responses.withColumn("pair", F.try_parse_json(pair))
+        .withColumn("reread", F.when(F.col("pair").isNull(), _first_of_pair(pair, end)))
+        .withColumns(results)
+        .drop("body", "pair", "reread")
     )
 
 
-def element_count(path: str) -> Column:
-    """Length of the array at `path` of the `document`, or null if there is no array."""
-    return F.array_size(F.try_variant_get("document", path, "array<boolean>"))
-
-
-def decode_series(responses: DataFrame) -> DataFrame:
-    """One row per point of each distinct response, numbered by `point_no`.
+def decode_series(responses: DataFrame, distinct: bool = True) -> DataFrame:
+    """One row per point of each `distinct` response, numbered by `point_no`.
 
     A response without points keeps one row with a null `point_no`, and its `content` tells
     whether it was `empty` or `unusable`.
     """
-    text = F.col("valor")
+
+    def typed(point: Column, position: Column) -> Column:
+        return F.struct(
+            (position + 1).alias("point_no"),
+            parse_day_first_date(point.data).alias("obs_date"),
+            parse_value(point.valor).alias("value"),
+            (point.valor != "").alias("has_value"),
+        )
+
     fault = F.when(F.col("obs_date").isNull(), "bad_date").when(
-        (text != "") & F.col("value").isNull(), "bad_value"
-    )
-    return (
-        _elements(responses, POINTS_PATH, POINT_FIELDS, "point_no")
-        .withColumns({"obs_date": parse_day_first_date(F.col("data")), "value": parse_value(text)})
-        .withColumn("fault", F.when(F.col("point_no").isNotNull(), fault))
-        .drop(*POINT_FIELDS)
+        F.col("has_value") & F.col("value").isNull(), "bad_value"
     )
+    parsed = with_elements(responses, POINTS_PATH, POINT_FIELDS)
+    points = _one_row_each(parsed, F.transform("elements", typed), distinct)
+    return points.withColumn("fault", F.when(F.col("content") == "data", fault)).drop("has_value")
 
 
-def decode_forecasts(pages: DataFrame) -> DataFrame:
-    """One row per canonical entry of each distinct page, numbered by `entry_no`.
+def decode_forecasts(pages: DataFrame, distinct: bool = True) -> DataFrame:
+    """One row per canonical entry of each `distinct` page, numbered by `entry_no`.
 
     A page without entries keeps one row with a null `entry_no`, as in `decode_series`.
     """
-    entries = survey_entries(pages).where(F.col("entry_no").isNull() | is_canonical())
-    typed = {
-        "indicator": F.lit("cpi"),
-        "horizon": F.lit("12m"),
-        "survey_date": parse_iso_date(F.col("Data")),
-        "median": parse_value(F.col("Mediana")),
-        "mean": parse_value(F.col("Media")),
-        "respondents": parse_whole_number(F.col("numeroRespondentes")),
-    }
+
+    def typed(entry: Column, position: Column) -> Column:
+        figures = F.struct(
+            (position + 1).alias("entry_no"),
+            parse_iso_date(entry.Data).alias("survey_date"),
+            parse_value(entry.Mediana).alias("median"),
+            parse_value(entry.Media).alias("mean"),
+            parse_whole_number(entry.numeroRespondentes).alias("respondents"),
+            entry.Media.isNotNull().alias("has_mean"),
+        )
+        return F.when(is_canonical(entry), figures)
+
     fault = (
         F.when(F.col("survey_date").isNull(), "bad_date")
         .when(F.col("median").isNull(), "bad_median")
-        .when(F.col("Media").isNotNull() & F.col("mean").isNull(), "bad_mean")
-    )
-    return (
-        entries.withColumns(typed)
-        .withColumn("fault", F.when(F.col("entry_no").isNotNull(), fault))
-        .drop(*ENTRY_FIELDS)
+        .when(F.col("has_mean") & F.col("mean").isNull(), "bad_mean")
     )
+    added = {
+        "indicator": F.lit("cpi"),
+        "horizon": F.lit("12m"),
+        "fault": F.when(F.col("content") == "data", fault),
+    }
+    parsed = with_elements(pages, ENTRIES_PATH, ENTRY_FIELDS)
+    entries = _one_row_each(parsed, F.array_compact(F.transform("elements", typed)), distinct)
+    wanted = entries.where(F.col("entry_no").isNotNull() | (F.col("content") != "data"))
+    return wanted.withColumns(added).drop("has_mean")
 
 
-def survey_entries(pages: DataFrame) -> DataFrame:
-    """All entries of each distinct page, with the feed's own fields as text."""
-    return _elements(pages, ENTRIES_PATH, ENTRY_FIELDS, "entry_no")
+def entry_counts(pages: DataFrame) -> DataFrame:
+    """Each distinct page that has entries, with its `n_entries` and `n_canonical`."""
+    counts = F.struct(
+        F.array_size("elements").alias("n_entries"),
+        F.array_size(F.filter("elements", is_canonical)).alias("n_canonical"),
+    )
+    parsed = with_elements(pages, ENTRIES_PATH, ENTRY_FIELDS)
+    return data_rows(_one_row_each(parsed, F.array(counts), distinct=True))
 
 
-def is_canonical() -> Column:
+def is_canonical(entry: Column) -> Column:
     """Whether a survey entry is of the canonical kind. The feed has several kinds per date."""
     return (
-        (F.col("Indicador") == CANONICAL_INDICATOR)
-        & (F.col("Suavizada") == CANONICAL_SMOOTHING)
-        & (parse_whole_number(F.col("baseCalculo")) == CANONICAL_BASE)
+        (entry.Indicador == CANONICAL_INDICATOR)
+        & (entry.Suavizada == CANONICAL_SMOOTHING)
+        & (parse_whole_number(entry.baseCalculo) == CANONICAL_BASE)
     )
 
 
@@ -122,21 +156,33 @@ def responses_without_data(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("content") != "data").select("response_id", "http_status", "content")
 
 
-def _elements(responses: DataFrame, path: str, fields: tuple[str, ...], number: str) -> DataFrame:
-    element_type = ", ".join(f"{name}: string" for name in fields)
-    elements = F.try_variant_get("document", path, f"array<struct<{element_type}>>")
-    kept = [name for name in responses.columns if name != "body"]
-    exploded = (
-        with_document(responses.dropDuplicates(["response_id"]))
-        .withColumn("elements", elements)
-        .withColumn("usable", F.col("elements").isNotNull())
-        .select(*kept, "usable", F.posexplode_outer("elements").alias("position", "element"))
-    )
-    content = (
-        F.when(F.col("position").isNotNull(), "data")
-        .when(F.col("usable"), "empty")
-        .otherwise("unusable")
-    )
-    return exploded.select(
-        *kept, content.alias("content"), (F.col("position") + 1).alias(number), "element.*"
-    )
+def _first_of_pair(pair: Column, end: str) -> Column:
+    """The JSON text of the pair's first element, if all is valid and the second is `end`."""
+    named = F.concat(F.lit(f'{{"{end}":'), pair, F.lit("}"))
+    parsed = F.from_json(named, f"{end} array<string>, corrupt string", _STRICT_JSON)
+
+    def first_if_sound(document: Column) -> Column:
+        is_sound = document.corrupt.isNull() & (F.get(document[end], 1) == end)
+        return F.when(is_sound, F.get(document[end], 0))
+
+    # Spark would otherwise parse once per field, and find no fault in the fields that it skips.
+    return F.transform(F.array(parsed), first_if_sound)[0]
+
+
+def _elements_of(text: str, path: str, element_type: str) -> Column:
+    field = path.removeprefix("$").removeprefix(".")
+    if field:
+        listed = F.from_json(text, f"{field} array<string>")[field]
+    else:
+        listed = F.from_json(text, "array<string>")
+    return F.transform(listed, lambda element: F.from_json(element, element_type))
+
+
+def _one_row_each(parsed: DataFrame, typed: Column, distinct: bool) -> DataFrame:
+    """Unnest the `typed` form of the elements. Only that form is shuffled to remove repeats."""
+    kept = parsed.drop("is_json", "elements").columns
+    compact = parsed.select(*kept, F.array_size("elements").alias("n"), typed.alias("typed"))
+    if distinct:
+        compact = compact.dropDuplicates(["response_id"])
+    content = F.when(F.col("n") > 0, "data").when(F.col("n") == 0, "empty").otherwise("unusable")
+    return compact.select(*kept, content.alias("content"), F.inline_outer("typed"))

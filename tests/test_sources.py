@@ -1,6 +1,6 @@
 """Reading tables and CSV descriptions, decoding replies, and fetching through transports.
 
-All replies here, sound or broken, are made up for the tests.
+No reply here, sound or broken, comes from a real service.
 """
 
 import json
@@ -25,6 +25,7 @@ from tests.support import (
     hours,
     rows,
     series_body,
+    settings,
     survey_body,
     survey_entry,
 )
@@ -143,6 +144,36 @@ def test_failed_replies_never_look_like_empty_ones(spark):
     assert payloads.data_rows(decoded).isEmpty()
 
 
+@pytest.mark.parametrize("variant_allows_repeats", ["false", "true"])
+def test_validity_of_json_does_not_depend_on_the_session(spark, store, variant_allows_repeats):
+    point = '{"data": "01/07/2025", "valor": "9", "valor": 1.5, "note": "a", "note": "b"}'
+    entry = json.dumps(survey_entry("2025-07-01"))[:-1] + ', "note": 1, "note": 2}'
+    imitations = [',"macroloom: end of body"] <html>', "]}", ", 1", " x", '], "pair": [[]']
+
+    def bodies(valid):
+        broken = [valid[:-1], valid.replace('"note"', "'note'"), valid.replace(", 7]", ", NaN]")]
+        return [valid, *broken, *(valid + end for end in imitations)]
+
+    replies = frame(spark, "series_payloads", [{"body": x} for x in bodies(f"[{point}, 7]")])
+    surveys = enumerate(bodies(f'{{"value": [{entry}, 7]}}'))
+    pages = frame(spark, "forecast_pages", [{"economy_id": n, "body": x} for n, x in surveys])
+    fetches = pages.withColumn("start_date", F.lit(RUN_DATE))
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": variant_allows_repeats}):
+        points = payloads.data_rows(payloads.decode_series(replies))
+        assert rows(points, "response_id", "point_no", "value", "fault") == [
+            (1, 1, Decimal("1.5"), None),
+            (1, 2, None, "bad_date"),
+        ]
+        entries = payloads.data_rows(payloads.decode_forecasts(pages))
+        assert rows(entries, "response_id", "median") == [(1, Decimal("4.5"))]
+        transport = feeds.recorded(replies, ["request_id"])
+        outcomes = feeds.fetch_series(replies, transport, store.landing("series_payloads"))
+        assert column_by(outcomes, "request_id", "outcome") == ["ok"] + ["failed"] * 8
+        transport, landing = feeds.recorded(pages, feeds.FETCH), store.landing("forecast_pages")
+        outcomes = feeds.fetch_forecasts(fetches, transport, landing)
+        assert column_by(outcomes, "economy_id", "n_entries") == [2] + [0] * 8
+
+
 def test_only_the_canonical_one_of_four_entries_per_date_is_kept(spark):
     entries = [
         survey_entry("2025-07-01", Suavizada=smoothed, baseCalculo=base)
