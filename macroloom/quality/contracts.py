@@ -2,11 +2,14 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from macroloom.schemas import require_columns
+from macroloom.schemas import DATE, LONG, TEXT, VALUE, require_columns, schema_of
 
 
 class ContractError(ValueError):
@@ -19,9 +22,13 @@ class ContractError(ValueError):
 
 @dataclass(frozen=True)
 class Contract:
-    """Required columns, and for each rule the SQL condition under which a row breaks it."""
+    """Required columns, and for each rule the SQL condition under which a row breaks it.
 
-    columns: tuple[str, ...]
+    A column that comes with another type is coerced. A value for which that fails breaks the
+    rule `<column>_unreadable`, and no other rule of its column.
+    """
+
+    schema: StructType
     rules: Mapping[str, str]
 
     def broken_rules(self, *other_findings: Column) -> Column:
@@ -33,25 +40,56 @@ class Contract:
         return F.expr(" or ".join(f"({condition}) is true" for condition in self.rules.values()))
 
     def violations(self, rows: DataFrame) -> DataFrame:
-        """Each row once per `rule` that it breaks."""
-        require_columns(rows.schema, self.columns)
-        return rows.where(self.is_broken()).withColumn("rule", F.explode(self.broken_rules()))
+        """Each row, as it came, once per `rule` that it breaks."""
+        failures = self._failures(rows)
+        unreadable = [F.when(failed, f"{name}_unreadable") for name, failed in failures.items()]
+        explained = [F.when(failed, f"{name}_null") for name, failed in failures.items()]
+        noted = rows.select(
+            *self.schema.names,
+            F.struct("*").alias("given"),
+            F.array_compact(F.array(*unreadable).cast("array<string>")).alias("unreadable"),
+            F.array(*explained).cast("array<string>").alias("explained"),
+        )
+        broken = F.concat("unreadable", F.array_except(self.broken_rules(), "explained"))
+        faulty = noted.withColumns(self._casts(rows)).where(
+            self.is_broken() | (F.size("unreadable") > 0)
+        )
+        return faulty.select("given.*", F.explode(broken).alias("rule"))
+
+    def judged(self, rows: DataFrame) -> DataFrame:
+        """The coerced rows, and whether each `is_valid`."""
+        readable = ~reduce(or_, self._failures(rows).values(), F.lit(False))
+        coerced = rows.withColumns({**self._casts(rows), "is_valid": readable})
+        return coerced.withColumn("is_valid", F.col("is_valid") & ~self.is_broken())
 
     def valid_rows(self, rows: DataFrame) -> DataFrame:
-        require_columns(rows.schema, self.columns)
-        return rows.where(~self.is_broken())
+        """The coerced rows that break no rule."""
+        return self.judged(rows).where("is_valid").drop("is_valid")
 
     def enforce(self, rows: DataFrame) -> DataFrame:
-        """Return `rows` if all are valid; otherwise raise a `ContractError` that reports all."""
+        """Return the coerced rows if all are valid, or raise a `ContractError` that reports all."""
         violations = self.violations(rows)
         counts = sorted(violations.groupBy("rule").count().collect())
         if counts:
             raise ContractError(", ".join(f"{rule}: {n}" for rule, n in counts), violations)
-        return rows
+        casts = self._casts(rows)
+        return rows.withColumns(casts) if casts else rows
+
+    def _casts(self, rows: DataFrame) -> dict[str, Column]:
+        require_columns(rows.schema, self.schema.names)
+        return {
+            wanted.name: F.col(wanted.name).try_cast(wanted.dataType)
+            for wanted in self.schema
+            if rows.schema[wanted.name].dataType != wanted.dataType
+        }
+
+    def _failures(self, rows: DataFrame) -> dict[str, Column]:
+        casts = self._casts(rows).items()
+        return {name: F.col(name).isNotNull() & coerced.isNull() for name, coerced in casts}
 
 
 SERIES_CONTRACT = Contract(
-    columns=("series_id", "indicator", "obs_date", "value"),
+    schema=schema_of(series_id=LONG, indicator=TEXT, obs_date=DATE, value=VALUE),
     rules={
         "series_id_null": "series_id is null",
         "series_id_not_positive": "series_id <= 0",
@@ -62,7 +100,7 @@ SERIES_CONTRACT = Contract(
 )
 
 FORECAST_CONTRACT = Contract(
-    columns=("indicator", "horizon", "survey_date", "median", "mean"),
+    schema=schema_of(indicator=TEXT, horizon=TEXT, survey_date=DATE, median=VALUE, mean=VALUE),
     rules={
         "indicator_null": "indicator is null",
         "indicator_too_long": "length(indicator) > 50",
