@@ -1,5 +1,7 @@
 """Figures for dashboards, taken from the aligned monthly indicators."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,3 +59,16 @@ def recent_forecast_errors(pairs: DataFrame, horizons: int = 12) -> DataFrame:
     return most_recent(closed_horizons(pairs), horizons).select(
         *ECONOMY, "period", "recency", "forecast", "actual", "error", "error_pct"
     )
+
+
+def mart_overview(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """Each panel month's headline figures, with the dollar's trend and the year's survey error."""
+    month = [*ECONOMY, "period"]
+    figures = ["cpi", "cpi_12m", "policy_rate", "fx_usd", "fx_usd_yoy"]
+    return (
+        marts["macro_panel"]
+        .withColumn("year", F.year("period"))
+        .join(marts["moving_averages"], month, "left")
+        .join(marts["forecast_accuracy"], [*ECONOMY, "year"], "left")
+        .select(*month, *figures, "fx_usd_ma3", "mae", "n_periods")
+    )

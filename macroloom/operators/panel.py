@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.domain import ECONOMY, HISTORY_YEARS
@@ -43,9 +43,16 @@ PANEL_CHANGES = {
 TREND_PLACES = {"policy_rate": 2, "cpi": 2, "fx_usd": 4}
 
 
-def retain(monthly: DataFrame, run_date: date, years: int = HISTORY_YEARS) -> DataFrame:
-    """Keep the months that begin on or after the day `years` before the run date."""
-    return monthly.where(F.col("period") >= F.add_months(F.lit(run_date), -12 * years))
+def retain(
+    rows: DataFrame, run_date: date | Column, years: int = HISTORY_YEARS, day: str = "period"
+) -> DataFrame:
+    """Keep the months that begin on or after the day `years` before the run date.
+
+    Where no earlier history is needed, apply it to raw points by their `day`, so that the scan
+    skips the others.
+    """
+    cutoff = F.add_months(F.lit(run_date), -12 * years)
+    return rows.where(F.col(day) >= F.last_day(cutoff - 1) + 1)
 
 
 def with_derived_rates(monthly: DataFrame, keys: Sequence[str] = ECONOMY) -> DataFrame:
@@ -62,7 +69,7 @@ def with_derived_rates(monthly: DataFrame, keys: Sequence[str] = ECONOMY) -> Dat
 
 
 def align_indicators(
-    monthly: DataFrame, run_date: date, keys: Sequence[str] = ECONOMY
+    monthly: DataFrame, run_date: date | Column, keys: Sequence[str] = ECONOMY
 ) -> DataFrame:
     """Turn the result of `pivot_indicators` into the table that all marts read.
 

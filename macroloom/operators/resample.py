@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.domain import ECONOMY, LEVEL_INDICATORS, MEAN_INDICATORS
+from macroloom.domain import ECONOMY, LEVEL_INDICATORS, MEAN_INDICATORS, SERIES_GROUPS
 from macroloom.functions.aggregates import exact_mean, latest_value, rounded_mean, value_of
 from macroloom.functions.dates import month_number, month_start
 from macroloom.functions.windows import by_period
@@ -19,6 +19,7 @@ PANEL_RULES: Mapping[str, Rule] = {
     **dict.fromkeys(LEVEL_INDICATORS, latest_value),
 }
 ECONOMY_INDICATOR = (*ECONOMY, "indicator")
+HAS_GROUP = {group: f"has_{group}" for group in SERIES_GROUPS}
 
 
 def resample_monthly(
@@ -61,6 +62,19 @@ def pivot_indicators(
     return months.agg(*indicator_columns(rules))
 
 
+def month_summaries(observations: DataFrame) -> DataFrame:
+    """`pivot_indicators` for every month with a raw row, with `n_values` and the groups present.
+
+    The observed months are those whose `n_values` is not 0.
+    """
+    months = observations.groupBy(*ECONOMY, month_start("obs_date").alias("period"))
+    return months.agg(
+        F.count("value").alias("n_values"),
+        *[F.bool_or(F.col("series_group") == group).alias(HAS_GROUP[group]) for group in HAS_GROUP],
+        *indicator_columns(),
+    )
+
+
 def pivot_means(observations: DataFrame, *indicators: str) -> DataFrame:
     """Wide form of unrounded means, for the months in which one of `indicators` has a value."""
     staged = stage_indicators(observations, *indicators)

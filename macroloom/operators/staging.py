@@ -1,6 +1,6 @@
 """Staging: the raw rows that later layers may use, without their load bookkeeping."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +11,18 @@ from macroloom.domain import require_group
 IS_STAGED_POINT = "value is not null"
 IS_STAGED_SURVEY = "indicator = 'cpi' and horizon = '12m' and median is not null"
 
-_BOOKKEEPING = ("obs_id", "forecast_id", "ingested_at", "run_id")
+_BOOKKEEPING = ("obs_id", "forecast_id", "ingested_at", "run_id", "group", "year")
+
+
+def in_group(group: str, columns: Sequence[str]) -> str:
+    """The SQL condition for a group's rows. It names the group's folder too, if there is one."""
+    names = ["series_group", "`group`"] if "group" in columns else ["series_group"]
+    return " and ".join(f"{name} = '{require_group(group)}'" for name in names)
 
 
 def select_group(frame: DataFrame, group: str | None) -> DataFrame:
     """The rows of one series group, or all rows for `None`. An unknown group is an error."""
-    return frame if group is None else frame.where(F.col("series_group") == require_group(group))
+    return frame if group is None else frame.where(in_group(group, frame.columns))
 
 
 def stage_series(observations: DataFrame, group: str | None = None) -> DataFrame:

@@ -2,16 +2,22 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.domain import FORECAST_SOURCE, SERIES_GROUPS
+from macroloom.operators.joins import stored_lookup_join
+from macroloom.operators.staging import union_all
 from macroloom.plans.ingestion import Run, ingest_forecasts, ingest_series
-from macroloom.plans.marts import write_marts
+from macroloom.plans.marts import refresh_marts
 from macroloom.quality.coverage import coverage_gate, per_source, series_source
 from macroloom.session import run_together
 from macroloom.sinks.store import Store
+from macroloom.sources.feeds import FETCH
+from macroloom.storage import Location, materialize
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +58,41 @@ def published_economies(store: Store, run: Run) -> DataFrame:
 
 
 def feeds_to_marts(responses: DataFrame, pages: DataFrame, store: Store, run: Run) -> DataFrame:
-    """Do the daily run, rebuild the marts for the economies it published, and return the panel."""
+    """Do the daily run, refresh the marts of the economies it published, and return their panel.
+
+    A blocked economy keeps the rows that earlier runs gave it.
+    """
     daily_run(responses, pages, store, run)
-    observations, forecasts = store.series.read(), store.forecasts.read()
-    write_marts(observations, forecasts, store, run.run_date, published_economies(store, run))
-    return store.panel.read()
+    published = published_economies(store, run)
+    refresh_marts(store, published.withColumn("published_on", F.lit(run.run_date)))
+    return store.panel.read().join(published, "economy_id", "left_semi")
+
+
+def catch_up(responses: DataFrame, pages: DataFrame, store: Store, run: Run) -> DataFrame:
+    """Work through the replies of many days as if each day's run had taken place.
+
+    Economies do not depend on each other, so turn n takes the nth run date of all of them at
+    once. Each turn sees the marks that the one before left, and refreshes the marts as of its own
+    dates. A restart skips the finished turns; it needs the same replies and the same `run`.
+
+    Returns the day on which each economy was last `published_on`.
+    """
+    days = responses.select(*FETCH).union(pages.select(*FETCH)).distinct()
+    in_order = Window.partitionBy("economy_id").orderBy("run_date")
+    days = materialize(days.withColumn("turn", F.row_number().over(in_order)), "turns")
+    (n_turns,) = days.agg(F.coalesce(F.max("turn"), F.lit(0))).first()
+
+    publications = [days.limit(0)]
+    for turn in range(1, n_turns + 1):
+        step = replace(run, label=f"{run.label}-turn-{turn}".lstrip("-"))
+        due = days.where(F.col("turn") == turn).select(*FETCH)
+        finished = Location(store.spark, store.path(f"finished/{step.id}"))
+        if not finished.exists():
+            of_turn = partial(stored_lookup_join, lookup=due, on=FETCH, how="left_semi")
+            daily_run(of_turn(responses), of_turn(pages), store, step)
+        publications.append(due.join(published_economies(store, step), "economy_id", "left_semi"))
+        if not finished.exists():
+            refresh_marts(store, publications[-1].withColumnRenamed("run_date", "published_on"))
+            finished.make_empty_file()
+    by_economy = union_all(publications).groupBy("economy_id")
+    return by_economy.agg(F.max("run_date").alias("published_on"))

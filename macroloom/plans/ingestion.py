@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from macroloom.domain import ECONOMY, history_start
 from macroloom.operators.dedupe import first_per_key
 from macroloom.operators.incremental import GROUP_GRAIN, high_water_marks
-from macroloom.operators.joins import broadcast_if_few, lookup_join
+from macroloom.operators.joins import lookup_join, stored_lookup_join
 from macroloom.operators.staging import select_group, union_all
+from macroloom.plans.summaries import forecast_marks, series_marks
 from macroloom.quality.batches import (
     SERIES_BATCH,
     entries_read,
@@ -87,18 +88,16 @@ def ingest_series(
     grain = (*GROUP_GRAIN, "series_id") if per_series else GROUP_GRAIN
     responses = select_group(responses, group).drop("window_start", "window_end", "attempt")
     log.info("run %s: validating series responses of %s", run.id, group or "all groups")
-    stored = store.series.read(None if group is None else F.col("group") == group)
     decoded, marks = run_together(
         store.spark,
         lambda: materialize(decode_series(responses), "points"),
-        lambda: _marks_before(run, stored, grain, "obs_date"),
+        lambda: _marks_before(run, select_group(series_marks(store), group), grain, "obs_date"),
     )
     report = f"reports/series_violations/run={run.id}/groups={group or 'all'}"
     violations = store.save(report, series_violations(decoded))
     in_range = data_rows(decoded).where(F.col("obs_date") <= F.col("run_date"))
     sent = _from_mark(_accepted(in_range, violations, SERIES_BATCH), marks, "obs_date", run)
-    insert_first(store.series, sent, POINT_ORDER, F.lit(run.load_time), run.id)
-    inserted = select_group(inserted_by(store.series, run.id), group)
+    inserted = insert_first(store.series, sent, POINT_ORDER, F.lit(run.load_time), run.id)
     summary = _summary(GROUP_GRAIN, "obs_date", decoded, violations, sent, inserted, marks)
     return Load(inserted, violations, summary)
 
@@ -114,14 +113,13 @@ def ingest_forecasts(pages: DataFrame, store: Store, run: Run) -> Load:
         store.spark,
         lambda: materialize(decode_forecasts(pages), "entries"),
         lambda: materialize(settle_pages(pages), "pages"),
-        lambda: _marks_before(run, store.forecasts.read(), ECONOMY, "survey_date"),
+        lambda: _marks_before(run, forecast_marks(store), ECONOMY, "survey_date"),
     )
     entries = entries_read(decoded, settled)
     report = f"reports/forecast_violations/run={run.id}"
     violations = store.save(report, forecast_violations(entries, settled))
     sent = _from_mark(_accepted(entries, violations, FETCH), marks, "survey_date", run)
-    insert_first(store.forecasts, sent, ENTRY_ORDER, F.lit(run.load_time), run.id)
-    inserted = inserted_by(store.forecasts, run.id)
+    inserted = insert_first(store.forecasts, sent, ENTRY_ORDER, F.lit(run.load_time), run.id)
     summary = _summary(ECONOMY, "survey_date", settled, violations, sent, inserted, marks)
     return Load(inserted, violations, summary)
 
@@ -135,12 +133,16 @@ def save_decoded(decoded: DataFrame, store: Store, feed: str) -> DataFrame:
 
 def insert_first(
     table: Table, rows: DataFrame, order: Sequence[str], load_time: Column, run_id: str
-) -> None:
-    """For each key that is not stored yet, insert the row that comes first by `order`."""
+) -> DataFrame:
+    """For each key that is not stored yet, insert the row that comes first by `order`.
+
+    Returns the run's rows, read back from the partitions and months that `rows` reach.
+    """
     log.info("run %s: inserting new keys into %s", run_id, table.path)
     needed = [name for name in rows.columns if name in (*table.schema.names, *order)]
     winners = first_per_key(rows.select(*needed), table.key, order)
-    table.insert_new(winners.withColumns({"ingested_at": load_time, "run_id": F.lit(run_id)}))
+    stamped = winners.withColumns({"ingested_at": load_time, "run_id": F.lit(run_id)})
+    return table.read(table.insert_new(stamped) & (F.col("run_id") == run_id)).drop("run_id")
 
 
 def inserted_by(table: Table, run_id: str) -> DataFrame:
@@ -148,6 +150,14 @@ def inserted_by(table: Table, run_id: str) -> DataFrame:
     return table.read(F.col("run_id") == run_id).drop("run_id")
 
 
+def with_backfilled(inserted: DataFrame, store: Store, run: Run) -> DataFrame:
+    """Add whether each of a run's points lies before the mark that its group had."""
+    marks = _marks_before(run, series_marks(store), GROUP_GRAIN, "obs_date")
+    backfilled = F.col("obs_date") < F.coalesce("mark", F.lit(history_start(run.run_date)))
+    marked = stored_lookup_join(inserted, marks, GROUP_GRAIN, "left")
+    return marked.select(*inserted.columns, backfilled.alias("backfilled"))
+
+
 def series_coverage(catalog: DataFrame, stored: DataFrame) -> DataFrame:
     """What the raw table holds for each catalogued series, with zeros for those that have none."""
     held = stored.groupBy("series_group", "series_id").agg(
@@ -163,6 +173,7 @@ def series_coverage(catalog: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _marks_before(run: Run, stored: DataFrame, grain: Sequence[str], day: str) -> DataFrame:
+    """The `mark` per grain, without what `run` itself has stored."""
     earlier = stored.where(~F.col("run_id").eqNullSafe(run.id))
     return materialize(high_water_marks(earlier, grain, day), "marks")
 
@@ -173,7 +184,7 @@ def _accepted(rows: DataFrame, violations: DataFrame, batch: Sequence[str]) -> D
 
 def _from_mark(rows: DataFrame, marks: DataFrame, day: str, run: Run) -> DataFrame:
     start = F.coalesce("mark", F.lit(history_start(run.run_date)))
-    marked = rows.join(broadcast_if_few(marks), marks.drop("mark").columns, "left")
+    marked = stored_lookup_join(rows, marks, marks.drop("mark").columns, "left")
     return marked.where(F.col(day) >= start)
 
 

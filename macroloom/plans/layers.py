@@ -16,6 +16,7 @@ from macroloom.operators.resample import pivot_indicators
 from macroloom.operators.staging import (
     IS_STAGED_POINT,
     IS_STAGED_SURVEY,
+    in_group,
     select_group,
     stage_forecasts,
     stage_series,
@@ -163,7 +164,7 @@ def build_layers(
     By default failed checks are only recorded. With `stop_on_failure`, whatever is derived from
     a failing relation is not published, and its last good version stays in place.
     """
-    relations = derive_relations(series.read(), forecasts.read(), lines, run_date)
+    relations = derive_relations(series.read_with_folders(), forecasts.read(), lines, run_date)
     check = partial(quality_report, relations, store)
     publish = partial(publish_layers, series, forecasts, relations, store, namespace)
     if not stop_on_failure:
@@ -196,14 +197,15 @@ def publish_layers(
     def publish(layer: str, name: str) -> DataFrame:
         relation = f"{layer}.{name}"
         if name in STAGED_GROUPS:
-            staged = f"series_group = '{STAGED_GROUPS[name]}' and {IS_STAGED_POINT}"
+            of_group = in_group(STAGED_GROUPS[name], series.schema_with_partitions.names)
+            staged = f"{of_group} and {IS_STAGED_POINT}"
             return catalog.view(relation, "raw.series", relations["stg_series"].columns, staged)
         rows = relations[name]
         if layer == "staging":
             return catalog.view(relation, "raw.forecasts", rows.columns, IS_STAGED_SURVEY)
         if layer == "intermediate":
             return catalog.saved_view(relation, rows)
-        mart = store.panel if name == "macro_panel" else store.table(f"marts/{name}", rows.schema)
+        mart = store.mart(name, rows.schema)
         mart.replace(rows)
         return catalog.table(relation, mart)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.operators.dedupe import last_per_key
-from macroloom.plans.ingestion import insert_first, inserted_by
+from macroloom.plans.ingestion import insert_first
 from macroloom.quality.contracts import SERIES_CONTRACT
 from macroloom.schemas import ARRIVAL_ORDER, SERIES_KEY
 from macroloom.sinks.store import Store
@@ -22,10 +22,10 @@ def insert_records(records: DataFrame, store: Store, run_id: str) -> DataFrame:
     Returns the written report: the records `sent`, `inserted` and `invalid`.
     """
     valid = SERIES_CONTRACT.valid_rows(records)
-    insert_first(store.series, valid, ARRIVAL_ORDER, F.col("received_at"), run_id)
-    fate = F.when(SERIES_CONTRACT.is_broken(), "invalid").otherwise("sent").alias("fate")
-    received = records.select("record_id", fate).distinct().select("fate")
-    fates = received.union(inserted_by(store.series, run_id).select(F.lit("inserted")))
+    inserted = insert_first(store.series, valid, ARRIVAL_ORDER, F.col("received_at"), run_id)
+    fate = F.when(F.col("is_valid"), "sent").otherwise("invalid").alias("fate")
+    received = SERIES_CONTRACT.judged(records).select("record_id", fate).distinct().select("fate")
+    fates = received.union(inserted.select(F.lit("inserted")))
     counts = [
         F.count_if(F.col("fate") == name).alias(name) for name in ("sent", "inserted", "invalid")
     ]

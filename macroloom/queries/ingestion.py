@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroloom.analytics.dashboards import mart_overview
 from macroloom.domain import history_start
 from macroloom.operators import incremental
 from macroloom.operators.dedupe import first_per_key
@@ -12,6 +13,7 @@ from macroloom.operators.staging import select_group
 from macroloom.plans import daily, ingestion, records
 from macroloom.plans.ingestion import Run
 from macroloom.plans.layers import seed_dimension
+from macroloom.plans.marts import stored_marts
 from macroloom.quality.contracts import SERIES_CONTRACT
 from macroloom.quality.profiles import yearly_totals
 from macroloom.queries import RUN_DATE
@@ -117,14 +119,8 @@ def forecast_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_canonical_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per economy, how many landed survey entries there are and how many are canonical."""
     pages = load(spark, data_dir, "forecast_pages")
-    return (
-        payloads.data_rows(payloads.survey_entries(pages))
-        .groupBy("economy_id")
-        .agg(
-            F.count("*").alias("n_entries"),
-            F.count_if(payloads.is_canonical()).alias("n_canonical"),
-        )
-    )
+    totals = [F.sum(name).alias(name) for name in ("n_entries", "n_canonical")]
+    return payloads.entry_counts(pages).groupBy("economy_id").agg(*totals)
 
 
 def load_conform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +139,16 @@ def ingest_series(
     return ingestion.ingest_series(responses, store, Run(run_date), group).inserted
 
 
+def ingest_series_per_series_mark(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, group: str | None = None
+) -> DataFrame:
+    """The points that are added when each series starts at its own mark, and which only so."""
+    responses, run = select_group(load(spark, data_dir, "series_payloads"), group), Run(run_date)
+    store = Store.scratch(spark).start_from(load(spark, data_dir, "observations"))
+    inserted = ingestion.ingest_series(responses, store, run, group, per_series=True).inserted
+    return ingestion.with_backfilled(inserted, store, run)
+
+
 def ingest_forecasts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The surveys that the landed pages add to the stored forecasts."""
     store = Store.scratch(spark).start_from(forecasts=load(spark, data_dir, "forecasts"))
@@ -174,6 +180,17 @@ def feeds_to_marts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
     return daily.feeds_to_marts(*_feeds_and_store(spark, data_dir), Run(run_date))
 
 
+def daily_runs_in_sequence(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The marts' headline figures after each economy's daily runs have followed one another."""
+    responses, pages, store = _feeds_and_store(spark, data_dir)
+    published = daily.catch_up(responses, pages, store, Run(run_date))
+    overview = mart_overview(stored_marts(store)).drop("n_periods")
+    economy, period, *figures = overview.columns
+    return overview.join(published, economy).select(economy, period, "published_on", *figures)
+
+
 def series_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the decoded records are loaded and the first write wins."""
     store = Store.scratch(spark).start_from(load(spark, data_dir, "observations"))

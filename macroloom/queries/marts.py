@@ -1,17 +1,18 @@
 """Queries for the staging and intermediate layers, the marts and the dashboards."""
 
 import uuid
-from datetime import date
+from datetime import date, datetime, time, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.analytics import dashboards
 from macroloom.domain import SERIES_GROUPS
-from macroloom.functions.dates import utc_date
 from macroloom.operators import forecasts, incremental, panel, resample, staging
 from macroloom.plans import layers
 from macroloom.plans.marts import export_panel, refresh_panel, write_panel
+from macroloom.plans.summaries import series_months
+from macroloom.quality.drift import panel_drift
 from macroloom.queries import RUN_DATE
 from macroloom.sinks.store import Store
 from macroloom.sinks.table import Table
@@ -36,7 +37,7 @@ def stage_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four staged groups as one long table, with repeated points kept."""
     observations = load(spark, data_dir, "observations")
-    staged = staging.union_all(staging.stage_series(observations, group) for group in SERIES_GROUPS)
+    staged = staging.stage_series(observations).where(F.col("series_group").isin(*SERIES_GROUPS))
     return staged.select("economy_id", "obs_date", "indicator", "value")
 
 
@@ -77,7 +78,8 @@ def annualize_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_filter(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The monthly indicators of the ten years before the run date."""
-    return panel.retain(pivot_indicators(spark, data_dir), run_date)
+    points = panel.retain(load(spark, data_dir, "observations"), run_date, day="obs_date")
+    return resample.pivot_indicators(points)
 
 
 def aligned_indicators(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -93,7 +95,7 @@ def macro_panel(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -
 
 def moving_averages(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The trend mart, written and read back: trailing means over 3, 6 and 12 months."""
-    mart = panel.moving_averages(aligned_indicators(spark, data_dir, run_date))
+    mart = panel.moving_averages(retention_filter(spark, data_dir, run_date))
     return Store.scratch(spark).save("marts/moving_averages", mart)
 
 
@@ -143,8 +145,16 @@ def panel_incremental(
 ) -> DataFrame:
     """The stored panel after a full build on an earlier day and a refresh on the run date."""
     observations, store = load(spark, data_dir, "observations"), Store.scratch(spark)
-    refresh_panel(_loaded_before(observations, earlier_run), store, earlier_run)
-    return refresh_panel(observations, store, run_date)
+    seen = _loaded_before(observations, earlier_run)
+    refresh_panel(series_months(store, seen), store, earlier_run)
+    loaded = observations.where(_is_loaded_since(earlier_run))
+    return refresh_panel(series_months(store, observations, loaded), store, run_date)
+
+
+def panel_drift_audit(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The months and cells in which the refreshed panel differs from a rebuilt one."""
+    rebuilt = panel.macro_panel(aligned_indicators(spark, data_dir, run_date))
+    return panel_drift(panel_incremental(spark, data_dir, run_date), rebuilt)
 
 
 def materialize_layers(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -170,24 +180,24 @@ def ordered_output(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 
 def recent_panel(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Inflation, policy rate and dollar quote in each economy's latest 24 months."""
-    return dashboards.recent_panel(aligned_indicators(spark, data_dir, run_date))
+    return dashboards.recent_panel(retention_filter(spark, data_dir, run_date))
 
 
 def latest_values(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each indicator's current value and its monthly change."""
-    return dashboards.latest_values(aligned_indicators(spark, data_dir, run_date))
+    return dashboards.latest_values(retention_filter(spark, data_dir, run_date))
 
 
 def credit_comparison(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Household delinquency beside the lending spread, by month."""
-    return dashboards.credit_comparison(aligned_indicators(spark, data_dir, run_date))
+    return dashboards.credit_comparison(retention_filter(spark, data_dir, run_date))
 
 
 def rate_spread_correlation(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The correlation of policy rate and lending spread in each economy."""
-    return dashboards.rate_spread_correlation(aligned_indicators(spark, data_dir, run_date))
+    return dashboards.rate_spread_correlation(retention_filter(spark, data_dir, run_date))
 
 
 def recent_forecast_errors(
@@ -204,7 +214,11 @@ def _derived_rate(spark: SparkSession, data_dir: str, source: str, rate: str) ->
 
 def _loaded_before(observations: DataFrame, day: date) -> DataFrame:
     """The table as a run on `day` saw it. Rows without a load time count as old."""
-    return observations.where(F.col("ingested_at").isNull() | (utc_date("ingested_at") < day))
+    return observations.where(F.col("ingested_at").isNull() | ~_is_loaded_since(day))
+
+
+def _is_loaded_since(day: date) -> Column:
+    return F.col("ingested_at") >= datetime.combine(day, time.min, timezone.utc)
 
 
 def _build_inputs(spark: SparkSession, data_dir: str) -> tuple[Table, Table, DataFrame]:

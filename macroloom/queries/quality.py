@@ -163,5 +163,5 @@ def load_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _policy_rates(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
     meetings = stage_indicators(load(spark, data_dir, "observations"), "policy_rate")
-    months = retain(resample_monthly(meetings), run_date)
+    months = resample_monthly(retain(meetings, run_date, day="obs_date"))
     return months.select("economy_id", "period", months.end_value.alias("policy_rate"))

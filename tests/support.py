@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
@@ -145,6 +146,16 @@ def settings(spark, changed):
             spark.conf.set(name, value)
 
 
+def spoil_unnoticed(folder):
+    """Make any read of a folder's data fail, without changing when its files were written."""
+    files = list(Path(folder).rglob("*.parquet"))
+    assert files
+    for file in files:
+        written = file.stat().st_mtime_ns
+        file.write_text("a read of this file would fail")
+        os.utime(file, ns=(written, written))
+
+
 def stop(*args):
     """Stands in for a step at which a job is cut off."""
     raise InterruptedError

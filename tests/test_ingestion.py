@@ -9,11 +9,25 @@ from decimal import Decimal
 
 import pytest
 
+from macroloom.cli import main
 from macroloom.domain import SERIES_GROUPS
 from macroloom.plans import daily
 from macroloom.plans.ingestion import Run, ingest_forecasts, ingest_series
+from macroloom.plans.marts import stored_marts
 from macroloom.plans.records import insert_records, merge_records
-from tests.support import RUN_DATE, frame, hours, rows, series_body, stop, survey_body, survey_entry
+from macroloom.sources.feeds import fetch_series, recorded
+from tests.support import (
+    RUN_DATE,
+    frame,
+    hours,
+    month,
+    rows,
+    series_body,
+    spoil_unnoticed,
+    stop,
+    survey_body,
+    survey_entry,
+)
 
 RUN = Run(RUN_DATE)
 AUGUST = series_body(("01/08/2025", "0.3"))
@@ -108,7 +122,7 @@ def test_run_that_stops_before_the_marts_repeats_no_row_and_no_marker(spark, sto
     store.start_from(frame(spark, "observations", silent))
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(daily, "write_marts", stop)
+        patch.setattr(daily, "refresh_marts", stop)
         daily.feeds_to_marts(landed, pages, store, RUN)
     panel = daily.feeds_to_marts(landed, pages, store, RUN)
 
@@ -124,6 +138,68 @@ def test_run_that_stops_before_the_marts_repeats_no_row_and_no_marker(spark, sto
     ]
 
 
+def deliveries(spark, *batches):
+    """One response per series group for each economy, run date and point."""
+    records = [
+        {"economy_id": economy, "series_id": economy, "series_group": group, "run_date": day}
+        | {"body": series_body(point)}
+        for economy, day, point in batches
+        for group in SERIES_GROUPS
+    ]
+    return responses(spark, *records), frame(spark, "forecast_pages", [])
+
+
+def test_a_blocked_economy_and_an_empty_day_leave_the_published_marts(spark, store):
+    days, july, august = [date(2025, 8, day) for day in (1, 2, 3)], month(6, 2025), month(7, 2025)
+    first = deliveries(spark, (1, days[0], ("1/7/2025", "1")), (2, days[0], ("1/7/2025", "1")))
+    daily.feeds_to_marts(*first, store, Run(days[0]))
+    second = deliveries(spark, (1, days[1], ("1/8/2025", "2")), (2, days[1], ("1/8/2025", "x")))
+    returned = daily.feeds_to_marts(*second, store, Run(days[1]))
+    assert rows(returned, "economy_id", "cpi") == [(1, 1), (1, 2)]
+    assert daily.feeds_to_marts(*deliveries(spark), store, Run(days[2])).isEmpty()
+    for name in ("macro_panel", "moving_averages"):
+        months = rows(stored_marts(store)[name], "economy_id", "period")
+        assert months == [(1, july), (1, august), (2, july)]
+
+
+def test_catching_up_survives_a_stop_in_a_later_turn(spark, store, monkeypatch):
+    replies = deliveries(
+        spark,
+        (1, date(2025, 7, 5), ("1/7/2025", "1")),
+        (1, date(2025, 8, 5), ("1/8/2025", "2")),
+        (2, date(2025, 8, 9), ("1/8/2025", "3")),
+        (2, date(2025, 9, 9), ("1/7/2025", "4")),
+    )
+    steps = iter([daily.refresh_marts, stop])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(daily, "refresh_marts", lambda *given: next(steps)(*given))
+        daily.catch_up(*replies, store, RUN)
+    # The last point lies before the mark that the first turn left, so it publishes nothing.
+    published = daily.catch_up(*replies, store, RUN)
+    assert rows(published) == [(1, date(2025, 8, 5)), (2, date(2025, 8, 9))]
+    assert rows(store.panel.read(), "economy_id", "cpi") == [(1, 1), (1, 2), (2, 3)]
+
+
+def test_later_runs_read_no_history_and_see_the_marks_of_other_writers(spark, store):
+    store.start_from(frame(spark, "observations", [{"obs_date": date(2020, 1, 1)}]))
+    ingest_series(responses(spark, {"body": series_body(("1/5/2025", "1"))}), store, RUN)
+    spoil_unnoticed(f"{store.series.path}/group=inflation/year=2020")
+    merge_records(frame(spark, "series_records", [{"obs_date": date(2025, 7, 1)}]), store, "other")
+    body = series_body(("1/6/2025", "1"), ("1/8/2025", "1"))
+    load = ingest_series(responses(spark, {"body": body}), store, Run(RUN_DATE, "later"))
+    assert rows(load.inserted, "obs_date") == [(date(2025, 8, 1),)]
+
+
+def test_a_retry_under_a_new_label_clears_a_rejection_on_the_same_day(spark, store):
+    for label, value, status in (("first", "4,31", 1), ("retry", "4.31", 0)):
+        replies = responses(spark, {"body": series_body(("1/8/2025", value))})
+        landing = store.landing("series_payloads", label)
+        fetch_series(replies, recorded(replies, ["request_id"]), landing)
+        options = ["--store", store.root, "--run-date", str(RUN_DATE), "--label", label]
+        assert main(["ingest-series", *options], spark) == status
+    assert rows(store.series.read(), "value") == [(Decimal("4.31"),)]
+
+
 @pytest.fixture
 def revisions(spark, store):
     """Two records for a stored null, two for a new point, an invalid one, and all repeated."""

@@ -11,11 +11,13 @@ from macroloom.operators.panel import align_indicators, macro_panel
 from macroloom.operators.resample import pivot_indicators
 from macroloom.plans.layers import LAYERS, build_layers
 from macroloom.plans.marts import refresh_panel
+from macroloom.plans.records import merge_records
+from macroloom.plans.summaries import series_months
 from macroloom.plans.warehouse import sync_warehouse
 from macroloom.schemas import LONG, schema_of
 from macroloom.sinks.jdbc import publish_table, run_transaction
 from macroloom.sources.jdbc import Warehouse, read_warehouse_table
-from tests.support import RUN_DATE, frame, month, monthly_points, rows
+from tests.support import RUN_DATE, frame, month, monthly_points, rows, spoil_unnoticed
 
 RATES = [round(0.1 + 0.07 * (offset * 5 % 11), 2) for offset in range(66)]
 
@@ -24,6 +26,22 @@ def full_build(observations):
     return macro_panel(align_indicators(pivot_indicators(observations), RUN_DATE))
 
 
+def refresh(observations, store, run_date):
+    return refresh_panel(series_months(store, observations), store, run_date)
+
+
+def test_an_ordinary_refresh_reads_no_raw_rows_of_old_years(spark, store):
+    points = monthly_points(RATES, 2020)
+    store.start_from(frame(spark, "observations", points[:62]))
+    refresh_panel(series_months(store), store, RUN_DATE)
+    for year in range(2020, 2025):
+        spoil_unnoticed(f"{store.series.path}/group=inflation/year={year}")
+    points[60]["value"] = 2.5
+    merge_records(frame(spark, "series_records", points[60:]), store, "later")
+    panel = refresh_panel(series_months(store), store, RUN_DATE)
+    assert rows(panel) == rows(full_build(frame(spark, "observations", points)))
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
 def test_refresh_equals_a_rebuild_and_rewrites_only_recent_years(
     spark, store, monkeypatch, broadcast_rows
@@ -34,28 +52,28 @@ def test_refresh_equals_a_rebuild_and_rewrites_only_recent_years(
     before = monthly_points(RATES[:58], 2020) + ended + sparse[:29]
     newcomer = monthly_points([1, 2], 2025, economy_id=4)
     after = monthly_points(RATES, 2020) + ended + sparse + newcomer
-    refresh_panel(frame(spark, "observations", before), store, RUN_DATE)
+    refresh(frame(spark, "observations", before), store, RUN_DATE)
     old_files = list(Path(store.panel.path).glob("year=202[0-3]/*"))
 
     observations = frame(spark, "observations", after)
-    panel = refresh_panel(observations, store, RUN_DATE)
+    panel = refresh(observations, store, RUN_DATE)
     assert rows(panel) == rows(full_build(observations))
     assert list(Path(store.panel.path).glob("year=202[0-3]/*")) == old_files
 
 
 def test_refresh_keeps_rows_before_the_lookback_and_a_repeat_changes_nothing(spark, store):
     original = frame(spark, "observations", monthly_points([1] * 30, 2015))
-    refresh_panel(original, store, date(2018, 1, 1))
+    refresh(original, store, date(2018, 1, 1))
     revised = frame(spark, "observations", monthly_points([2] * 30, 2015))
-    panel = rows(refresh_panel(revised, store, RUN_DATE))
+    panel = rows(refresh(revised, store, RUN_DATE))
     assert [row[2] for row in panel] == [1] * 17 + [2] * 13
-    assert rows(refresh_panel(revised, store, RUN_DATE)) == panel
+    assert rows(refresh(revised, store, RUN_DATE)) == panel
 
 
 def test_refresh_reaches_further_back_when_a_month_was_withdrawn(spark, store):
-    refresh_panel(frame(spark, "observations", monthly_points(RATES, 2020)), store, RUN_DATE)
+    refresh(frame(spark, "observations", monthly_points(RATES, 2020)), store, RUN_DATE)
     revised = frame(spark, "observations", monthly_points([*RATES[:48], None, *RATES[49:]], 2020))
-    assert rows(refresh_panel(revised, store, RUN_DATE))[-13:] == rows(full_build(revised))[-13:]
+    assert rows(refresh(revised, store, RUN_DATE))[-13:] == rows(full_build(revised))[-13:]
 
 
 def test_layers_are_published_and_a_failed_check_can_stop_what_depends_on_it(spark, store):

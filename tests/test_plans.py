@@ -1,17 +1,20 @@
 """Properties of the physical plans that decide whether a job holds up on a large cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from macroloom import storage
 from macroloom.operators import joins
 from macroloom.operators.panel import macro_panel
+from macroloom.operators.staging import stage_series
 from macroloom.queries import marts
 from macroloom.queries.registry import QUERIES
-from macroloom.sources.payloads import data_rows, decode_forecasts
+from macroloom.sources.payloads import data_rows, decode_forecasts, decode_series
 from macroloom.sources.tables import load
-from tests.support import assert_same_rows, by_definition, settings
+from tests.support import assert_same_rows, by_definition, frame, rows, settings
 
 
 def plan_of(frame):
@@ -32,15 +35,33 @@ def test_panel_reads_four_columns_and_aggregates_before_its_two_shuffles(spark,
     assert "SortAggregate" not in plan
 
 
-def test_dashboards_skip_old_points_in_the_scan_and_unused_windows(spark, sample_dir):
-    plan = plan_of(marts.credit_comparison(spark, sample_dir))
-    assert "Window" not in plan
-    assert "2015-09-15" in plan.split("Exchange")[-1]
+@pytest.mark.parametrize(
+    "name",
+    ["retention_filter", "recent_panel", "latest_values", "credit_comparison", "check_policy_rate"],
+)
+def test_points_before_the_retention_are_skipped_in_the_scan(spark, sample_dir, name):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        (pushed,) = re.findall(r"PushedFilters: \[.*?\]", plan_of(QUERIES[name](spark, sample_dir)))
+    assert "GreaterThanOrEqual(obs_date,2015-10-01)" in pushed
+
+
+def test_the_union_of_the_groups_is_one_scan(spark, sample_dir):
+    assert plan_of(marts.union_series(spark, sample_dir)).count("FileScan") == 1
 
 
-def test_a_body_is_parsed_once(spark, sample_dir):
-    entries = data_rows(decode_forecasts(load(spark, sample_dir, "forecast_pages")))
-    assert plan_of(entries.where("fault is null")).count("parseJson") == 1
+def test_staging_a_group_reads_only_its_folder(spark, store):
+    store.start_from(frame(spark, "observations", [{"series_group": "fx"}]))
+    plan = plan_of(stage_series(store.series.read_with_folders(), "fx"))
+    assert re.search(r"PartitionFilters: \[[^]]*group#\d+ = fx", plan)
+
+
+@pytest.mark.parametrize(
+    "decode, table", [(decode_series, "series_payloads"), (decode_forecasts, "forecast_pages")]
+)
+def test_a_body_is_parsed_once_and_never_shuffled(spark, sample_dir, decode, table):
+    plan = plan_of(data_rows(decode(load(spark, sample_dir, table))).where("fault is null"))
+    assert plan.count("parseJson") == 1
+    assert "Exchange" not in plan[plan.index("body#") :]
 
 
 @pytest.mark.parametrize(
@@ -58,9 +79,27 @@ def test_a_body_is_parsed_once(spark, sample_dir):
         "ordered_output",
     ],
 )
-def test_no_python_no_product_and_no_single_task(spark, odd_dir, name):
-    plan = plan_of(QUERIES[name](spark, odd_dir))
-    assert not re.search("EvalPython|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
+def test_no_step_has_python_a_product_or_a_single_task(spark, odd_dir, monkeypatch, name):
+    steps, save = [], storage.save
+    monkeypatch.setattr(storage, "save", lambda step, path: steps.append(step) or save(step, path))
+    steps.append(QUERIES[name](spark, odd_dir))
+    for plan in map(plan_of, steps):
+        assert not re.search("EvalPython|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2000)
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 7 != 0, F.col("id") % 1000)
+    facts = spark.range(90_000, numPartitions=16).select(key.alias("key"), "id")
+    lookup = spark.range(how == "left_anti", 900).selectExpr("id AS key", "-id AS _salt")
+    fixed = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, fixed):
+        joined = joins.salted_join(facts, lookup, ["key"], how)
+        found = joined.withColumn("task", F.spark_partition_id()).toArrow()
+    assert rows(found.drop_columns("task")) == rows(facts.join(lookup, "key", how))
+    hot = [task for key, task in rows(found, "key", "task") if key == 0]
+    assert max(Counter(hot).values()) < len(hot) / 3
 
 
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, monkeypatch):

@@ -2,13 +2,15 @@
 
 import random
 from bisect import bisect_left, bisect_right
-from datetime import timedelta
+from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 
 from macroloom.quality import audits, checks
 from macroloom.quality.contracts import FORECAST_CONTRACT, SERIES_CONTRACT, ContractError
 from macroloom.quality.coverage import source_freshness
+from macroloom.quality.drift import panel_drift
 from macroloom.queries import quality
 from macroloom.schemas import SchemaError
 from macroloom.sources.tables import load
@@ -167,3 +169,36 @@ def test_active_series_estimates_are_close(spark, data_dir):
     for wanted, found in zip(exact.fetchall(), result, strict=True):
         assert found[:4] == wanted[:4]
         assert found[4:] == pytest.approx(wanted[4:], rel=0.05)
+
+
+def test_contracts_coerce_and_report_all_that_cannot_be_coerced(spark):
+    given = [
+        ("x7", "cpi", "2020-01-01", "abc"),
+        ("0", "cpi", "soon", None),
+        (None, "cpi", "2020-01-01", "1e9"),
+        ("7", "cpi", "2020-01-01", "4.31"),
+    ]
+    texts = spark.createDataFrame(given, "series_id indicator obs_date value".split())
+    assert rows(SERIES_CONTRACT.violations(texts), "series_id", "rule") == [
+        (None, "series_id_null"),
+        (None, "value_unreadable"),
+        ("0", "obs_date_unreadable"),
+        ("0", "series_id_not_positive"),
+        ("x7", "series_id_unreadable"),
+        ("x7", "value_unreadable"),
+    ]
+    coerced = [(7, "cpi", date(2020, 1, 1), Decimal("4.31"))]
+    assert rows(SERIES_CONTRACT.valid_rows(texts)) == coerced
+    assert rows(SERIES_CONTRACT.enforce(texts.where("series_id = '7'"))) == coerced
+
+
+def test_drift_names_changed_cells_and_months_on_one_side(spark):
+    schema = "economy_id long, period int, cpi double, spread double"
+    stored = [(1, 1, 1.0, None), (1, 2, 1.0, None), (1, 3, 1.0, 2.0), (1, 4, None, None)]
+    rebuilt = [(1, 1, 1.0000001, None), (1, 2, 1.1, 0.0), (1, 3, 1.0, 2.0), (1, 5, 1.0, 1.0)]
+    assert rows(panel_drift(*(spark.createDataFrame(x, schema) for x in (stored, rebuilt)))) == [
+        (1, 2, "cpi", "changed", 1.0, 1.1),
+        (1, 2, "spread", "changed", None, 0.0),
+        (1, 4, "*", "only_stored", None, None),
+        (1, 5, "*", "only_rebuilt", None, None),
+    ]
