@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from macroloom.domain import SERIES_GROUPS
 from macroloom.operators.incremental import incremental_ranges
-from macroloom.plans import daily, ingestion, layers, marts, records, warehouse
+from macroloom.operators.panel import align_indicators, macro_panel
+from macroloom.operators.resample import pivot_indicators
+from macroloom.plans import daily, ingestion, layers, marts, records, summaries, warehouse
 from macroloom.quality import coverage
+from macroloom.quality.drift import panel_drift
 from macroloom.queries.registry import QUERIES
 from macroloom.schemas import INPUT_TABLES
 from macroloom.session import build_session
@@ -28,7 +31,7 @@ from macroloom.sources.http import HttpFeed
 from macroloom.sources.jdbc import Warehouse
 from macroloom.sources.tables import load, load_stream, read_table
 from macroloom.streaming import ingest, monitors, series
-from macroloom.streaming.marts import stream_forecast_scores, stream_marts
+from macroloom.streaming.marts import follow_raw_tables, stream_forecast_scores
 
 Args = argparse.Namespace
 
@@ -43,20 +46,20 @@ def import_history(store: Store, args: Args) -> bool:
 def fetch_series(store: Store, args: Args) -> bool:
     """Fetch what each catalogued series lacks from the live feed and land the replies."""
     catalog = _read(store, args.catalog, "series_catalog")
-    ranges = incremental_ranges(catalog, store.series.read(), args.run_date, args.group)
+    ranges = incremental_ranges(catalog, summaries.series_marks(store), args.run_date, args.group)
     requests = feeds.series_requests(ranges, args.per_series)
     transport = HttpFeed(args.url, args.connections).series
-    outcomes = feeds.fetch_series(requests, transport, store.landing("series_payloads"))
+    outcomes = feeds.fetch_series(requests, transport, store.landing("series_payloads", args.label))
     return _none(outcomes.where("outcome <> 'ok'"))
 
 
 def fetch_forecasts(store: Store, args: Args) -> bool:
     """Fetch each catalogued economy's new surveys from the live feed and land the pages."""
     catalog = _read(store, args.catalog, "series_catalog")
-    requests = feeds.forecast_requests(catalog, store.forecasts.read(), args.run_date)
+    requests = feeds.forecast_requests(catalog, summaries.forecast_marks(store), args.run_date)
     transport = HttpFeed(args.url, args.connections).forecasts
-    outcomes = feeds.fetch_forecasts(requests, transport, store.landing("forecast_pages"))
-    return _none(outcomes.where("not complete"))
+    landing = store.landing("forecast_pages", args.label)
+    return _none(feeds.fetch_forecasts(requests, transport, landing).where("not complete"))
 
 
 def ingest_series(store: Store, args: Args) -> bool:
@@ -92,10 +95,16 @@ def daily_run(store: Store, args: Args) -> bool:
 
 
 def feeds_to_marts(store: Store, args: Args) -> bool:
-    """Do the daily run, then rebuild the marts for the economies that it published."""
+    """Do the daily run, then refresh the marts of the economies that it published."""
     return not daily.feeds_to_marts(*_both_feeds(store, args), store, _run(args)).isEmpty()
 
 
+def catch_up(store: Store, args: Args) -> bool:
+    """Work through a data folder's replies of many days, as if each day's run had taken place."""
+    replies = (load(store.spark, args.data, name) for name in ("series_payloads", "forecast_pages"))
+    return not daily.catch_up(*replies, store, _run(args)).isEmpty()
+
+
 def build_marts(store: Store, args: Args) -> bool:
     """Build, check and publish every layer from the raw tables to the marts."""
     if args.csv:
@@ -109,10 +118,16 @@ def build_marts(store: Store, args: Args) -> bool:
 
 def refresh_panel(store: Store, args: Args) -> bool:
     """Redo the panel's last 13 months and add newer ones, or build it if there is none."""
-    marts.refresh_panel(store.series.read(), store, args.run_date)
+    marts.refresh_panel(summaries.series_months(store), store, args.run_date)
     return True
 
 
+def audit_panel(store: Store, args: Args) -> bool:
+    """Report where the stored panel differs from a rebuild, without changing it."""
+    rebuilt = macro_panel(align_indicators(pivot_indicators(store.series.read()), args.run_date))
+    return _none(store.save("reports/panel_drift", panel_drift(store.panel.read(), rebuilt)))
+
+
 def export_panel(store: Store, args: Args) -> bool:
     """Export the stored panel's headline columns as CSV files in time order."""
     marts.export_panel(store.panel.read(), store)
@@ -137,7 +152,7 @@ def sync_warehouse(store: Store, args: Args) -> bool:
 
 
 def stream(store: Store, args: Args) -> bool:
-    """Run a streaming job on the files that land in a data folder's tables."""
+    """Run a streaming job on the files that land in a data folder, or for marts in the store."""
 
     def landing(*tables: str) -> list[DataFrame]:
         return [load_stream(store.spark, args.data, name, args.batch_bytes) for name in tables]
@@ -148,8 +163,7 @@ def stream(store: Store, args: Args) -> bool:
         case "forecasts":
             ingest.stream_forecasts(*landing("forecast_pages"), store, args.every)
         case "marts":
-            forecasts = load(store.spark, args.data, "forecasts")
-            stream_marts(*landing("observations"), forecasts, store, args.run_date, args.every)
+            follow_raw_tables(store, lambda: args.run_date or _now().date(), args.every)
         case "scores":
             stream_forecast_scores(*landing("forecasts", "observations"), store, args.every)
         case "monthly":
@@ -193,15 +207,17 @@ OPTIONS = {
 }
 JOBS: dict[Callable[[Store, Args], bool], str] = {
     import_history: "--data",
-    fetch_series: "--catalog --url --connections --group --per-series --run-date",
-    fetch_forecasts: "--catalog --url --connections --run-date",
+    fetch_series: "--catalog --url --connections --group --per-series --run-date --label",
+    fetch_forecasts: "--catalog --url --connections --run-date --label",
     ingest_series: "--responses --group --per-series --run-date --label",
     ingest_forecasts: "--pages --run-date --label",
     load_records: "--records --replace --strict --run-date --label",
     daily_run: "--responses --pages --run-date --label",
     feeds_to_marts: "--responses --pages --run-date --label",
+    catch_up: "--data --run-date --label",
     build_marts: "--descriptions --csv --namespace --strict --run-date",
     refresh_panel: "--run-date",
+    audit_panel: "--run-date",
     export_panel: "",
     freshness: "--at --warn-after --error-after",
     sync_warehouse: "--url --properties --connections --run-date",
@@ -228,13 +244,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("macroloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    now = datetime.now(timezone.utc)
+    now = _now()
     for job, options in JOBS.items():
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         for option in ("--store", *options.split()):
             command.add_argument(option, **OPTIONS[option])
-        command.set_defaults(run=job, run_date=now.date(), at=now)
+        # A stream without a run date takes the day on which each micro-batch runs.
+        command.set_defaults(run=job, run_date=None if job is stream else now.date(), at=now)
     query = commands.add_parser("query", help="Run a ready-made query on a data folder.")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
     query.add_argument("--data", **OPTIONS["--data"])
@@ -242,6 +259,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _now() -> datetime:
+    return datetime.now(timezone.utc)
+
+
 def _run(args: Args) -> ingestion.Run:
     return ingestion.Run(args.run_date, args.label)
 
@@ -252,7 +273,7 @@ def _read(store: Store, path: str, table: str) -> DataFrame:
 
 def _replies(store: Store, args: Args, path: str | None, table: str) -> DataFrame:
     if path is None:
-        return store.landing(table).read(F.col("day") == args.run_date)
+        return store.landing(table, args.label).read(F.col("day") == args.run_date)
     return _read(store, path, table)
 
 

@@ -4,7 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macroloom.analytics.dashboards import mart_overview
 from macroloom.queries import RUN_DATE
+from macroloom.session import run_together
 from macroloom.sinks.store import Store
 from macroloom.sources.tables import load, load_stream
 from macroloom.streaming import ingest, marts, monitors, series
@@ -36,6 +38,21 @@ def stream_refresh_marts(
     return tables["macro_panel"].read()
 
 
+def stream_feeds_to_marts(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The live marts' headline figures after both feeds have streamed through the raw tables."""
+    history = load(spark, data_dir, "observations"), load(spark, data_dir, "forecasts")
+    store = Store.scratch(spark).start_from(*history)
+    run_together(
+        spark,
+        lambda: ingest.stream_series(load_stream(spark, data_dir, "series_payloads"), store),
+        lambda: ingest.stream_forecasts(load_stream(spark, data_dir, "forecast_pages"), store),
+    )
+    tables = marts.follow_raw_tables(store, lambda: run_date)
+    return mart_overview({name: table.read() for name, table in tables.items()})
+
+
 def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of all forecasts whose twelve months have arrived."""
     forecasts = load_stream(spark, data_dir, "forecasts", BATCH_BYTES)

@@ -1,12 +1,24 @@
 """Read Parquet tables with their declared schemas, as a batch or as a stream."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from macroloom.schemas import INPUT_TABLES, require_schema
+from macroloom.schemas import DATE, INPUT_TABLES, INT, LONG, TEXT, TIME, VALUE, require_schema
 from macroloom.sinks.table import Table
 from macroloom.storage import Location
 
+# Spark fills a column that a file lacks with its default. These are defaults that no feed sends,
+# so a stream can tell such a file from one with nulls without opening each footer itself.
+_ABSENT = {
+    LONG: "-9170331274650182733L",
+    INT: "-2140331273",
+    TEXT: "'absent-9170331274650182733'",
+    DATE: "DATE '+200000-01-01'",
+    TIME: "TIMESTAMP_LTZ '+200000-01-01 00:00:00Z'",
+    VALUE: "-91703312.7463BD",
+}
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the declared columns. A missing or mistyped one raises `SchemaError`.
@@ -22,15 +34,33 @@ def stream_table(
 ) -> DataFrame:
     """Read files as they land at `path`, oldest first.
 
+    What has landed is checked as in `read_table`. A later file that lacks a needed column fails
+    its micro-batch, so the stream does not move past it.
+
     `batch_bytes` cuts a backlog into micro-batches of that size, or of one file if it is larger.
     """
-    if Location(spark, path).is_file():
+    is_file = Location(spark, path).is_file()
+    for landed in ([path] if is_file else Location(spark, f"{path}/*.parquet").matches())[:1]:
+        require_schema(spark.read.parquet(landed).schema, schema)
+    if is_file:
         # A stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(StructType([_marked_if_absent(field) for field in schema]))
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path).select(*schema.names)
+    return reader.parquet(path).select(*map(_required, schema))
+
+
+def _marked_if_absent(field: StructField) -> StructField:
+    default = {"EXISTS_DEFAULT": _ABSENT[field.dataType]}
+    return StructField(field.name, field.dataType, metadata=default)
+
+
+def _required(field: StructField) -> Column:
+    column = F.col(field.name)
+    message = F.concat(F.lit(f"missing column {field.name} in "), "_metadata.file_path")
+    is_absent = column == F.expr(_ABSENT[field.dataType])
+    return F.when(is_absent, F.raise_error(message)).otherwise(column).alias(field.name)
 
 
 def input_path(data_dir: str, table: str) -> str:

@@ -48,7 +48,7 @@ def _load(
     replies: DataFrame,
     store: Store,
     feed: str,
-    decode: Callable[[DataFrame], DataFrame],
+    decode: Callable[..., DataFrame],
     contract: Contract,
     order: Sequence[str],
     every: str | None,
@@ -56,7 +56,8 @@ def _load(
     table = store.series if feed == "series" else store.forecasts
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        with temporary_table(decode(batch)) as decoded:
+        # Repeated replies need no step of their own: both writes keep one row per key.
+        with temporary_table(decode(batch, distinct=False)) as decoded:
             rows = data_rows(decoded)
             unusable = decoded.where(F.col("content") == "unusable")
             reasons = unusable.select("run_date", "response_id", F.col("content").alias("reason"))

@@ -1,32 +1,81 @@
 """Keep marts and forecast scores current while raw rows arrive, however late.
 
-Spark's state holds a few numbers per economy and month, so a new point updates its month without
-earlier points being read again. Only economies with a changed month are then recomputed, and
-from their monthly rows alone.
+A micro-batch updates the months that it touches. Only economies with such a month are then
+recomputed, and from their monthly rows alone.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.analytics.surveys import forecast_and_inflation, with_outcomes
-from macroloom.domain import ECONOMY, SERIES_GROUPS
+from macroloom.domain import ECONOMY
 from macroloom.functions.dates import month_start
 from macroloom.functions.numbers import round_half_away
 from macroloom.operators import forecasts as scoring
-from macroloom.operators.panel import align_indicators, macro_panel, moving_averages
-from macroloom.operators.resample import indicator_columns
+from macroloom.operators.panel import align_indicators
+from macroloom.operators.resample import HAS_GROUP, month_summaries
+from macroloom.plans.marts import marts_of
 from macroloom.session import run_together
 from macroloom.sinks.live_table import LiveTable
 from macroloom.sinks.store import Store
+from macroloom.sinks.table import Table
 from macroloom.storage import temporary_table
 from macroloom.streaming.runner import run_stream
 
 _MONTH = (*ECONOMY, "period")
 
 
+def live_marts(store: Store) -> dict[str, LiveTable]:
+    """The three marts that a stream keeps current, by name. One stream may write a store's."""
+    aligned = _aligned_past_gate(month_summaries(store.series.empty()), F.current_date())
+    empty = marts_of(aligned, scoring.monthly_forecasts(store.forecasts.empty()))
+    return {name: store.live(name, rows.schema, ECONOMY) for name, rows in empty.items()}
+
+
+def follow_raw_tables(
+    store: Store, run_date: Callable[[], date], every: str | None = None
+) -> dict[str, LiveTable]:
+    """Refresh the three marts whenever a file is added to either raw table of the store.
+
+    New files only say which months to reduce again. It therefore does not matter which job wrote
+    them, or whether they repeat rows, as a partition does that was rewritten for a revision.
+    `run_date` is asked anew for each micro-batch. The gate is that of `stream_marts`.
+    """
+    sources = {
+        "series": (store.series, "obs_date", month_summaries),
+        "forecast": (store.forecasts, "survey_date", scoring.monthly_forecasts),
+    }
+    months = {
+        name: store.state(f"raw_{name}_months", reduce(table.empty()).schema, _MONTH)
+        for name, (table, _, reduce) in sources.items()
+    }
+    marts = live_marts(store)
+
+    def redo(name: str, touched: DataFrame, batch_id: int) -> None:
+        table, day, reduce = sources[name]
+        own = touched.where(F.col("source") == name)
+        reach = own.agg(F.collect_set(F.year("period")), F.min("period").cast("string"))
+        years, first = reach.first()
+        if years:
+            raw = table.read(F.col("year").isin(years) & (F.col(day) >= F.lit(first).cast("date")))
+            months[name].write(reduce(raw).join(own, list(_MONTH), "left_semi"), batch_id, own)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        with temporary_table(batch.distinct()) as touched:
+            run_together(store.spark, *[partial(redo, name, touched, batch_id) for name in sources])
+            economies = touched.select(*ECONOMY).distinct()
+            monthly, expected = (table.read(among=economies) for table in months.values())
+            _refresh(marts, economies, _aligned_past_gate(monthly, run_date()), expected, batch_id)
+
+    points, surveys = (_new_months(name, table, day) for name, (table, day, _) in sources.items())
+    run_stream(points.union(surveys), store, "raw_marts", refresh, every)
+    return marts
+
+
 def stream_marts(
     observations: DataFrame,
     forecasts: DataFrame,
@@ -34,46 +83,20 @@ def stream_marts(
     run_date: date,
     every: str | None = None,
 ) -> dict[str, LiveTable]:
-    """Refresh the three marts from a stream of raw points and a table of forecasts.
+    """Refresh the three marts from a stream of raw points and a fixed table of forecasts.
 
-    An economy appears once it has a row in each series group, with all that it sent before.
+    Spark's state holds a few numbers per economy and month, so no point is read twice. An economy
+    appears once it has a row in each series group, with all that it sent before.
     """
-    has_group = {f"has_{group}": F.col("series_group") == group for group in SERIES_GROUPS}
-    changed_months = observations.groupBy(*ECONOMY, month_start("obs_date").alias("period")).agg(
-        F.count("value").alias("n_values"),
-        *[F.bool_or(condition).alias(name) for name, condition in has_group.items()],
-        *indicator_columns(),
-    )
-    months = store.live("panel_months", changed_months.schema, _MONTH)
-
-    def aligned_past_gate(monthly: DataFrame) -> DataFrame:
-        economy = Window.partitionBy(*ECONOMY)
-        passes = F.least(*[F.bool_or(name).over(economy) for name in has_group])
-        gated = monthly.withColumn("passes", passes).where("passes and n_values > 0")
-        return align_indicators(gated, run_date)
-
-    def marts_of(aligned: DataFrame) -> dict[str, DataFrame]:
-        pairs = scoring.forecast_vs_actual(expected, aligned)
-        return {
-            "macro_panel": macro_panel(aligned),
-            "moving_averages": moving_averages(aligned),
-            "forecast_accuracy": scoring.forecast_accuracy(pairs),
-        }
+    changed_months = month_summaries(observations)
+    months, marts = store.state("panel_months", changed_months.schema, _MONTH), live_marts(store)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         touched = months.write(batch, batch_id).select(*ECONOMY).distinct()
-        with temporary_table(aligned_past_gate(months.read(among=touched))) as aligned:
-            writes = [
-                partial(marts[name].write, rows, batch_id, replacing=touched)
-                for name, rows in marts_of(aligned).items()
-            ]
-            run_together(store.spark, *writes)
+        aligned = _aligned_past_gate(months.read(among=touched), run_date)
+        _refresh(marts, touched, aligned, expected, batch_id)
 
     with temporary_table(scoring.monthly_forecasts(forecasts)) as expected:
-        marts = {
-            name: store.live(name, rows.schema, ECONOMY)
-            for name, rows in marts_of(aligned_past_gate(months.read(before=0))).items()
-        }
         run_stream(changed_months, store, "marts", refresh, every)
     return marts
 
@@ -86,7 +109,7 @@ def stream_forecast_scores(
     Both inputs are streams. A late row on either side corrects or withdraws earlier scores.
     """
     changed_months = forecast_and_inflation(forecasts, observations)
-    months = store.live("scoring_months", changed_months.schema, _MONTH)
+    months = store.state("scoring_months", changed_months.schema, _MONTH)
     scores = store.live("forecast_scores", _scores(months.read(before=0)).schema, ECONOMY)
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
@@ -101,3 +124,32 @@ def _scores(monthly: DataFrame) -> DataFrame:
     pairs = with_outcomes(monthly).withColumn("actual", round_half_away(F.col("forward")))
     scored = scoring.with_errors(scoring.closed_horizons(pairs))
     return scored.select(*_MONTH, "forecast", "actual", "error")
+
+
+def _new_months(name: str, table: Table, day: str) -> DataFrame:
+    """A stream of the economy and month of each row that is written to a raw table."""
+    table.create_if_absent()
+    rows = table.spark.readStream.schema(table.schema).parquet(table.path, recursiveFileLookup=True)
+    return rows.select(F.lit(name).alias("source"), *ECONOMY, month_start(day).alias("period"))
+
+
+def _aligned_past_gate(monthly: DataFrame, run_date: date | Column) -> DataFrame:
+    economy = Window.partitionBy(*ECONOMY)
+    passes = F.least(*[F.bool_or(name).over(economy) for name in HAS_GROUP.values()])
+    gated = monthly.withColumn("passes", passes).where("passes and n_values > 0")
+    return align_indicators(gated, run_date)
+
+
+def _refresh(
+    marts: dict[str, LiveTable],
+    economies: DataFrame,
+    aligned: DataFrame,
+    expected: DataFrame,
+    batch_id: int,
+) -> None:
+    with temporary_table(aligned) as computed:
+        writes = [
+            partial(marts[name].write, rows, batch_id, replacing=economies)
+            for name, rows in marts_of(computed, expected).items()
+        ]
+        run_together(aligned.sparkSession, *writes)

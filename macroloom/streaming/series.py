@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from macroloom.functions.aggregates import latest_value, rounded_mean
 from macroloom.functions.dates import month_start
-from macroloom.functions.numbers import UNITS_PER_ONE, to_units
 from macroloom.functions.rates import percent_change
 from macroloom.operators.dedupe import last_per_key
 from macroloom.quality.contracts import addressable_records
@@ -28,31 +28,29 @@ def stream_monthly_figures(records: DataFrame, store: Store, every: str | None =
     """Keep the mean and last value of each series and month current.
 
     A point's latest record replaces its earlier ones, and a null there withdraws the point.
-    Spark's state for a month has one slot per day with that day's latest record, so a batch
-    touches only its own months, and no record is too late.
+    The state is the winning record of each point, so a batch recomputes only its own months, and
+    no record is too late.
     """
-    record = F.struct(*ARRIVAL_ORDER, "value")
-    slots = ", ".join(f"max(if(day = {day}, record, null))" for day in range(1, 32))
-    total = F.aggregate("current", F.lit(0.0), lambda so_far, value: so_far + to_units(value))
-    monthly = (
-        addressable_records(records)
-        .withColumns({"day": F.dayofmonth("obs_date"), "record": record})
-        .groupBy("series_id", month_start("obs_date").alias("period"))
-        .agg(F.array_compact(F.expr(f"array({slots}).value")).alias("current"))
-        .select(
-            "series_id",
-            "period",
-            F.size("current").cast("long").alias("n_points"),
-            F.round(F.try_divide(total, F.size("current") * UNITS_PER_ONE), 10).alias("mean_value"),
-            F.try_element_at("current", F.lit(-1)).alias("end_value"),
+    month, period = ["series_id", "period"], month_start("obs_date").alias("period")
+    dated = addressable_records(records).select(*_POINT.names, period)
+    points = store.state("monthly_points", dated.schema, month)
+
+    def figures_of(winners: DataFrame) -> DataFrame:
+        value = F.col("value")
+        return winners.groupBy(*month).agg(
+            F.count(value).alias("n_points"),
+            rounded_mean(value).alias("mean_value"),
+            latest_value(value).cast(VALUE).alias("end_value"),
         )
-    )
-    figures = store.live("monthly_figures", monthly.schema, ["series_id", "period"])
+
+    figures = store.live("monthly_figures", figures_of(dated).schema, month)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        figures.write(batch, batch_id, keep_if="n_points > 0")
+        held = points.read(among=batch.select(*month).distinct(), before=batch_id)
+        winners = last_per_key(batch.unionByName(held), ["series_id", "obs_date"], ARRIVAL_ORDER)
+        figures.write(figures_of(points.write(winners, batch_id)), batch_id, keep_if="n_points > 0")
 
-    run_stream(monthly, store, "monthly_figures", update, every)
+    run_stream(dated, store, "monthly_points", update, every)
     return figures
 
 
@@ -61,7 +59,7 @@ def stream_latest_cards(records: DataFrame, store: Store, every: str | None = No
 
     The state is the winning record of each series' two latest dates. Nulls are ignored.
     """
-    points = store.live("latest_points", _POINT, ["series_id"])
+    points = store.state("latest_points", _POINT, ["series_id"])
     cards = store.live("latest_cards", _CARD, ["series_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:

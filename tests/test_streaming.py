@@ -2,14 +2,27 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
+from macroloom.domain import SERIES_GROUPS
+from macroloom.plans.records import merge_records
+from macroloom.schemas import SchemaError
 from macroloom.sinks.store import Store
 from macroloom.sources.tables import load, load_stream
 from macroloom.streaming import ingest, marts, monitors, series
-from tests.support import RUN_DATE, assert_same_rows, by_definition, frame, hours, rows
+from tests.support import (
+    RUN_DATE,
+    assert_same_rows,
+    by_definition,
+    column_by,
+    frame,
+    hours,
+    rows,
+    series_body,
+)
 
 # The jobs by the name of their definition, with the tables that they read as streams.
 STREAMS = {
@@ -109,3 +122,38 @@ def test_a_straggler_neither_repeats_nor_invents_a_silence(spark, store, tmp_pat
         landed.write.parquet(str(tmp_path / "series_records.parquet"), "append")
         silences = monitors.stream_silences(load_stream(spark, tmp_path, "series_records"), store)
     assert rows(silences.read()) == [(1, "inflation", hours(36), hours(109), 73, "error")]
+
+
+def test_a_missing_column_stops_a_stream_before_its_file_is_committed(spark, store, tmp_path):
+    landing, records = str(tmp_path / "series_records.parquet"), [{"value": 1}, {"value": None}]
+    frame(spark, "series_records", records).write.parquet(landing)
+    stream = load_stream(spark, tmp_path, "series_records")
+    series.stream_monthly_figures(stream, store)
+    renamed = frame(spark, "series_records", records).withColumnRenamed("value", "amount")
+    renamed.write.parquet(landing, "append")
+    with pytest.raises(Exception, match="missing column value"):
+        series.stream_monthly_figures(stream, store)
+    assert len(list(tmp_path.glob("store/checkpoints/*/commits/[0-9]"))) == 1
+
+    renamed.write.parquet(str(tmp_path / "other" / "series_records.parquet"))
+    with pytest.raises(SchemaError, match="value"):
+        load_stream(spark, tmp_path / "other", "series_records")
+
+
+def test_landed_replies_and_revisions_reach_the_live_panel_through_the_raw_table(
+    spark, store, tmp_path
+):
+    def panel(run_date):
+        live = marts.follow_raw_tables(store, lambda: run_date)["macro_panel"]
+        return column_by(live.read(), "period", "cpi")
+
+    stored = [{"series_group": group, "value": 1} for group in SERIES_GROUPS]
+    store.start_from(frame(spark, "observations", stored))
+    assert panel(RUN_DATE) == [1]
+    landed = frame(spark, "series_payloads", [{"body": series_body(("1/8/2025", "2"))}])
+    landed.write.parquet(str(tmp_path / "series_payloads.parquet"))
+    ingest.stream_series(load_stream(spark, tmp_path, "series_payloads"), store)
+    merge_records(frame(spark, "series_records", [{"value": 5}]), store, "revision")
+    assert panel(RUN_DATE) == [2, 2]
+    merge_records(frame(spark, "series_records", [{"value": 6}]), store, "revision")
+    assert panel(date(2035, 7, 15)) == [2]
