@@ -3,20 +3,37 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
+import duckdb
+import pyarrow as pa
 import pytest
 
 from macroloom.queries.definitions import defined_names, definition
 from macroloom.queries.registry import QUERIES
-from tests.support import assert_same_rows, by_definition, database
+from tests.support import assert_same_rows, by_definition, database, rows
 
 DEFINED = [name for name in defined_names() if name in QUERIES]
-WITH_LOAD_TIME = {"ingest_series": "points_inserted", "ingest_forecasts": "entries_inserted"}
+WITH_LOAD_TIME = {
+    "ingest_series": "points_inserted",
+    "ingest_series_per_series_mark": "points_from_series_marks",
+    "ingest_forecasts": "entries_inserted",
+}
+OVERVIEW = """
+SELECT
+    macro_panel.economy_id, period, cpi, cpi_12m, policy_rate, fx_usd, fx_usd_yoy, fx_usd_ma3,
+    mae, n_periods
+FROM macro_panel
+LEFT JOIN moving_averages USING (economy_id, period)
+LEFT JOIN forecast_accuracy AS scores
+    ON scores.economy_id = macro_panel.economy_id AND scores.year = year(period)
+"""
+MARTS = ("macro_panel", "moving_averages", "forecast_accuracy")
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The results of the selected queries, computed side by side to keep the cores busy."""
     selected = [test for test in request.session.items if test.module is request.module]
+    selected = [test for test in selected if "results" in test.fixturenames]
     names = dict.fromkeys(test.callspec.params["name"] for test in selected)
     pool = ThreadPoolExecutor(max_workers=4)
     yield {
@@ -27,8 +44,12 @@ def results(request, spark, data_dir):
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(name, results, data_dir):
-    assert_same_rows(results[name].result(), by_definition(name, data_dir))
+def test_query_matches_its_definition(name, results, data_dir, sample_dir, odd_dir):
+    expected = by_definition(name, data_dir)
+    assert_same_rows(results[name].result(), expected)
+    # A check may find nothing in one data folder, but the comparison needs rows in the other.
+    other_dir = odd_dir if data_dir == sample_dir else sample_dir
+    assert expected.num_rows or by_definition(name, other_dir).num_rows
 
 
 @pytest.mark.parametrize("name", WITH_LOAD_TIME)
@@ -53,17 +74,12 @@ def test_marts_after_the_daily_run_cover_the_published_economies(name, results,
     assert_same_rows(results[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", ["panel_incremental"])
-def test_refreshed_panel_is_the_old_build_with_the_recent_rows_of_a_new_one(
-    name, results, data_dir
-):
-    tables = database(data_dir)
-    seen = tables.sql("FROM observations WHERE ingested_at IS NULL OR ingested_at < '2025-01-15'")
-    earlier_build = definition("macro_panel").replace("2015-09-15", "2015-01-15")
-    earlier = database(data_dir, observations=seen.to_arrow_table()).sql(earlier_build)
-    tables.register("earlier", earlier.to_arrow_table())
-    tables.register("rebuilt", by_definition("macro_panel", data_dir))
-    expected = tables.sql(
+def refreshed(earlier, rebuilt):
+    """An earlier panel with the recent rows of a rebuilt one."""
+    tables = duckdb.connect()
+    tables.register("earlier", earlier)
+    tables.register("rebuilt", rebuilt)
+    return tables.sql(
         """
         WITH recent AS (
             FROM rebuilt
@@ -73,5 +89,99 @@ def test_refreshed_panel_is_the_old_build_with_the_recent_rows_of_a_new_one(
         )
         FROM recent UNION ALL FROM earlier ANTI JOIN recent USING (economy_id, period)
         """
-    )
-    assert_same_rows(results[name].result(), expected.to_arrow_table())
+    ).to_arrow_table()
+
+
+def refreshed_by_definition(data_dir):
+    tables = database(data_dir)
+    seen = tables.sql("FROM observations WHERE ingested_at IS NULL OR ingested_at < '2025-01-15'")
+    earlier_build = definition("macro_panel").replace("2015-09-15", "2015-01-15")
+    earlier = database(data_dir, observations=seen.to_arrow_table()).sql(earlier_build)
+    return refreshed(earlier.to_arrow_table(), by_definition("macro_panel", data_dir))
+
+
+def with_added(tables, table, added):
+    """An input table together with the rows of the definition `added`."""
+    return tables.sql(f"FROM {table} UNION ALL BY NAME FROM ({definition(added)})").to_arrow_table()
+
+
+def overview(marts):
+    tables = duckdb.connect()
+    for name, mart in marts.items():
+        tables.register(name, mart)
+    return tables.sql(OVERVIEW).to_arrow_table()
+
+
+@pytest.mark.parametrize("name", ["panel_incremental"])
+def test_refreshed_panel_is_the_old_build_with_the_recent_rows_of_a_new_one(
+    name, results, data_dir
+):
+    assert_same_rows(results[name].result(), refreshed_by_definition(data_dir))
+
+
+@pytest.mark.parametrize("name", ["panel_drift_audit"])
+def test_drift_is_found_in_exactly_the_months_that_differ(name, results, data_dir):
+    stored, rebuilt = refreshed_by_definition(data_dir), by_definition("macro_panel", data_dir)
+    differing = {row[:2] for row in set(rows(stored)) ^ set(rows(rebuilt))}
+    assert differing and set(rows(results[name].result(), "economy_id", "period")) == differing
+
+
+@pytest.mark.parametrize("name", ["stream_feeds_to_marts"])
+def test_streamed_marts_equal_a_build_from_the_final_raw_tables(name, results, data_dir):
+    raw = {
+        "observations": with_added(database(data_dir), "observations", "stream_ingest"),
+        "forecasts": with_added(database(data_dir), "forecasts", "stream_ingest_forecasts"),
+    }
+    marts = {mart: by_definition(mart, data_dir, **raw) for mart in MARTS[1:]}
+    marts["macro_panel"] = by_definition("stream_refresh_marts", data_dir, **raw)
+    assert_same_rows(results[name].result(), overview(marts))
+
+
+def test_runs_in_sequence_equal_the_daily_definitions_applied_in_turn(spark, sample_dir):
+    found = QUERIES["daily_runs_in_sequence"](spark, sample_dir).toArrow()
+    published_on, marts = runs_by_definition(sample_dir)
+    assert published_on and dict(rows(found, "economy_id", "published_on")) == published_on
+    assert_same_rows(found.drop_columns("published_on"), overview(marts).drop_columns("n_periods"))
+
+
+def runs_by_definition(data_dir):
+    """Each economy's last publication and the marts, after all its runs."""
+    given = database(data_dir)
+    given.sql(
+        """
+        SELECT *, row_number() OVER (PARTITION BY economy_id ORDER BY run_date) AS turn
+        FROM (SELECT economy_id, run_date FROM series_payloads
+              UNION SELECT economy_id, run_date FROM forecast_pages)
+        """
+    ).create("days")
+    raw, published_on = {}, {}
+    marts = {mart: by_definition(mart, data_dir).slice(0, 0) for mart in MARTS}
+    for (turn,) in given.sql("SELECT DISTINCT turn FROM days ORDER BY 1").fetchall():
+        due = f"(FROM days WHERE turn = {turn})"
+        replies = {
+            feed: given.sql(f"FROM {feed} SEMI JOIN {due} USING (economy_id, run_date)")
+            for feed in ("series_payloads", "forecast_pages")
+        }
+        tables = database(data_dir, **raw, **{k: v.to_arrow_table() for k, v in replies.items()})
+        days = dict(given.sql(f"SELECT economy_id, run_date FROM {due}").fetchall())
+        gate = tables.sql(definition("coverage_gate")).fetchall()
+        days = {economy: days[economy] for economy, published, _ in gate if published}
+        raw = {
+            "observations": with_added(tables, "observations", "points_inserted"),
+            "forecasts": with_added(tables, "forecasts", "entries_inserted"),
+        }
+        published_on |= days
+        if not days:
+            continue
+        due_now = pa.table({"economy_id": list(days), "day": list(days.values())})
+        own = {k: v.join(due_now, "economy_id", join_type="left semi") for k, v in raw.items()}
+        tables = database(data_dir, **own)
+        tables.register("due", due_now.rename_columns(["id", "day"]))
+        cutoff = "(SELECT day - INTERVAL 10 YEAR FROM due WHERE id = economy_id)"
+        for mart, stored in marts.items():
+            statement = definition(mart).replace("DATE '2015-09-15'", cutoff)
+            built = tables.sql(statement).to_arrow_table()
+            others = stored.join(due_now, "economy_id", join_type="left anti")
+            rebuilt = pa.concat_tables([others, built])
+            marts[mart] = refreshed(stored, built) if mart == "macro_panel" else rebuilt
+    return published_on, marts
