@@ -1,6 +1,8 @@
 """Joins for hot keys and for dates that do not line up."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,7 +73,10 @@ def salted_join(
     salt, count = spare_names([*rows.columns, *lookup.columns], "salt", "n_salts")
     hot = F.broadcast(hot.withColumnRenamed("_n_salts", count))
     salts = F.coalesce(F.col(count), F.lit(1))
-    dealt = rows.join(hot, keys, "left").withColumn(salt, F.spark_partition_id() % salts)
+    # A row with a null key matches nothing, so it may go anywhere.
+    task, has_null = F.spark_partition_id(), reduce(or_, map(F.isnull, keys))
+    dealt = rows.join(hot, keys, "left")
+    dealt = dealt.withColumn(salt, F.when(has_null, task).otherwise(task % salts))
     repeated = lookup.join(hot, keys, "left").withColumn(
         salt, F.explode(F.sequence(F.lit(0), salts - 1))
     )

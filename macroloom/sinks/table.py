@@ -144,8 +144,8 @@ class Table:
             placed = self._with_partitions(batch)
             if len(changing) < len(folders):
                 same = self.read(in_reach & ~changes).join(keys, key, "left_semi").select(*key)
-                added = placed.where(~changes).join(broadcast_if_few(same, n_rows), key, "left_anti")
-                self._writer(self._laid_out(added)).parquet(f"{pending}/added")
+                added = placed.join(broadcast_if_few(same, n_rows), key, "left_anti")
+                self._writer(self._laid_out(added.where(~changes))).parquet(f"{pending}/added")
             if changing:
                 kept = self.read(changes).join(keys, key, "left_anti")
                 merged = self._merged(kept, placed.where(changes).select(*batch.columns), n_rows)
