@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from macroloom.llm.ranges import even_ranges, per_range
 from macroloom.llm.rows import keyed_texts, schema_after, uniform, whole_text
 from macroloom.llm.words import run_sums, split_words, text_chunks, window_hashes, word_hashes
+from macroloom.operators.joins import salted_join
 from macroloom.storage import materialize
 
 _ORDERS = (1, 2)
@@ -40,9 +41,9 @@ def resample_by_importance(
     weights grow with length, so each is scaled to an example of `example_length` n-grams; a
     greater value makes the selection sharper.
 
-    A document without words has no weight, ranks last and is never kept. Without target text all
-    weights are equal and the sample is uniform. Repeated rows get consecutive ranks, so exactly
-    `keep` rows are kept if that many have words.
+    A document without words has no weight or rank and is never kept. Without target text all
+    weights are equal and the sample is uniform. Repeated rows tie and share a rank, so the sample
+    exceeds `keep` only by the repeats of its last row.
     """
     if keep < 0:
         raise ValueError("keep must not be negative")
@@ -109,19 +110,16 @@ def gumbel_top_k(weighed: DataFrame, keep: int | float, seed: int = 0) -> DataFr
     n_rows = drawn.count()
     k = math.ceil(keep * n_rows) if isinstance(keep, float) else keep
 
-    order = F.coalesce(-F.col("gumbel_key"), F.lit(math.inf))
-    ties = drawn.groupBy(order.alias("key")).agg(
-        F.count("*").alias("size"), F.count("*").alias("n_rows")
+    ties = drawn.dropna(subset="gumbel_key").groupBy((-F.col("gumbel_key")).alias("key"))
+    ties = materialize(ties.agg(F.lit(1).alias("size"), F.count("*").alias("n_rows")), "ties")
+    plan = even_ranges(ties, min(n_rows // _LEAST_RANGES + 64, _ROWS_PER_RANGE), seed)
+    earlier = F.sum("n_rows").over(Window.partitionBy("range").orderBy("key")) - F.col("n_rows")
+    ranks = ties.withColumn("range", plan.index_of(F.col("key"))).select(
+        (-F.col("key")).alias("gumbel_key"),
+        (per_range(plan.rows_before(), F.col("range")) + earlier + 1).alias("rank"),
     )
-    plan = even_ranges(
-        materialize(ties, "gumbel-keys"), min(n_rows // _LEAST_RANGES + 64, _ROWS_PER_RANGE), seed
-    )
-    in_range = F.row_number().over(Window.partitionBy("range").orderBy(order, "key"))
-    ranked = drawn.withColumn("range", plan.index_of(order)).withColumn(
-        "rank", per_range(plan.rows_before(), F.col("range")) + in_range
-    )
-    kept = (F.col("rank") <= k) & F.col("gumbel_key").isNotNull()
-    return ranked.withColumn("kept", kept).drop("range")
+    ranked = salted_join(drawn, ranks, ["gumbel_key"], "left")
+    return ranked.withColumn("kept", F.coalesce(F.col("rank") <= k, F.lit(False)))
 
 
 def _ngram_buckets(texts: pa.Array, n_buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -41,7 +41,11 @@ def test_top_k_samples_in_proportion_to_the_weights(spark):
 def test_odd_rows_without_a_target(spark):
     docs = documents(spark, odd_rows(), clashing=True)
     found = records(resample_by_importance(docs, documents(spark, []), 1.0))
-    assert sorted(row["rank"] for row in found) == list(range(1, len(odd_rows()) + 1))
+    keys = [row["gumbel_key"] for row in found if row["kept"]]
+    for row in found:
+        rank = 1 + sum(key > row["gumbel_key"] for key in keys) if row["kept"] else None
+        assert row["rank"] == rank
+    assert len(found) == len(odd_rows()) and len(set(keys)) == len(keys) - 1
     assert {(row["log_weight"], row["kept"]) for row in found} == {(0.0, True), (None, False)}
     assert sum(row["kept"] for row in found) == sum(bool(words(row[1])) for row in odd_rows())
 
