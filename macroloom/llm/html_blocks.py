@@ -23,6 +23,7 @@ _FURNITURE_WORDS = re.compile(
     r"notices?|pager|pagination|popup|promos?|promotion|recommend\w*|related|replies|reply|respond|"
     r"search|share|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widgets?"
 )
+_NAMING = ("class", "id", "role", "rel")
 _CONTENT_WORDS = {"article", "content", "entry", "main", "post", "prose", "story"}
 _VOID_TAGS = set("area base col embed img input link meta param source track wbr".split())
 # A start tag ends these, if one of them is the innermost open element.
@@ -51,6 +52,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 # Text counts this many times, in the search for the core, inside an element with this cue.
 _CUE_FACTORS = {"article": 20, "content": 3}
+# The same for the text that follows a top heading in its container.
+_HEADLINE_FACTOR = 6
 
 
 @dataclass(eq=False, slots=True)
@@ -87,7 +90,7 @@ class Block(NamedTuple):
     zone: str
     # Steps through the tree from the block before.
     gap: int
-    # How many blocks back the last one of the same container is, or 0.
+    # How many blocks back the last one of the same tag and container is, or 0.
     sibling: int
 
 
@@ -98,7 +101,7 @@ def page_blocks(html: str) -> list[Block]:
     _mark_zones(elements, runs)
     blocks, latest = [], {}
     for at, (text, n_linked, element, gap) in enumerate(runs):
-        family = element.container, element.zone
+        family = element.container, element.zone, element.tag
         blocks.append(Block(text, n_linked, element.zone, gap, at - latest.get(family, at)))
         latest[family] = at
     return blocks
@@ -164,7 +167,7 @@ def _cue(tag: str, attributes: str) -> tuple[str, str]:
     values, words = {}, set()
     if attributes and tag not in ("html", "body"):
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
+        for name in " ".join(values.get(key, "") for key in _NAMING).split():
             if not _ABOUT_THE_PAGE.search(name):
                 words.update(map(str.lower, _NAME_PART.findall(name)))
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
@@ -209,13 +212,20 @@ def _mark_furniture(elements: list[_Element]) -> None:
         element.container = element if is_container else parent.container
 
 
+def _densest_container(page: _Element, runs: list[_Run]) -> _Element:
+    prose, headed = Counter({page: 0}), set()
+    for text, n_linked, element, _ in runs:
+        if not element.zone:
+            factor = _CUE_FACTORS[element.region.cue] if element.region else 1
+            factor *= _HEADLINE_FACTOR if element.container in headed else 1
+            prose[element.container] += factor * (len(text) - n_linked)
+            if element.tag == "h1" and not n_linked and element.container.n_plain < page.n_plain:
+                headed.add(element.container)
+    return max(prose, key=prose.get)
+
+
 def _mark_zones(elements: list[_Element], runs: list[_Run]) -> None:
-    prose = Counter({elements[0]: 0})
-    for run in runs:
-        if not run.element.zone:
-            factor = _CUE_FACTORS[run.element.region.cue] if run.element.region else 1
-            prose[run.element.container] += factor * (len(run.text) - run.n_linked)
-    core = max(prose, key=prose.get)
+    core = _densest_container(elements[0], runs)
     region = core.region
     if region and region.cue == "article":
         core = region

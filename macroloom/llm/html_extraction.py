@@ -25,10 +25,10 @@ from macroloom.llm.words import text_chunks
 from macroloom.storage import materialize
 
 # The log odds of content before a block's shape is seen.
-ZONE_ODDS = {"core": 4.5, "near": -2.0, "loose": -3.0, "outside": -6.0, "furniture": -16.0}
+ZONE_ODDS = {"core": 4.0, "near": -2.0, "loose": -3.5, "outside": -6.0, "furniture": -16.0}
 # The cost of parting two consecutive blocks, which falls with their distance in the tree, and
-# that of parting a block from the one before it in the same container.
-ADJACENT_COST, SIBLING_COST = 1.0, 1.0
+# that of parting a block from the last one of its tag in the same container.
+ADJACENT_COST, SIBLING_COST = 0.5, 1.5
 _UNITS = 1000
 
 _BLOCKS = "blocks array<struct<text string, n_linked int, zone string, gap int, sibling int>>"
@@ -68,7 +68,8 @@ FEATURES = {
         limit=0.5,
     ),
 }
-_PRIOR_BLOCKS = 500
+# The assumed shares weigh as much as this many blocks, and one page as this many at most.
+_PRIOR_BLOCKS, _PAGE_BLOCKS = 500, 50
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -112,12 +113,14 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def fit_shape_model(parsed: DataFrame) -> dict[str, list[float]]:
     """For each feature and class, the log of how much likelier it is in content."""
-    blocks = parsed.select(F.explode("blocks").alias("b")).where("b.zone IN ('core', 'furniture')")
+    weight = (_PAGE_BLOCKS / F.greatest(F.size("blocks"), F.lit(_PAGE_BLOCKS))).alias("weight")
+    blocks = parsed.select(weight, "blocks").select("weight", F.explode("blocks").alias("b"))
+    labelled = blocks.where("b.zone IN ('core', 'furniture')")
     traits = [F.expr(feature.sql).alias(name) for name, feature in FEATURES.items()]
     counts, totals = Counter(), Counter()
-    for cell in blocks.groupBy("b.zone", *traits).count().collect():
-        totals[cell.zone] += cell["count"]
-        counts.update({(cell.zone, name, cell[name]): cell["count"] for name in FEATURES})
+    for cell in labelled.groupBy("b.zone", *traits).agg(F.sum("weight").alias("n")).collect():
+        totals[cell.zone] += cell.n
+        counts.update({(cell.zone, name, cell[name]): cell.n for name in FEATURES})
 
     def log_share(zone: str, name: str, value: int, assumed: float) -> float:
         seen = counts[zone, name, value] + _PRIOR_BLOCKS * assumed

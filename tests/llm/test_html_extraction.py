@@ -38,6 +38,12 @@ PAGES = {
         f"<div>(c) Example</div></div>",
         MAIN_TEXT,
     ),
+    "short article amid long unmarked text": (
+        f"<div class=x1>{ASIDE}</div><div class=x2>{MENU}</div><div class=x3><h1>Title</h1>"
+        f"<p>{A}</p><div><a href=/buy>Buy it now</a></div><p>Short.</p></div><div class=x4>"
+        f"<div><a href=/kim>Kim</a></div><p>{B}</p><p>{C}</p></div><div class=x5>{MENU}</div>",
+        f"Title\n{A}\nShort.",
+    ),
     "table layout": (
         f"<table><tr><td><a href=a>One</a><br><a href=b>Two</a><td>{A}<br>Short.<br>{B}"
         f"<tr><td>Imprint</table>",
