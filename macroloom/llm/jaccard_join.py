@@ -6,8 +6,8 @@ fixed-size subsets of their prefix and meet on an equal subset. Large sets have
 and meet on the inverted lists of single shingles. The boundary is the size of least total cost.
 
 No list is expanded into pairs. Its lowest member leads it, and each set joins the group of its
-lowest lead, so near copies end up in very few groups. Groups are cut into bounded blocks, and the
-blocks of groups that meet on a list are verified against each other.
+lowest lead, so near copies end up in few groups. A group is cut into bounded blocks, which are
+verified against each other and against the smaller groups that it meets on a list.
 """
 
 from dataclasses import dataclass
@@ -21,7 +21,7 @@ from macroloom.llm.jaccard_tiles import verify_tiles
 from macroloom.llm.rows import without, without_repeats
 from macroloom.llm.shingles import set_identities
 from macroloom.operators.components import connected_components
-from macroloom.operators.joins import lookup_join, salted_join
+from macroloom.operators.joins import salted_join
 from macroloom.storage import materialize
 
 _SET = ["fingerprint", "size"]
@@ -82,10 +82,10 @@ def jaccard_components(
     labelled = materialize(labelled, "labelled-sets")
     firsts = labelled.groupBy("component").agg(F.min("first")["key"].alias("first_key"))
     n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    per_set = lookup_join(labelled, firsts, ["component"]).select(*_SET, "first_key", n_links)
+    per_set = salted_join(labelled, firsts, ["component"]).select(*_SET, "first_key", n_links)
 
     first_key = F.coalesce("first_key", "key")
-    return lookup_join(identities, per_set, _SET, "left").select(
+    return salted_join(identities, per_set, _SET, "left").select(
         "key.doc_id",
         F.col("size").alias("n_shingles"),
         first_key["doc_id"].alias("component_id"),
@@ -174,11 +174,20 @@ def _find_links(
     members = _in_blocks(members, similarity)
 
     if count_links or members.where(F.col("n_blocks") >= _CROWD).isEmpty():
-        return _verify(docs, members, _tiles(members, meetings, similarity), similarity)
+        return _verify_groups(docs, members, meetings, similarity)
     known = _verify(docs, members, _crowd_tiles(members), similarity)
     members = _in_blocks(_settle(members, known, similarity), similarity)
-    others = _verify(docs, members, _tiles(members, meetings, similarity), similarity)
-    return known.unionByName(others)
+    return known.unionByName(_verify_groups(docs, members, meetings, similarity))
+
+
+def _verify_groups(
+    docs: DataFrame, members: DataFrame, meetings: DataFrame, similarity: Similarity
+) -> DataFrame:
+    groups = members.groupBy("group", "n_blocks", "is_settled").agg(
+        F.count("*").alias("n_sets"), F.min("size").alias("least"), F.max("size").alias("most")
+    )
+    guests = _guests(members, groups, meetings, similarity)
+    return _verify(docs, members.unionByName(guests), _tiles(groups, guests), similarity)
 
 
 def _meetings(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -196,53 +205,66 @@ def _meetings(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(met.select("lead", "fingerprint").distinct(), "meetings")
 
 
-def _in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal each group's members to `n_blocks` blocks of bounded size."""
+def _in_blocks(members: DataFrame, similarity: Similarity, guests: bool = False) -> DataFrame:
+    """Deal each group's members, or its guests, to `n_blocks` blocks of bounded size."""
     load = F.greatest(
         F.count("*") / similarity.block_sets, F.sum("size") / similarity.block_shingles
     )
+    members = materialize(members.drop("n_blocks", "block"), "members")
     counts = members.groupBy("group").agg(F.ceil(load).alias("n_blocks"))
-    dealt = lookup_join(members.drop("n_blocks"), counts, ["group"])
     number = F.pmod(F.xxhash64("fingerprint"), F.col("n_blocks"))
-    return materialize(dealt.withColumn("block", _block("group", number)), "blocks")
+    dealt = salted_join(members, counts, ["group"]).withColumn("block", _block(number, guests))
+    return materialize(dealt, "blocks")
 
 
-def _block(group: str, number: Column) -> Column:
-    return F.struct(F.col(group).alias("group"), number.cast("long").alias("number"))
+def _block(number: Column, guests: bool = False) -> Column:
+    return F.struct("group", number.cast("long").alias("number"), F.lit(guests).alias("guests"))
 
 
-def _tiles(members: DataFrame, meetings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of blocks within a group, and of groups that meet and have sizes that can match."""
-    groups = members.groupBy("group", "n_blocks", "is_settled").agg(
-        F.count("*").alias("n_sets"), F.min("size").alias("least"), F.max("size").alias("most")
-    )
+def _guests(
+    members: DataFrame, groups: DataFrame, meetings: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """For each group, the members of the smaller ones that meet it and whose sizes can match.
+
+    They share blocks, so that many stragglers around a large group cost it one more reading.
+    """
     present = meetings.join(members, "fingerprint").select("lead", "group").distinct()
-    present = materialize(lookup_join(present, groups, ["group"]), "groups-by-lead")
-    a, b = present.alias("a"), present.alias("b")
-    sizes_fit = (F.col("a.least") <= _largest_match(F.col("b.most"), similarity)) & (
-        F.col("b.least") <= _largest_match(F.col("a.most"), similarity)
-    )
-    across = a.join(b, "lead").where((F.col("a.group") < F.col("b.group")) & sizes_fit)
-    across = across.select("a.group", "a.n_blocks", "b.group", "b.n_blocks")
-    within = groups.where(~F.col("is_settled") & (F.col("n_sets") > 1))
-    within = within.select("group", "n_blocks", "group", "n_blocks")
-    names = "a", "a_blocks", "b", "b_blocks"
-    pairs = across.toDF(*names).distinct().unionByName(within.toDF(*names))
-
-    rows = pairs.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("a_blocks") - 1)))
-    first_column = F.when(F.col("a") == F.col("b"), F.col("i")).otherwise(0)
-    cells = rows.repartition("a", "b", "i").withColumn(
-        "j", F.explode(F.sequence(first_column, F.col("b_blocks") - 1))
+    described = F.struct("n_sets", "group", "least", "most").alias("of")
+    present = salted_join(present, groups, ["group"]).select("lead", described)
+    present, host, guest = materialize(present, "groups-by-lead"), F.col("host"), F.col("guest")
+    visits = (
+        present.toDF("lead", "host")
+        .join(present.toDF("lead", "guest"), "lead")
+        .where(guest < host)
+        .where(host.least <= _largest_match(guest.most, similarity))
+        .where(guest.least <= _largest_match(host.most, similarity))
+        .select(host.group.alias("host"), guest.group.alias("group"))
+        .distinct()
     )
-    return cells.select(
-        _block("a", F.col("i")).alias("left"), _block("b", F.col("j")).alias("right")
+    invited = salted_join(members, visits, ["group"]).withColumn("group", host).drop("host")
+    return _in_blocks(invited, similarity, guests=True)
+
+
+def _tiles(groups: DataFrame, guests: DataFrame) -> DataFrame:
+    """Each block of a group against itself and the later ones, and against those of its guests."""
+
+    def numbers(first: Column | str, n_blocks: str) -> Column:
+        return F.explode(F.sequence(first, F.col(n_blocks) - 1))
+
+    hosts = guests.select("group", F.col("n_blocks").alias("n_guest_blocks")).distinct()
+    rows = groups.join(hosts, "group", "left").withColumn("i", numbers(F.lit(0), "n_blocks"))
+    rows = rows.repartition("group", "i").withColumn("left", _block(F.col("i")))
+    within = rows.where("NOT is_settled AND n_sets > 1").withColumn("j", numbers("i", "n_blocks"))
+    across = rows.withColumn("j", numbers(F.lit(0), "n_guest_blocks"))
+    return within.select("left", _block(F.col("j")).alias("right")).union(
+        across.select("left", _block(F.col("j"), guests=True))
     )
 
 
 def _crowd_tiles(members: DataFrame) -> DataFrame:
     """Every block of a crowded group against that group's first."""
     crowded = members.where(F.col("n_blocks") >= _CROWD)
-    first = _block("group", F.lit(0)).alias("left")
+    first = _block(F.lit(0)).alias("left")
     return crowded.select(first, F.col("block").alias("right")).distinct()
 
 
@@ -256,7 +278,7 @@ def _settle(members: DataFrame, links: DataFrame, similarity: Similarity) -> Dat
     large = labelled.groupBy("component").agg(fills_block.alias("is_large")).where("is_large")
     is_settled = F.col("is_large").isNotNull()
     group = F.when(is_settled, F.xxhash64("component")).otherwise(F.col("group"))
-    marked = lookup_join(labelled, large, ["component"], "left")
+    marked = salted_join(labelled, large, ["component"], "left")
     return marked.withColumns({"group": group, "is_settled": is_settled}).select(members.columns)
 
 
