@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from macroloom.operators.joins import lookup_join, spare_names, stored_lookup_join
 from macroloom.storage import materialize
 
-# A leaf's documents are summed in 2**16 slices of their order, and only one slice is sorted.
-_SLICE_SHIFT = 48
+# A leaf's order is narrowed twice to one of 256 slices by their sums, and only that one is sorted.
+_SLICE_SHIFTS = (56, 48)
 
 
 @dataclass(frozen=True)
@@ -158,13 +158,12 @@ def _cutoffs(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
         "path", "int(budget div supply) AS whole_epochs", "budget % supply AS needed"
     )
     epochs = materialize(epochs, "budgets")
-    draws = (
-        stored_lookup_join(sizes, epochs.where("needed > 0"), ["path"])
-        .withColumn("draw", _draw(seed, F.col("whole_epochs"), F.col("identity")))
-        .withColumn("slice", F.shiftright("draw", _SLICE_SHIFT))
-    )
-    last_slice = lookup_join(draws.drop("needed"), _where_met(draws, "slice"), ["path", "slice"])
-    last = _where_met(last_slice, "draw").select("path", F.col("draw").alias("last_draw"))
+    draws = stored_lookup_join(sizes, epochs.where("needed > 0"), ["path"])
+    draws = draws.withColumn("draw", _draw(seed, F.col("whole_epochs"), F.col("identity")))
+    for shift in _SLICE_SHIFTS:
+        sliced = draws.withColumn("slice", F.shiftright("draw", shift))
+        draws = lookup_join(sliced.drop("needed"), _where_met(sliced, "slice"), ["path", "slice"])
+    last = _where_met(draws, "draw").select("path", F.col("draw").alias("last_draw"))
     return epochs.join(last, "path", "left")
 
 
