@@ -17,7 +17,7 @@ from macroloom.quality.coverage import coverage_gate, per_source, series_source
 from macroloom.session import run_together
 from macroloom.sinks.store import Store
 from macroloom.sources.feeds import FETCH
-from macroloom.storage import Location, materialize
+from macroloom.storage import Location, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -36,16 +36,9 @@ def daily_run(
     Returns the written load report, which has five rows per economy and says in `blocked_by`
     why an economy was held back. Publication markers are written last, and only once.
     """
-    series, forecasts = run_together(
-        store.spark,
-        lambda: ingest_series(responses, store, run),
-        lambda: ingest_forecasts(pages, store, run),
-    )
-    loads = series.summary.withColumn("source", series_source()).drop("series_group")
-    loads = loads.unionByName(forecasts.summary.withColumn("source", F.lit(FORECAST_SOURCE)))
-    figures = [F.max(name).alias(name) for name in (*_COUNTS, "last_date")]
-    report = coverage_gate(per_source(loads, *figures).fillna(0, _COUNTS), required)
-    report = store.save(f"reports/loads/run={run.id}", report)
+    with scratch_scope(store.spark):
+        loads = _load_both(responses, pages, store, run)
+        report = store.save(f"reports/loads/run={run.id}", coverage_gate(loads, required))
     passing = report.where("published").select("economy_id").distinct()
     store.publications.insert_new(passing.withColumn("run_id", F.lit(run.id)))
     log.info("run %s: the economies that passed the gate are published", run.id)
@@ -82,7 +75,7 @@ def catch_up(responses: DataFrame, pages: DataFrame, store: Store, run: Run) ->
     days = materialize(days.withColumn("turn", F.row_number().over(in_order)), "turns")
     (n_turns,) = days.agg(F.coalesce(F.max("turn"), F.lit(0))).first()
 
-    publications = [days.limit(0)]
+    publications = [_published_on(days.limit(0), store, run)]
     for turn in range(1, n_turns + 1):
         step = replace(run, label=f"{run.label}-turn-{turn}".lstrip("-"))
         due = days.where(F.col("turn") == turn).select(*FETCH)
@@ -90,9 +83,26 @@ def catch_up(responses: DataFrame, pages: DataFrame, store: Store, run: Run) ->
         if not finished.exists():
             of_turn = partial(stored_lookup_join, lookup=due, on=FETCH, how="left_semi")
             daily_run(of_turn(responses), of_turn(pages), store, step)
-        publications.append(due.join(published_economies(store, step), "economy_id", "left_semi"))
-        if not finished.exists():
-            refresh_marts(store, publications[-1].withColumnRenamed("run_date", "published_on"))
+            refresh_marts(store, _published_on(due, store, step))
             finished.make_empty_file()
+        publications.append(_published_on(due, store, step))
     by_economy = union_all(publications).groupBy("economy_id")
-    return by_economy.agg(F.max("run_date").alias("published_on"))
+    return by_economy.agg(F.max("published_on").alias("published_on"))
+
+
+def _published_on(due: DataFrame, store: Store, run: Run) -> DataFrame:
+    published = due.join(published_economies(store, run), "economy_id", "left_semi")
+    return published.select("economy_id", F.col("run_date").alias("published_on"))
+
+
+def _load_both(responses: DataFrame, pages: DataFrame, store: Store, run: Run) -> DataFrame:
+    """Ingest both feeds, and count what happened per economy and source."""
+    series, forecasts = run_together(
+        store.spark,
+        lambda: ingest_series(responses, store, run),
+        lambda: ingest_forecasts(pages, store, run),
+    )
+    loads = series.summary.withColumn("source", series_source()).drop("series_group")
+    loads = loads.unionByName(forecasts.summary.withColumn("source", F.lit(FORECAST_SOURCE)))
+    figures = [F.max(name).alias(name) for name in (*_COUNTS, "last_date")]
+    return per_source(loads, *figures).fillna(0, _COUNTS)

@@ -7,6 +7,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from macroloom.storage import in_this_scope
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -50,5 +52,6 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     All of them run to their end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(inheriting(in_this_scope(job))) for job in jobs]
     return [job.result() for job in running]

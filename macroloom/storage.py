@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from threading import get_ident
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,8 +15,8 @@ from pyspark.sql.types import StructType
 # Write option for folders whose `_SUCCESS` file is relied on, since a cluster can turn it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-# Per thread and open `scratch_scope`, the scratch folders made inside it.
-_SCOPES: dict[int, list[list[str]]] = {}
+# Per thread, the scratch folders made inside its innermost `scratch_scope`.
+_SCOPES: dict[int, list[str]] = {}
 
 
 class Location:
@@ -82,26 +83,41 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     location = Location(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
     location.make_folder()
     location.remove_at_exit()
-    if scopes := _SCOPES.get(get_ident()):
-        scopes[-1].append(location.uri())
+    _SCOPES.get(get_ident(), []).append(location.uri())
     return location.uri()
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """At the end of the `with` block, remove the scratch folders that this thread made in it.
+    """At the end of the `with` block, remove the scratch folders that were made in it.
 
     Whatever is needed afterwards has to be saved to a folder that was made before the block.
     """
-    scopes = _SCOPES.setdefault(get_ident(), [])
-    scopes.append([])
+    made: list[str] = []
     try:
-        yield
+        with _noting_in(made):
+            yield
     finally:
-        for folder in scopes.pop():
+        for folder in made:
             Location(spark, folder).remove()
 
 
+def in_this_scope(job: Callable[[], Any]) -> Callable[[], Any]:
+    """Wrap a job for another thread, so that its scratch folders belong to this thread's scope."""
+    return _noting_in(_SCOPES.get(get_ident(), []))(job)
+
+
+@contextmanager
+def _noting_in(made: list[str]) -> Iterator[None]:
+    outer, _SCOPES[get_ident()] = _SCOPES.get(get_ident()), made
+    try:
+        yield
+    finally:
+        del _SCOPES[get_ident()]
+        if outer is not None:
+            _SCOPES[get_ident()] = outer
+
+
 def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Let `write` fill a new folder beside `path`, and only then switch to it by two renames.
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from macroloom.schemas import LONG, TEXT, VALUE, schema_of
+from macroloom.session import run_together
 from macroloom.sinks.csv_export import read_ordered_csv, write_ordered_csv
 from macroloom.sinks.live_table import LiveTable
 from macroloom.sinks.table import Table, conform
@@ -170,8 +171,9 @@ def test_a_lookup_in_stream_state_opens_only_its_own_bucket(spark, store):
 def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     outer = scratch_folder(spark, "test")
     with scratch_scope(spark):
-        inner = scratch_folder(spark, "test")
-    assert Location(spark, outer).exists() and not Location(spark, inner).exists()
+        make = partial(scratch_folder, spark, "test")
+        inner = [make(), *run_together(spark, make)]
+    assert [Location(spark, folder).exists() for folder in (outer, *inner)] == [True, False, False]
 
 
 def test_export_is_ordered_within_and_across_files_and_replaces_the_last(spark, tmp_path):
