@@ -1,10 +1,11 @@
 """How the indicators of one economy move together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.domain import ECONOMY
 from macroloom.functions.aggregates import correlation
+from macroloom.functions.dates import month_number
 from macroloom.functions.windows import calendar_months
 from macroloom.operators.joins import lookup_join
 from macroloom.operators.resample import pivot_indicators, resample_monthly
@@ -38,13 +39,7 @@ def correlation_matrix(
     per cell of the result. It works on square tiles of about `tile_size` indicators a side, which
     spreads an economy with very many indicators over many tasks.
     """
-    entry = F.struct("period", "mean_value")
-    histories = (
-        resample_monthly(observations)
-        .groupBy(*ECONOMY, "indicator")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("months"))
-    )
-    histories = materialize(histories.where(F.size("months") >= min_months), "histories")
+    histories = materialize(_histories(observations, min_months), "histories")
     bands = histories.groupBy(*ECONOMY).agg(F.ceil(F.count("*") / tile_size).alias("n_bands"))
     banded = lookup_join(histories, bands, ECONOMY)
 
@@ -52,19 +47,23 @@ def correlation_matrix(
         return banded.select(
             *ECONOMY,
             F.col("indicator").alias(f"indicator_{name}"),
-            F.col("months").alias(f"months_{name}"),
+            F.struct("first", "values").alias(f"history_{name}"),
             F.pmod(F.xxhash64("indicator"), F.col("n_bands")).alias(own_axis),
             F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1)).alias(other_axis),
         )
 
     cells = side("a", "row", "column").join(side("b", "column", "row"), [*ECONOMY, "row", "column"])
     cell = (*ECONOMY, "indicator_a", "indicator_b")
-    both = F.map_zip_with(
-        "months_a", "months_b", lambda _, a, b: F.struct(a.alias("a"), b.alias("b"))
-    )
+    start = F.greatest("history_a.first", "history_b.first")
+
+    def from_start(name: str) -> Column:
+        history = F.col(f"history_{name}")
+        skipped = start - history.first
+        return F.slice(history.values, skipped + 1, F.size(history.values)).alias(name)
+
     return (
         cells.where(F.col("indicator_a") < F.col("indicator_b"))
-        .select(*cell, F.inline(F.map_values(both)))
+        .select(*cell, F.inline(F.arrays_zip(from_start("a"), from_start("b"))).alias("a", "b"))
         .dropna(subset=["a", "b"])
         .groupBy(*cell)
         .agg(
@@ -73,3 +72,22 @@ def correlation_matrix(
         )
         .where(F.col("n_months") >= min_months)
     )
+
+
+def _histories(observations: DataFrame, min_months: int) -> DataFrame:
+    """Each indicator's `first` month and its `values` from then on, with nulls in the gaps."""
+
+    def after_gap(entry: Column, at: Column) -> Column:
+        missing = F.zeroifnull(entry.month - F.get("months", at - 1).month - 1)
+        return F.array_append(F.array_repeat(F.lit(None).cast("double"), missing), entry.mean_value)
+
+    entry = F.struct(month_number("period").alias("month"), "mean_value")
+    return (
+        resample_monthly(observations)
+        .groupBy(*ECONOMY, "indicator")
+        .agg(F.sort_array(F.collect_list(entry)).alias("months"))
+        .where(F.size("months") >= min_months)
+        .withColumn("first", F.col("months")[0].month)
+        .withColumn("values", F.flatten(F.transform("months", after_gap)))
+        .drop("months")
+    )
