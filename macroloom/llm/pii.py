@@ -1,11 +1,13 @@
 """Find personal data by bootstrapped contextual extraction.
 
-Rules recognise e-mail addresses, IP addresses, card numbers and international phone numbers. These
-are the seeds. The words around every identifier-shaped span are its patterns, such as
-`call me on <>`, and patterns and instances form a graph over the whole corpus. Scores then go back
-and forth: a pattern is trusted for a kind if most of its distinct instances are of that kind, and
-an unknown instance is accepted if trusted patterns vouch for it. Accepted instances are seeds of
-the next pass, as in Agichtein and Gravano, "Snowball" (2000).
+Base rules recognise e-mail addresses, IP addresses, card numbers and international phone numbers.
+These are the seeds, together with quoted strings that are random enough to be someone's `secret`.
+The words around every identifier-shaped span are its patterns, such as `call me on <>`, and
+patterns and instances form a graph over the whole corpus.
+
+Scores then go back and forth: a pattern is trusted for a kind if most of its distinct instances are
+of that kind, and an unknown instance is accepted if trusted patterns vouch for it. Accepted
+instances are seeds of the next pass, as in Agichtein and Gravano, "Snowball" (2000).
 """
 
 from collections.abc import Iterator
@@ -56,12 +58,12 @@ def find_personal_data(
     added = lookup_join(unknown, best, ["instance"]).groupBy("key")
     added = added.agg(F.collect_set(span).alias("added"))
 
-    base = F.transform(
+    by_rule = F.transform(
         F.filter("mentions", lambda m: m.kind.isNotNull()),
-        lambda m: F.struct(m.kind, m.start, m.end, F.lit(True).alias("is_base")),
+        lambda m: F.struct(m.kind, m.start, m.end, m.kind.isin(*BASE_KINDS).alias("is_base")),
     )
-    both = salted_join(found.select("key", base.alias("base")), added, ["key"], "left")
-    spans = _in_order(F.coalesce(F.concat("base", "added"), F.col("base")))
+    both = salted_join(found.select("key", by_rule.alias("by_rule")), added, ["key"], "left")
+    spans = _in_order(F.coalesce(F.concat("by_rule", "added"), F.col("by_rule")))
     return both.select("key.doc_id", "key", spans.alias("spans"))
 
 

@@ -1,7 +1,9 @@
 """Find what may be an identifier in a text, with the words around it."""
 
+import math
 import re
 import string
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,13 +27,15 @@ _COMPOUND = re.compile(
     re.VERBOSE,
 )
 _SHORTEST = 5
+# A quoted run of letters and digits that is this long and has this many bits per character.
+_QUOTES, _SECRET_LENGTH, _SECRET_ENTROPY = ("'", '"'), 32, 3.5
 _TOKEN = re.compile(r"\w+|[^\w\s]")
 _NUMBERED = re.compile(r"\w*[0-9]\w*")
 _CONTEXT = 48
 
 
 class Mention(NamedTuple):
-    """A span, in code points. `kind` is None unless a base rule has recognised it."""
+    """A span, in code points. `kind` is None unless a rule has recognised it."""
 
     kind: str | None
     start: int
@@ -51,7 +55,8 @@ def find_mentions(text: str) -> list[Mention]:
         for found in _COMPOUND.finditer(line):
             start, end = found.span()
             if end - start >= _SHORTEST and _SIGN.search(found[0]) and not any(taken[start:end]):
-                others.append(_mention(line, offset, None, start, end))
+                is_secret = line.endswith(_QUOTES, 0, start) and _looks_random(found[0])
+                others.append(_mention(line, offset, "secret" if is_secret else None, start, end))
     return sorted(base, key=lambda mention: BASE_KINDS.index(mention.kind)) + others
 
 
@@ -85,6 +90,13 @@ def _is_card_number(value: str) -> bool:
     return 13 <= len(digits) <= 19 and sum(map(int, weighted)) % 10 == 0
 
 
+def _looks_random(value: str) -> bool:
+    if len(value) < _SECRET_LENGTH or not (value.isascii() and value.isalnum()):
+        return False
+    shares = [n / len(value) for n in Counter(value).values()]
+    return -sum(share * math.log2(share) for share in shares) >= _SECRET_ENTROPY
+
+
 def _lines_with_signs(text: str) -> Iterator[tuple[int, str]]:
     """No identifier crosses a line feed, so the other lines need no second look."""
     end = 0

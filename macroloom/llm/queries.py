@@ -132,5 +132,5 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(n_of(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
-        (F.array_size("spans") - F.array_size("base")).cast("long").alias("n_discovered"),
+        (F.array_size("spans") - F.array_size("base")).cast("long").alias("n_added"),
     )

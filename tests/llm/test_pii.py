@@ -59,7 +59,8 @@ def test_patterns_learnt_from_seeds_find_unseen_identifiers(spark):
     texts += [f"fax {number}" for number in [*local, "555-7777"]]
     texts += [f"badge E{n:05d}" for n in range(10)]
     texts += ["elsewhere 555 7777 too", "order 123456 costs 99.95", *["copy +49 30 55500001"] * 30]
-    texts += ["copy 20240131"]
+    keys = [hashlib.sha256(bytes(n)).hexdigest() for n in range(9)] + ["hunter22"]
+    texts += ["copy 20240131", f"commit {keys[0][::-1]}", *(f'key = "{key}"' for key in keys)]
     seeds = spark.createDataFrame([("staff", f"e-{n:05d}") for n in range(9)], ["kind", "value"])
     found = find_personal_data(documents(spark, list(enumerate(texts))), seeds)
     added = Counter(
@@ -69,7 +70,8 @@ def test_patterns_learnt_from_seeds_find_unseen_identifiers(spark):
         if not span["is_base"]
     )
     phones = [("phone", number) for number in [*local, *local, "555-7777", "555 7777"]]
-    assert added == Counter(phones + [("staff", f"E{n:05d}") for n in range(10)])
+    staff = [("staff", f"E{n:05d}") for n in range(10)]
+    assert added == Counter(phones + staff + [("secret", key) for key in keys])
 
 
 def test_query_digests_the_base_spans_of_odd_rows(spark, tmp_path):
