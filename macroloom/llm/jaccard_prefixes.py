@@ -16,6 +16,7 @@ is flooded. Neither the sample nor a collision of shortened hashes can lose a pa
 order will do as long as all sets use the same.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -38,6 +39,9 @@ from macroloom.llm.words import (
 )
 
 _BUNDLE_SHINGLES = 1 << 20
+# In a corpus of terabytes, bundles and parts grow with its square root, so that a parcel still
+# holds this many shingles. At 100 TB each then has some 16 million.
+_PARCEL_SHINGLES = 16
 # With the sets of one more chunk of text, a set's number still fits in 16 bits.
 _BUNDLE_SETS = 1 << 15
 _SMALL_PART, _LARGE_PART, _ENOUGH_PARTS = 1 << 17, 1 << 22, 1 << 10
@@ -68,13 +72,15 @@ def shared_prefixes(
     and one of the first `n_listed`. `log_lengths` adds up the binary logarithms of how many sets
     hold each of those. `n_shingles` is the corpus's total, which decides the number of parts.
     """
-    n_parts = 1 + max(min(n_shingles // _SMALL_PART, _ENOUGH_PARTS), n_shingles // _LARGE_PART)
+    grown = math.isqrt(_PARCEL_SHINGLES * n_shingles)
+    bundle_size, part_size = max(_BUNDLE_SHINGLES, grown), max(_LARGE_PART, grown)
+    n_parts = 1 + max(min(n_shingles // _SMALL_PART, _ENOUGH_PARTS), n_shingles // part_size)
     texts = docs.select(whole_text().alias("text"), F.xxhash64("text").alias("text_hash"))
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(texts, width))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for bundle, sets in enumerate(_bundles(batches, width), first):
+        for bundle, sets in enumerate(_bundles(batches, width, bundle_size), first):
             yield from _parcels(bundle, sets, frequent.value, n_parts)
 
     def cut(returns: pa.Table) -> pa.Table:
@@ -91,7 +97,7 @@ def _frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
     """The hashes of the most frequent shingles, the rarer ones first."""
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sets in _bundles(batches, width):
+        for sets in _bundles(batches, width, _BUNDLE_SHINGLES):
             yield pa.record_batch({"shingle": sets.hashes.view(np.int64)})
 
     counts = (
@@ -105,12 +111,12 @@ def _frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
     return top["shingle"].to_numpy().view(np.uint64)[::-1]
 
 
-def _bundles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[ShingleSets]:
+def _bundles(batches: Iterator[pa.RecordBatch], width: int, size: int) -> Iterator[ShingleSets]:
     pending, n_shingles, n_sets = [], 0, 0
     for chunk in text_chunks(batches):
         pending.append(shingle_sets(chunk["text"], width).distinct())
         n_shingles, n_sets = n_shingles + len(pending[-1].hashes), n_sets + chunk.num_rows
-        if n_shingles >= _BUNDLE_SHINGLES or n_sets >= _BUNDLE_SETS:
+        if n_shingles >= size or n_sets >= _BUNDLE_SETS:
             yield ShingleSets(*map(np.concatenate, zip(*pending)))
             pending, n_shingles, n_sets = [], 0, 0
     if pending:
