@@ -119,8 +119,13 @@ def forecast_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_canonical_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per economy, how many landed survey entries there are and how many are canonical."""
     pages = load(spark, data_dir, "forecast_pages")
-    totals = [F.sum(name).alias(name) for name in ("n_entries", "n_canonical")]
-    return payloads.entry_counts(pages).groupBy("economy_id").agg(*totals)
+    return (
+        payloads.data_rows(payloads.survey_entries(pages))
+        .select("economy_id", "response_id", "entry_no", payloads.is_canonical().alias("canonical"))
+        .distinct()
+        .groupBy("economy_id")
+        .agg(F.count("*").alias("n_entries"), F.count_if("canonical").alias("n_canonical"))
+    )
 
 
 def load_conform(spark: SparkSession, data_dir: str) -> DataFrame:

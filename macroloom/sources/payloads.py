@@ -75,23 +75,20 @@ def decode_series(responses: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per point of each `distinct` response, numbered by `point_no`.
 
     A response without points keeps one row with a null `point_no`, and its `content` tells
-    whether it was `empty` or `unusable`.
+    whether it was `empty` or `unusable`. Bodies are parsed where they are read, and only typed
+    rows are shuffled to remove repeats.
     """
-
-    def typed(point: Column, position: Column) -> Column:
-        return F.struct(
-            (position + 1).alias("point_no"),
-            parse_day_first_date(point.data).alias("obs_date"),
-            parse_value(point.valor).alias("value"),
-            (point.valor != "").alias("has_value"),
-        )
-
+    text = F.col("valor")
     fault = F.when(F.col("obs_date").isNull(), "bad_date").when(
-        F.col("has_value") & F.col("value").isNull(), "bad_value"
+        (text != "") & F.col("value").isNull(), "bad_value"
     )
-    parsed = with_elements(responses, POINTS_PATH, POINT_FIELDS)
-    points = _one_row_each(parsed, F.transform("elements", typed), distinct)
-    return points.withColumn("fault", F.when(F.col("content") == "data", fault)).drop("has_value")
+    points = (
+        _one_row_each(responses, POINTS_PATH, POINT_FIELDS, "point_no")
+        .withColumns({"obs_date": parse_day_first_date(F.col("data")), "value": parse_value(text)})
+        .withColumn("fault", F.when(F.col("point_no").isNotNull(), fault))
+        .drop(*POINT_FIELDS)
+    )
+    return points.distinct() if distinct else points
 
 
 def decode_forecasts(pages: DataFrame, distinct: bool = True) -> DataFrame:
@@ -99,50 +96,39 @@ def decode_forecasts(pages: DataFrame, distinct: bool = True) -> DataFrame:
 
     A page without entries keeps one row with a null `entry_no`, as in `decode_series`.
     """
-
-    def typed(entry: Column, position: Column) -> Column:
-        figures = F.struct(
-            (position + 1).alias("entry_no"),
-            parse_iso_date(entry.Data).alias("survey_date"),
-            parse_value(entry.Mediana).alias("median"),
-            parse_value(entry.Media).alias("mean"),
-            parse_whole_number(entry.numeroRespondentes).alias("respondents"),
-            entry.Media.isNotNull().alias("has_mean"),
-        )
-        return F.when(is_canonical(entry), figures)
-
+    entries = survey_entries(pages).where(F.col("entry_no").isNull() | is_canonical())
+    typed = {
+        "indicator": F.lit("cpi"),
+        "horizon": F.lit("12m"),
+        "survey_date": parse_iso_date(F.col("Data")),
+        "median": parse_value(F.col("Mediana")),
+        "mean": parse_value(F.col("Media")),
+        "respondents": parse_whole_number(F.col("numeroRespondentes")),
+    }
     fault = (
         F.when(F.col("survey_date").isNull(), "bad_date")
         .when(F.col("median").isNull(), "bad_median")
-        .when(F.col("has_mean") & F.col("mean").isNull(), "bad_mean")
+        .when(F.col("Media").isNotNull() & F.col("mean").isNull(), "bad_mean")
     )
-    added = {
-        "indicator": F.lit("cpi"),
-        "horizon": F.lit("12m"),
-        "fault": F.when(F.col("content") == "data", fault),
-    }
-    parsed = with_elements(pages, ENTRIES_PATH, ENTRY_FIELDS)
-    entries = _one_row_each(parsed, F.array_compact(F.transform("elements", typed)), distinct)
-    wanted = entries.where(F.col("entry_no").isNotNull() | (F.col("content") != "data"))
-    return wanted.withColumns(added).drop("has_mean")
+    decoded = (
+        entries.withColumns(typed)
+        .withColumn("fault", F.when(F.col("entry_no").isNotNull(), fault))
+        .drop(*ENTRY_FIELDS)
+    )
+    return decoded.distinct() if distinct else decoded
 
 
-def entry_counts(pages: DataFrame) -> DataFrame:
-    """Each distinct page that has entries, with its `n_entries` and `n_canonical`."""
-    counts = F.struct(
-        F.array_size("elements").alias("n_entries"),
-        F.array_size(F.filter("elements", is_canonical)).alias("n_canonical"),
-    )
-    parsed = with_elements(pages, ENTRIES_PATH, ENTRY_FIELDS)
-    return data_rows(_one_row_each(parsed, F.array(counts), distinct=True))
+def survey_entries(pages: DataFrame) -> DataFrame:
+    """All entries of each page, repeated ones included, with the feed's own fields as text."""
+    return _one_row_each(pages, ENTRIES_PATH, ENTRY_FIELDS, "entry_no")
 
 
-def is_canonical(entry: Column) -> Column:
+def is_canonical() -> Column:
     """Whether a survey entry is of the canonical kind. The feed has several kinds per date."""
     return (
-        (entry.Indicador == CANONICAL_INDICATOR)
-        & (entry.Suavizada == CANONICAL_SMOOTHING)
-        & (parse_whole_number(entry.baseCalculo) == CANONICAL_BASE)
+        (F.col("Indicador") == CANONICAL_INDICATOR)
+        & (F.col("Suavizada") == CANONICAL_SMOOTHING)
+        & (parse_whole_number(F.col("baseCalculo")) == CANONICAL_BASE)
     )
 
 
@@ -178,11 +164,18 @@ def _elements_of(text: str, path: str, element_type: str) -> Column:
     return F.transform(listed, lambda element: F.from_json(element, element_type))
 
 
-def _one_row_each(parsed: DataFrame, typed: Column, distinct: bool) -> DataFrame:
-    """Unnest the `typed` form of the elements. Only that form is shuffled to remove repeats."""
-    kept = parsed.drop("is_json", "elements").columns
-    compact = parsed.select(*kept, F.array_size("elements").alias("n"), typed.alias("typed"))
-    if distinct:
-        compact = compact.dropDuplicates(["response_id"])
-    content = F.when(F.col("n") > 0, "data").when(F.col("n") == 0, "empty").otherwise("unusable")
-    return compact.select(*kept, content.alias("content"), F.inline_outer("typed"))
+def _one_row_each(responses: DataFrame, path: str, fields: Sequence[str], number: str) -> DataFrame:
+    kept = responses.drop("body").columns
+    exploded = (
+        with_elements(responses, path, fields)
+        .withColumn("usable", F.col("elements").isNotNull())
+        .select(*kept, "usable", F.posexplode_outer("elements").alias("position", "element"))
+    )
+    content = (
+        F.when(F.col("position").isNotNull(), "data")
+        .when(F.col("usable"), "empty")
+        .otherwise("unusable")
+    )
+    return exploded.select(
+        *kept, content.alias("content"), (F.col("position") + 1).alias(number), "element.*"
+    )
