@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from macroloom.functions.dates import month_start
 from macroloom.operators.joins import broadcast_if_few, is_few
 from macroloom.schemas import DATE, require_columns
+from macroloom.session import run_together
 from macroloom.storage import (
     MARK_SUCCESS,
     Location,
@@ -142,14 +143,20 @@ class Table:
             changing = self._changing_folders(batch, n_rows, in_reach)
             changes = self._folder().isin(changing)
             placed = self._with_partitions(batch)
-            if len(changing) < len(folders):
-                same = self.read(in_reach & ~changes).join(keys, key, "left_semi").select(*key)
-                added = placed.join(broadcast_if_few(same, n_rows), key, "left_anti")
-                self._writer(self._laid_out(added.where(~changes))).parquet(f"{pending}/added")
-            if changing:
-                kept = self.read(changes).join(keys, key, "left_anti")
-                merged = self._merged(kept, placed.where(changes).select(*batch.columns), n_rows)
-                self._writer(merged).parquet(f"{pending}/rewritten")
+
+            def add() -> None:
+                if len(changing) < len(folders):
+                    same = self.read(in_reach & ~changes).join(keys, key, "left_semi").select(*key)
+                    new = placed.join(broadcast_if_few(same, n_rows), key, "left_anti")
+                    self._writer(self._laid_out(new.where(~changes))).parquet(f"{pending}/added")
+
+            def rewrite() -> None:
+                if changing:
+                    kept = self.read(changes).join(keys, key, "left_anti")
+                    merged = self._merged(kept, placed.where(changes).select(batch.columns), n_rows)
+                    self._writer(merged).parquet(f"{pending}/rewritten")
+
+            run_together(self.spark, add, rewrite)
         Location(self.spark, f"{pending}/_SUCCESS").make_empty_file()
         self._recover()
         for made_here in (pending, f"{pending}.applied"):
@@ -157,8 +164,8 @@ class Table:
 
     def _changing_folders(self, batch: DataFrame, n_rows: int, in_reach: Column) -> list[str]:
         """The partitions in which a key of the batch is stored with other values, or twice."""
-        cells = [cell for name in self.schema.names for cell in (F.col(name), F.isnull(name))]
-        digest = F.struct(F.xxhash64(*cells).alias("wide"), F.hash(*cells).alias("narrow"))
+        # The hash skips nulls, so it has to be told where they are.
+        digest = F.expr(f"xxhash64({', '.join(f'`{x}`, isnull(`{x}`)' for x in batch.columns)})")
         wanted = broadcast_if_few(batch.select(*self.key, digest.alias("_wanted")), n_rows)
         differs = (F.count("*") > 1) | F.bool_or(digest != F.col("_wanted"))
         met = self.read(in_reach).join(wanted, list(self.key)).groupBy(*self.key)
