@@ -68,7 +68,8 @@ def salted_join(
     hot = sampled.select(*keys, n_salts.alias("_n_salts")).where(F.col("_n_salts") > 1)
     hot = materialize(hot.orderBy(F.desc("_n_salts")).limit(_MAX_HOT_KEYS), "hot-keys")
     if hot.isEmpty():
-        return rows.join(lookup.hint("merge"), keys, how)
+        # With a shuffle of its own on this side, adaptive execution can split the warm keys too.
+        return rows.join(lookup.hint("rebalance").hint("merge"), keys, how)
 
     salt, count = spare_names([*rows.columns, *lookup.columns], "salt", "n_salts")
     hot = F.broadcast(hot.withColumnRenamed("_n_salts", count))
