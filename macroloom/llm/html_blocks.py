@@ -23,7 +23,18 @@ _FURNITURE_WORDS = re.compile(
     r"notices?|pager|pagination|popup|promos?|promotion|recommend\w*|related|replies|reply|respond|"
     r"search|share|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widgets?"
 )
+# Captions that open an advert, a comment section or a list of further reading, in four languages.
+_FURNITURE_CAPTIONS = re.compile(
+    r"[\W\d]*(?:advertisement|sponsored|anzeige|publicité|publicidad|"
+    r"(?:reader |user )?comments|(?<=1 )comment|kommentare|commentaires|comentarios|"
+    r"leave a (?:comment|reply)|related (?:articles|posts|stories))[\W\d]*",
+    re.IGNORECASE,
+)
 _NAMING = ("class", "id", "role", "rel")
+_SUBHEADINGS = {"h2", "h3", "h4", "h5", "h6"}
+_TABLE_PARTS = {"caption", "thead", "tr", "th"}
+# Elements whose text is shown only by a browser that does not know them.
+_FALLBACK_TAGS = {"audio", "canvas", "datalist", "noembed", "noframes", "object", "video"}
 _CONTENT_WORDS = {"article", "content", "entry", "main", "post", "prose", "story"}
 _VOID_TAGS = set("area base col embed img input link meta param source track wbr".split())
 # A start tag ends these, if one of them is the innermost open element.
@@ -66,6 +77,9 @@ class _Element:
     n_plain: int = 0
     holds_anchor: bool = False
     zone: str = ""
+    # Open inline elements of its own tag inside it, whose end tags are not its own.
+    n_nested: int = 0
+    first_run: "_Run | None" = None
     # The nearest element, itself included, that has a content cue, and that can be the core.
     region: "_Element | None" = None
     container: "_Element | None" = None
@@ -97,6 +111,7 @@ class Block(NamedTuple):
 def page_blocks(html: str) -> list[Block]:
     """The page's visible text in order. Unclosed and stray tags are tolerated."""
     elements, runs = _parse(html)
+    _note_first_runs(runs)
     _mark_furniture(elements)
     _mark_zones(elements, runs)
     blocks, latest = [], {}
@@ -110,6 +125,8 @@ def page_blocks(html: str) -> list[Block]:
 def _parse(html: str) -> tuple[list[_Element], list[_Run]]:
     elements = [_Element("html", None)]
     stack, n_open, runs, pieces = elements[:], Counter(), [], []
+    # A hidden inline element in mid-sentence, and those of its tag inside it.
+    muted: list[str] = []
     n_linked, link_depth, last_depth, lowest_depth = 0, 0, 1, 1
 
     def end_run() -> None:
@@ -121,6 +138,7 @@ def _parse(html: str) -> tuple[list[_Element], list[_Run]]:
             stack[-1].n_plain += max(len(text) - n_linked, 0)
             last_depth = lowest_depth = len(stack)
         pieces.clear()
+        muted.clear()
         n_linked = 0
 
     def close_innermost() -> str:
@@ -138,14 +156,19 @@ def _parse(html: str) -> tuple[list[_Element], list[_Run]]:
         is_block = tag in _INNER or tag in _OUTER or tag in _FURNITURE_TAGS
         if tag in _BREAKS:
             end_run()
+        elif closes and muted and tag == muted[-1]:
+            muted.pop()
+        elif closes and tag == stack[-1].tag and stack[-1].n_nested:
+            stack[-1].n_nested -= 1
         elif closes and (is_block or n_open[tag]):
             end_run()
             while n_open[tag] and close_innermost() != tag:
                 pass
         elif not closes and tag not in _VOID_TAGS:
             cue, classes = _cue(tag, attributes)
-            # An inline element is furniture only where it does not interrupt a sentence.
-            if is_block or (cue in ("furniture", "hidden") and not any(map(str.strip, pieces))):
+            # An inline element is furniture only where it interrupts neither a sentence nor code.
+            is_aside = cue == "hidden" or (cue == "furniture" and not n_open["pre"])
+            if is_block or (is_aside and not any(map(str.strip, pieces))):
                 end_run()
                 ended = _IMPLIED_ENDS.get(tag, ())
                 while is_block and (stack[-1].tag == "p" or stack[-1].tag in ended):
@@ -153,9 +176,13 @@ def _parse(html: str) -> tuple[list[_Element], list[_Run]]:
                 elements.append(_Element(tag, stack[-1], cue, classes))
                 stack.append(elements[-1])
                 n_open[tag] += 1
+            elif tag in muted[:1] or (cue == "hidden" and not muted):
+                muted.append(tag)
+            elif tag == stack[-1].tag:
+                stack[-1].n_nested += 1
         if tag == "a":
             link_depth = len(stack) if not closes and "href" in attributes.lower() else 0
-        if text:
+        if text and not muted:
             pieces.append(unescape(text))
             n_linked += len(pieces[-1].strip()) if link_depth else 0
     end_run()
@@ -167,10 +194,15 @@ def _cue(tag: str, attributes: str) -> tuple[str, str]:
     values, words = {}, set()
     if attributes and tag not in ("html", "body"):
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        # A heading's id is made from its text, so `side-effects` does not mark a sidebar.
+        if tag == "h1" or tag in _SUBHEADINGS:
+            values.pop("id", None)
         for name in " ".join(values.get(key, "") for key in _NAMING).split():
             if not _ABOUT_THE_PAGE.search(name):
                 words.update(map(str.lower, _NAME_PART.findall(name)))
-    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+    if tag in _TABLE_PARTS:
+        words.discard("header")
+    if tag in _FALLBACK_TAGS or "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         cue = "hidden"
     elif tag == "header" or "header" in words:
         cue = "header"
@@ -183,6 +215,24 @@ def _cue(tag: str, attributes: str) -> tuple[str, str]:
     return cue, values.get("class", "")
 
 
+def _note_first_runs(runs: list[_Run]) -> None:
+    for run in runs:
+        element = run.element
+        while element and not element.first_run:
+            element.first_run, element = run, element.parent
+
+
+def _has_furniture_caption(element: _Element) -> bool:
+    """Whether an unmarked box opens with such a heading, or is such a label and one more block."""
+    caption = element.first_run
+    if element.tag not in ("div", "section") or element.cue or element.holds_anchor or not caption:
+        return False
+    holder = caption.element
+    is_own = holder is element or (holder.parent is element and holder.tag in _INNER)
+    covers_box = holder.tag in _SUBHEADINGS or (element.n_blocks <= 2 and not holder.cue)
+    return bool(is_own and covers_box and _FURNITURE_CAPTIONS.fullmatch(caption.text))
+
+
 def _mark_furniture(elements: list[_Element]) -> None:
     """Mark what lies in furniture, unless that wraps most of the page, as some forms do."""
     anchors = {}
@@ -198,7 +248,8 @@ def _mark_furniture(elements: list[_Element]) -> None:
 
     page = elements[0].container = elements[0]
     for element in elements[1:]:
-        parent, cue = element.parent, element.cue
+        parent = element.parent
+        cue = "furniture" if _has_furniture_caption(element) else element.cue
         wraps_page = element.holds_anchor and 2 * element.n_plain > page.n_plain
         is_furniture = cue == "hidden" or (cue in ("furniture", "header") and not wraps_page)
         if is_furniture or parent.zone:
@@ -230,24 +281,51 @@ def _mark_zones(elements: list[_Element], runs: list[_Run]) -> None:
     if region and region.cue == "article":
         core = region
     elsewhere = "outside" if region else "loose"
+    frame = _headed_frame(elements[0], core)
 
     for element in elements:
-        is_twin = (
-            element.parent is core.parent
-            and (element.tag, element.classes) == (core.tag, core.classes)
-            and (core.classes or core.tag == "section")
-        )
         if element.zone:
             continue
-        if element is core or is_twin:
+        is_lead = element.parent is frame and element.tag in _INNER
+        if element is core or is_lead or _is_twin(element, core, frame):
             element.zone = "core"
         elif element is region:
             element.zone = "near"
         else:
             element.zone = element.parent.zone if element.parent else elsewhere
     _mark_headline(runs)
+    _settle_headers(elements)
+
+
+def _headed_frame(page: _Element, core: _Element) -> _Element | None:
+    """The core's parent, if that is a part of the page which opens with the core's headline."""
+    frame = core.parent
+    if frame is None or frame.n_blocks == page.n_blocks or core.cue == "article":
+        return None
+    opening = frame.first_run
+    is_headed = opening.element.tag == "h1" and not opening.n_linked
+    return frame if is_headed and core.first_run.element.tag != "h1" else None
+
+
+def _is_twin(element: _Element, core: _Element, frame: _Element | None) -> bool:
+    """Whether the element is another part of the same text as the core."""
+    is_alike = (element.tag, element.classes) == (core.tag, core.classes)
+    if not (is_alike and element.parent is core.parent and element.first_run):
+        return False
+    opening = element.first_run.element.tag
+    is_chapter = frame and opening in _SUBHEADINGS and opening == core.first_run.element.tag
+    return bool(core.classes or core.tag == "section" or is_chapter)
+
+
+def _settle_headers(elements: list[_Element]) -> None:
+    """Headers are furniture, except for the subheadings of those that lie in the core."""
+    in_core = set()
     for element in elements:
-        element.zone = "furniture" if element.zone == "header" else element.zone
+        if element.zone == "header":
+            if element.parent.zone == "core" or element.parent in in_core:
+                in_core.add(element)
+            is_subheading = element in in_core and element.tag in _SUBHEADINGS
+            element.zone = "core" if is_subheading else "furniture"
 
 
 def _mark_headline(runs: list[_Run]) -> None:

@@ -71,10 +71,65 @@ PAGES = {
         "<p>😀 <span class=share>it</span></i><ul><li>one<li>two</ul><script>never closed",
         "1 < 2 &amp; bold café 3 < 4\n😀 it\none\ntwo",
     ),
+    "anchors of headings": (
+        f"<article><h1 id=legal-notice>Title</h1><p>{A}</p><h2 id=side-effects>Short.</h2>"
+        f"<p>{B}</p></article>",
+        MAIN_TEXT,
+    ),
+    "headers of sections and tables": (
+        f"<article><h1>Title</h1><section><header><h2>One</h2></header><p>{A}</p></section>"
+        f"<h2 class=section-header>Two</h2><table><tr class=header><th>Year<tr><td>1999</table>"
+        f"<p>{B}</p></article>",
+        f"Title\nOne\n{A}\nTwo\nYear\n1999\n{B}",
+    ),
+    "highlighted code": (
+        f"<article><p>{A}</p><pre><code><span class=comment># sum</span> a + b</code></pre>"
+        f"</article>",
+        f"{A}\n# sum a + b",
+    ),
+    "nested inline advert": (
+        f"<article>{ARTICLE}<span class=ad><span>Ad:</span> {ASIDE}</span></article>",
+        MAIN_TEXT,
+    ),
+    "hidden in a sentence": (
+        f"<article><p>{A} <span hidden>no <span>no</span> no</span>{B}</p><p>Short.<i hidden>no"
+        f"<p>{C}</p></article>",
+        f"{A} {B}\nShort.\n{C}",
+    ),
+    "fallback of a player": (
+        f"<article>{ARTICLE}<video src=a><p>Your browser cannot play this.</p></video></article>",
+        MAIN_TEXT,
+    ),
+    "furniture known by its heading": (
+        f"<article>{ARTICLE}<div><small>Advertisement</small><p>{ASIDE}</p></div><div>"
+        f"<h3>2 Comments</h3><div><p>{C}</p><p>{C}</p></div><div><p>{ASIDE}</p></div></div>"
+        f"</article>",
+        MAIN_TEXT,
+    ),
+    "article about comments": (
+        f"<div>{MENU}</div><div><h1>Comments</h1><p>{A}</p><h2>Comments</h2><p>{B}</p></div>",
+        f"Comments\n{A}\nComments\n{B}",
+    ),
+    "lead beside the body": (
+        f"<div>{MENU}</div><div><h1>Title</h1><p>In brief</p><div><p>{A}</p><p>{B}</p></div>"
+        f"<ul><li>Last point</ul></div><div>{ASIDE}</div>",
+        f"Title\nIn brief\n{A}\n{B}\nLast point",
+    ),
+    "chapters without classes": (
+        f"<div>{MENU}</div><div><h1>Title</h1><div><h2>One</h2><p>{A}</p><p>{B}</p></div><div>"
+        f"<h2>Two</h2><p>{C}</p></div></div><div><h2>Weather</h2><p>{ASIDE}</p></div>",
+        f"Title\nOne\n{A}\n{B}\nTwo\n{C}",
+    ),
+    "body that opens with an advert": (
+        f"<article><h1>Title</h1><div><div>Advertisement</div><p>{A}</p><p>Short.</p><p>{B}</p>"
+        f"</div></article>",
+        MAIN_TEXT,
+    ),
     "only furniture": (f"<nav>{MENU}</nav><article></article><footer>{A}</footer>", ""),
     "plain text": (A, A),
     "empty": ("", ""),
     "null": (None, ""),
+    "deep numbers": ("<article>" + "<div>" * 5000 + "1 " * 200_000, " ".join("1" * 200_000)),
     "long and deep": ("<div>" * 20_000 + "<p>Line.</p>" * 20_000, "\n".join(["Line."] * 20_000)),
 }
 SCHEMA = "page_id long, url string, html string, text string, blocks string"
