@@ -3,7 +3,7 @@
 Texts are compared by their letters and digits in lower case. Each benchmark item is cut into
 overlapping passages, so that a partial quote is found too, and a document is contaminated if some
 stretch of it is within the edit budget of a passage. The corpus is scanned where it lies, once
-for each block of the benchmark, and only matches are shuffled.
+for every few blocks of the benchmark, and only matches are shuffled.
 """
 
 import math
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +33,18 @@ class Matching:
     min_length: int = 24
     error_rate: float = 0.1
     q: int = 8
-    # About this many characters of passages are broadcast and indexed at a time.
+    # About this many characters of passages share an index, which then takes some 45 MB.
     block_length: int = 2_000_000
+    # This many blocks are broadcast together and searched in one reading of the corpus.
+    blocks_per_scan: int = 6
 
     def __post_init__(self):
         if not 0 < self.q <= self.min_length <= self.passage_length:
             raise ValueError("need 0 < q <= min_length <= passage_length")
         if not 0 <= self.error_rate < 0.5 or not 0 < self.stride <= self.passage_length:
             raise ValueError("need 0 <= error_rate < 0.5 and 0 < stride <= passage_length")
+        if min(self.block_length, self.blocks_per_scan) < 1:
+            raise ValueError("block_length and blocks_per_scan must be positive")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -52,9 +57,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """
     passages = materialize(benchmark_passages(benchmark, matching), "passages")
     n_blocks = math.ceil(passages.count() * matching.passage_length / matching.block_length) or 1
-    block = F.pmod(F.xxhash64("item_id", "passage"), F.lit(n_blocks))
-    texts = keyed_texts(docs)
-    found = [_scan(texts, passages.where(block == n), matching) for n in range(n_blocks)]
+    n_scans = math.ceil(n_blocks / matching.blocks_per_scan)
+    blocks = passages.withColumn("block", F.pmod(F.xxhash64("item_id", "passage"), F.lit(n_blocks)))
+    texts, turn = keyed_texts(docs), F.col("block") % n_scans
+    found = [_scan(texts, blocks.where(turn == n), matching) for n in range(n_scans)]
     extent = F.min("start").alias("start"), F.max("end").alias("end")
     return union_all(found).groupBy("key", "item_id").agg(F.min("edits").alias("edits"), *extent)
 
@@ -107,32 +113,41 @@ def _passages(text: str, matching: Matching) -> list[str]:
 
 
 def _scan(texts: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
-    """The matches of one block of passages in all texts, stored."""
-    block = texts.sparkSession.sparkContext.broadcast(passages.toArrow())
+    """The matches of some blocks of passages in all texts, stored."""
+    listed = passages.toArrow()
+    blocks = [listed.filter(pc.field("block") == n) for n in listed["block"].unique().to_pylist()]
+    shared = texts.sparkSession.sparkContext.broadcast(blocks)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not block.value.num_rows:
+        if not shared.value:
             return
-        index = PassageIndex(block.value["passage"].to_pylist(), matching.error_rate, matching.q)
-        items = block.value["item_id"].combine_chunks()
+        indexes = [
+            PassageIndex(block["passage"].to_pylist(), matching.error_rate, matching.q)
+            for block in shared.value
+        ]
+        items = [block["item_id"].combine_chunks() for block in shared.value]
         for chunk in text_chunks(batches):
-            yield from _matches(chunk, index, items)
+            yield from _matches(chunk, indexes, items)
 
     id_type = passages.schema["item_id"].dataType.simpleString()
     schema = schema_after(texts, f"item_id {id_type}, edits int, start long, end long")
     matches = materialize(texts.mapInArrow(scan, schema), "matches")
-    block.destroy()
+    shared.destroy()
     return matches
 
 
 def _matches(
-    chunk: pa.RecordBatch, index: PassageIndex, items: pa.Array
+    chunk: pa.RecordBatch, indexes: list[PassageIndex], items: list[pa.Array]
 ) -> Iterator[pa.RecordBatch]:
     texts = chunk["text"].to_pylist()
     text_lengths = np.array([len(text) for text in texts])
-    folded, positions, text_starts = fold(texts, gap=2 * index.band)
-    for passages, edits, ends in index.search(folded):
-        lengths = index.lengths[passages]
+    folded, positions, text_starts = fold(texts, gap=2 * max(index.band for index in indexes))
+    found = (
+        (ids.take(passages), index.lengths[passages], edits, ends)
+        for index, ids in zip(indexes, items)
+        for passages, edits, ends in index.search(folded)
+    )
+    for item_ids, lengths, edits, ends in found:
         first, middle, last = positions.take(
             [ends - lengths, ends - 1 - lengths // 2, ends - 1], mode="clip"
         )
@@ -140,7 +155,7 @@ def _matches(
         yield pa.record_batch(
             {
                 "key": chunk["key"].take(rows),
-                "item_id": items.take(passages),
+                "item_id": item_ids,
                 "edits": edits,
                 "start": np.maximum(first - text_starts[rows], 0),
                 "end": np.minimum(last + 1 - text_starts[rows], text_lengths[rows]),

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from macroloom.llm import decontamination
 from macroloom.llm.decontamination import Matching, decontaminate, find_leaks, flag_contamination
 from macroloom.llm.qgrams import PassageIndex, fold
 from tests.llm.corpus import documents, odd_rows, passes_extras_through, prose, records
@@ -91,3 +92,19 @@ def test_empty_tables(spark):
     docs = documents(spark, [(1, ITEM)])
     assert decontaminate(docs, benchmark(spark)).count() == 1
     assert decontaminate(documents(spark, []), benchmark(spark, (1, ITEM))).isEmpty()
+
+
+def test_blocks_share_a_scan_and_give_the_same_leaks(spark, monkeypatch):
+    items = [(at, prose(f"item {at}", 6 + 3 * at)) for at in range(12)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    quoting = [(at, f"{prose(at, 30)} {text}") for at, text in items]
+    docs = spark.createDataFrame(quoting, "doc_id long, text string")
+    in_one_block = sorted(find_leaks(docs, benchmark).collect())
+    assert [(leak.key.doc_id, leak.item_id) for leak in in_one_block] == [(n, n) for n in range(12)]
+
+    scans, scan = [], decontamination._scan
+    monkeypatch.setattr(decontamination, "_scan", lambda *given: scans.append(1) or scan(*given))
+    n_passages = decontamination.benchmark_passages(benchmark, Matching()).count()
+    eight_blocks = Matching(block_length=8 * n_passages, blocks_per_scan=4)
+    found = find_leaks(docs, benchmark, eight_blocks)
+    assert (sorted(found.collect()), len(scans)) == (in_one_block, 2)
