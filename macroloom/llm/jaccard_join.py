@@ -16,10 +16,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macroloom.llm.jaccard_prefixes import shared_prefixes
+from macroloom.llm.jaccard_prefixes import identities_and_prefixes
 from macroloom.llm.jaccard_tiles import verify_tiles
 from macroloom.llm.rows import without, without_repeats
-from macroloom.llm.shingles import set_identities
 from macroloom.operators.components import connected_components
 from macroloom.operators.joins import salted_join
 from macroloom.storage import materialize
@@ -67,12 +66,14 @@ def jaccard_components(
     Null, empty and blank texts have no shingles and no links. Repeated rows link to each other
     like any copies. A null id ranks last, so only a component without any id has a null one.
     """
-    identities = materialize(set_identities(docs, similarity.width), "set-identities")
+    identities, prefixes = identities_and_prefixes(
+        docs, similarity.width, similarity.exact_threshold, similarity.subset_size
+    )
     filled = identities.where(F.col("size") > 0).groupBy(*_SET)
     sets = filled.agg(F.count("*").alias("copies"), F.min(_id_order()).alias("first"))
     sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
 
-    links = _find_links(without_repeats(docs, identities), sets, similarity, count_links)
+    links = _find_links(without_repeats(docs, identities), sets, prefixes, similarity, count_links)
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     labelled = (
         sets.join(connected_components(links, "node", "root"), "node", "left")
@@ -159,14 +160,10 @@ def _largest_match(size: Column, similarity: Similarity) -> Column:
 
 
 def _find_links(
-    docs: DataFrame, sets: DataFrame, similarity: Similarity, count_links: bool
+    docs: DataFrame, sets: DataFrame, prefixes: DataFrame, similarity: Similarity, count_links: bool
 ) -> DataFrame:
     """The stored results of all tiles that can hold a link."""
-    (n_shingles,) = sets.agg(F.coalesce(F.sum("size"), F.lit(0))).first()
-    prefixes = shared_prefixes(
-        docs, similarity.width, similarity.exact_threshold, similarity.subset_size, n_shingles
-    )
-    meetings = _meetings(materialize(prefixes, "prefixes"), similarity)
+    meetings = _meetings(prefixes, similarity)
     groups = meetings.groupBy("fingerprint").agg(F.min("lead").alias("group"))
     members = sets.join(groups, "fingerprint").select(
         *_SET, "node", "copies", "first.key", "group", F.lit(False).alias("is_settled")

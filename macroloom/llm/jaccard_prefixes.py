@@ -11,6 +11,8 @@ The order needs a count of every shingle in the corpus. For that, sets travel in
 2. A part counts its shingles and returns those that occur twice or more, with a frequency level.
 3. The bundle puts the returns in order and cuts its sets' prefixes.
 
+A bundle also notes which row has which set, so that the corpus is shingled only once.
+
 Shingles that a sample shows to be very frequent stay with their bundle and come last, so no part
 is flooded. Neither the sample nor a collision of shortened hashes can lose a pair, because any
 order will do as long as all sets use the same.
@@ -27,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.llm.rows import whole_text
+from macroloom.llm.rows import keyed_texts
 from macroloom.llm.shingles import ShingleSets, shingle_sets
 from macroloom.llm.words import (
     binary_runs,
@@ -37,7 +39,9 @@ from macroloom.llm.words import (
     text_chunks,
     unpack_runs,
 )
+from macroloom.storage import materialize
 
+_BYTES_PER_WORD = 6
 _BUNDLE_SHINGLES = 1 << 20
 # In a corpus of terabytes, bundles and parts grow with its square root, so that a parcel still
 # holds this many shingles. At 100 TB each then has some 16 million.
@@ -52,10 +56,13 @@ _TOP_LEVEL = int(_LEVELS_PER_DOUBLING * np.log2(_SAMPLE_ONE_IN * _FREQUENT_IN_SA
 # A shingle's place in the order is its level, its part and its fragment, as one number.
 _LEVEL_SHIFT, _PART_SHIFT = 57, 32
 
-# Two parcels are not counted: a bundle's list of sets, and its very frequent shingles.
-_SETS, _FREQUENT, _FIRST_PART = 0, 1, 2
+# Three parcels are not counted: a bundle's rows, its list of sets, and its very frequent shingles.
+_ROWS, _SETS, _FREQUENT, _FIRST_PART = 0, 1, 2, 3
 _PARCEL = "bundle long, part long, fragments binary, owners binary"
-_PREFIX = "fingerprint long, size long, prefix array<long>, n_listed long, log_lengths double"
+_ROW_OR_PREFIX = (
+    "key struct<doc_id: long, text_hash: long>, fingerprint long, size long, "
+    "prefix array<long>, n_listed long, log_lengths double"
+)
 
 
 def least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -63,45 +70,55 @@ def least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return -(-sizes * threshold.numerator // threshold.denominator)
 
 
-def shared_prefixes(
-    docs: DataFrame, width: int, threshold: Fraction, subset_size: int, n_shingles: int
-) -> DataFrame:
-    """The `fingerprint`, `size` and `prefix` of the sets that may be linked. Some come twice.
+def identities_and_prefixes(
+    docs: DataFrame, width: int, threshold: Fraction, subset_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables: which set each row has, and the prefixes of the sets that may be linked.
+
+    The first has each row's `key`, and the `fingerprint` and `size` that identify its set. The
+    second has a set's `fingerprint`, `size` and `prefix`, and some sets come twice.
 
     Linked sets share `subset_size` shingles of their prefixes, if they share that many at all,
     and one of the first `n_listed`. `log_lengths` adds up the binary logarithms of how many sets
-    hold each of those. `n_shingles` is the corpus's total, which decides the number of parts.
+    hold each of those.
     """
+    (n_bytes,) = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    n_shingles = n_bytes // _BYTES_PER_WORD
     grown = math.isqrt(_PARCEL_SHINGLES * n_shingles)
     bundle_size, part_size = max(_BUNDLE_SHINGLES, grown), max(_LARGE_PART, grown)
     n_parts = 1 + max(min(n_shingles // _SMALL_PART, _ENOUGH_PARTS), n_shingles // part_size)
-    texts = docs.select(whole_text().alias("text"), F.xxhash64("text").alias("text_hash"))
+    texts = keyed_texts(docs)
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(texts, width))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for bundle, sets in enumerate(_bundles(batches, width, bundle_size), first):
-            yield from _parcels(bundle, sets, frequent.value, n_parts)
+        for bundle, (rows, sets) in enumerate(_bundles(batches, width, bundle_size), first):
+            yield from _parcels(bundle, rows, sets, frequent.value, n_parts)
 
     def cut(returns: pa.Table) -> pa.Table:
-        return _cut_prefixes(returns, threshold, subset_size)
+        is_rows = returns["part"].to_numpy() == _ROWS
+        rows = pa.ipc.open_stream(returns["fragments"].filter(is_rows)[0].as_py()).read_all()
+        prefixes = _cut_prefixes(returns.filter(~is_rows), threshold, subset_size)
+        return pa.concat_tables([rows, prefixes], promote_options="default")
 
     # The sort makes a retried task form the same bundles, and brings copies together.
-    parcels = texts.sortWithinPartitions("text_hash").mapInArrow(deal, _PARCEL)
+    parcels = texts.sortWithinPartitions("key.text_hash", "key.doc_id").mapInArrow(deal, _PARCEL)
     address = F.when(F.col("part") >= _FIRST_PART, F.col("part")).otherwise(-F.col("bundle"))
     counted = parcels.groupBy(address).applyInArrow(_count_part, f"{_PARCEL}, levels binary")
-    return counted.groupBy("bundle").applyInArrow(cut, _PREFIX)
+    both = materialize(counted.groupBy("bundle").applyInArrow(cut, _ROW_OR_PREFIX), "prefixes")
+    is_row = F.col("n_listed").isNull()
+    return both.where(is_row).select("key", "fingerprint", "size"), both.where(~is_row).drop("key")
 
 
 def _frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
     """The hashes of the most frequent shingles, the rarer ones first."""
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sets in _bundles(batches, width, _BUNDLE_SHINGLES):
+        for _, sets in _bundles(batches, width, _BUNDLE_SHINGLES):
             yield pa.record_batch({"shingle": sets.hashes.view(np.int64)})
 
     counts = (
-        texts.where(F.col("text_hash") % _SAMPLE_ONE_IN == 0)
+        texts.where(F.col("key.text_hash") % _SAMPLE_ONE_IN == 0)
         .mapInArrow(members, "shingle long")
         .groupBy("shingle")
         .count()
@@ -111,25 +128,38 @@ def _frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
     return top["shingle"].to_numpy().view(np.uint64)[::-1]
 
 
-def _bundles(batches: Iterator[pa.RecordBatch], width: int, size: int) -> Iterator[ShingleSets]:
-    pending, n_shingles, n_sets = [], 0, 0
+def _bundles(
+    batches: Iterator[pa.RecordBatch], width: int, size: int
+) -> Iterator[tuple[pa.Table, ShingleSets]]:
+    """The identity of each row's set, and the distinct sets, for about `size` shingles."""
+    rows, pending, n_shingles, n_sets = [], [], 0, 0
     for chunk in text_chunks(batches):
-        pending.append(shingle_sets(chunk["text"], width).distinct())
+        sets = shingle_sets(chunk["text"], width)
+        keys = pa.StructArray.from_arrays(chunk["key"].flatten(), ["doc_id", "text_hash"])
+        identities = {"key": keys, "fingerprint": sets.fingerprints(), "size": sets.sizes}
+        # A copy, because a slice would keep the texts of its whole batch in memory.
+        rows.append(pa.table(identities).take(np.arange(chunk.num_rows)))
+        pending.append(sets.distinct())
         n_shingles, n_sets = n_shingles + len(pending[-1].hashes), n_sets + chunk.num_rows
         if n_shingles >= size or n_sets >= _BUNDLE_SETS:
-            yield ShingleSets(*map(np.concatenate, zip(*pending)))
-            pending, n_shingles, n_sets = [], 0, 0
+            yield pa.concat_tables(rows), ShingleSets.joined(pending)
+            rows, pending, n_shingles, n_sets = [], [], 0, 0
     if pending:
-        yield ShingleSets(*map(np.concatenate, zip(*pending)))
+        yield pa.concat_tables(rows), ShingleSets.joined(pending)
 
 
 def _parcels(
-    bundle: int, sets: ShingleSets, frequent: np.ndarray, n_parts: int
+    bundle: int, rows: pa.Table, sets: ShingleSets, frequent: np.ndarray, n_parts: int
 ) -> Iterator[pa.RecordBatch]:
     def parcels(parts: np.ndarray, fragments: pa.Array, owners: pa.Array) -> pa.RecordBatch:
         columns = [np.full(len(parts), bundle), parts.astype(np.int64), fragments, owners]
         return pa.record_batch(columns, names=["bundle", "part", "fragments", "owners"])
 
+    packed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, rows.schema) as stream:
+        stream.write_table(rows.combine_chunks())
+    yield parcels(np.array([_ROWS]), pa.array([packed.getvalue().to_pybytes()]), pa.array([b""]))
+
     listed = np.concatenate([sets.fingerprints(), sets.sizes]).tobytes()
     yield parcels(np.array([_SETS]), pa.array([listed]), pa.array([b""]))
 

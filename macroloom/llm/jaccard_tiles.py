@@ -4,21 +4,28 @@ A tile counts exact overlaps on its own inverted lists. It returns a spanning fo
 set's number of links, so a group of near copies never becomes a table of pairs.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.llm.rows import keyed_texts
 from macroloom.llm.shingles import ShingleSets, shingle_sets
-from macroloom.llm.words import run_members
+from macroloom.llm.words import offsets_of, run_members, run_starts, text_chunks
 from macroloom.operators.joins import lookup_join
+from macroloom.storage import materialize
 
 # Longer inverted lists are cheaper to scan as columns of a matrix product.
 _SHORT_LIST = 8
 _COLUMNS_PER_PRODUCT = 2048
+_TILES_PER_BATCH = 256
+# A set's seat is the number of a tile, followed by one bit for each side of it that the set is on.
+_LEFT, _RIGHT, _SIDE_BITS = 1, 2, 2
 
 
 def verify_tiles(
@@ -30,17 +37,26 @@ def verify_tiles(
     that has it. `tiles` has the blocks `left` and `right`. Links count documents, not sets.
     """
 
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify(tile, width, threshold)
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (_verify(*tile, threshold) for tile in _whole_tiles(batches, width))
+        while some := list(islice(results, _TILES_PER_BATCH)):
+            yield pa.record_batch(list(np.hstack(some)), names=["node", "root", "n_links"])
 
+    def bit(side: str, value: int) -> Column:
+        return F.when(F.col("block") == F.col(side), value).otherwise(0)
+
+    tiles = materialize(tiles.withColumn("tile", F.monotonically_increasing_id()), "tiles")
     sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    requests = members.select("key", "node", "copies", "block").join(sides, "block")
-    is_left = (F.col("block") == F.col("left")).alias("is_left")
-    texts = lookup_join(keyed_texts(docs), requests, ["key"])
+    seat = F.shiftleft("tile", _SIDE_BITS) + bit("left", _LEFT) + bit("right", _RIGHT)
+    # A text is looked up once, however many tiles need it.
+    seated = members.select("key", "node", "copies", "block").join(sides, "block")
+    requests = seated.groupBy("key", "node", "copies").agg(F.collect_list(seat).alias("seats"))
     return (
-        texts.select("left", "right", is_left, "node", "copies", "text")
-        .groupBy("left", "right")
-        .applyInArrow(verify, "node long, root long, n_links long")
+        lookup_join(keyed_texts(docs), requests, ["key"])
+        .select(F.explode("seats").alias("seat"), "node", "copies", "text")
+        .repartition(F.shiftright("seat", _SIDE_BITS))
+        .sortWithinPartitions("seat")
+        .mapInArrow(verify, "node long, root long, n_links long")
     )
 
 
@@ -72,14 +88,37 @@ def overlaps(left: ShingleSets, right: ShingleSets) -> np.ndarray:
     return counts
 
 
-def _verify(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
-    is_left = tile["is_left"].to_numpy()
-    within_block = tile["left"][0] == tile["right"][0]
-    rows = np.flatnonzero(is_left)
-    columns = rows if within_block else np.flatnonzero(~is_left)
-    texts = tile["text"].combine_chunks()
-    left = shingle_sets(texts.take(rows), width)
-    right = left if within_block else shingle_sets(texts.take(columns), width)
+def _whole_tiles(
+    batches: Iterator[pa.RecordBatch], width: int
+) -> Iterator[tuple[np.ndarray, ShingleSets]]:
+    """Each tile's seats, nodes and copies, and its sets, from rows in the order of their seats.
+
+    Most tiles hold two or three texts, so many of them are shingled in one go.
+    """
+
+    def pieces() -> Iterator[tuple[int, np.ndarray, ShingleSets]]:
+        for chunk in text_chunks(batches):
+            hashes, sizes = shingle_sets(chunk["text"], width)
+            facts = np.stack([chunk[name].to_numpy() for name in ("seat", "node", "copies")])
+            tiles, offsets = facts[0] >> _SIDE_BITS, offsets_of(sizes)
+            for start, stop in pairwise([*np.flatnonzero(run_starts(tiles)), len(tiles)]):
+                sets = ShingleSets(hashes[offsets[start] : offsets[stop]], sizes[start:stop])
+                yield tiles[start], facts[:, start:stop], sets
+
+    for _, of_tile in groupby(pieces(), itemgetter(0)):
+        _, facts, sets = zip(*of_tile)
+        yield np.hstack(facts), ShingleSets.joined(sets)
+
+
+def _verify(facts: np.ndarray, sets: ShingleSets, threshold: Fraction) -> np.ndarray:
+    seats, nodes, copies = facts
+    is_left, is_right = seats & _LEFT > 0, seats & _RIGHT > 0
+    within_block = is_left[0] and is_right[0]
+    rows, columns = np.flatnonzero(is_left), np.flatnonzero(is_right)
+    left, right = (
+        ShingleSets(sets.hashes[np.repeat(side, sets.sizes)], sets.sizes[side])
+        for side in (is_left, is_right)
+    )
 
     shared = overlaps(left, right)
     united = left.sizes[:, None] + right.sizes - shared
@@ -87,7 +126,6 @@ def _verify(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     if within_block:
         np.fill_diagonal(linked, False)
 
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     n_links = np.zeros(len(nodes), np.int64)
     n_links[rows], n_links[columns] = linked @ copies[columns], copies[rows] @ linked
     adjacent = np.zeros((len(nodes), len(nodes)), bool)
@@ -95,7 +133,7 @@ def _verify(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     roots, found = _roots(adjacent | adjacent.T), n_links > 0
     lowest = np.full(len(nodes), np.iinfo(np.int64).max)
     np.minimum.at(lowest, roots, nodes)
-    return pa.table({"node": nodes[found], "root": lowest[roots[found]], "n_links": n_links[found]})
+    return np.stack([nodes[found], lowest[roots[found]], n_links[found]])
 
 
 def _roots(adjacent: np.ndarray) -> np.ndarray:

@@ -1,14 +1,12 @@
 """Texts as sets of hashed word shingles."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
-from macroloom.llm.rows import keyed_texts, schema_after
 from macroloom.llm.words import (
     MIXER,
     offsets_of,
@@ -16,7 +14,6 @@ from macroloom.llm.words import (
     run_starts,
     run_sums,
     split_words,
-    text_chunks,
     window_hashes,
     word_hashes,
 )
@@ -28,6 +25,11 @@ class ShingleSets(NamedTuple):
     hashes: np.ndarray
     sizes: np.ndarray
 
+    @classmethod
+    def joined(cls, pieces: Iterable["ShingleSets"]) -> "ShingleSets":
+        """The sets of all pieces, in their order."""
+        return cls(*map(np.concatenate, zip(*pieces)))
+
     def owners(self) -> np.ndarray:
         """The number of the set that each hash belongs to."""
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
@@ -56,17 +58,3 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     is_new = run_starts(hashes)
     is_new[offsets[offsets < len(hashes)]] = True
     return ShingleSets(hashes[is_new], run_sums(is_new, offsets))
-
-
-def set_identities(docs: DataFrame, width: int) -> DataFrame:
-    """Each row's `key`, and the `fingerprint` and `size` that together identify its set."""
-
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            sets = shingle_sets(chunk["text"], width)
-            yield pa.record_batch(
-                {"key": chunk["key"], "fingerprint": sets.fingerprints(), "size": sets.sizes}
-            )
-
-    texts = keyed_texts(docs)
-    return texts.mapInArrow(identify, schema_after(texts, "fingerprint long, size long"))

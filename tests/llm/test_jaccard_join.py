@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from macroloom import storage
 from macroloom.llm import definitions, jaccard_prefixes, queries
 from macroloom.llm.jaccard_join import (
     Similarity,
@@ -91,6 +92,15 @@ def test_one_row_of_each_group_stays_when_crowds_and_frequent_shingles_are_set_a
     assert passes_extras_through(found)
 
 
+def test_a_text_is_looked_up_once_however_many_tiles_it_is_in(spark, monkeypatch):
+    saved, save = {}, storage.save
+    monkeypatch.setattr(storage, "save", lambda step, to: saved.setdefault(to, save(step, to)))
+    crowd = [(n, f"{prose('crowd', 120)} edit{n}", "en", "a") for n in range(60)]
+    found = jaccard_components(documents(spark, crowd), Similarity(4, 0.85, block_sets=6))
+    assert [tuple(row)[2:4] for row in found.collect()] == [(0, 59)] * 60
+    assert [step.count() for folder, step in saved.items() if "/lookup-" in folder] == [60]
+
+
 def test_boundary_rises_with_the_length_of_the_lists(spark):
     def boundary(log_length):
         rows = [(5 * n, list(range(n + 1)), n, n * log_length) for n in range(1, 60)]
