@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.domain import HORIZON_MONTHS, PRICE_INDICES, TARGET_YEAR_PATTERN
-from macroloom.operators.joins import lookup_join
+from macroloom.operators.joins import lookup_join, unlisted
 from macroloom.operators.staging import stage_series, union_all
 from macroloom.quality.checks import accepted_values, not_null, unique
 from macroloom.storage import materialize
@@ -84,8 +84,7 @@ def orphan_points(observations: DataFrame, catalog: DataFrame) -> DataFrame:
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
     )
-    orphans = totals.join(catalog.select(*listing).distinct(), listing, "left_anti")
-    return orphans.select(*totals.columns)
+    return unlisted(totals, catalog, listing).select(*totals.columns)
 
 
 def unknown_forecast_labels(forecasts: DataFrame) -> DataFrame:

@@ -45,6 +45,11 @@ def test_points_before_the_retention_are_skipped_in_the_scan(spark, sample_dir,
     assert "GreaterThanOrEqual(obs_date,2015-10-01)" in pushed
 
 
+def test_orphans_are_sought_among_totals_and_not_among_raw_points(spark, sample_dir):
+    plan = plan_of(QUERIES["check_relationships"](spark, sample_dir))
+    assert plan.index("Join") < plan.index("partial_count")
+
+
 def test_the_union_of_the_groups_is_one_scan(spark, sample_dir):
     assert plan_of(marts.union_series(spark, sample_dir)).count("FileScan") == 1
 
