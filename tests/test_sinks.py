@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from macroloom.operators import joins
 from macroloom.schemas import LONG, TEXT, VALUE, schema_of
 from macroloom.session import run_together
 from macroloom.sinks.csv_export import read_ordered_csv, write_ordered_csv
@@ -80,6 +81,32 @@ def test_upsert_appends_to_a_partition_in_which_no_stored_row_changes(spark, tab
     assert set(before) < set(data_files(table.path))
 
 
+def test_a_large_upsert_shuffles_the_stored_rows_once(spark, table, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    no_key = spark.sql("SELECT CAST(NULL AS long) AS id, 'no key' AS label")
+    table.replace(table.read().union(pairs(spark, {1: "twice", 2: "twice"})).union(no_key))
+    written, writer = [], Table._writer
+    monkeypatch.setattr(Table, "_writer", lambda to, step: written.append(step) or writer(to, step))
+    table.upsert(pairs(spark, {1: "new", 3: "new"}))
+    (plan,) = (step._jdf.queryExecution().executedPlan().toString() for step in written)
+    assert plan.count("Exchange") == 1
+    table.upsert(pairs(spark, {11: "new"}).union(no_key))
+    keyed = [(1, "new"), (2, "old"), (2, "twice"), (3, "new"), (11, "new")]
+    assert rows(table.read()) == [(None, "no key")] * 2 + keyed
+
+
+def test_upsert_that_stopped_while_moving_files_in_loses_no_row(spark, store, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr("macroloom.sinks.table._ROWS_PER_TASK", 10)
+    table = store.table("pairs", PAIR, ("id",), parity="id % 2")
+    table.replace(pairs(spark, dict.fromkeys(range(60), "old")))
+    move_to = Location.move_to
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", lambda *places: stop(move_to(*places)))
+        table.upsert(pairs(spark, {0: "new"}))
+    assert rows(table.read()) == [(0, "new")] + [(n, "old") for n in range(1, 60)]
+
+
 def test_a_failed_write_leaves_the_earlier_rows(spark, store, table):
     before = rows(store.save("report", table.read()))
     failing = spark.range(3).withColumn("label", F.raise_error(F.lit("broken")).cast("string"))
