@@ -122,6 +122,15 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, mon
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("limit, join", [(50, "ShuffledHashJoin"), (10, "SortMergeJoin")])
+def test_rows_are_sorted_only_for_a_lookup_too_large_to_hash(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
+    facts = spark.range(1000).select((F.col("id") % 100).alias("key"))
+    joined = joins.lookup_join(facts, facts.groupBy("key").count(), ["key"])
+    assert join in plan_of(joined)
+    assert rows(joined) == [(key, 10) for key in range(100) for _ in range(10)]
+
+
 @pytest.mark.parametrize(
     "name",
     [
