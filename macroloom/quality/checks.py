@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macroloom.operators.joins import unlisted
 from macroloom.operators.staging import union_all
 
 
@@ -44,8 +45,7 @@ class Relationship:
         self, rows: DataFrame, parent_rows: DataFrame, within: Sequence[str] = ()
     ) -> DataFrame:
         """The keys without a parent, with their `n_rows`."""
-        listed = parent_rows.select(*self.columns).distinct()
-        return _key_counts(rows, self.columns, within).join(listed, list(self.columns), "left_anti")
+        return unlisted(_key_counts(rows, self.columns, within), parent_rows, self.columns)
 
 
 Check = RowCheck | Unique | Relationship

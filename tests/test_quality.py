@@ -202,3 +202,11 @@ def test_drift_names_changed_cells_and_months_on_one_side(spark):
         (1, 4, "*", "only_stored", None, None),
         (1, 5, "*", "only_rebuilt", None, None),
     ]
+
+
+def test_a_relationship_is_checked_on_key_counts_and_not_on_raw_rows(spark):
+    points = spark.range(1000).selectExpr("nullif(id % 4, 0) AS id")
+    orphans = checks.Relationship(("id",), "listed").violations(points, spark.range(3))
+    plan = orphans._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Join") < plan.index("partial_count")
+    assert rows(orphans) == [(3, 250)]
