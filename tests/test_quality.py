@@ -2,6 +2,7 @@
 
 import random
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -210,3 +211,13 @@ def test_a_relationship_is_checked_on_key_counts_and_not_on_raw_rows(spark):
     plan = orphans._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Join") < plan.index("partial_count")
     assert rows(orphans) == [(3, 250)]
+
+
+def test_the_tasks_that_count_keys_grow_in_number_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(checks, "_KEYS_PER_TASK", 200)
+    monkeypatch.setattr("macroloom.operators.joins.ROWS_PER_SALT", 1000)
+    points = spark.range(30_000).selectExpr("least(id div 2, 10000) AS id")
+    repeated = checks.unique("id").violations(points)
+    found = repeated.selectExpr("*", "spark_partition_id() AS task").toArrow()
+    assert rows(found, "id", "n_rows") == [(n, 2) for n in range(10_000)] + [(10_000, 10_000)]
+    assert max(Counter(found["task"].to_pylist()).values()) <= 200
