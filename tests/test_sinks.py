@@ -2,7 +2,7 @@
 
 import csv
 import shutil
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
@@ -165,6 +165,23 @@ def test_a_point_with_an_extreme_date_is_inserted_once(spark, store, day):
     assert rows(store.series.read(), "obs_date") == [(day,)]
 
 
+def test_a_large_insert_shuffles_the_stored_days_as_bits(spark, store, monkeypatch):
+    def points(days, run_id):
+        found = frame(spark, "observations", [{"obs_date": day} for day in days])
+        return found.withColumn("run_id", F.lit(run_id))
+
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    days = [date(1970, 1, 1) + timedelta(offset) for offset in range(-130, 130)]
+    store.series.replace(points(days[::3] * 2, "old"))
+    appended, append = [], Table._append
+    monkeypatch.setattr(Table, "_append", lambda to, new: appended.append(new) or append(to, new))
+    store.series.insert_new(points([None, *days], "new"))
+    kept = [(day, "old") for day in days[::3]] * 2
+    added = [(day, "new") for day in days if day not in days[::3]]
+    assert rows(store.series.read(), "obs_date", "run_id") == [(None, "new"), *sorted(kept + added)]
+    assert "partial_bit_or" in appended[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_live_table_replaces_erases_and_replays(spark, store):
     live = store.live("pairs", PAIR, ["id"])
     assert live.read().isEmpty()
