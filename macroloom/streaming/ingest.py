@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macroloom.operators.joins import broadcast_if_few
 from macroloom.plans.ingestion import insert_first, inserted_by
 from macroloom.quality.contracts import (
     FORECAST_CONTRACT,
@@ -64,12 +65,14 @@ def _load(
             reasons = reasons.union(
                 decoded_violations(rows, contract).select("run_date", "response_id", "rule")
             ).distinct()
-            accepted = rows.join(reasons.select("response_id"), "response_id", "left_anti")
-            run_together(
-                store.spark,
-                lambda: set_aside(store, feed).insert_new(reasons),
-                lambda: insert_first(table, accepted, order, F.col("fetched_at"), _RUN_ID),
-            )
+            with temporary_table(reasons) as found:
+                rejected = broadcast_if_few(found.select("response_id"))
+                accepted = rows.join(rejected, "response_id", "left_anti")
+                run_together(
+                    store.spark,
+                    lambda: set_aside(store, feed).insert_new(found),
+                    lambda: insert_first(table, accepted, order, F.col("fetched_at"), _RUN_ID),
+                )
 
     run_stream(replies, store, f"ingest_{feed}", load_batch, every)
     return inserted_by(table, _RUN_ID)

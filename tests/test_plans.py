@@ -13,7 +13,8 @@ from macroloom.operators.staging import stage_series
 from macroloom.queries import marts
 from macroloom.queries.registry import QUERIES
 from macroloom.sources.payloads import data_rows, decode_forecasts, decode_series
-from macroloom.sources.tables import load
+from macroloom.sources.tables import load, load_stream
+from macroloom.streaming import ingest
 from tests.support import assert_same_rows, by_definition, frame, rows, settings
 
 
@@ -50,6 +51,14 @@ def test_orphans_are_sought_among_totals_and_not_among_raw_points(spark, sample_
     assert plan.index("Join") < plan.index("partial_count")
 
 
+def test_a_stream_sets_replies_aside_without_shuffling_points(spark, store, odd_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ingest, "insert_first", lambda _, new, *rest: plans.append(plan_of(new)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ingest.stream_series(load_stream(spark, odd_dir, "series_payloads"), store)
+    assert plans and not any("hashpartitioning" in plan for plan in plans)
+
+
 def test_the_union_of_the_groups_is_one_scan(spark, sample_dir):
     assert plan_of(marts.union_series(spark, sample_dir)).count("FileScan") == 1
 
