@@ -141,6 +141,22 @@ def test_conform_rounds_to_the_stored_places_and_fails_on_overflow(spark, ansi):
             conform(spark.range(10**8, 10**8 + 1).toDF("value"), stored).collect()
 
 
+def test_history_is_copied_without_a_shuffle_or_a_sort(spark, store, monkeypatch):
+    open_files, seen, writer = "spark.sql.maxConcurrentOutputFileWriters", [], Table._writer
+
+    def watched(table, step):
+        seen.append((step._jdf.queryExecution().toString(), int(spark.conf.get(open_files))))
+        return writer(table, step)
+
+    monkeypatch.setattr(Table, "_writer", watched)
+    days = [date(year, 1, 1) for year in range(1930, 2025)]
+    store.start_from(frame(spark, "observations", [{"obs_date": day} for day in days]).coalesce(1))
+    ((plan, n_open),) = seen
+    assert "Exchange" not in plan and n_open > 0
+    assert spark.conf.get(open_files) == "0"
+    assert rows(store.series.read(), "obs_date") == [(day,) for day in days]
+
+
 def test_one_group_and_year_of_the_raw_table_is_read_without_the_rest(spark, store):
     points = [
         {"series_group": group, "obs_date": date(year, 1, 1)}
