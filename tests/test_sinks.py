@@ -2,6 +2,7 @@
 
 import csv
 import shutil
+import time
 from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
@@ -157,6 +158,35 @@ def test_history_is_copied_without_a_shuffle_or_a_sort(spark, store, monkeypatch
     assert rows(store.series.read(), "obs_date") == [(day,) for day in days]
 
 
+@pytest.mark.parametrize("write", [Table.replace, Table.replace_partitions, Table.insert_new])
+def test_a_write_outlasts_the_copy_of_history_during_which_it_began(spark, store, tmp_path, write):
+    began, copied = tmp_path / "began", tmp_path / "copied"
+
+    def wait_for(signal):
+        deadline = time.monotonic() + 60
+        while not signal.exists():
+            if time.monotonic() > deadline:
+                raise TimeoutError(signal)
+            time.sleep(0.05)
+
+    def held_back(batches):
+        began.touch()
+        wait_for(copied)
+        yield from batches
+
+    def end_copy():
+        wait_for(began)
+        spark.conf.set(open_files, "0")
+        copied.touch()
+
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    table = store.table("numbers", schema_of(id=LONG), ("id",), parity="id % 2")
+    numbers = spark.range(6, numPartitions=1).mapInArrow(held_back, "id long")
+    with settings(spark, {open_files: "80"}):
+        run_together(spark, partial(write, table, numbers), end_copy)
+    assert rows(table.read()) == [(number,) for number in range(6)]
+
+
 def test_one_group_and_year_of_the_raw_table_is_read_without_the_rest(spark, store):
     points = [
         {"series_group": group, "obs_date": date(year, 1, 1)}
